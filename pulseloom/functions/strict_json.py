@@ -23,13 +23,13 @@ _STRICT = {
 _UP_TO_PUNCTUATION = r'(?:"(?:[^"\\]++|\\.)*+"|[^"{}\[\],]++)*+[{}\[\],]'
 
 
-def json_object(text: Column, members: Iterable[str], member_type: str = "string") -> Column:
+def json_object(text: Column, members: Iterable[str]) -> Column:
     """A struct of top-level members, or null unless `text` is exactly one strict JSON object.
 
     Strings are decoded, other values are given as JSON text, and absent members are null.
     Of a repeated name the last counts.
     """
-    fields = "".join(f"`{name}`: {member_type}, " for name in members)
+    fields = "".join(f"`{name}`: string, " for name in members)
     envelope = F.from_json(
         F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}')),
         f"{_SEAL} array<struct<{fields}{_SEAL}: boolean>>, error string",
@@ -48,9 +48,8 @@ def is_string_member(text: Column, name: str, value: Column) -> Column:
 
     The text is parsed again only if the value could also be read as another JSON type.
     """
-    return F.when(value.rlike(r"\A(?:[-\d\[{]|true\z|false\z)"), _is_quoted(text, name)).otherwise(
-        value.isNotNull()
-    )
+    could_be_other = F.left(value, F.lit(1)).isin(*"-0123456789[{") | value.isin("true", "false")
+    return F.when(could_be_other, _is_quoted(text, name)).otherwise(value.isNotNull())
 
 
 def integer_member(text: Column, name: str, value: Column) -> Column:
@@ -63,27 +62,28 @@ def integer_member(text: Column, name: str, value: Column) -> Column:
 
 
 def with_member(text: Column, name: str, label: Column) -> Column:
-    """A non-empty JSON object on one line, with top-level member `name` set once to `label`.
+    """A JSON object on one line, with the top-level member `name` set once to `label`.
 
     The text is edited rather than rebuilt, so every other member keeps its exact spelling.
-    `name` and `label` must be plain words that need no escaping.
+    It must have such a member, and `name` and `label` must be words that need no escaping.
     """
-    # In strict JSON a raw line break can only be white space between tokens.
-    one_line = F.replace(F.replace(text, F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
-
-    def other_members(body: Column) -> Column:
-        could_have_it = body.contains(name) | body.contains("\\u00")
-        return F.when(could_have_it, _members_except(body, name)).otherwise(
-            F.array(F.substring(body, 2, F.length(body) - 2))
-        )
-
-    others = _let(F.btrim(one_line, F.lit(" \t")), other_members)
-    member = F.concat(F.lit(f'"{name}":"'), label, F.lit('"'))
-    return F.concat(F.lit("{"), F.concat_ws(",", others, member), F.lit("}"))
+    member = F.concat(F.lit(f',"{name}":"'), label, F.lit('"}'))
+    could_have_it = text.contains(name) | text.contains("\\u00")
+    is_trim_line = (
+        text.startswith("{") & text.endswith("}") & ~text.contains("\n") & ~text.contains("\r")
+    )
+    # In strict JSON a raw line break or tab can only be white space between tokens.
+    line = F.when(is_trim_line, text).otherwise(F.trim(F.regexp_replace(text, r"[\n\r\t]", " ")))
+    others = F.concat_ws(",", _let(line, lambda body: _members_except(body, name)))
+    left_open = F.when(could_have_it, F.concat(F.lit("{"), others)).otherwise(
+        F.left(line, F.length(line) - 1)
+    )
+    return F.concat(left_open, member)
 
 
 def _is_quoted(text: Column, name: str) -> Column:
-    return F.schema_of_variant(json_object(text, [name], "variant")[name]).eqNullSafe("STRING")
+    typed = F.from_json(text, f"`{name}` variant")[name]
+    return F.schema_of_variant(typed).eqNullSafe("STRING")
 
 
 def _members_except(body: Column, name: str) -> Column:

@@ -13,6 +13,10 @@ def is_plausible_rate(rate: Column) -> Column:
     return rate.between(MIN_HEART_RATE, MAX_HEART_RATE)
 
 
+def nearest_plausible_rate(rate: Column) -> Column:
+    return F.least(F.greatest(rate, F.lit(MIN_HEART_RATE)), F.lit(MAX_HEART_RATE))
+
+
 def field_checks(instant: Column) -> dict[str, Column]:
     """For each record member, a condition that is true only if its column holds a good value.
 

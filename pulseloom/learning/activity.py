@@ -4,18 +4,23 @@ from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pulseloom.functions.times import event_time, full_date_time, utc_hour_of_day
-from pulseloom.functions.validation import is_plausible_rate, is_valid_reading
+from pulseloom.functions.times import event_time, floor_div, full_date_time, utc_hour_of_day
+from pulseloom.functions.validation import (
+    is_plausible_rate,
+    is_valid_reading,
+    nearest_plausible_rate,
+)
 from pulseloom.learning.modelling import SEED, Predictions, feature_vector, last_landing_day
 from pulseloom.operators.evaluation import cached, with_column_once
+from pulseloom.operators.joins import join_lookup
 from pulseloom.operators.readings import valid_readings
-from pulseloom.schema import ACTIVITIES
+from pulseloom.schema import ACTIVITIES, MAX_HEART_RATE
 from pulseloom.sources.tables import read_table
 from pulseloom.storage import materialize
 
-_FEATURES = ("adjusted_rate", "hour")
+_FEATURES = ["adjusted_rate", "hour"]
 _UNKNOWN_HOUR = 12
-_KEPT_COLUMNS = ("patient_id", "device_id", "timestamp_text", "heart_rate", "activity")
+_COLUMNS = ("patient_id", "device_id", "timestamp_text", "heart_rate", "activity")
 
 
 def predict_activities(readings: DataFrame) -> Predictions:
@@ -36,8 +41,8 @@ def predict_activities(readings: DataFrame) -> Predictions:
     levels = _patient_levels(history)
 
     def adjusted(rows: DataFrame) -> DataFrame:
-        rate = F.round(F.col("heart_rate") - F.zeroifnull("level"))
-        return rows.join(levels, "patient_id", "left").withColumn("adjusted_rate", rate)
+        rate = nearest_plausible_rate(F.col("heart_rate") - F.zeroifnull("level"))
+        return join_lookup(rows, levels, ["patient_id"], "left").withColumn("adjusted_rate", rate)
 
     text = F.col("timestamp_text")
     is_known = F.coalesce(F.col("activity").isin(*ACTIVITIES), F.lit(False))
@@ -49,8 +54,9 @@ def predict_activities(readings: DataFrame) -> Predictions:
         .dropna(subset="row_role")
         .withColumn("hour", hour)
     )
-    predicted = _classify(adjusted(history), asked)
-    rows = materialize(predicted.select(*_KEPT_COLUMNS, "row_role", "predicted_activity"), "activity")
+    # The answers are a fixed 6,024 rows.
+    predicted = asked.join(F.broadcast(_learn_answers(adjusted(history))), _FEATURES)
+    rows = materialize(predicted.select(*_COLUMNS, "row_role", "predicted_activity"), "activity")
     shares = (
         rows.where(F.col("row_role") == "test")
         .groupBy("activity")
@@ -75,13 +81,18 @@ def _patient_levels(history: DataFrame) -> DataFrame:
     return (
         history.join(F.broadcast(usual), "activity")
         .groupBy("patient_id")
-        .agg(mean(F.col("heart_rate") - F.col("usual_rate")).alias("level"))
+        .agg(F.round(mean(F.col("heart_rate") - F.col("usual_rate"))).cast("int").alias("level"))
     )
 
 
-def _classify(history: DataFrame, asked: DataFrame) -> DataFrame:
+def _learn_answers(history: DataFrame) -> DataFrame:
+    """The model as a table: `predicted_activity` for every possible adjusted rate and hour."""
     activities = F.array(*map(F.lit, ACTIVITIES))
-    # Whole rates and hours give a few thousand weighted cases, however long the history is.
+    case = F.col("id")
+    grid = history.sparkSession.range((MAX_HEART_RATE + 1) * 24, numPartitions=1).select(
+        floor_div(case, 24).alias("adjusted_rate"), (case % 24).alias("hour")
+    )
+    # Equal cases are trained on as one weighted row, however long the history is.
     cases = history.groupBy("activity", *_FEATURES).agg(F.sum("readings").alias("readings"))
     weight = F.col("readings") / F.sum("readings").over(Window.partitionBy("activity"))
     training = cases.select(
@@ -89,11 +100,12 @@ def _classify(history: DataFrame, asked: DataFrame) -> DataFrame:
         feature_vector(_FEATURES).alias("features"),
         weight.alias("weight"),
     )
-    asked = asked.withColumn("features", feature_vector(_FEATURES))
     with cached(training):
         if training.isEmpty():
-            scored = asked.withColumn("prediction", F.lit(0))
+            scored = grid.withColumn("prediction", F.lit(0))
         else:
-            tree = DecisionTreeClassifier(weightCol="weight", maxDepth=6, maxBins=128, seed=SEED)
-            scored = tree.fit(training).transform(asked)
-    return scored.withColumn("predicted_activity", activities[F.col("prediction").cast("int")])
+            tree = DecisionTreeClassifier(weightCol="weight", maxDepth=6, maxBins=256, seed=SEED)
+            questions = grid.withColumn("features", feature_vector(_FEATURES))
+            scored = tree.fit(training).transform(questions)
+    answer = activities[F.col("prediction").cast("int")]
+    return scored.select(*_FEATURES, answer.alias("predicted_activity"))

@@ -5,9 +5,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseloom.functions.times import MINUTE, shifted
+from pulseloom.functions.validation import nearest_plausible_rate
 from pulseloom.learning.minutes import minute_order, patient_minutes
 from pulseloom.learning.modelling import Predictions, feature_vector, last_landing_day
-from pulseloom.schema import ACTIVITIES, MAX_HEART_RATE, MIN_HEART_RATE
+from pulseloom.schema import ACTIVITIES
 from pulseloom.sources.tables import read_table
 from pulseloom.storage import materialize
 
@@ -42,11 +43,8 @@ def forecast_rates(readings: DataFrame) -> Predictions:
     else:
         scored = LinearRegression(solver="normal", regParam=0.05).fit(training).transform(held_out)
 
-    forecast = previous + F.col("prediction")
-    plausible = F.least(F.greatest(forecast, F.lit(MIN_HEART_RATE)), F.lit(MAX_HEART_RATE))
-    rows = scored.select(
-        "patient_id", "minute_start", previous, actual, plausible.alias("predicted_rate")
-    )
+    forecast = nearest_plausible_rate(previous + F.col("prediction")).alias("predicted_rate")
+    rows = scored.select("patient_id", "minute_start", previous, actual, forecast)
     quality = rows.agg(
         F.count("*").alias("minutes"),
         F.sqrt(F.avg((F.col("predicted_rate") - actual) ** 2)).alias("model_rmse"),

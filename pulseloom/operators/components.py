@@ -8,6 +8,7 @@ rises. Neighbourhoods are only ever reduced to their minimum, so a hub is never
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulseloom.operators.joins import join_lookup
 from pulseloom.storage import materialize
 
 
@@ -38,7 +39,7 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of each edge on to that end's least neighbour."""
     onward = _least_neighbours(edges).withColumnRenamed("node", "root")
-    return edges.join(onward, "root", "left").select(
+    return join_lookup(edges, onward, ["root"], "left").select(
         "node", F.coalesce("least", "root").alias("root"), F.col("least").isNotNull().alias("moved")
     )
 
@@ -47,7 +48,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Attach a node and all of its lower neighbours to the least of them."""
     stays = F.col("root") == F.col("least")
     return (
-        edges.join(_least_neighbours(edges), "node")
+        join_lookup(edges, _least_neighbours(edges), ["node"])
         .groupBy(
             F.when(stays, F.col("node")).otherwise(F.col("root")).alias("node"),
             F.col("least").alias("root"),

@@ -14,9 +14,9 @@ from pulseloom.functions.metrics import (
     reading_totals,
     with_metrics,
 )
-from pulseloom.functions.times import period_start, shifted, utc_day
+from pulseloom.functions.times import utc_day
 from pulseloom.operators.readings import valid_alerts, valid_readings
-from pulseloom.operators.sliding import pane
+from pulseloom.operators.sliding import pane, window_bounds
 from pulseloom.schema import CRITICAL_ALERT, LOW_ALERT, RESTING_ACTIVITIES
 from pulseloom.sources.tables import read_table
 
@@ -67,8 +67,7 @@ def latest_windows(readings: DataFrame, windowing: Windowing = PROFILE_WINDOWS)
         .groupBy("patient_id", "window_no")
         .agg(*merged_totals(), F.max("last_event").alias("last_event"))
     )
-    start = period_start(F.col("window_no"), windowing.slide)
-    return with_metrics(totals).withColumn("window_end", shifted(start, windowing.length))
+    return with_metrics(totals).withColumns(window_bounds(windowing))
 
 
 def current_patient_board(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pulseloom.functions.metrics import sum_if
 from pulseloom.functions.times import utc_day
 from pulseloom.operators.components import component_roots
+from pulseloom.operators.joins import join_lookup
 from pulseloom.operators.readings import timed_readings
 from pulseloom.operators.runs import value_runs
 from pulseloom.operators.slices import sliced
@@ -91,7 +92,7 @@ def group_by_shared_devices(readings: DataFrame) -> DataFrame:
     links = materialize(readings.select(*_LINK).dropna().distinct(), "links")
     # Each wearer is tied to the device's least wearer only, which spares all other pairs.
     anchors = links.groupBy("device_id").agg(F.min("patient_id").alias("anchor"))
-    anchored = links.join(anchors, "device_id")
+    anchored = join_lookup(links, anchors, ["device_id"])
     roots = component_roots(anchored.select("patient_id", "anchor"))
     members = (
         anchored.groupBy("patient_id")
@@ -102,7 +103,7 @@ def group_by_shared_devices(readings: DataFrame) -> DataFrame:
     sizes = members.groupBy("group_id").agg(
         F.count("*").alias("patient_count"), F.sum("anchored_devices").alias("device_count")
     )
-    return members.join(sizes, "group_id").select(
+    return join_lookup(members, sizes, ["group_id"]).select(
         "patient_id", "group_id", "patient_count", "device_count"
     )
 

@@ -1,8 +1,8 @@
 """A Spark session with the settings that suit these jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 # No result depends on these; they only affect speed and memory.
@@ -13,8 +13,17 @@ DEFAULT_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Split a hot join key even where the next step then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+# Added when Spark runs on one machine.
+LOCAL_SETTINGS = {
+    # The default manager starts several processes per checkpoint file on a local disk.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+    # Opening a local file is cheap, so small tables can be split over all cores.
+    "spark.sql.files.openCostInBytes": "512k",
 }
 
 
@@ -24,9 +33,32 @@ def build_session(
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """Start or join a session; the cluster's settings and `settings` win over the defaults."""
-    conf = SparkConf().setAppName(app_name).setAll(list((settings or {}).items()))
-    if master:
-        conf.setMaster(master)
-    chosen = SparkContext.getOrCreate(conf).getConf()
-    unset = {key: value for key, value in DEFAULT_SETTINGS.items() if not chosen.contains(key)}
-    return SparkSession.builder.config(map=unset).getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config(map=dict(settings or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    defaults = dict(DEFAULT_SETTINGS)
+    if runs_locally(spark):
+        cores = spark.sparkContext.defaultParallelism
+        defaults |= LOCAL_SETTINGS | {"spark.sql.shuffle.partitions": str(cores)}
+    for key in defaults.keys() - spark.conf.getAll.keys():
+        spark.conf.set(key, defaults[key])
+    return spark
+
+
+def runs_locally(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for a `with` block. A stream started inside keeps them for its whole run."""
+    before = spark.conf.getAll
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in settings:
+            if key in before:
+                spark.conf.set(key, before[key])
+            else:
+                spark.conf.unset(key)

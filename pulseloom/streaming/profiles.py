@@ -1,5 +1,7 @@
 """The live analytics job: statistics and a clinical profile per patient and sliding window.
 
+Records without an event time drop out; nothing else is validated.
+
 State is keyed by window and patient and holds a few integers each, about
 `(length + lateness) / slide` rows per sending patient. Tasks pre-aggregate before the shuffle, so
 a patient with a large share of the readings weighs no more there than any other.
@@ -12,16 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pulseloom.config import PROFILE_WINDOWS, RATIO_LIMIT, TRIGGER_INTERVAL, Windowing
-from pulseloom.functions.metrics import (
-    PROFILE_METRICS,
-    SUMMARY_METRICS,
-    reading_totals,
-    with_metrics,
-)
-from pulseloom.functions.times import interval_text, shifted
+from pulseloom.functions.metrics import PROFILE_METRICS, SUMMARY_METRICS
 from pulseloom.operators.readings import timed_readings
-from pulseloom.operators.sliding import profile_display
+from pulseloom.operators.sliding import profile_display, streaming_window_metrics
 from pulseloom.schema import ARRHYTHMIA_SUSPECTED
+from pulseloom.session import overridden
 from pulseloom.sinks.console import DISPLAY_ROWS
 from pulseloom.sources.tables import read_table, stream_table
 from pulseloom.storage import scratch_folder
@@ -37,32 +34,13 @@ from pulseloom.streaming.runtime import (
 
 _WINDOW_COLUMNS = ("window_start", "window_end", "patient_id")
 
-
-def streaming_window_metrics(
-    records: DataFrame, windowing: Windowing = PROFILE_WINDOWS, ratio_limit: float = RATIO_LIMIT
-) -> DataFrame:
-    """The streaming twin of `window_metrics`; windows past the lateness limit are released.
-
-    Records without an event time drop out. Nothing else is validated.
-    """
-    window = F.window("event_time", interval_text(windowing.length), interval_text(windowing.slide))
-    windowed = (
-        timed_readings(records)
-        .withWatermark("event_time", interval_text(windowing.lateness))
-        .withColumn("window", window)
-    )
-    # A new stream's watermark stands at 1970, which would make a clock that was reset to before
-    # then late from the very start. Such windows close with the first real watermark instead.
-    closes_at = F.greatest("window.end", F.timestamp_seconds(F.lit(1)))
-    totals = (
-        windowed.withColumns({"window_start": F.col("window.start"), "closes_at": closes_at})
-        .withMetadata("closes_at", windowed.schema["event_time"].metadata)
-        .groupBy("window_start", "closes_at", "patient_id")
-        .agg(*reading_totals())
-    )
-    return with_metrics(totals, ratio_limit).withColumn(
-        "window_end", shifted("window_start", windowing.length)
-    )
+# To allow chains of stateful steps, Spark drops late rows by a watermark that lags one batch, so
+# what is late depends on whether an idle batch happened to run in between. With a single such
+# step the cutoff can follow from all earlier batches, and idle batches have nothing to do.
+_PROMPT_CUTOFF = {
+    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
 
 
 def start_profile_stream(
@@ -81,16 +59,19 @@ def start_profile_stream(
         table: where they are upserted by window and patient; none to store nothing.
         console_rows: how many of them to print, suspected arrhythmias and recent windows first.
     """
-    windows = streaming_window_metrics(records, windowing, ratio_limit)
-    return start_change_stream(
-        windows.select(*_WINDOW_COLUMNS, *PROFILE_METRICS),
-        table,
-        checkpoint,
-        trigger,
-        key=["window_start", "patient_id"],
-        console_rows=console_rows,
-        console_order=_most_urgent_first(),
+    windows = streaming_window_metrics(
+        timed_readings(records), windowing, ratio_limit, is_backlog=trigger is UNTIL_DRAINED
     )
+    with overridden(records.sparkSession, _PROMPT_CUTOFF):
+        return start_change_stream(
+            windows.select(*_WINDOW_COLUMNS, *PROFILE_METRICS),
+            table,
+            checkpoint,
+            trigger,
+            key=["window_start", "patient_id"],
+            console_rows=console_rows,
+            console_order=_most_urgent_first(),
+        )
 
 
 def stream_clinical_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +100,9 @@ def start_closed_windows(
 
     Windows that are still open wait in the checkpoint for a later batch or run.
     """
-    windows = streaming_window_metrics(records, windowing)
+    windows = streaming_window_metrics(
+        timed_readings(records), windowing, is_backlog=trigger is UNTIL_DRAINED
+    )
     summary = windows.select(*_WINDOW_COLUMNS, *SUMMARY_METRICS)
     return start_table_stream(summary, table, checkpoint, trigger, mode="append")
 
