@@ -2,186 +2,187 @@
 
 The first point opens a group, later points join until it is too old or full, and the first
 point left over opens the next. Where a group starts depends on every group before it, yet the
-work need not be sequential: all that a time slice must know of the past is its *skip*, the
-number of its leading points that an earlier group has taken.
+work need not be sequential. The timeline is cut into slices, and all that a slice must know of
+the past is its *skip*: the number of its leading points that an earlier group has taken.
 
 1. Each slice is packed for every possible skip. That gives its *moves*: a table from the skip
    it receives to the skip it hands on and the number of groups it opens.
-2. Moves are composed per block of slices and followed from the start of each key, block by
-   block and then slice by slice. Only these small tables travel.
-3. Each slice is packed once more with its true skip.
+2. The moves of neighbouring slices are composed into those of a block, and blocks into larger
+   blocks. Following them from the top down tells each slice its true skip.
+3. Each slice is packed once more with that skip.
+
+Both functions return the keys, `group_no` (from 1 per key) and `members`: the group's points in
+order, as structs of their other columns.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseloom.functions.times import floor_div, micros
+from pulseloom.operators.positions import with_position
 from pulseloom.operators.slices import sliced, timeline
 from pulseloom.storage import materialize
 
 _UNLIMITED = 2**30
 
 
-def pack(
+def pack_by_age(
     points: DataFrame,
     keys: Sequence[str],
-    *,
     max_age: timedelta,
-    max_size: int = _UNLIMITED,
-    time: str = "event_time",
-    tiebreak: Sequence[str] = (),
-    ages_per_slice: int = 6,
-    slices_per_block: int = 64,
+    *,
+    ages_per_slice: int = 3,
+    block_size: int = 32,
 ) -> DataFrame:
-    """Pack each key's points, in the order of `time` and `tiebreak`, which must be unique.
+    """Pack points, one per key and `event_time`, into groups that last less than `max_age`.
+
+    A slice lasts `ages_per_slice` times `max_age`, so its size is limited by the resolution of
+    the clocks and not by how much a key sends.
+    """
+    placed = sliced(points, ahead=max_age, width=max_age * ages_per_slice)
+    slices = _gather_slices(placed, keys, [], points.drop(*keys).columns, max_age, _UNLIMITED)
+    return _groups(slices, keys, block_size, levels=1)
 
-    A point joins the open group if that holds fewer than `max_size` points and was opened less
-    than `max_age` before. The most that a task holds at once is one key's points of one slice,
-    which lasts `ages_per_slice` times `max_age`.
 
-    Returns:
-        The keys, `group_no` (from 1 per key), and `members`: the group's points in order, as
-        structs of their other columns.
+def pack_by_age_or_size(
+    points: DataFrame,
+    keys: Sequence[str],
+    max_age: timedelta,
+    max_size: int,
+    *,
+    time: str,
+    tiebreak: str,
+    sizes_per_slice: int = 8,
+    block_size: int = 512,
+) -> DataFrame:
+    """Pack points into groups that last less than `max_age` and hold at most `max_size`.
+
+    Points are ordered by `time` and then by `tiebreak`, which must be unique. A slice holds
+    `sizes_per_slice` times `max_size` points, even if most points share one key and instant.
     """
-    slices = _gather_slices(points, keys, time, tiebreak, max_age, max_size, ages_per_slice)
-    # Every group but a slice's last is either full or uses up `max_age` of the slice.
-    most_groups = F.least("own_count", F.floor(F.col("own_count") / max_size) + ages_per_slice + 1)
-    steps = F.sequence(F.lit(1), most_groups)
-    slices = materialize(slices.withColumn("moves", _slice_moves(steps)), "packing")
-
-    entries = _slice_entries(slices.select(*keys, "slice", "moves"), keys, slices_per_block)
-    items = F.col("items")
-    groups = F.transform(
-        _openers(steps, max_size),
-        lambda opener: F.slice(items, opener + 1, items[opener]["stop"] - opener)["point"],
-    )
-    return (
-        slices.drop("moves")
-        .join(entries, [*keys, "slice"])
-        .select(*keys, "entry", F.posexplode(groups).alias("position", "members"))
-        .select(*keys, (F.col("entry.groups") + F.col("position") + 1).alias("group_no"), "members")
+    position, per_slice = F.col("position"), sizes_per_slice * max_size
+    own_slice = floor_div(position, per_slice)
+    reached_from = floor_div(position - max_size, per_slice)
+    placed = (
+        with_position(points, keys, [time, tiebreak])
+        .withColumn("slice", F.explode(F.sequence(reached_from, own_slice)))
+        .withColumns({"time_us": F.unix_micros(time), "is_own": F.col("slice") == own_slice})
     )
+    slices = _gather_slices(placed, keys, [tiebreak], points.drop(*keys).columns, max_age, max_size)
+    last_slice = slices.agg(F.zeroifnull(F.max("slice"))).first()[0]
+    levels = 0
+    while last_slice >= block_size ** (levels + 1):
+        levels += 1
+    return _groups(slices, keys, block_size, levels)
 
 
 def _gather_slices(
-    points: DataFrame,
+    placed: DataFrame,
     keys: Sequence[str],
-    time: str,
     tiebreak: Sequence[str],
+    payload: Sequence[str],
     max_age: timedelta,
     max_size: int,
-    ages_per_slice: int,
 ) -> DataFrame:
-    """One row per slice: its `own_count` points, then those its last group could reach.
+    """One row per slice with its `moves` and `items`.
 
-    An item's `stop` is the index of the first item that a group opened by it would leave over.
+    The items are the slice's `own_count` points, then those that its last group could reach. An
+    item's `stop` is the index of the first item that a group opened by it would leave over.
     """
-    payload = [name for name in points.columns if name not in keys]
-    index = F.row_number().over(timeline(keys, *tiebreak)) - 1
     young_enough = timeline(keys).rangeBetween(Window.unboundedPreceding, micros(max_age) - 1)
     stop = F.least(F.count("*").over(young_enough).cast("int"), F.col("index") + max_size)
+    own_count = F.col("own_count")
+    # Every group but a slice's last is either full or uses up `max_age` of the slice.
+    most_groups = F.ceil(own_count / max_size + F.col("duration") / micros(max_age)) + 1
+    # A group opened earlier cannot reach further than one opened by the slice's first point.
+    skips = F.sequence(F.lit(0), F.least(F.col("items")[0]["stop"], own_count))
+
+    def move(borders: Column) -> Column:
+        return _state(F.element_at(borders, -1) - own_count, F.size(borders) - 1)
+
     item = F.struct("index", "stop", F.struct(*payload).alias("point"))
-    return (
-        sliced(points, ahead=max_age, width=max_age * ages_per_slice, time=time)
-        .withColumn("index", index)
+    slices = (
+        placed.withColumn("index", F.row_number().over(timeline(keys, *tiebreak)) - 1)
         .withColumn("stop", stop)
         .groupBy(*keys, "slice")
         .agg(
             F.sort_array(F.collect_list(item)).alias("items"),
             F.count_if("is_own").cast("int").alias("own_count"),
+            (F.max("time_us") - F.min("time_us")).alias("duration"),
         )
-        .where(F.col("own_count") > 0)
+        .where(own_count > 0)
+        .withColumn("most_groups", F.least(own_count, most_groups))
+        .withColumn("moves", F.transform(skips, lambda skip: _walk(skip, move)))
     )
+    return materialize(slices, "packing")
 
 
-def _move(skip: Column, groups: Column) -> Column:
-    return F.struct(skip.alias("skip"), groups.cast("bigint").alias("groups"))
-
-
-def _follow(state: Column, part: Column) -> Column:
-    """The skip and group count after a slice or block, given those before it."""
-    move = part["moves"][state["skip"]]
-    return _move(move["skip"], state["groups"] + move["groups"])
+def _walk(skip: Column, finish: Callable[[Column], Column]) -> Column:
+    """Pack a slice from item `skip` on, and `finish` the indexes at which groups start or end."""
 
+    def add_group(borders: Column, _: Column) -> Column:
+        opener = F.element_at(borders, -1)
+        extended = F.array_append(borders, F.col("items")[opener]["stop"])
+        return F.when(opener < F.col("own_count"), extended).otherwise(borders)
 
-def _slice_moves(steps: Column) -> Column:
-    items, own_count = F.col("items"), F.col("own_count")
+    return F.aggregate(F.sequence(F.lit(1), "most_groups"), F.array(skip), add_group, finish)
 
-    def open_group(state: Column, _: Column) -> Column:
-        opened = _move(items[state["skip"]]["stop"], state["groups"] + 1)
-        return F.when(state["skip"] < own_count, opened).otherwise(state)
 
-    def hand_on(state: Column) -> Column:
-        return _move(state["skip"] - own_count, state["groups"])
+def _groups(slices: DataFrame, keys: Sequence[str], block_size: int, levels: int) -> DataFrame:
+    def members(borders: Column) -> Column:
+        return F.transform(
+            F.slice(borders, 2, F.size(borders)),
+            lambda end, i: F.slice("items", borders[i] + 1, end - borders[i])["point"],
+        )
 
-    # A group opened earlier cannot reach further than one opened by the slice's first point.
-    skips = F.sequence(F.lit(0), F.least(items[0]["stop"], own_count))
-    return F.transform(
-        skips, lambda skip: F.aggregate(steps, _move(skip, F.lit(0)), open_group, hand_on)
+    entries = _entries(slices.select(*keys, "slice", "moves"), keys, block_size, levels)
+    groups = F.posexplode(_walk(F.col("entry.skip"), members)).alias("in_slice", "members")
+    return (
+        slices.join(entries, [*keys, "slice"])
+        .select(*keys, "entry", groups)
+        .select(*keys, (F.col("entry.groups") + F.col("in_slice") + 1).alias("group_no"), "members")
     )
 
 
-def _slice_entries(slices: DataFrame, keys: Sequence[str], slices_per_block: int) -> DataFrame:
-    """Each slice's `entry`: its true skip, and the number of groups opened before it."""
-    parts = F.col("parts")
-
-    def in_order(number: str) -> Column:
-        part = F.struct(F.col(number).alias("number"), "moves")
-        return F.sort_array(F.collect_list(part)).alias("parts")
+def _entries(slices: DataFrame, keys: Sequence[str], block_size: int, levels: int) -> DataFrame:
+    """Each slice's `entry`: its true skip, and the number of groups opened before it.
 
-    def entries_from(first: Column, number: str) -> Column:
-        states = F.aggregate(
-            parts,
-            F.array(first),
-            lambda known, part: F.array_append(known, _follow(F.element_at(known, -1), part)),
-        )
-        pairs = F.arrays_zip(parts["number"], F.slice(states, 1, F.size(parts)))
-        return F.inline(pairs).alias(number, "entry")
-
-    block = floor_div(F.col("slice"), slices_per_block).alias("block")
-    blocks = slices.groupBy(*keys, block).agg(in_order("slice"))
-    block_moves = F.transform(
-        parts[0]["moves"], lambda _, skip: F.aggregate(parts, _move(skip, F.lit(0)), _follow)
-    )
-    block_entries = (
-        blocks.withColumn("moves", block_moves)
-        .groupBy(*keys)
-        .agg(in_order("block"))
-        .select(*keys, entries_from(_move(F.lit(0), F.lit(0)), "block"))
+    A block of slices has moves like a slice, so the blocks' entries are found in the same way.
+    """
+    parts = F.col("parts")
+    block = floor_div(F.col("slice"), block_size) if levels else F.lit(0)
+    blocks = (
+        slices.withColumn("block", block)
+        .groupBy(*keys, "block")
+        .agg(F.sort_array(F.collect_list(F.struct("slice", "moves"))).alias("parts"))
+        .withColumnRenamed("block", "slice")
     )
-    return blocks.join(block_entries, [*keys, "block"]).select(
-        *keys, entries_from(F.col("entry"), "slice")
+    if levels:
+        moves = F.transform(
+            parts[0]["moves"], lambda _, skip: F.aggregate(parts, _state(skip, F.lit(0)), _follow)
+        )
+        composed = blocks.select(*keys, "slice", moves.alias("moves"))
+        blocks = blocks.join(_entries(composed, keys, block_size, levels - 1), [*keys, "slice"])
+    else:
+        blocks = blocks.withColumn("entry", _state(F.lit(0), F.lit(0)))
+
+    states = F.aggregate(
+        F.slice(parts, 1, F.size(parts) - 1),
+        F.array("entry"),
+        lambda known, part: F.array_append(known, _follow(F.element_at(known, -1), part)),
     )
+    numbered = F.arrays_zip(parts["slice"], states)
+    return blocks.select(*keys, F.inline(numbered).alias("slice", "entry"))
 
 
-def _openers(steps: Column, max_size: int) -> Column:
-    """The indexes of the items that open a group, given the slice's `entry`.
+def _state(skip: Column, groups: Column) -> Column:
+    return F.struct(skip.alias("skip"), groups.cast("bigint").alias("groups"))
 
-    Full groups follow each other at a fixed stride, so the walk only notes where a stride
-    begins anew. That happens once per group that closes by age, however busy the slice is.
-    """
-    items, own_count, skip = F.col("items"), F.col("own_count"), F.col("entry.skip")
-
-    def walk(at: Column, starts: Column) -> Column:
-        return F.struct(at.alias("at"), starts.alias("starts"))
-
-    def open_group(state: Column, _: Column) -> Column:
-        at, starts = state["at"], state["starts"]
-        stop = items[at]["stop"]
-        noted = F.when(stop - at < max_size, F.array_append(starts, stop)).otherwise(starts)
-        return F.when(at < own_count, walk(stop, noted)).otherwise(state)
-
-    def expand(state: Column) -> Column:
-        starts = state["starts"]
-        strides = F.transform(
-            F.filter(starts, lambda start: start < own_count),
-            lambda start, i: F.sequence(
-                start, F.least(F.get(starts, i + 1), own_count) - 1, F.lit(max_size)
-            ),
-        )
-        return F.flatten(strides)
 
-    return F.aggregate(steps, walk(skip, F.array(skip)), open_group, expand)
+def _follow(state: Column, part: Column) -> Column:
+    """The skip and group count after a slice or block, given those before it."""
+    move = part["moves"][state["skip"]]
+    return _state(move["skip"], state["groups"] + move["groups"])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pulseloom.functions.metrics import alert_counts, rate_range
 from pulseloom.functions.times import micros, utc_day
-from pulseloom.operators.packing import pack
+from pulseloom.operators.packing import pack_by_age
 from pulseloom.operators.readings import valid_alerts, valid_readings
 from pulseloom.operators.slices import sliced, timeline
 from pulseloom.schema import CRITICAL_ALERT
@@ -112,7 +112,7 @@ def throttle_alerts(readings: DataFrame, pause: timedelta = timedelta(minutes=5)
         .agg(F.count("*").alias("alerts"), *rate_range())
     )
     covered = F.col("members")
-    return pack(points, keys, max_age=pause, ages_per_slice=3, slices_per_block=32).select(
+    return pack_by_age(points, keys, pause).select(
         *keys,
         covered[0]["event_time"].alias("notified_at"),
         F.aggregate(covered["alerts"], F.lit(0).cast("bigint"), add).alias("alert_count"),

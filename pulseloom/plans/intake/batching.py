@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pulseloom.config import FLUSH_INTERVAL, FLUSH_RECORDS
 from pulseloom.functions.times import shifted
-from pulseloom.operators.packing import pack
+from pulseloom.operators.packing import pack_by_age_or_size
 from pulseloom.operators.posts import valid_posts
 from pulseloom.sources.tables import read_table
 
@@ -16,14 +16,9 @@ def flush_batches(
     posts: DataFrame, max_records: int = FLUSH_RECORDS, max_age: timedelta = FLUSH_INTERVAL
 ) -> DataFrame:
     """Pack each node's valid posts, in order of receipt, into batches that flush by size or age."""
-    batches = pack(
-        valid_posts(posts).select("ingest_node", "received_at", "post_id"),
-        ["ingest_node"],
-        time="received_at",
-        tiebreak=["post_id"],
-        max_age=max_age,
-        max_size=max_records,
-        slices_per_block=256,
+    receipts = valid_posts(posts).select("ingest_node", "received_at", "post_id")
+    batches = pack_by_age_or_size(
+        receipts, ["ingest_node"], max_age, max_records, time="received_at", tiebreak="post_id"
     )
     first, last, size = F.col("members")[0], F.element_at("members", -1), F.size("members")
     is_full = size == max_records

@@ -32,8 +32,12 @@ def build_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Start or join a session; the cluster's settings and `settings` win over the defaults."""
-    builder = SparkSession.builder.appName(app_name).config(map=dict(settings or {}))
+    """Start or join a session; the cluster's settings and `settings` win over the defaults.
+
+    Spark's web page has no login and can show patient ids, so it is off unless `settings` say so.
+    """
+    settings = {"spark.ui.enabled": "false", **(settings or {})}
+    builder = SparkSession.builder.appName(app_name).config(map=settings)
     spark = (builder.master(master) if master else builder).getOrCreate()
     defaults = dict(DEFAULT_SETTINGS)
     if runs_locally(spark):
@@ -45,7 +49,7 @@ def build_session(
 
 
 def runs_locally(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.partition("[")[0] == "local"
+    return spark.sparkContext.master.startswith("local")
 
 
 @contextmanager

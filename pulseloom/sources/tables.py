@@ -1,27 +1,44 @@
 """The Parquet tables of a data folder, where table `name` is the file or folder `name.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from pulseloom.functions.times import MINUTE, period_no
 from pulseloom.schema import TABLE_SCHEMAS
 from pulseloom.storage import Location
 
-# These tables hold JSON text that compresses well and is costly to parse. Spark gives a task at
-# least 4 MB of a file, so a small one would be parsed on few cores while the others idle.
-_JSON_TABLE_CLOCKS = {"device_posts": "received_at", "batch_files": "landed_at"}
+# Spark gives a task at least this much of a file.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 
+# These tables hold JSON text that compresses well and is costly to parse, so they are always worth
+# spreading. The keys keep neighbouring posts together but can never hold many rows.
+_SPREAD_KEYS = {"device_posts": "post_id div 256", "batch_files": "file_name"}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Table `name` of a data folder."""
     path = f"{data_dir}/{name}.parquet"
-    return _on_all_cores(spark.read.schema(TABLE_SCHEMAS[name]).parquet(path), name, path)
+    return _spread_if_small(read_parquet(spark, path, name), path, _SPREAD_KEYS.get(name))
+
 
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, spread_by: str | None = None
+) -> DataFrame:
+    """A table as a stream. All rows that wait at a start arrive in one batch.
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table as a stream. All rows that wait at a start arrive in one batch."""
+    Args:
+        spread_by: for jobs that do much work per row, a SQL expression by which to deal out a
+            table that is too small to give every core a split. Larger tables are never shuffled.
+    """
     # A stream cannot start from a single file, but it can from a pattern that matches one.
     rows = stream_parquet(spark, f"{data_dir}/{{{name}.parquet}}", name)
-    return _on_all_cores(rows, name, f"{data_dir}/{name}.parquet")
+    return _spread_if_small(rows, f"{data_dir}/{name}.parquet", spread_by or _SPREAD_KEYS.get(name))
+
+
+def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The columns of table `name` from a Parquet file or folder, however it is partitioned."""
+    schema = StructType.fromDDL(TABLE_SCHEMAS[name])
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def stream_parquet(
@@ -38,11 +55,9 @@ def batch_limit(max_files_per_trigger: int | None) -> dict[str, int]:
     return {"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {}
 
 
-def _on_all_cores(rows: DataFrame, name: str, path: str) -> DataFrame:
+def _spread_if_small(rows: DataFrame, path: str, key: str | None) -> DataFrame:
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    clock = _JSON_TABLE_CLOCKS.get(name)
-    if clock and Location(spark, path).size_bytes() < cores * _SMALLEST_SPLIT_BYTES:
-        # Rows close in time stay together, as they are in the splits of a large table.
-        return rows.repartition(cores, period_no(clock, 20 * MINUTE))
+    if key and Location(spark, path).size_bytes() < cores * _SMALLEST_SPLIT_BYTES:
+        return rows.repartition(cores, F.expr(key))
     return rows

@@ -59,7 +59,8 @@ def _alert_cells(records: DataFrame, within: timedelta, cell_width: timedelta) -
     return (
         valid_readings(records.where(F.col("alert_type").isin(LOW_ALERT, CRITICAL_ALERT)))
         .withColumn("offset", F.explode(F.sequence(F.lit(0), reach)))
-        .groupBy("patient_id", (period_no("event_time", cell_width) + F.col("offset")).alias("cell"))
+        .withColumn("cell", period_no("event_time", cell_width) + F.col("offset"))
+        .groupBy("patient_id", "cell")
         .agg(
             F.collect_set(F.when(is_own, alert)).alias("alerts"),
             F.max(F.when(~is_own, alert)).alias("earlier_low"),

@@ -22,7 +22,7 @@ _MEASUREMENT = ("patient_id", "device_id", "event_time", "heart_rate", "activity
 def start_deduplication(
     posts: DataFrame, table: str, checkpoint: str, *, trigger: timedelta | None = TRIGGER_INTERVAL
 ) -> StreamingQuery:
-    """Append each measurement to `table` the first time that it is seen.
+    """Append each measurement to a table the first time that it is seen.
 
     A resend may come at any time, so state holds one entry per measurement for good and belongs
     in the RocksDB store.

@@ -9,6 +9,7 @@ from pulseloom.config import (
     CURRENT_RULES,
     FLUSH_INTERVAL,
     PROFILE_WINDOWS,
+    RATIO_LIMIT,
     TRIGGER_INTERVAL,
     AlertRules,
     Windowing,
@@ -29,6 +30,7 @@ def run_monitor(
     *,
     rules: AlertRules = CURRENT_RULES,
     windowing: Windowing = PROFILE_WINDOWS,
+    ratio_limit: float = RATIO_LIMIT,
     flush_interval: timedelta = FLUSH_INTERVAL,
     trigger: timedelta = TRIGGER_INTERVAL,
     console_rows: int = 0,
@@ -55,6 +57,7 @@ def run_monitor(
             table,
             f"{root}/checkpoints/profiles",
             windowing=windowing,
+            ratio_limit=ratio_limit,
             trigger=UNTIL_DRAINED if drain else trigger,
             console_rows=console_rows,
         )

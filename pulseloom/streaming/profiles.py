@@ -20,12 +20,12 @@ from pulseloom.operators.sliding import profile_display, streaming_window_metric
 from pulseloom.schema import ARRHYTHMIA_SUSPECTED
 from pulseloom.session import overridden
 from pulseloom.sinks.console import DISPLAY_ROWS
+from pulseloom.sinks.tables import BatchTable
 from pulseloom.sources.tables import read_table, stream_table
 from pulseloom.storage import scratch_folder
 from pulseloom.streaming.deliveries import run_per_delivery, stream_restored_folder
 from pulseloom.streaming.runtime import (
     UNTIL_DRAINED,
-    BatchReport,
     follow,
     run_to_end,
     start_change_stream,
@@ -59,9 +59,7 @@ def start_profile_stream(
         table: where they are upserted by window and patient; none to store nothing.
         console_rows: how many of them to print, suspected arrhythmias and recent windows first.
     """
-    windows = streaming_window_metrics(
-        timed_readings(records), windowing, ratio_limit, is_backlog=trigger is UNTIL_DRAINED
-    )
+    windows = streaming_window_metrics(timed_readings(records), windowing, ratio_limit)
     with overridden(records.sparkSession, _PROMPT_CUTOFF):
         return start_change_stream(
             windows.select(*_WINDOW_COLUMNS, *PROFILE_METRICS),
@@ -100,48 +98,44 @@ def start_closed_windows(
 
     Windows that are still open wait in the checkpoint for a later batch or run.
     """
-    windows = streaming_window_metrics(
-        timed_readings(records), windowing, is_backlog=trigger is UNTIL_DRAINED
-    )
+    windows = streaming_window_metrics(timed_readings(records), windowing)
     summary = windows.select(*_WINDOW_COLUMNS, *SUMMARY_METRICS)
     return start_table_stream(summary, table, checkpoint, trigger, mode="append")
 
 
 def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the archive and return the summary folder of the windows that are final."""
-    return run_to_end(start_closed_windows, stream_table(spark, data_dir, "readings")).read()
+    readings = stream_table(spark, data_dir, "readings", spread_by="device_id")
+    return run_to_end(start_closed_windows, readings).read()
 
 
 def run_live_display(
     records: DataFrame,
+    table: str | None,
     checkpoint: str,
     *,
-    windowing: Windowing = PROFILE_WINDOWS,
-    trigger: timedelta | None = TRIGGER_INTERVAL,
     console_rows: int = DISPLAY_ROWS,
-) -> list[BatchReport]:
-    """Print the changed windows and a progress line at every trigger, until interrupted."""
-    query = start_profile_stream(
-        records, None, checkpoint, windowing=windowing, trigger=trigger, console_rows=console_rows
-    )
-    reports = []
-    try:
-        for report in follow(query):
-            print(report, flush=True)
-            reports.append(report)
-    finally:
-        query.stop()
-    return reports
+    **settings,
+) -> None:
+    """Print the changed windows and a progress line at every trigger, until stopped.
+
+    Takes the `settings` of `start_profile_stream`, so by default it prints every 15 seconds.
+    """
+    query = start_profile_stream(records, table, checkpoint, console_rows=console_rows, **settings)
+    for report in follow(query):
+        print(report, flush=True)
 
 
 def live_console_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the live display until it has caught up with the folder; return its progress lines."""
-    checkpoint = f"{scratch_folder(spark, 'display')}/checkpoint"
+    """Run the live display until it has caught up; return the windows that each batch changed."""
+    folder = scratch_folder(spark, "display")
     records = stream_restored_folder(spark, data_dir)
-    reports = run_live_display(records, checkpoint, trigger=UNTIL_DRAINED)
-    return spark.createDataFrame(reports, ", ".join(f"{n} bigint" for n in BatchReport._fields))
+    run_live_display(records, f"{folder}/table", f"{folder}/checkpoint", trigger=UNTIL_DRAINED)
+    feed = BatchTable(spark, f"{folder}/table").changes()
+    return feed.select("batch_id", *_WINDOW_COLUMNS, *PROFILE_METRICS)
 
 
 def _most_urgent_first() -> list[Column]:
     is_suspected = F.col("clinical_profile") == ARRHYTHMIA_SUSPECTED
-    return [is_suspected.desc(), F.desc("window_start"), F.desc("total_alerts"), F.asc("patient_id")]
+    newest_first = F.desc("window_start")
+    return [is_suspected.desc(), newest_first, F.desc("total_alerts"), F.asc("patient_id")]

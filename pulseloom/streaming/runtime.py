@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from pulseloom.functions.times import interval_text
 from pulseloom.sinks.console import show_batch
@@ -35,6 +36,18 @@ class BatchReport(NamedTuple):
     released_rows: int
     state_rows: int
 
+    @classmethod
+    def of(cls, progress: StreamingQueryProgress) -> "BatchReport":
+        states = progress.stateOperators
+        return cls(
+            batch_id=progress.batchId,
+            input_rows=progress.numInputRows,
+            changed_rows=sum(state.numRowsUpdated for state in states),
+            late_rows=sum(state.numRowsDroppedByWatermark for state in states),
+            released_rows=sum(state.numRowsRemoved for state in states),
+            state_rows=sum(state.numRowsTotal for state in states),
+        )
+
     def __str__(self) -> str:
         return (
             f"batch {self.batch_id}: {self.input_rows} rows in, {self.changed_rows} changed, "
@@ -118,33 +131,26 @@ def start_change_stream(
 
 
 def follow(query: StreamingQuery, poll_seconds: float = 1.0) -> Iterator[BatchReport]:
-    """Yield a report for each batch until the query stops; raises the query's error, if any."""
-    last_seen = -1
-    while True:
-        has_stopped = query.awaitTermination(poll_seconds)
-        for progress in query.recentProgress:
-            if progress.batchId > last_seen and "addBatch" in progress.durationMs:
-                last_seen = progress.batchId
-                states = progress.stateOperators
-                yield BatchReport(
-                    batch_id=progress.batchId,
-                    input_rows=progress.numInputRows,
-                    changed_rows=sum(state.numRowsUpdated for state in states),
-                    late_rows=sum(state.numRowsDroppedByWatermark for state in states),
-                    released_rows=sum(state.numRowsRemoved for state in states),
-                    state_rows=sum(state.numRowsTotal for state in states),
-                )
-        if has_stopped:
-            return
-
-
-def wait_for(query: StreamingQuery) -> list[BatchReport]:
+    """Yield a report for each batch until the query stops; raises the query's error, if any.
+
+    If the caller is interrupted or loses interest, the query is stopped.
+    """
+    last_seen, has_stopped = -1, False
+    try:
+        while not has_stopped:
+            has_stopped = query.awaitTermination(poll_seconds)
+            for progress in query.recentProgress:
+                if progress.batchId > last_seen and "addBatch" in progress.durationMs:
+                    last_seen = progress.batchId
+                    yield BatchReport.of(progress)
+    finally:
+        query.stop()
+
+
+def wait_for(query: StreamingQuery) -> None:
     """Block until the query stops, logging each batch; as a warning if it dropped late data."""
-    reports = []
     for report in follow(query):
         logger.log(logging.WARNING if report.late_rows else logging.INFO, "%s", report)
-        reports.append(report)
-    return reports
 
 
 def run_to_end(start_job: Callable[..., StreamingQuery], rows: DataFrame, **settings) -> BatchTable:

@@ -1,4 +1,4 @@
-"""Streams that keep one row per patient. Nothing is ever late, and state grows only with patients."""
+"""Streams that keep one row per patient. Nothing is late, and state grows only with patients."""
 
 from datetime import timedelta
 
