@@ -34,7 +34,8 @@ def predict_activities(readings: DataFrame) -> Predictions:
     is_held_out = F.col("landed_at") >= last_landing_day(readings)
     history = materialize(
         valid_readings(readings.where(~is_held_out))
-        .groupBy("patient_id", "activity", "heart_rate", utc_hour_of_day("event_time").alias("hour"))
+        .withColumn("hour", utc_hour_of_day("event_time"))
+        .groupBy("patient_id", "activity", "heart_rate", "hour")
         .agg(F.count("*").alias("readings")),
         "activity-history",
     )

@@ -43,7 +43,8 @@ def score_critical_risk(readings: DataFrame, horizon_minutes: int = 5) -> Predic
     held_out = examples.where(F.col("minute_start") >= cutoff)
     if _has_both_outcomes(training):
         model = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(training)
-        scored = model.transform(held_out).withColumn("risk_score", vector_to_array("probability")[1])
+        risk = vector_to_array("probability")[1]
+        scored = model.transform(held_out).withColumn("risk_score", risk)
     else:
         scored = held_out.withColumn("risk_score", F.col("critical_share"))
 

@@ -1,0 +1,16 @@
+-- The exact numbers of sending patients and devices per landing hour, per day and overall.
+SELECT
+    CASE grouping(hour, day) WHEN 1 THEN 'hour' WHEN 2 THEN 'day' ELSE 'all' END AS grain,
+    coalesce(hour, day) AS period_start,
+    count(*) AS reading_count,
+    count(DISTINCT patient_id) AS patients,
+    count(DISTINCT device_id) AS devices,
+    count(DISTINCT patient_id) FILTER (alert_type = 'critical_alert') AS critical_patients
+FROM (
+    SELECT
+        *,
+        time_bucket(INTERVAL 1 HOUR, landed_at) AS hour,
+        time_bucket(INTERVAL 1 DAY, landed_at) AS day
+    FROM archived_records
+)
+GROUP BY GROUPING SETS ((hour), (day), ())

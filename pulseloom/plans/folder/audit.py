@@ -33,7 +33,7 @@ def audit_files(files: DataFrame) -> DataFrame:
     """One row per file, hidden and empty ones too, with its size, counts and event-time range."""
     # The size is taken first so that a file's content does not travel along with each line.
     sized = with_column_once(files, "size_bytes", F.octet_length("ndjson").cast("bigint"))
-    lines = sized.select("file_name", "size_bytes", F.explode(F.split("ndjson", "\n")).alias("line"))
+    lines = sized.withColumn("line", F.explode(F.split("ndjson", "\n")))
     text = F.col("timestamp_text")
     records = with_column_once(with_record(lines), "event_time", event_time(text))
     counts = is_record(F.col("line"))

@@ -20,7 +20,7 @@ PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
 
 def rate_percentiles(readings: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
-    """Nearest-rank percentiles of the heart rate per activity and landing day, and over all days."""
+    """Nearest-rank percentiles of the heart rate per activity and landing day, and overall."""
     keys = ["activity", "landed_day"]
     valid = valid_readings(readings).withColumn("landed_day", utc_day("landed_at"))
     counts = (

@@ -20,7 +20,8 @@ SELECT
     count(*) FILTER (lost = 0) AS kept_rows,
     count(*) FILTER (lost BETWEEN 1 AND 29) AS partly_lost_rows,
     count(*) FILTER (lost = 30) AS lost_rows,
-    CAST(sum(lost) AS BIGINT) AS lost_windows,
+    CAST(coalesce(sum(lost), 0) AS BIGINT) AS lost_windows,
     count(*) FILTER (lost = 30 AND alert_type = 'critical_alert') AS lost_critical
-FROM losses
+FROM (SELECT unnest([1, 5, 10, 30, 60, 1440]) AS delay_minutes)
+LEFT JOIN losses USING (delay_minutes)
 GROUP BY delay_minutes

@@ -14,26 +14,32 @@ _TERMS = _PACKAGE / "operators"
 
 def sql_definitions() -> dict[str, str]:
     """For each query that has one, a self-contained statement over the tables."""
-    terms = {path.stem: _read(path) for path in sorted(_TERMS.glob("*.sql"))}
     return {
-        path.stem: _with_terms(_read(path), terms)
+        path.stem: _with_terms(_read(path))
         for path in sorted(_PACKAGE.rglob("*.sql"))
         if path.parent != _TERMS
     }
 
 
+def sql_term(name: str) -> str:
+    """A self-contained statement for one of the shared terms."""
+    return _with_terms(_read(_TERMS / f"{name}.sql"))
+
+
 def _read(path: Path) -> str:
     return path.read_text(encoding="utf-8").strip()
 
 
-def _with_terms(statement: str, terms: dict[str, str]) -> str:
+def _with_terms(statement: str) -> str:
+    """Put the terms that `statement` uses, and those that they use, before it."""
     needed: dict[str, str] = {}
 
     def gather(sql: str) -> None:
         for name in re.findall(r"\b(?:FROM|JOIN) (\w+)", sql):
-            if name in terms and name not in needed:
-                gather(terms[name])
-                needed[name] = terms[name]
+            path = _TERMS / f"{name}.sql"
+            if name not in needed and path.exists():
+                gather(_read(path))
+                needed[name] = _read(path)
 
     gather(statement)
     if not needed:

@@ -1,4 +1,4 @@
-"""One Spark session for all tests, and the sample tables."""
+"""One Spark session for all tests, and the tables that they share."""
 
 import os
 import time
@@ -7,6 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from pulseloom.session import LOCAL_SETTINGS, overridden
+from tests.odd_tables import odd_tables
+from tests.support import write_data_dir
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,6 +24,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
+        .config(map=LOCAL_SETTINGS)
         # A zone with daylight saving and a half-hour offset, which no result may depend on.
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .getOrCreate()
@@ -33,3 +38,20 @@ def spark(tmp_path_factory):
 def sample_data() -> Path:
     """The folder that holds the sample tables in several sizes."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory) -> str:
+    return write_data_dir(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory) -> str:
+    return write_data_dir(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def few_partitions(spark):
+    """For tests on a handful of rows, where a stream would mostly commit empty state."""
+    with overridden(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield

@@ -2,6 +2,7 @@
 
 import json
 import math
+import time
 import uuid
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -69,6 +70,10 @@ def post(post_id: int, body: str | None, seconds: float = 0, node: str = "n1") -
     return {"post_id": post_id, "ingest_node": node, "received_at": at(seconds), "payload": body}
 
 
+def numbered_posts(bodies) -> list[dict]:
+    return [post(number, body) for number, body in enumerate(bodies)]
+
+
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     fields = (field.split() for field in TABLE_SCHEMAS[name].split(", "))
     return pa.Table.from_pylist(rows, pa.schema([(n, _ARROW_TYPES[kind]) for n, kind in fields]))
@@ -100,6 +105,21 @@ def visible_lines(folder: Path | str) -> list[str]:
     return [line for path in files for line in path.read_bytes().decode().split("\n")[:-1]]
 
 
+def forget_last_commit(checkpoint: str) -> None:
+    """Leave a checkpoint as if the stream had crashed right after writing its last batch."""
+    commits = Path(checkpoint, "commits")
+    last = max(int(path.name) for path in commits.glob("[0-9]*"))
+    for name in (str(last), f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)
+
+
+def wait_until(is_done, seconds: float = 120) -> None:
+    deadline = time.monotonic() + seconds
+    while not is_done():
+        assert time.monotonic() < deadline, "timed out"
+        time.sleep(0.2)
+
+
 def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
     with duckdb.connect() as connection:
         for name in TABLE_SCHEMAS:
