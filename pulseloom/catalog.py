@@ -10,6 +10,7 @@ from pulseloom.learning.clusters import cluster_patients
 from pulseloom.learning.early_warning import critical_early_warning
 from pulseloom.learning.forecast import forecast_next_minute
 from pulseloom.learning.patient_labels import learn_patient_profile
+from pulseloom.plans.alerts.latency import alert_display_latency
 from pulseloom.plans.alerts.log import alert_log_digest, lost_alerts
 from pulseloom.plans.alerts.response import (
     alert_notifications,
@@ -54,6 +55,7 @@ from pulseloom.plans.intake.posts import (
     quarantine_posts,
     routed_posts,
 )
+from pulseloom.plans.intake.reports import node_peak_load, overridden_labels, quarantine_by_reason
 from pulseloom.plans.population.estimates import (
     approx_active_patients,
     approx_heavy_alerters,
@@ -118,6 +120,9 @@ QUERIES: dict[str, Query] = {
         routed_posts,
         enrich_post_bodies,
         alert_log_lines,
+        quarantine_by_reason,
+        overridden_labels,
+        node_peak_load,
         # The JSON-lines folder
         read_batch_lines,
         batch_file_audit,
@@ -156,6 +161,7 @@ QUERIES: dict[str, Query] = {
         daily_triage_ranking,
         critical_alert_context,
         alert_notifications,
+        alert_display_latency,
         rule_version_comparison,
         threshold_sweep,
         # Devices

@@ -56,11 +56,13 @@ def rules_from(args: Namespace) -> AlertRules:
 
 
 def add_windows(parser: ArgumentParser, live: bool = True) -> None:
-    """Add the options of sliding windows; only `live` ones have a lateness limit."""
+    """Add the options of sliding windows; only `live` ones depend on when records arrive."""
     add_duration(parser, "--window", PROFILE_WINDOWS.length, "how long a window lasts")
     add_duration(parser, "--slide", PROFILE_WINDOWS.slide, "the time between window starts")
     if live:
         add_duration(parser, "--lateness", PROFILE_WINDOWS.lateness, "how long windows stay open")
+        meaning = "ignore records dated further ahead than this (default: no limit)"
+        parser.add_argument("--max-clock-lead", type=duration, metavar="TIME", help=meaning)
     else:
         parser.set_defaults(lateness=PROFILE_WINDOWS.lateness)
 

@@ -10,7 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pulseloom.cli import options
 from pulseloom.config import FLUSH_INTERVAL, TRIGGER_INTERVAL
+from pulseloom.operators.readings import without_future_records
 from pulseloom.sinks.console import DISPLAY_ROWS
+from pulseloom.sinks.json_lines import FileLimits
 from pulseloom.sources.json_lines import stream_raw_posts, stream_records
 from pulseloom.sources.tables import read_parquet, stream_parquet
 from pulseloom.streaming.episodes import start_alert_episodes
@@ -67,7 +69,7 @@ def ingest(args: Namespace) -> None:
         _folders(args),
         rules=options.rules_from(args),
         flush_interval=_pace(args, args.flush_interval),
-        max_records_per_file=args.max_records_per_file,
+        file_limits=FileLimits(args.max_records_per_file, args.max_files_per_flush),
     )
     wait_for(query)
 
@@ -79,7 +81,7 @@ def ingest_split(args: Namespace) -> None:
         _folders(args),
         critical_rule=not args.no_critical_rule,
         flush_interval=_pace(args, args.flush_interval),
-        max_records_per_file=args.max_records_per_file,
+        file_limits=FileLimits(args.max_records_per_file, args.max_files_per_flush),
     )
     wait_for(query)
 
@@ -92,6 +94,7 @@ def monitor(args: Namespace) -> None:
         rules=options.rules_from(args),
         windowing=options.windowing_from(args),
         ratio_limit=args.ratio_limit,
+        max_clock_lead=args.max_clock_lead,
         flush_interval=args.flush_interval,
         trigger=args.trigger,
         console_rows=args.console_rows,
@@ -102,7 +105,7 @@ def monitor(args: Namespace) -> None:
 def profiles(args: Namespace) -> None:
     """Show, and optionally store, the clinical profile of each changed patient window."""
     run_live_display(
-        _records(args),
+        without_future_records(_records(args), args.max_clock_lead),
         args.table,
         args.checkpoint,
         windowing=options.windowing_from(args),
@@ -126,7 +129,8 @@ def summary(args: Namespace) -> None:
 
 def closed_windows(args: Namespace) -> None:
     """Append each window to a summary table once late data can no longer change it."""
-    _fill_table(start_closed_windows, _records(args), args, windowing=options.windowing_from(args))
+    records = without_future_records(_records(args), args.max_clock_lead)
+    _fill_table(start_closed_windows, records, args, windowing=options.windowing_from(args))
 
 
 def deviations(args: Namespace) -> None:
@@ -185,7 +189,7 @@ def _register_analytics(commands: Action) -> None:
 def _add_input(parser: ArgumentParser, meaning: str) -> None:
     options.add_path(parser, "--input", meaning)
     parser.add_argument("--parquet", action="store_true", help="the input is a Parquet table")
-    options.add_number(parser, "--max-files", 0, "new files per batch; 0 for all")
+    options.add_number(parser, "--batch-files", 0, "new input files per batch; 0 for all")
     parser.add_argument("--drain", action="store_true", help="process what is waiting, then stop")
 
 
@@ -197,8 +201,8 @@ def _add_posts(parser: ArgumentParser) -> None:
 def _posts(args: Namespace) -> DataFrame:
     spark = options.session_from(args)
     if args.parquet:
-        return stream_parquet(spark, args.input, "device_posts", args.max_files)
-    return stream_raw_posts(spark, args.input, args.node, args.max_files)
+        return stream_parquet(spark, args.input, "device_posts", args.batch_files)
+    return stream_raw_posts(spark, args.input, args.node, args.batch_files)
 
 
 def _add_records(parser: ArgumentParser) -> None:
@@ -208,8 +212,8 @@ def _add_records(parser: ArgumentParser) -> None:
 def _records(args: Namespace) -> DataFrame:
     spark = options.session_from(args)
     if args.parquet:
-        return stream_parquet(spark, args.input, "readings", args.max_files)
-    return stream_records(spark, args.input, args.max_files)
+        return stream_parquet(spark, args.input, "readings", args.batch_files)
+    return stream_records(spark, args.input, args.batch_files)
 
 
 def _add_ingestion(parser: ArgumentParser) -> None:
@@ -219,7 +223,8 @@ def _add_ingestion(parser: ArgumentParser) -> None:
     options.add_path(parser, "--alert-log", "where abnormal posts are logged")
     options.add_path(parser, "--checkpoint", "where progress is saved")
     _add_flush_interval(parser)
-    options.add_number(parser, "--max-records-per-file", 0, "0 for as few files as possible")
+    options.add_number(parser, "--max-records-per-file", 0, "0 for no limit")
+    options.add_number(parser, "--max-files-per-flush", 0, "per folder; 0 for one per task")
 
 
 def _folders(args: Namespace) -> IngestFolders:

@@ -73,10 +73,12 @@ def with_member(text: Column, name: str, label: Column) -> Column:
         text.startswith("{") & text.endswith("}") & ~text.contains("\n") & ~text.contains("\r")
     )
     # In strict JSON a raw line break or tab can only be white space between tokens.
-    line = F.when(is_trim_line, text).otherwise(F.trim(F.regexp_replace(text, r"[\n\r\t]", " ")))
+    line = F.trim(F.regexp_replace(text, r"[\n\r\t]", " "))
     others = F.concat_ws(",", _let(line, lambda body: _members_except(body, name)))
-    left_open = F.when(could_have_it, F.concat(F.lit("{"), others)).otherwise(
-        F.left(line, F.length(line) - 1)
+    left_open = (
+        F.when(could_have_it, F.concat(F.lit("{"), others))
+        .when(is_trim_line, F.left(text, F.length(text) - 1))
+        .otherwise(F.left(line, F.length(line) - 1))
     )
     return F.concat(left_open, member)
 

@@ -42,6 +42,11 @@ def interval_text(duration: timedelta) -> str:
     return f"{micros(duration)} microseconds"
 
 
+def instant_at(microseconds: int | None) -> Column:
+    """A constant instant, given in microseconds since the epoch; null for none."""
+    return F.timestamp_micros(F.lit(microseconds).cast("bigint"))
+
+
 def floor_div(value: Column, divisor: int) -> Column:
     """Exact integer division towards minus infinity, so times before 1970 behave too."""
     return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))

@@ -14,7 +14,8 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     a parser means parsing each row several times. It does not look through a generator, while
     filters on the other columns still reach the scan.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    # Inside the generator, a value that parses JSON would be interpreted instead of compiled.
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
 @contextmanager

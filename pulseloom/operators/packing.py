@@ -12,7 +12,7 @@ the past is its *skip*: the number of its leading points that an earlier group h
 3. Each slice is packed once more with that skip.
 
 Both functions return the keys, `group_no` (from 1 per key) and `members`: the group's points in
-order, as structs of their other columns.
+order, as structs that hold their other columns.
 """
 
 from collections.abc import Callable, Sequence
@@ -43,7 +43,8 @@ def pack_by_age(
     the clocks and not by how much a key sends.
     """
     placed = sliced(points, ahead=max_age, width=max_age * ages_per_slice)
-    slices = _gather_slices(placed, keys, [], points.drop(*keys).columns, max_age, _UNLIMITED)
+    placed = placed.withColumn("index", F.row_number().over(timeline(keys)) - 1)
+    slices = _gather_slices(placed, keys, points.drop(*keys).columns, max_age, _UNLIMITED)
     return _groups(slices, keys, block_size, levels=1)
 
 
@@ -70,8 +71,9 @@ def pack_by_age_or_size(
         with_position(points, keys, [time, tiebreak])
         .withColumn("slice", F.explode(F.sequence(reached_from, own_slice)))
         .withColumns({"time_us": F.unix_micros(time), "is_own": F.col("slice") == own_slice})
+        .withColumn("index", (position - F.col("slice") * per_slice).cast("int"))
     )
-    slices = _gather_slices(placed, keys, [tiebreak], points.drop(*keys).columns, max_age, max_size)
+    slices = _gather_slices(placed, keys, points.drop(*keys).columns, max_age, max_size)
     last_slice = slices.agg(F.zeroifnull(F.max("slice"))).first()[0]
     levels = 0
     while last_slice >= block_size ** (levels + 1):
@@ -80,12 +82,7 @@ def pack_by_age_or_size(
 
 
 def _gather_slices(
-    placed: DataFrame,
-    keys: Sequence[str],
-    tiebreak: Sequence[str],
-    payload: Sequence[str],
-    max_age: timedelta,
-    max_size: int,
+    placed: DataFrame, keys: Sequence[str], payload: list[str], max_age: timedelta, max_size: int
 ) -> DataFrame:
     """One row per slice with its `moves` and `items`.
 
@@ -103,13 +100,11 @@ def _gather_slices(
     def move(borders: Column) -> Column:
         return _state(F.element_at(borders, -1) - own_count, F.size(borders) - 1)
 
-    item = F.struct("index", "stop", F.struct(*payload).alias("point"))
     slices = (
-        placed.withColumn("index", F.row_number().over(timeline(keys, *tiebreak)) - 1)
-        .withColumn("stop", stop)
+        placed.withColumn("stop", stop)
         .groupBy(*keys, "slice")
         .agg(
-            F.sort_array(F.collect_list(item)).alias("items"),
+            F.sort_array(F.collect_list(F.struct("index", "stop", *payload))).alias("items"),
             F.count_if("is_own").cast("int").alias("own_count"),
             (F.max("time_us") - F.min("time_us")).alias("duration"),
         )
@@ -135,7 +130,7 @@ def _groups(slices: DataFrame, keys: Sequence[str], block_size: int, levels: int
     def members(borders: Column) -> Column:
         return F.transform(
             F.slice(borders, 2, F.size(borders)),
-            lambda end, i: F.slice("items", borders[i] + 1, end - borders[i])["point"],
+            lambda end, i: F.slice("items", borders[i] + 1, end - borders[i]),
         )
 
     entries = _entries(slices.select(*keys, "slice", "moves"), keys, block_size, levels)

@@ -52,26 +52,23 @@ def exact_percentiles(
     )
 
 
-def wide_median(rows: DataFrame, bands: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The exact `median` per key of values that may all be distinct.
+def wide_median(counts: DataFrame, keys: Sequence[str], value: str, band_width: int) -> DataFrame:
+    """The exact `median` per key from the `histogram` of integers that may all be distinct.
 
-    The coarse histogram tells which one or two bands hold the middle, and only the distinct
-    values inside those are ranked.
-
-    Args:
-        rows: the keys, `value`, and a `band` that never falls as the value rises.
-        bands: the `histogram` of `band` per key.
+    A coarser histogram tells which one or two bands of `band_width` hold the middle, and only the
+    values inside those are ranked. `counts` is read twice.
     """
+    banded = counts.withColumn("band", floor_div(F.col(value), band_width))
+    bands = banded.groupBy(*keys, "band").agg(F.sum("frequency").alias("frequency"))
     lower, upper = floor_div(F.col("total") - 1, 2), floor_div(F.col("total"), 2)
     middle_bands = (
         with_ranks(bands, keys, "band")
         .where((F.col("below") <= upper) & (F.col("below") + F.col("frequency") > lower))
         .select(*keys, "band", F.col("below").alias("below_band"), F.col("total").alias("overall"))
     )
-    in_band = [*keys, "below_band", "overall"]
-    candidates = histogram(join_lookup(rows, middle_bands, [*keys, "band"]), in_band, value)
+    candidates = join_lookup(banded, middle_bands, [*keys, "band"])
     return (
-        with_ranks(candidates, in_band, value)
+        with_ranks(candidates, [*keys, "band"], value)
         .withColumns({"below": F.col("below") + F.col("below_band"), "total": F.col("overall")})
         .groupBy(*keys)
         .agg(((value_at(lower, value) + value_at(upper, value)) / 2).alias("median"))

@@ -1,11 +1,12 @@
 """The views of stored records that analyses start from."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulseloom.functions.times import event_time, full_date_time
+from pulseloom.functions.times import event_time, full_date_time, shifted
 from pulseloom.functions.validation import is_valid_reading
 from pulseloom.operators.evaluation import with_column_once
 from pulseloom.schema import NORMAL
@@ -28,6 +29,17 @@ def valid_alerts(records: DataFrame) -> DataFrame:
     return valid_readings(records.where(F.col("alert_type") != NORMAL))
 
 
+def without_future_records(records: DataFrame, max_lead: timedelta | None) -> DataFrame:
+    """Leave out records dated more than `max_lead` after they landed; without a limit, none.
+
+    In a windowed stream, one such record closes the present windows of every patient.
+    """
+    if max_lead is None:
+        return records
+    is_ahead = event_time(F.col("timestamp_text")) > shifted("landed_at", max_lead)
+    return records.where(~is_ahead.eqNullSafe(True))
+
+
 def peak_points(readings: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
     """One row per key and event time with the highest heart rate, so resends change nothing."""
     return readings.groupBy(*keys, "event_time").agg(

@@ -36,6 +36,6 @@ def sliced(
     )
 
 
-def timeline(keys: Sequence[str], *tiebreak: str) -> WindowSpec:
+def timeline(keys: Sequence[str]) -> WindowSpec:
     """The points of one key and slice in time order."""
-    return Window.partitionBy(*keys, "slice").orderBy("time_us", *tiebreak)
+    return Window.partitionBy(*keys, "slice").orderBy("time_us")

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulseloom.config import PROFILE_WINDOWS
-from pulseloom.functions.metrics import sums
-from pulseloom.functions.times import SECOND, as_seconds, floor_div, micros, micros_between
-from pulseloom.operators.percentiles import wide_median
+from pulseloom.functions.metrics import sum_if
+from pulseloom.functions.times import SECOND, as_seconds, micros, micros_between
+from pulseloom.operators.percentiles import histogram, wide_median
 from pulseloom.operators.readings import peak_points, timed_readings, valid_readings
 from pulseloom.operators.runs import value_runs
 from pulseloom.operators.sessions import cell_spans, in_cells, merge_spans
@@ -67,28 +67,17 @@ def measure_delays(
     the present, so that punctual readings of all patients count as late.
     """
     delay, limit = F.col("delay"), micros(lateness)
-    delays = (
-        timed_readings(readings.dropna(subset="device_id"))
-        .withColumn("delay", micros_between("event_time", "landed_at"))
-        .select("device_id", "delay", floor_div(delay, micros(SECOND)).alias("band"))
-    )
-    seconds = materialize(
-        delays.groupBy("device_id", "band").agg(
-            F.count("*").alias("frequency"),
-            F.min(delay).alias("least"),
-            F.max(delay).alias("greatest"),
-            F.count_if(delay > limit).alias("late_rows"),
-            F.count_if(delay < 0).alias("future_rows"),
-        ),
-        "delays",
-    )
-    devices = seconds.groupBy("device_id").agg(
+    timed = timed_readings(readings.dropna(subset="device_id"))
+    delays = timed.withColumn("delay", micros_between("event_time", "landed_at"))
+    counts = materialize(histogram(delays, ["device_id"], "delay"), "delays")
+    devices = counts.groupBy("device_id").agg(
         F.sum("frequency").alias("reading_count"),
-        F.min("least").alias("least"),
-        F.max("greatest").alias("greatest"),
-        *sums(["late_rows", "future_rows"]),
+        F.min(delay).alias("least"),
+        F.max(delay).alias("greatest"),
+        sum_if(delay > limit, "frequency").alias("late_rows"),
+        sum_if(delay < 0, "frequency").alias("future_rows"),
     )
-    medians = wide_median(delays, seconds, ["device_id"], "delay")
+    medians = wide_median(counts, ["device_id"], "delay", band_width=micros(SECOND))
     return devices.join(medians, "device_id").select(
         "device_id",
         "reading_count",

@@ -5,6 +5,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# These only take effect when a session is started.
+STARTUP_SETTINGS = {
+    # Spark's web page has no login, and query plans can show patient ids.
+    "spark.ui.enabled": "false",
+    # Recording the Python source line of every expression more than doubles the calls to the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 # No result depends on these; they only affect speed and memory.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -32,11 +40,11 @@ def build_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Start or join a session; the cluster's settings and `settings` win over the defaults.
+    """Start or join a session with the defaults of this module.
 
-    Spark's web page has no login and can show patient ids, so it is off unless `settings` say so.
+    `settings` win over all of them, and the cluster's own settings over all but the startup ones.
     """
-    settings = {"spark.ui.enabled": "false", **(settings or {})}
+    settings = STARTUP_SETTINGS | dict(settings or {})
     builder = SparkSession.builder.appName(app_name).config(map=settings)
     spark = (builder.master(master) if master else builder).getOrCreate()
     defaults = dict(DEFAULT_SETTINGS)

@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -116,20 +116,28 @@ class BatchTable:
         batch_ids = self.batch_ids() if batch_ids is None else batch_ids
         return self._load(self.folder, batch_ids)
 
-    def read(self) -> DataFrame:
-        """The table as of now; later commits do not change the returned rows."""
-        return self._as_of(self.batch_ids())
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The table as of now; later commits do not change the returned rows.
 
-    def compact(self, min_batches: int = 1) -> None:
+        Args:
+            where: a condition on the rows. Unlike a later filter it reaches the snapshot's scan,
+                even if it is not on the key.
+        """
+        return self._as_of(self.batch_ids(), F.lit(True) if where is None else where)
+
+    def compact(self, min_batches: int = 1, order_by: str | None = None) -> None:
         """Store the present rows as a snapshot, so that readers skip the batches behind it.
 
-        Does nothing unless at least `min_batches` have been committed since the last snapshot.
+        Args:
+            min_batches: do nothing unless this many were committed since the last snapshot.
+            order_by: a column by whose range readers should be able to skip parts of a file.
         """
         batch_ids = self.batch_ids()
         covered = max(_batch_ids_in(self._snapshots), default=-1)
         if sum(batch_id > covered for batch_id in batch_ids) >= min_batches:
             draft = _draft_in(self.folder)
-            self._as_of(batch_ids).write.parquet(draft.path)
+            rows = self._as_of(batch_ids, F.lit(True))
+            (rows.sortWithinPartitions(order_by) if order_by else rows).write.parquet(draft.path)
             draft.publish_as(self._snapshots.make_folder() / f"batch_id={batch_ids[-1]}")
 
     @property
@@ -139,16 +147,17 @@ class BatchTable:
     def _batch(self, batch_id: int) -> Location:
         return self.folder / f"batch_id={batch_id}"
 
-    def _as_of(self, batch_ids: list[int]) -> DataFrame:
+    def _as_of(self, batch_ids: list[int], where: Column) -> DataFrame:
         snapshot = [n for n in _batch_ids_in(self._snapshots) if n in batch_ids][-1:]
         recent = [n for n in batch_ids if not snapshot or n > snapshot[0]]
         rows = self.changes(recent)
         if snapshot:
-            rows = rows.unionByName(self._load(self._snapshots, snapshot))
+            # Recent rows cannot be filtered yet: one that fails may replace one that passes.
+            rows = rows.unionByName(self._load(self._snapshots, snapshot).where(where))
         if self.key and len(snapshot) + len(recent) > 1:
             newest_first = Window.partitionBy(*self.key).orderBy(F.desc("batch_id"))
             rows = rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
-        return rows.where(~F.col(_DELETED)).select(*self.schema.names)
+        return rows.where(~F.col(_DELETED) & where).select(*self.schema.names)
 
     def _load(self, parent: Location, batch_ids: Sequence[int]) -> DataFrame:
         schema = StructType(list(self.schema)).add(_DELETED, "boolean").add("batch_id", "long")

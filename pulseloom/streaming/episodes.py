@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pulseloom.config import TRIGGER_INTERVAL
 from pulseloom.functions.metrics import merged_rate_range, rate_range, sums
-from pulseloom.functions.times import micros, micros_between
+from pulseloom.functions.times import instant_at, micros, micros_between, shifted
 from pulseloom.operators.evaluation import cached
 from pulseloom.operators.readings import valid_alerts
 from pulseloom.operators.sessions import cell_spans, in_cells, merge_spans
@@ -29,10 +29,10 @@ def start_alert_episodes(
     sustained_after: timedelta = timedelta(seconds=60),
     trigger: timedelta | None = TRIGGER_INTERVAL,
 ) -> StreamingQuery:
-    """Keep a table with one row per episode, the open ones included.
+    """Keep a table with one row per episode of alerts, the open ones included.
 
-    The table is the job's state: each batch is merged with the stored episodes of the patients
-    in it. Unlike a session window this needs no lateness limit, so an alert that arrives days
+    The table is the job's state: each batch is merged with the stored episodes that it could
+    touch. Unlike a session window this needs no lateness limit, so an alert that arrives days
     late still extends its episode or joins two into one.
     """
 
@@ -54,13 +54,15 @@ def start_alert_episodes(
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(spans_of(batch)) as fresh:
-            stored = episodes.read().join(fresh, _KEYS, "left_semi")
+            earliest = fresh.agg(F.min(F.unix_micros("span_start"))).first()[0]
+            in_reach = F.col("episode_end") >= shifted(instant_at(earliest), -max_gap)
+            stored = episodes.read(in_reach).join(fresh, _KEYS, "left_semi")
             stored_spans = stored.drop("is_sustained").withColumnsRenamed(
                 {name: span for span, name in _BOUNDS.items()}
             )
             merged = episodes_of(fresh.unionByName(stored_spans))
             episodes.commit_difference(stored, merged, batch_id)
-        episodes.compact(min_batches=COMPACT_AFTER)
+        episodes.compact(COMPACT_AFTER, order_by="episode_end")
 
     return start_stream(alerts, table_sink(episodes, merge_batch), checkpoint, trigger, "append")
 

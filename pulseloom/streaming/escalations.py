@@ -25,7 +25,9 @@ def start_escalation_watch(
     cell_width: timedelta = MINUTE,
     trigger: timedelta | None = TRIGGER_INTERVAL,
 ) -> StreamingQuery:
-    """Keep a table of critical alerts with the latest low alert at most `within` before each.
+    """Keep a table of the critical alerts that closely follow a low alert of the same patient.
+
+    Each is matched with the latest low alert at most `within` before it.
 
     Joining the two kinds would pair every critical alert with every recent low one. Instead,
     state is kept per patient and cell of time: the cell's own alerts, and the latest low alert of

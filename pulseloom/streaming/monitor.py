@@ -14,6 +14,7 @@ from pulseloom.config import (
     AlertRules,
     Windowing,
 )
+from pulseloom.operators.readings import without_future_records
 from pulseloom.operators.sliding import profile_display
 from pulseloom.sinks.tables import BatchTable
 from pulseloom.sources.json_lines import stream_records
@@ -31,6 +32,7 @@ def run_monitor(
     rules: AlertRules = CURRENT_RULES,
     windowing: Windowing = PROFILE_WINDOWS,
     ratio_limit: float = RATIO_LIMIT,
+    max_clock_lead: timedelta | None = None,
     flush_interval: timedelta = FLUSH_INTERVAL,
     trigger: timedelta = TRIGGER_INTERVAL,
     console_rows: int = 0,
@@ -41,6 +43,7 @@ def run_monitor(
     `root` holds `records`, `quarantine`, `alert_log`, `profiles` and a checkpoint per stage.
 
     Args:
+        max_clock_lead: records dated further ahead than this are stored but not profiled.
         drain: ingest what is waiting, then profile all of it in one batch, and stop.
     """
     spark = posts.sparkSession
@@ -53,7 +56,7 @@ def run_monitor(
         if drain:
             wait_for(ingestion)
         profiles = start_profile_stream(
-            stream_records(spark, folders.records),
+            without_future_records(stream_records(spark, folders.records), max_clock_lead),
             table,
             f"{root}/checkpoints/profiles",
             windowing=windowing,

@@ -2,13 +2,13 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from pulseloom.config import TRIGGER_INTERVAL
-from pulseloom.functions.times import shifted
+from pulseloom.functions.times import instant_at, shifted
 from pulseloom.operators.evaluation import cached
 from pulseloom.operators.posts import check_posts
 from pulseloom.operators.sessions import cell_spans, in_cells, merge_spans
@@ -30,8 +30,9 @@ def start_silence_watch(
     silence: timedelta = timedelta(minutes=10),
     trigger: timedelta | None = TRIGGER_INTERVAL,
 ) -> StreamingQuery:
-    """Keep a table of the spans in which each device sent valid posts; see `silence_alarms`.
+    """Raise an alarm for each device that falls silent, and close it when the device returns.
 
+    The table holds the spans in which each device sent valid posts; `silence_alarms` reads it.
     The clock is the newest `received_at` of any post, valid or not, and is saved with each
     commit. Once it is more than `silence` past the end of a span, the span gets its `alarm_at`,
     without waiting for that device. No post is too late: one that fills a silence withdraws the
@@ -45,23 +46,20 @@ def start_silence_watch(
     def advance(batch: DataFrame, batch_id: int) -> None:
         cells = in_cells(batch, silence, "received_at")
         with cached(cell_spans(cells, ["device_id"], time="received_at")) as fresh:
-            clocks = [fresh.agg(F.max(F.unix_micros("span_end"))).first()[0]]
-            clocks += [spans.note(last)["clock"] for last in spans.batch_ids()[-1:]]
+            earliest, latest = fresh.agg(
+                F.min(F.unix_micros("span_start")), F.max(F.unix_micros("span_end"))
+            ).first()
+            clocks = [latest, *(spans.note(last)["clock"] for last in spans.batch_ids()[-1:])]
             clock = max((time for time in clocks if time is not None), default=None)
 
             signs = fresh.dropna(subset="device_id")
-            heard = signs.select("device_id", F.lit(True).alias("is_heard")).distinct()
-            may_change = (
-                spans.read()
-                .join(heard, "device_id", "left")
-                .where(F.col("is_heard") | F.col("alarm_at").isNull())
-            )
+            may_change = _unsettled(spans, signs, instant_at(earliest))
             merged = merge_spans(
                 signs.unionByName(may_change.select(*signs.columns)), ["device_id"], silence
             )
-            judged = _with_alarms(merged, silence, clock)
+            judged = _with_alarms(merged, silence, instant_at(clock))
             spans.commit_difference(may_change, judged, batch_id, note={"clock": clock})
-        spans.compact(min_batches=COMPACT_AFTER)
+        spans.compact(COMPACT_AFTER, order_by="resumed_at")
 
     living_device = F.when(F.col("is_valid"), F.col("device_id")).alias("device_id")
     ticks = check_posts(posts).select(living_device, "received_at")
@@ -81,12 +79,22 @@ def stream_silent_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     return silence_alarms(run_to_end(start_silence_watch, posts).read())
 
 
-def _with_alarms(spans: DataFrame, silence: timedelta, clock_us: int | None) -> DataFrame:
+def _unsettled(spans: BatchTable, signs: DataFrame, earliest: Column) -> DataFrame:
+    """The stored spans that new signs of life from `earliest` on, or the clock, could change."""
+    heard = signs.select("device_id", F.lit(True).alias("is_heard")).distinct()
+    return (
+        spans.read(F.col("resumed_at").isNull() | (F.col("resumed_at") >= earliest))
+        .join(heard, "device_id", "left")
+        .where(F.col("is_heard") | F.col("alarm_at").isNull())
+    )
+
+
+def _with_alarms(spans: DataFrame, silence: timedelta, clock: Column) -> DataFrame:
     due = shifted("span_end", silence)
     in_order = Window.partitionBy("device_id").orderBy("span_start")
     return spans.withColumns(
         {
-            "alarm_at": F.when(F.unix_micros(due) < F.lit(clock_us), due),
+            "alarm_at": F.when(due < clock, due),
             "resumed_at": F.lead("span_start").over(in_order),
         }
     )

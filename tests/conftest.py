@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from pulseloom.session import LOCAL_SETTINGS, overridden
+from pulseloom.session import LOCAL_SETTINGS, STARTUP_SETTINGS, overridden
 from tests.odd_tables import odd_tables
 from tests.support import write_data_dir
 
@@ -18,13 +18,13 @@ def spark(tmp_path_factory):
     os.environ["TZ"] = "UTC"
     time.tzset()
     session = (
-        SparkSession.builder.master("local[*]")
+        # As on a cluster, a task that fails is tried again.
+        SparkSession.builder.master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
-        .config(map=LOCAL_SETTINGS)
+        .config(map=STARTUP_SETTINGS | LOCAL_SETTINGS)
         # A zone with daylight saving and a half-hour offset, which no result may depend on.
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .getOrCreate()

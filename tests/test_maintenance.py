@@ -46,7 +46,10 @@ def test_compaction_keeps_every_line_and_sizes_files_by_the_data(spark, tmp_path
 
 
 def test_compaction_publishes_nothing_if_lines_go_missing(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(compaction, "write_lines", lambda rows, to: write_lines(rows.limit(1), to))
+    def write_first_line(lines, *target):
+        write_lines(lines.limit(1), *target)
+
+    monkeypatch.setattr(compaction, "write_lines", write_first_line)
     source = write_files(tmp_path / "small", {"1.json": "{}\n{}\n"})
     with pytest.raises(RuntimeError, match="compaction read"):
         compaction.compact_lines(read_lines(spark, source), f"{tmp_path}/large")

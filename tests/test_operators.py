@@ -138,15 +138,15 @@ def test_sessions_end_only_at_gaps_beyond_the_limit(spark):
 def test_percentiles_and_medians_are_exact(spark):
     chance = random.Random(8)
     groups = {size: [chance.randrange(-40, 40) for _ in range(size)] for size in (1, 2, 3, 20, 501)}
-    rows = [(key, value, value // 7) for key, values in groups.items() for value in values]
-    given = spark.createDataFrame(rows, "key int, value long, band long")
+    rows = [(key, value) for key, values in groups.items() for value in values]
+    given = spark.createDataFrame(rows, "key int, value long")
     shares = {"least": 0.0, "low": 0.05, "middle": 0.5, "greatest": 1.0}
     assert_same_rows(
         exact_percentiles(given, ["key"], "value", shares),
         [(key, key, *np.quantile(v, list(shares.values())).tolist()) for key, v in groups.items()],
     )
     assert_same_rows(
-        wide_median(given, histogram(given, ["key"], "band"), ["key"], "value"),
+        wide_median(histogram(given, ["key"], "value"), ["key"], "value", band_width=7),
         [(key, float(statistics.median(values))) for key, values in groups.items()],
     )
 

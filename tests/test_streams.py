@@ -1,11 +1,13 @@
 """Streaming jobs over several batches: restarts, repeated batches, late and unordered data."""
 
 import logging
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from pulseloom.operators.readings import without_future_records
 from pulseloom.session import DEFAULT_SETTINGS, overridden
 from pulseloom.sinks.tables import BatchTable
 from pulseloom.sources.json_lines import stream_records
@@ -80,8 +82,10 @@ class Job:
     ],
 )
 def test_order_restarts_and_a_repeated_batch_change_nothing(
-    spark, odd_data, tmp_path, definition, start_job, source
+    spark, odd_data, tmp_path, monkeypatch, definition, start_job, source
 ):
+    for module in ("episodes", "silence"):
+        monkeypatch.setattr(f"pulseloom.streaming.{module}.COMPACT_AFTER", 2)
     job, rows = Job(spark, tmp_path, start_job, source), odd_tables()[source]
     if start_job is start_baseline_deviations:
         job.settings["patients"] = read_table(spark, odd_data, "patients")
@@ -94,6 +98,25 @@ def test_order_restarts_and_a_repeated_batch_change_nothing(
     assert_same_rows(result, run_sql(odd_data, sql_definitions()[definition])[1])
 
 
+@pytest.mark.parametrize(
+    ("definition", "start_job", "source", "clock"),
+    [
+        ("stream_alert_episodes", start_alert_episodes, "readings", "timestamp_text"),
+        ("stream_silent_devices", start_silence_watch, "device_posts", "received_at"),
+    ],
+)
+def test_punctual_batches_need_only_the_recent_part_of_their_table(
+    spark, odd_data, tmp_path, monkeypatch, definition, start_job, source, clock
+):
+    monkeypatch.setattr(f"{start_job.__module__}.COMPACT_AFTER", 2)
+    job = Job(spark, tmp_path, start_job, source)
+    rows = sorted(odd_tables()[source], key=lambda row: str(row[clock]))
+    for first in range(0, len(rows), 550):
+        job.run(*rows[first : first + 550])
+    result = silence_alarms(job.table()) if start_job is start_silence_watch else job.table()
+    assert_same_rows(result, run_sql(odd_data, sql_definitions()[definition])[1])
+
+
 def test_late_readings_count_only_in_open_windows_and_closed_ones_are_released(spark, tmp_path):
     job = Job(spark, tmp_path, start_profile_stream)
     (first,) = job.run(reading(0, 72), reading(30, 130))
@@ -126,6 +149,20 @@ def test_a_reading_within_the_limit_updates_its_windows_and_losses_are_logged(
     assert "30 dropped as late" in caplog.text
 
 
+@pytest.mark.parametrize(("max_lead", "windows_kept"), [(None, 0), (timedelta(minutes=1), 30)])
+def test_the_clock_guard_keeps_one_fast_clock_from_making_everyone_late(
+    spark, tmp_path, max_lead, windows_kept
+):
+    def start_guarded(records, *paths, trigger):
+        guarded = without_future_records(records, max_lead)
+        return start_profile_stream(guarded, *paths, trigger=trigger)
+
+    job = Job(spark, tmp_path, start_guarded)
+    job.run(reading(3_600, patient="an hour ahead", landed_at=at(0)))
+    job.run(reading(70, landed_at=at(10)))
+    assert job.table().where("patient_id = 'p1'").count() == windows_kept
+
+
 def test_open_windows_wait_for_a_later_run_and_none_is_written_twice(spark, tmp_path):
     def window_ends():
         return sorted(row.window_end for row in job.table().collect())

@@ -49,6 +49,13 @@ def test_a_difference_stores_only_changes_and_survives_compaction(table, rows):
     assert not any("batch_id=0" in path for path in table.read().inputFiles())
 
 
+def test_a_condition_never_brings_a_replaced_row_back(table, rows):
+    table.commit(rows(("falls", 9), ("rises", 1), ("stays", 9)), 0)
+    table.compact(order_by="value")
+    table.commit(rows(("falls", 1), ("rises", 9)), 1)
+    assert_same_rows(table.read(F.col("value") > 5), [("rises", 9), ("stays", 9)])
+
+
 def test_a_failed_write_leaves_no_trace_for_readers(table, rows):
     failing = rows(("a", 1), ("b", 0)).where(F.assert_true(F.col("value") > 0).isNull())
     with pytest.raises(PySparkException):
