@@ -1,11 +1,13 @@
 """Commands that run a streaming job until it is interrupted or, with `--drain`, has caught up."""
 
+import signal
 from argparse import Action, ArgumentParser, Namespace
 from collections.abc import Callable
 from datetime import timedelta
 from functools import wraps
+from threading import Thread
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pulseloom.cli import options
@@ -186,6 +188,20 @@ def _register_analytics(commands: Action) -> None:
     options.add_path(parser, "--patients", "the enrolment list, as Parquet")
 
 
+def _session(args: Namespace) -> SparkSession:
+    """The session, set to stop its streams cleanly when the process is told to end."""
+    spark = options.session_from(args)
+
+    def stop_streams() -> None:
+        for query in spark.streams.active:
+            query.stop()
+
+    # The handler interrupts a call to the JVM, so it needs a thread with a connection of its own.
+    for number in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(number, lambda *_: Thread(target=stop_streams).start())
+    return spark
+
+
 def _add_input(parser: ArgumentParser, meaning: str) -> None:
     options.add_path(parser, "--input", meaning)
     parser.add_argument("--parquet", action="store_true", help="the input is a Parquet table")
@@ -199,7 +215,7 @@ def _add_posts(parser: ArgumentParser) -> None:
 
 
 def _posts(args: Namespace) -> DataFrame:
-    spark = options.session_from(args)
+    spark = _session(args)
     if args.parquet:
         return stream_parquet(spark, args.input, "device_posts", args.batch_files)
     return stream_raw_posts(spark, args.input, args.node, args.batch_files)
@@ -210,7 +226,7 @@ def _add_records(parser: ArgumentParser) -> None:
 
 
 def _records(args: Namespace) -> DataFrame:
-    spark = options.session_from(args)
+    spark = _session(args)
     if args.parquet:
         return stream_parquet(spark, args.input, "readings", args.batch_files)
     return stream_records(spark, args.input, args.batch_files)

@@ -18,6 +18,25 @@ from pulseloom.sources.tables import read_table
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
+# The true counts that `estimate_active_senders` approximates, in DuckDB's dialect.
+EXACT_ACTIVE_SENDERS_SQL = """
+SELECT
+    CASE grouping(hour, day) WHEN 1 THEN 'hour' WHEN 2 THEN 'day' ELSE 'all' END AS grain,
+    coalesce(hour, day) AS period_start,
+    count(*) AS reading_count,
+    count(DISTINCT patient_id) AS patients,
+    count(DISTINCT device_id) AS devices,
+    count(DISTINCT patient_id) FILTER (alert_type = 'critical_alert') AS critical_patients
+FROM (
+    SELECT
+        *,
+        time_bucket(INTERVAL 1 HOUR, make_timestamp(epoch_us(landed_at))) AS hour,
+        time_bucket(INTERVAL 1 DAY, hour) AS day
+    FROM readings
+)
+GROUP BY GROUPING SETS ((hour), (day), ())
+"""
+
 
 def rate_percentiles(readings: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Nearest-rank percentiles of the heart rate per activity and landing day, and overall."""

@@ -1,4 +1,4 @@
-"""A Spark session with the settings that suit these jobs."""
+"""The Spark settings that suit these jobs. No result depends on them, only speed and memory."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -13,25 +13,22 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# No result depends on these; they only affect speed and memory.
-DEFAULT_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    # Open windows grow with the number of patients, so state is kept off the heap.
+# Open windows grow with the number of patients, so on a cluster state is kept off the heap.
+CLUSTER_STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# Added when Spark runs on one machine.
-LOCAL_SETTINGS = {
-    # The default manager starts several processes per checkpoint file on a local disk.
+# On a local disk the default file manager starts several processes per checkpoint file, and
+# Hadoop already keeps a checksum beside each.
+LOCAL_STREAM_SETTINGS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing."
         "FileSystemBasedCheckpointFileManager"
     ),
-    # Opening a local file is cheap, so small tables can be split over all cores.
-    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
 
@@ -40,22 +37,29 @@ def build_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Start or join a session with the defaults of this module.
+    """Start or join a session that shows times in UTC.
 
-    `settings` win over all of them, and the cluster's own settings over all but the startup ones.
+    `settings` win over every default, and the cluster's own settings over all but the startup ones.
     """
     settings = STARTUP_SETTINGS | dict(settings or {})
     builder = SparkSession.builder.appName(app_name).config(map=settings)
     spark = (builder.master(master) if master else builder).getOrCreate()
-    defaults = dict(DEFAULT_SETTINGS)
+    defaults = {"spark.sql.session.timeZone": "UTC"}
     if runs_locally(spark):
-        cores = spark.sparkContext.defaultParallelism
-        defaults |= LOCAL_SETTINGS | {"spark.sql.shuffle.partitions": str(cores)}
-    for key in defaults.keys() - spark.conf.getAll.keys():
-        spark.conf.set(key, defaults[key])
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        # Opening a local file is cheap, so small tables can be split over all cores.
+        defaults["spark.sql.files.openCostInBytes"] = "512k"
+    for key, value in _still_unset(spark, defaults).items():
+        spark.conf.set(key, value)
     return spark
 
 
+def stream_defaults(spark: SparkSession) -> dict[str, str]:
+    """The settings to start a stream with, except those that the session has chosen itself."""
+    defaults = LOCAL_STREAM_SETTINGS if runs_locally(spark) else CLUSTER_STREAM_SETTINGS
+    return _still_unset(spark, defaults)
+
+
 def runs_locally(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
@@ -74,3 +78,8 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(key, before[key])
             else:
                 spark.conf.unset(key)
+
+
+def _still_unset(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    chosen = spark.conf.getAll
+    return {key: value for key, value in settings.items() if key not in chosen}

@@ -21,11 +21,6 @@ def sql_definitions() -> dict[str, str]:
     }
 
 
-def sql_term(name: str) -> str:
-    """A self-contained statement for one of the shared terms."""
-    return _with_terms(_read(_TERMS / f"{name}.sql"))
-
-
 def _read(path: Path) -> str:
     return path.read_text(encoding="utf-8").strip()
 

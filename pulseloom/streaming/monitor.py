@@ -1,6 +1,5 @@
 """The whole system: ingestion and live profiles, coupled only by the JSON-lines folder."""
 
-from contextlib import ExitStack
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,11 +47,10 @@ def run_monitor(
     """
     spark = posts.sparkSession
     folders, table = IngestFolders.under(root), f"{root}/profiles"
-    with ExitStack() as running:
-        ingestion = start_ingestion(
-            posts, folders, rules=rules, flush_interval=UNTIL_DRAINED if drain else flush_interval
-        )
-        running.callback(ingestion.stop)
+    ingestion = start_ingestion(
+        posts, folders, rules=rules, flush_interval=UNTIL_DRAINED if drain else flush_interval
+    )
+    try:
         if drain:
             wait_for(ingestion)
         profiles = start_profile_stream(
@@ -64,11 +62,10 @@ def run_monitor(
             trigger=UNTIL_DRAINED if drain else trigger,
             console_rows=console_rows,
         )
-        running.callback(profiles.stop)
-        if drain:
-            wait_for(profiles)
-        while not any(stage.awaitTermination(1) for stage in (ingestion, profiles)):
-            continue
+        running = [profiles] if drain else [ingestion, profiles]
+        wait_for(*running)
+    finally:
+        ingestion.stop()
     return BatchTable(spark, table)
 
 

@@ -83,7 +83,8 @@ def stream_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Readings beyond the lateness limit are dropped as they were live; the log says how much.
     """
-    return run_per_delivery(start_profile_stream, read_table(spark, data_dir, "readings")).read()
+    readings = read_table(spark, data_dir, "readings").drop("device_id", "activity", "file_name")
+    return run_per_delivery(start_profile_stream, readings).read()
 
 
 def start_closed_windows(

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from pulseloom.functions.times import interval_text
+from pulseloom.session import overridden, stream_defaults
 from pulseloom.sinks.console import show_batch
 from pulseloom.sinks.tables import BatchTable
 from pulseloom.storage import scratch_folder
@@ -26,7 +27,8 @@ UNTIL_DRAINED = None
 class BatchReport(NamedTuple):
     """What one batch of a stream did.
 
-    `late_rows` counts updates that were dropped because their window had closed.
+    `late_rows` counts updates that were dropped because their window had closed, and `observed`
+    holds the counts that the job itself takes with `DataFrame.observe`.
     """
 
     batch_id: int
@@ -35,10 +37,11 @@ class BatchReport(NamedTuple):
     late_rows: int
     released_rows: int
     state_rows: int
+    observed: dict[str, int]
 
     @classmethod
     def of(cls, progress: StreamingQueryProgress) -> "BatchReport":
-        states = progress.stateOperators
+        states, observations = progress.stateOperators, progress.observedMetrics.values()
         return cls(
             batch_id=progress.batchId,
             input_rows=progress.numInputRows,
@@ -46,14 +49,20 @@ class BatchReport(NamedTuple):
             late_rows=sum(state.numRowsDroppedByWatermark for state in states),
             released_rows=sum(state.numRowsRemoved for state in states),
             state_rows=sum(state.numRowsTotal for state in states),
+            observed={name: n for row in observations for name, n in row.asDict().items()},
         )
 
     def __str__(self) -> str:
-        return (
-            f"batch {self.batch_id}: {self.input_rows} rows in, {self.changed_rows} changed, "
-            f"{self.late_rows} dropped as late, {self.released_rows} released, "
-            f"{self.state_rows} held in state"
-        )
+        state = {
+            "changed": self.changed_rows,
+            "dropped as late": self.late_rows,
+            "released": self.released_rows,
+            "held in state": self.state_rows,
+        }
+        figures = {"rows in": self.input_rows, **self.observed}
+        if any(state.values()):
+            figures |= state
+        return f"batch {self.batch_id}: " + ", ".join(f"{n} {name}" for name, n in figures.items())
 
 
 def start_stream(
@@ -69,7 +78,8 @@ def start_stream(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=interval_text(trigger))
-    return writer.foreachBatch(sink).start()
+    with overridden(rows.sparkSession, stream_defaults(rows.sparkSession)):
+        return writer.foreachBatch(sink).start()
 
 
 def table_sink(table: BatchTable, commit: BatchSink | None = None) -> BatchSink:
@@ -130,26 +140,28 @@ def start_change_stream(
     return start_stream(rows, store_and_show, checkpoint, trigger)
 
 
-def follow(query: StreamingQuery, poll_seconds: float = 1.0) -> Iterator[BatchReport]:
-    """Yield a report for each batch until the query stops; raises the query's error, if any.
+def follow(*queries: StreamingQuery, poll_seconds: float = 1.0) -> Iterator[BatchReport]:
+    """Yield a report for each batch until one of the queries stops; raises its error, if any.
 
-    If the caller is interrupted or loses interest, the query is stopped.
+    However this ends, none of the queries is left running.
     """
-    last_seen, has_stopped = -1, False
+    last_seen, has_stopped = dict.fromkeys(queries, -1), False
     try:
         while not has_stopped:
-            has_stopped = query.awaitTermination(poll_seconds)
-            for progress in query.recentProgress:
-                if progress.batchId > last_seen and "addBatch" in progress.durationMs:
-                    last_seen = progress.batchId
-                    yield BatchReport.of(progress)
+            has_stopped = any(query.awaitTermination(poll_seconds) for query in queries)
+            for query in queries:
+                for progress in query.recentProgress:
+                    if progress.batchId > last_seen[query] and "addBatch" in progress.durationMs:
+                        last_seen[query] = progress.batchId
+                        yield BatchReport.of(progress)
     finally:
-        query.stop()
+        for query in queries:
+            query.stop()
 
 
-def wait_for(query: StreamingQuery) -> None:
-    """Block until the query stops, logging each batch; as a warning if it dropped late data."""
-    for report in follow(query):
+def wait_for(*queries: StreamingQuery) -> None:
+    """Block until a query stops, logging each batch; as a warning if it dropped late data."""
+    for report in follow(*queries):
         logger.log(logging.WARNING if report.late_rows else logging.INFO, "%s", report)
 
 

@@ -62,7 +62,9 @@ def start_summary_changelog(
 
 def stream_summary_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything the running summary emits over daily deliveries, with a restart before each."""
-    return run_per_delivery(start_summary_changelog, read_table(spark, data_dir, "readings")).read()
+    readings = read_table(spark, data_dir, "readings")
+    needed = readings.select("patient_id", "heart_rate", "alert_type", "landed_at")
+    return run_per_delivery(start_summary_changelog, needed).read()
 
 
 def start_latest_vitals(
@@ -99,5 +101,5 @@ def start_latest_vitals(
 
 def stream_latest_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's newest reading after the archive has arrived in three-day deliveries."""
-    readings = read_table(spark, data_dir, "readings")
+    readings = read_table(spark, data_dir, "readings").drop("file_name")
     return run_per_delivery(start_latest_vitals, readings, days_per_delivery=3).read()

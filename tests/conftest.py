@@ -7,10 +7,17 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from pulseloom.session import LOCAL_SETTINGS, STARTUP_SETTINGS, overridden
+from pulseloom.session import STARTUP_SETTINGS, overridden
 from tests.odd_tables import odd_tables
 from tests.support import write_data_dir
 
+# Hundreds of tiny queries spend their time compiling, not computing.
+QUICK_START = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "3000",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -24,7 +31,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
-        .config(map=STARTUP_SETTINGS | LOCAL_SETTINGS)
+        .config(map=STARTUP_SETTINGS | QUICK_START)
         # A zone with daylight saving and a half-hour offset, which no result may depend on.
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .getOrCreate()

@@ -1,11 +1,15 @@
 """The commands, chained as an operator would run them. The cut-off post is made up."""
 
+import os
+import signal
+from threading import Thread
+
 import pytest
 
 from pulseloom.catalog import QUERIES
 from pulseloom.cli import build_parser, main, options
 from pulseloom.sinks.tables import BatchTable
-from tests.support import payload, visible_lines
+from tests.support import payload, visible_lines, wait_until
 
 pytestmark = pytest.mark.usefixtures("few_partitions")
 
@@ -16,6 +20,7 @@ FOLDERS = "--input @posts --records @records --quarantine @bad --alert-log @log
 def run(spark, tmp_path, monkeypatch, capsys):
     """Run a command in the tests' session and return its output; `@` stands for a folder."""
     monkeypatch.setattr(options, "build_session", lambda **_: spark)
+    handlers = {number: signal.getsignal(number) for number in (signal.SIGINT, signal.SIGTERM)}
     (tmp_path / "posts").mkdir()
     bodies = [payload(0, 45), payload(30, 100), payload(60, 130), '{"cut']
     (tmp_path / "posts" / "1.txt").write_text("\n".join(bodies))
@@ -24,7 +29,9 @@ def run(spark, tmp_path, monkeypatch, capsys):
         main([word.replace("@", f"{tmp_path}/") for word in line.split()])
         return capsys.readouterr().out
 
-    return run_command
+    yield run_command
+    for number, handler in handlers.items():
+        signal.signal(number, handler)
 
 
 def test_from_raw_posts_to_the_archive_and_its_reports(run, spark, tmp_path):
@@ -68,6 +75,18 @@ def test_live_commands_print_and_store(run, spark, tmp_path):
     assert "ARRHYTHMIA SUSPECTED" in run("show --table @t0")
 
 
+def test_a_live_command_reports_progress_and_ends_cleanly_on_a_signal(run, caplog):
+    def interrupt():
+        try:
+            wait_until(lambda: "held in state" in caplog.text)
+        finally:
+            os.kill(os.getpid(), signal.SIGINT)
+
+    Thread(target=interrupt).start()
+    run("monitor --input @posts --root @ --flush-interval 200ms --trigger 200ms")
+    assert "4 received, 1 rejected, 2 routed_alert, 1 routed_normal" in caplog.text
+
+
 def test_commands_on_posts(run, spark, tmp_path, odd_data):
     run(f"ingest-split {FOLDERS} --drain --no-critical-rule")
     assert "high_alert" in "".join(visible_lines(tmp_path / "records" / "alerts"))

@@ -2,8 +2,7 @@
 
 import pytest
 
-from pulseloom.plans.population.estimates import approx_active_patients
-from pulseloom.sql_definitions import sql_term
+from pulseloom.plans.population.estimates import EXACT_ACTIVE_SENDERS_SQL, approx_active_patients
 from tests.support import reading, run_sql, write_data_dir
 
 
@@ -16,7 +15,7 @@ def data_dir(request, sample_data, odd_data, tmp_path):
 
 
 def test_active_senders_are_within_five_percent(spark, data_dir):
-    _, exact = run_sql(data_dir, sql_term("active_senders"))
+    _, exact = run_sql(data_dir, EXACT_ACTIVE_SENDERS_SQL)
     rows = approx_active_patients(spark, data_dir).collect()
     estimated = {row[:3]: row[3:] for row in rows}
     assert len(rows) == len(exact)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from pulseloom.operators.readings import without_future_records
-from pulseloom.session import DEFAULT_SETTINGS, overridden
+from pulseloom.session import CLUSTER_STREAM_SETTINGS, overridden
 from pulseloom.sinks.tables import BatchTable
 from pulseloom.sources.json_lines import stream_records
 from pulseloom.sources.tables import read_table, stream_parquet
@@ -89,7 +89,7 @@ def test_order_restarts_and_a_repeated_batch_change_nothing(
     job, rows = Job(spark, tmp_path, start_job, source), odd_tables()[source]
     if start_job is start_baseline_deviations:
         job.settings["patients"] = read_table(spark, odd_data, "patients")
-    with overridden(spark, DEFAULT_SETTINGS):
+    with overridden(spark, CLUSTER_STREAM_SETTINGS):
         job.run(*rows[0::3])
         job.run(*rows[1::3])
         forget_last_commit(job.checkpoint)
