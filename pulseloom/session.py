@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import RLock
 
 from pyspark.sql import SparkSession
 
@@ -31,6 +32,8 @@ LOCAL_STREAM_SETTINGS = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
+_STREAM_START = RLock()
+
 
 def build_session(
     app_name: str = "pulseloom",
@@ -54,19 +57,13 @@ def build_session(
     return spark
 
 
-def stream_defaults(spark: SparkSession) -> dict[str, str]:
-    """The settings to start a stream with, except those that the session has chosen itself."""
-    defaults = LOCAL_STREAM_SETTINGS if runs_locally(spark) else CLUSTER_STREAM_SETTINGS
-    return _still_unset(spark, defaults)
-
-
 def runs_locally(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for a `with` block. A stream started inside keeps them for its whole run."""
+    """Apply settings for a `with` block."""
     before = spark.conf.getAll
     for key, value in settings.items():
         spark.conf.set(key, value)
@@ -80,6 +77,18 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.unset(key)
 
 
+@contextmanager
+def starting_stream(spark: SparkSession, needed: Mapping[str, str] | None = None) -> Iterator[None]:
+    """Give a stream that is started in the `with` block its settings, for its whole run.
+
+    It gets the `needed` ones, and the defaults that the session has not chosen itself. Only one
+    thread at a time may enter, so that no other stream picks them up.
+    """
+    defaults = LOCAL_STREAM_SETTINGS if runs_locally(spark) else CLUSTER_STREAM_SETTINGS
+    with _STREAM_START, overridden(spark, _still_unset(spark, defaults) | dict(needed or {})):
+        yield
+
+
 def _still_unset(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
     chosen = spark.conf.getAll
     return {key: value for key, value in settings.items() if key not in chosen}

@@ -18,7 +18,7 @@ from pulseloom.functions.metrics import PROFILE_METRICS, SUMMARY_METRICS
 from pulseloom.operators.readings import timed_readings
 from pulseloom.operators.sliding import profile_display, streaming_window_metrics
 from pulseloom.schema import ARRHYTHMIA_SUSPECTED
-from pulseloom.session import overridden
+from pulseloom.session import starting_stream
 from pulseloom.sinks.console import DISPLAY_ROWS
 from pulseloom.sinks.tables import BatchTable
 from pulseloom.sources.tables import read_table, stream_table
@@ -60,7 +60,7 @@ def start_profile_stream(
         console_rows: how many of them to print, suspected arrhythmias and recent windows first.
     """
     windows = streaming_window_metrics(timed_readings(records), windowing, ratio_limit)
-    with overridden(records.sparkSession, _PROMPT_CUTOFF):
+    with starting_stream(records.sparkSession, _PROMPT_CUTOFF):
         return start_change_stream(
             windows.select(*_WINDOW_COLUMNS, *PROFILE_METRICS),
             table,

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from pulseloom.functions.times import interval_text
-from pulseloom.session import overridden, stream_defaults
+from pulseloom.session import starting_stream
 from pulseloom.sinks.console import show_batch
 from pulseloom.sinks.tables import BatchTable
 from pulseloom.storage import scratch_folder
@@ -78,7 +78,7 @@ def start_stream(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=interval_text(trigger))
-    with overridden(rows.sparkSession, stream_defaults(rows.sparkSession)):
+    with starting_stream(rows.sparkSession):
         return writer.foreachBatch(sink).start()
 
 
