@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 
 from pulseloom.catalog import QUERIES
 from pulseloom.cli import options
+from pulseloom.functions.times import midnight
 from pulseloom.plans.archive.cleaning import relabel
 from pulseloom.plans.archive.daily_summary import load_landed_days, read_daily_summary
-from pulseloom.plans.archive.merge import merge_files, open_archive
+from pulseloom.plans.archive.merge import merge_folder, open_archive
 from pulseloom.plans.folder.compaction import TARGET_FILE_BYTES, compact_lines
 from pulseloom.plans.windows.backfill import backfill_windows, read_window_summary
 from pulseloom.sinks.console import DISPLAY_ROWS
 from pulseloom.sinks.tables import BatchTable
-from pulseloom.sources.json_lines import read_files, read_lines
+from pulseloom.sources.json_lines import read_lines
 from pulseloom.sources.tables import read_parquet
 from pulseloom.storage import write_table
 from pulseloom.streaming.silence import silence_alarms
@@ -68,8 +69,8 @@ def backfill(args: Namespace) -> None:
 
 def daily_summary(args: Namespace) -> None:
     """Merge the landing days that are over and not yet loaded into the daily patient summary."""
-    midnight = datetime.combine(args.before, datetime.min.time(), UTC)
-    for day in load_landed_days(_readings(args).where(F.col("landed_at") < midnight), args.table):
+    finished = _readings(args).where(F.col("landed_at") < midnight(args.before))
+    for day in load_landed_days(finished, args.table):
         print(f"loaded {day}")
 
 
@@ -82,7 +83,7 @@ def archive(args: Namespace) -> None:
     """Add the files of a JSON-lines folder to the archive, each file once."""
     spark = options.session_from(args)
     history = read_parquet(spark, args.history, "readings") if args.history else None
-    merge_files(read_files(spark, args.input), open_archive(spark, args.table, history))
+    merge_folder(args.input, open_archive(spark, args.table, history))
 
 
 def compact_files(args: Namespace) -> None:

@@ -76,6 +76,7 @@ def merged_totals() -> list[Column]:
 
 
 def rate_range() -> list[Column]:
+    """Aggregates for the lowest and highest rate of readings."""
     return [
         F.min("heart_rate").alias("min_heart_rate"),
         F.max("heart_rate").alias("max_heart_rate"),
@@ -83,6 +84,7 @@ def rate_range() -> list[Column]:
 
 
 def merged_rate_range() -> list[Column]:
+    """Aggregates that combine several results of `rate_range`."""
     return [
         F.min("min_heart_rate").alias("min_heart_rate"),
         F.max("max_heart_rate").alias("max_heart_rate"),
@@ -101,6 +103,7 @@ def sum_if(condition: Column, value: Column | str) -> Column:
 
 
 def rest_alert_ratio(resting_alerts: Column, total_alerts: Column) -> Column:
+    """The share of alerts that are resting alerts; 0 without alerts."""
     return F.coalesce(F.try_divide(resting_alerts, total_alerts), F.lit(0.0))
 
 

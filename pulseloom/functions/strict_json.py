@@ -19,8 +19,8 @@ _STRICT = {
     "columnNameOfCorruptRecord": "error",
 }
 
-# Everything up to and including the next bracket or comma that is not inside a string.
-_UP_TO_PUNCTUATION = r'(?:"(?:[^"\\]++|\\.)*+"|[^"{}\[\],]++)*+[{}\[\],]'
+# A bracket or comma, and all that follows up to the next one outside a string.
+_PIECE = r'[{}\[\],](?:"(?:[^"\\]++|\\.)*+"|[^"{}\[\],]++)*+'
 
 
 def json_object(text: Column, members: Iterable[str]) -> Column:
@@ -65,7 +65,7 @@ def with_member(text: Column, name: str, label: Column) -> Column:
     """A JSON object on one line, with the top-level member `name` set once to `label`.
 
     The text is edited rather than rebuilt, so every other member keeps its exact spelling.
-    It must have such a member, and `name` and `label` must be words that need no escaping.
+    There must be at least one, and `name` and `label` must be words that need no escaping.
     """
     member = F.concat(F.lit(f',"{name}":"'), label, F.lit('"}'))
     could_have_it = text.contains(name) | text.contains("\\u00")
@@ -74,11 +74,11 @@ def with_member(text: Column, name: str, label: Column) -> Column:
     )
     # In strict JSON a raw line break or tab can only be white space between tokens.
     line = F.trim(F.regexp_replace(text, r"[\n\r\t]", " "))
-    others = F.concat_ws(",", _let(line, lambda body: _members_except(body, name)))
+    unclosed = F.left(line, F.length(line) - 1)
     left_open = (
-        F.when(could_have_it, F.concat(F.lit("{"), others))
+        F.when(could_have_it, _without_member(unclosed, name))
         .when(is_trim_line, F.left(text, F.length(text) - 1))
-        .otherwise(F.left(line, F.length(line) - 1))
+        .otherwise(unclosed)
     )
     return F.concat(left_open, member)
 
@@ -88,32 +88,38 @@ def _is_quoted(text: Column, name: str) -> Column:
     return F.schema_of_variant(typed).eqNullSafe("STRING")
 
 
-def _members_except(body: Column, name: str) -> Column:
-    """The source text of an object's top-level members, without those called `name`."""
+def _without_member(unclosed: Column, name: str) -> Column:
+    """An object's text up to its closing brace, without the top-level members called `name`."""
+    spellings = "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in name)
 
-    def advance(scan: Column, piece: Column) -> Column:
-        mark = F.right(piece, F.lit(1))
-        depth = scan["depth"] + F.when(mark.isin("{", "["), 1).when(mark == ",", 0).otherwise(-1)
-        position = scan["position"] + F.length(piece)
-        ends_member = (depth == 0) | ((depth == 1) & (mark == ","))
-        cuts = F.when(ends_member, F.array_append(scan["cuts"], position)).otherwise(scan["cuts"])
-        return F.struct(depth.alias("depth"), position.alias("position"), cuts.alias("cuts"))
+    def scan(depth: Column, index: Column, borders: Column) -> Column:
+        return F.struct(depth.alias("depth"), index.alias("index"), borders.alias("borders"))
 
-    def between_cuts(scan: Column) -> Column:
-        cuts = scan["cuts"]
-        return F.transform(
-            F.slice(cuts, 2, F.size(cuts) - 1),
-            lambda end, i: F.substring(body, cuts[i] + 1, end - cuts[i] - 1),
-        )
+    def advance(seen: Column, piece: Column) -> Column:
+        depth, index, borders = seen["depth"], seen["index"], seen["borders"]
+        mark = F.left(piece, F.lit(1))
+        # The borders are the pieces at which a stretch to keep begins and ends, in turn.
+        is_keeping = F.size(borders) % 2 == 1
+        turns = (depth == 0) & (mark == ",") & (piece.rlike(rf'\A, *"{spellings}"') == is_keeping)
+        nesting = F.when(mark.isin("{", "["), 1).when(mark == ",", 0).otherwise(-1)
+        noted = F.when(turns, F.array_append(borders, index)).otherwise(borders)
+        return scan(depth + nesting, index + 1, noted)
 
-    def has_other_name(member: Column) -> Column:
-        return F.json_object_keys(F.concat(F.lit("{"), member, F.lit("}")))[0] != name
+    def kept_text(pieces: Column) -> Column:
+        def join_stretches(seen: Column) -> Column:
+            def stretch(first: Column, number: Column) -> Column:
+                stop = F.coalesce(F.get(seen["borders"], number + 1), seen["index"])
+                text = F.array_join(F.slice(pieces, first, stop - first), "")
+                return F.when(number % 2 == 0, text)
 
-    start = F.struct(
-        F.lit(0).alias("depth"), F.lit(0).alias("position"), F.array(F.lit(1)).alias("cuts")
-    )
-    pieces = F.regexp_extract_all(body, F.lit(_UP_TO_PUNCTUATION), 0)
-    return F.filter(F.aggregate(pieces, start, advance, between_cuts), has_other_name)
+            return F.array_join(F.transform(seen["borders"], stretch), "")
+
+        start = scan(F.lit(0), F.lit(1), F.array().cast("array<int>"))
+        return F.aggregate(pieces, start, advance, join_stretches)
+
+    # With a comma in place of the opening brace, every member begins alike.
+    pieces = F.regexp_extract_all(F.overlay(unclosed, F.lit(","), 1), F.lit(_PIECE), 0)
+    return F.overlay(_let(pieces, kept_text), F.lit("{"), 1)
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -1,6 +1,6 @@
 """Event times and UTC calendar arithmetic that ignore the session's time zone."""
 
-from datetime import timedelta
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +11,8 @@ MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
+_EPOCH = datetime.fromtimestamp(0, UTC)
+
 # The patterns only fix the shape of the text. Spark's cast then rejects impossible dates,
 # times and offsets; on its own it would also accept padded text, lone years and zone names.
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
@@ -33,10 +35,36 @@ def event_time(text: Column) -> Column:
     return completed.try_cast("timestamp")
 
 
+def may_be_between(text: Column, first: int | None, stop: int | None) -> Column:
+    """A loose test of whether timestamp text names an instant in a range of epoch microseconds.
+
+    It only compares text, so it reaches the scan. Such text starts with its local date, which is
+    less than a day from UTC. An open end is unlimited.
+    """
+    possible = F.lit(True)
+    if first is not None:
+        possible &= text >= _date_text(first // micros(DAY) - 1)
+    if stop is not None:
+        # A tilde sorts after anything that can follow the date.
+        possible &= text < f"{_date_text(stop // micros(DAY) + 1)}~"
+    return possible
+
+
 def micros(duration: timedelta) -> int:
+    """A duration in whole microseconds, the unit in which Spark keeps instants."""
     return duration // MICROSECOND
 
 
+def epoch_micros(instant: datetime) -> int:
+    """Microseconds since the epoch; a time without a zone is UTC."""
+    return micros(instant.replace(tzinfo=instant.tzinfo or UTC) - _EPOCH)
+
+
+def midnight(day: date) -> datetime:
+    """The instant at which a UTC day begins."""
+    return datetime.combine(day, time(), UTC)
+
+
 def interval_text(duration: timedelta) -> str:
     """A duration in the form that windows, watermarks and triggers take."""
     return f"{micros(duration)} microseconds"
@@ -68,6 +96,7 @@ def truncated(instant: Column | str, length: timedelta) -> Column:
 
 
 def shifted(instant: Column | str, by: timedelta) -> Column:
+    """The instant a fixed time later, whatever the local clocks do in between."""
     return F.timestamp_micros(F.unix_micros(instant) + micros(by))
 
 
@@ -91,3 +120,8 @@ def utc_text(instant: Column | str) -> Column:
     """`YYYY-MM-DD hh:mm:ss` in UTC, with a fraction only if there is one."""
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
     return (epoch + F.lit(MICROSECOND) * F.unix_micros(instant)).cast("string")
+
+
+def _date_text(day_no: int) -> str:
+    ordinal = min(max(_EPOCH.toordinal() + day_no, 1), date.max.toordinal())
+    return date.fromordinal(ordinal).isoformat()

@@ -10,6 +10,7 @@ from pulseloom.schema import ACTIVITIES, ALERT_TYPES, MAX_HEART_RATE, MIN_HEART_
 
 
 def is_plausible_rate(rate: Column) -> Column:
+    """Whether a rate could come from a heart rather than from a faulty sensor."""
     return rate.between(MIN_HEART_RATE, MAX_HEART_RATE)
 
 

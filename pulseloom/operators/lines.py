@@ -19,6 +19,7 @@ def is_record(line: Column) -> Column:
 
 
 def visible_files(files: DataFrame) -> DataFrame:
+    """The files that are complete; see `is_visible`."""
     return files.where(is_visible(F.col("file_name")))
 
 

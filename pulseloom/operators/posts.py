@@ -33,6 +33,7 @@ def check_posts(posts: DataFrame) -> DataFrame:
 
 
 def valid_posts(posts: DataFrame) -> DataFrame:
+    """The posts that pass `check_posts`."""
     return check_posts(posts).where("is_valid")
 
 

@@ -2,13 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseloom.functions.metrics import merged_totals, reading_totals, with_metrics
-from pulseloom.functions.times import utc_day
+from pulseloom.functions.times import DAY, midnight, utc_day
 from pulseloom.operators.readings import valid_readings
-from pulseloom.sinks.tables import BatchTable
+from pulseloom.sinks.tables import COMPACT_AFTER, BatchTable
 from pulseloom.sources.tables import read_table
 from pulseloom.storage import Location, scratch_folder
 
@@ -19,28 +19,32 @@ def load_landed_days(readings: DataFrame, path: str) -> list[date]:
     """Merge each landing day of `readings` into the table at `path`; return the days merged.
 
     A load is all that landed on one UTC day, so pass only days that are over. Each is one commit
-    under its date, which makes a repeated load a no-op and lets a stopped run resume. The table
-    keeps mergeable totals, so a load reads no earlier readings and rewrites only rows it changes.
+    that also records the day, which makes a repeated load a no-op and lets a stopped run resume.
+    The table keeps mergeable totals, so a load reads no earlier readings, rewrites only the rows
+    that it changes, and can be made up for after later ones.
     """
     spark = readings.sparkSession
-    loads = _load_totals(readings)
-    table = BatchTable.ensure(spark, path, loads.schema, _KEY)
-    done = [date.fromisoformat(f"{batch_id:08d}") for batch_id in table.batch_ids()]
+    table = BatchTable.ensure(spark, path, _load_totals(readings).schema, _KEY)
+    done = _loaded_days(table)
 
     # One pass over the readings serves all pending days.
     pending = Location(spark, scratch_folder(spark, "daily-loads")) / "totals"
-    loads = loads.where(~F.col("last_load_day").isin(done))
+    loads = _load_totals(readings.where(~_landed_on(done)))
     loads.write.partitionBy("last_load_day").parquet(pending.path)
     loads = spark.read.schema(loads.schema).parquet(pending.path)
 
     days = [date.fromisoformat(day) for day in pending.partition_values("last_load_day")]
     for day in days:
         load = loads.where(F.col("last_load_day") == day)
-        table.commit(_merged(load, table.read()), int(f"{day:%Y%m%d}"))
+        done.add(day)
+        note = {"loaded_days": sorted(map(date.isoformat, done))}
+        table.commit(_merged(load, table.read()), table.next_batch_id(), note)
+    table.compact(COMPACT_AFTER)
     return days
 
 
 def read_daily_summary(spark: SparkSession, path: str) -> DataFrame:
+    """The statistics per patient and day in a table that `load_landed_days` maintains."""
     return with_metrics(BatchTable(spark, path).read()).select(
         *_KEY,
         "total_readings",
@@ -61,6 +65,22 @@ def incremental_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_daily_summary(spark, path)
 
 
+def _loaded_days(table: BatchTable) -> set[date]:
+    batch_ids = table.batch_ids()
+    days = table.note(batch_ids[-1])["loaded_days"] if batch_ids else []
+    return set(map(date.fromisoformat, days))
+
+
+def _landed_on(days: set[date]) -> Column:
+    """Stated as ranges of `landed_at`, so that the scan can skip the days already loaded."""
+    firsts = sorted(day for day in days if day - DAY not in days)
+    lasts = sorted(day for day in days if day + DAY not in days)
+    landed, inside = F.col("landed_at"), F.lit(False)
+    for first, last in zip(firsts, lasts):
+        inside |= (landed >= midnight(first)) & (landed < midnight(last + DAY))
+    return inside
+
+
 def _load_totals(readings: DataFrame) -> DataFrame:
     days = utc_day("event_time").alias("event_day"), utc_day("landed_at").alias("last_load_day")
     return (

@@ -1,13 +1,13 @@
 """Recomputing the live job's windows from stored data, where nothing is late."""
 
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseloom.config import PROFILE_WINDOWS, RATIO_LIMIT, Windowing
 from pulseloom.functions.metrics import SUMMARY_METRICS
-from pulseloom.functions.times import micros
+from pulseloom.functions.times import epoch_micros, instant_at, may_be_between, micros
 from pulseloom.operators.lines import file_lines, visible_files, with_record
 from pulseloom.operators.readings import timed_readings
 from pulseloom.operators.sliding import profile_display, window_metrics
@@ -53,10 +53,11 @@ def backfill_windows(
     The run takes the place of whatever the table held for that range; read the table with
     `read_window_summary`. An open end is unlimited, and times without a zone are UTC.
     """
-    first, stop = _epoch_micros(since), _epoch_micros(until)
+    first, stop = (None if end is None else epoch_micros(end) for end in (since, until))
     # The range's last windows reach beyond it, and need their readings from there too.
     reach = None if stop is None else stop + micros(windowing.length)
-    needed = timed_readings(readings).where(_within("event_time", first, reach))
+    nearby = readings.where(may_be_between(F.col("timestamp_text"), first, reach))
+    needed = timed_readings(nearby).where(_within("event_time", first, reach))
     windows = (
         window_metrics(needed, windowing, ratio_limit)
         .where(_within("window_start", first, stop))
@@ -83,16 +84,10 @@ def replay_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_window_summary(spark, path)
 
 
-def _epoch_micros(instant: datetime | None) -> int | None:
-    if instant is None:
-        return None
-    return micros(instant.replace(tzinfo=instant.tzinfo or UTC) - datetime.fromtimestamp(0, UTC))
-
-
 def _within(column: str, first: int | None, stop: int | None) -> Column:
     inside = F.lit(True)
     if first is not None:
-        inside &= F.unix_micros(column) >= first
+        inside &= F.col(column) >= instant_at(first)
     if stop is not None:
-        inside &= F.unix_micros(column) < stop
+        inside &= F.col(column) < instant_at(stop)
     return inside

@@ -14,6 +14,9 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Spark's default type for instants has no statistics by which a scan could skip old rows.
+WRITER_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 # Open windows grow with the number of patients, so on a cluster state is kept off the heap.
 CLUSTER_STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -47,7 +50,7 @@ def build_session(
     settings = STARTUP_SETTINGS | dict(settings or {})
     builder = SparkSession.builder.appName(app_name).config(map=settings)
     spark = (builder.master(master) if master else builder).getOrCreate()
-    defaults = {"spark.sql.session.timeZone": "UTC"}
+    defaults = WRITER_SETTINGS | {"spark.sql.session.timeZone": "UTC"}
     if runs_locally(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         # Opening a local file is cheap, so small tables can be split over all cores.
@@ -58,6 +61,7 @@ def build_session(
 
 
 def runs_locally(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
     return spark.sparkContext.master.startswith("local")
 
 
@@ -84,7 +88,8 @@ def starting_stream(spark: SparkSession, needed: Mapping[str, str] | None = None
     It gets the `needed` ones, and the defaults that the session has not chosen itself. Only one
     thread at a time may enter, so that no other stream picks them up.
     """
-    defaults = LOCAL_STREAM_SETTINGS if runs_locally(spark) else CLUSTER_STREAM_SETTINGS
+    for_state = LOCAL_STREAM_SETTINGS if runs_locally(spark) else CLUSTER_STREAM_SETTINGS
+    defaults = WRITER_SETTINGS | for_state
     with _STREAM_START, overridden(spark, _still_unset(spark, defaults) | dict(needed or {})):
         yield
 

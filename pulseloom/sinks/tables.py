@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from pulseloom.storage import Location
 
-# Streams that read their own table at every batch compact it after this many commits.
+# Jobs that read their own table at every batch compact it after this many commits.
 COMPACT_AFTER = 20
 
 _DEFINITION = "_table.json"
@@ -72,6 +72,7 @@ class BatchTable:
         return self._batch(batch_id).exists()
 
     def batch_ids(self) -> list[int]:
+        """The ids of the committed batches, in order."""
         return _batch_ids_in(self.folder)
 
     def next_batch_id(self) -> int:

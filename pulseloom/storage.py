@@ -41,13 +41,16 @@ class Location:
         return [value for label, _, value in parts if label == column]
 
     def size_bytes(self) -> int:
+        """The size of a file, or of all files under a folder."""
         return self._files.getContentSummary(self._path).getLength()
 
     def make_folder(self) -> Location:
+        """Create this folder and its parents, unless they exist."""
         self._files.mkdirs(self._path)
         return self
 
     def read_text(self) -> str:
+        """The content of a small file."""
         stream = self._files.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()

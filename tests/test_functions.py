@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 from pulseloom import CURRENT_RULES, EARLIER_RULES, AlertRules, Windowing
 from pulseloom.functions.alerts import alert_line, alert_line_parts, classify, route
 from pulseloom.functions.metrics import clinical_profile, rest_alert_ratio
-from pulseloom.functions.times import event_time, full_date_time, utc_day, utc_hour_of_day, utc_text
+from pulseloom.functions.times import (
+    epoch_micros,
+    event_time,
+    full_date_time,
+    may_be_between,
+    utc_day,
+    utc_hour_of_day,
+    utc_text,
+)
 from pulseloom.plans.clinical.profiles import patient_metrics
 from tests.support import assert_same_rows, frame, reading
 
@@ -106,6 +114,19 @@ def test_timestamps_are_read_strictly_and_as_utc(spark):
     assert_same_rows(given.select(text, event_time(text), full_date_time(text)), expected)
 
 
+def test_the_loose_range_test_keeps_every_spelling_of_an_instant_inside(spark):
+    inside = ["2026-05-28T06:00:00-18:00", "2026-05-29", "2026-05-30 17:59:58+18:00"]
+    outside = ["2026-05-27T23:59:59Z", "2026-05-31", "0001-01-01", "9999-12-31T10:00:00Z"]
+    given = spark.createDataFrame([(text,) for text in inside + outside], "text string")
+
+    def kept(first, stop):
+        is_near = may_be_between(F.col("text"), epoch_micros(first), epoch_micros(stop))
+        return [row.text for row in given.where(is_near).collect()]
+
+    assert kept(datetime(2026, 5, 29), datetime(2026, 5, 29, 23, 59, 59)) == inside
+    assert kept(datetime.min, datetime.max) == inside + outside
+
+
 def test_days_hours_and_text_are_utc_also_before_1970(spark):
     instants = [datetime(2026, 1, 1), datetime(2026, 7, 1, 23, 59, 59), datetime(1969, 12, 31, 23)]
     given = spark.createDataFrame([(instant,) for instant in instants], "t timestamp")

@@ -8,16 +8,17 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from pulseloom import Windowing
+from pulseloom.functions.times import utc_day
 from pulseloom.plans.archive.cleaning import relabel
 from pulseloom.plans.archive.daily_summary import load_landed_days, read_daily_summary
-from pulseloom.plans.archive.merge import merge_files, open_archive
+from pulseloom.plans.archive.merge import merge_files, merge_folder, open_archive
 from pulseloom.plans.folder import compaction
 from pulseloom.plans.windows.backfill import backfill_windows, read_window_summary
 from pulseloom.sinks.json_lines import write_lines
-from pulseloom.sources.json_lines import read_files, read_lines
+from pulseloom.sources.json_lines import read_lines
 from pulseloom.sources.tables import read_parquet, read_table
 from pulseloom.sql_definitions import sql_definitions
-from tests.odd_tables import DAY, MIDNIGHT
+from tests.odd_tables import DAY
 from tests.support import assert_same_rows, at, frame, reading, run_sql, stored_line
 
 pytestmark = pytest.mark.usefixtures("few_partitions")
@@ -63,12 +64,13 @@ def test_the_archive_takes_each_file_once_even_after_a_failed_merge(spark, tmp_p
         "new 50%+.json": f"{stored_line(rate=72)}\nnot json\n",
         "_draft.json": stored_line(rate=73),
     }
-    files = read_files(spark, write_files(tmp_path / "records", contents))
+    folder = write_files(tmp_path / "records", contents)
+    files = frame(spark, "batch_files", [{"file_name": name} for name in contents])
     with pytest.raises(PySparkException):
-        unreadable = files.withColumn("ndjson", F.raise_error("ndjson").cast("string"))
+        unreadable = files.withColumn("ndjson", F.raise_error("file_name").cast("string"))
         merge_files(unreadable, open_archive(spark, path, history))
     for _ in range(2):
-        merge_files(files, open_archive(spark, path, history))
+        merge_folder(folder, open_archive(spark, path, history))
         assert_same_rows(
             read_parquet(spark, path, "readings").select("file_name", "heart_rate"),
             [("old.json", 70), ("new 50%+.json", 72), ("new 50%+.json", None)],
@@ -88,10 +90,12 @@ def test_daily_loads_resume_without_earlier_readings_and_never_count_twice(
     spark, odd_data, tmp_path
 ):
     readings, path = read_table(spark, odd_data, "readings"), f"{tmp_path}/summary"
-    is_early = F.col("landed_at") < at(MIDNIGHT + DAY)
-    first = load_landed_days(readings.where(is_early), path)
-    second = load_landed_days(readings.where(~is_early), path)
-    assert first and second and max(first) < min(second)
+    chosen = [at(n * DAY).date() for n in (0, 1, 3)]
+    is_chosen = utc_day("landed_at").isin(chosen)
+    assert load_landed_days(readings.where(is_chosen), path) == chosen
+    third_day = readings.where(utc_day("landed_at") == at(2 * DAY).date())
+    assert load_landed_days(third_day, path) == [at(2 * DAY).date()]
+    assert min(load_landed_days(readings, path)) == at(4 * DAY).date()
     assert load_landed_days(readings, path) == []
     _, expected = run_sql(odd_data, sql_definitions()["incremental_daily_summary"])
     assert_same_rows(read_daily_summary(spark, path), expected)

@@ -114,6 +114,8 @@ def test_enrichment_sets_the_label_once_and_changes_nothing_else(spark):
         members += [random_member(chance) for _ in range(chance.randrange(4))]
         chance.shuffle(members)
         bodies.append(chance.choice(["{%s}", " {%s }\n"]) % ",".join(members))
+    huge = [{"text": '\\"' * 200_000}, {f"k{n}": [n] for n in range(30_000)}]
+    bodies += [payload(alert_type=None, **members) for members in huge]
 
     def enrich(texts):
         rows = route_posts(posts_of(spark, texts)).select(enriched_payload()).collect()
