@@ -1,6 +1,7 @@
 """The commands, chained as an operator would run them. The cut-off post is made up."""
 
 import os
+import re
 import signal
 from threading import Thread
 
@@ -99,9 +100,11 @@ def test_commands_on_posts(run, spark, tmp_path, odd_data):
     assert "last_seen_at" in run("show --table @t3 --view silence")
 
 
-def test_every_query_is_listed_with_its_purpose(run):
-    lines = [line.split(maxsplit=1) for line in run("list").splitlines()]
-    assert [name for name, _ in lines] == list(QUERIES)
+def test_every_query_is_listed_and_documented_with_its_purpose(run, request):
+    listed = dict(line.split(maxsplit=1) for line in run("list").splitlines())
+    assert list(listed) == list(QUERIES)
+    guide = (request.config.rootpath / "docs" / "queries.md").read_text()
+    assert dict(re.findall(r"^\| \[`(\w+)`.* \| (.*) \|$", guide, re.MULTILINE)) == listed
 
 
 @pytest.mark.parametrize("wrong", ["--trigger 15", "--trigger 1.5s", "--conf no-value"])

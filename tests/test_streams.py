@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from pulseloom.operators.readings import without_future_records
+from pulseloom.operators.sliding import profile_display
 from pulseloom.session import CLUSTER_STREAM_SETTINGS, overridden
 from pulseloom.sinks.tables import BatchTable
 from pulseloom.sources.json_lines import stream_records
@@ -18,6 +19,7 @@ from pulseloom.streaming.escalations import start_escalation_watch
 from pulseloom.streaming.ingestion import start_flow_counters
 from pulseloom.streaming.measurements import start_baseline_deviations, start_deduplication
 from pulseloom.streaming.profiles import (
+    live_console_feed,
     run_live_display,
     start_closed_windows,
     start_profile_stream,
@@ -242,3 +244,8 @@ def test_the_display_follows_a_growing_folder_and_shows_urgent_changes_first(
     second = display("2.json", stored_line(5, 80))
     assert second.count("|75.0") == 5 and "racing" not in second
     assert "batch 1: 1 rows in, 30 changed" in second
+
+
+def test_the_feed_behind_the_display_holds_every_window_of_the_folder(spark, odd_data):
+    _, expected = run_sql(odd_data, sql_definitions()["replay_folder_profiles"])
+    assert_same_rows(profile_display(live_console_feed(spark, odd_data)), expected)
