@@ -136,7 +136,7 @@ def _groups(slices: DataFrame, keys: Sequence[str], block_size: int, levels: int
     entries = _entries(slices.select(*keys, "slice", "moves"), keys, block_size, levels)
     groups = F.posexplode(_walk(F.col("entry.skip"), members)).alias("in_slice", "members")
     return (
-        slices.join(entries, [*keys, "slice"])
+        _with_entries(slices, entries, keys)
         .select(*keys, "entry", groups)
         .select(*keys, (F.col("entry.groups") + F.col("in_slice") + 1).alias("group_no"), "members")
     )
@@ -160,7 +160,7 @@ def _entries(slices: DataFrame, keys: Sequence[str], block_size: int, levels: in
             parts[0]["moves"], lambda _, skip: F.aggregate(parts, _state(skip, F.lit(0)), _follow)
         )
         composed = blocks.select(*keys, "slice", moves.alias("moves"))
-        blocks = blocks.join(_entries(composed, keys, block_size, levels - 1), [*keys, "slice"])
+        blocks = _with_entries(blocks, _entries(composed, keys, block_size, levels - 1), keys)
     else:
         blocks = blocks.withColumn("entry", _state(F.lit(0), F.lit(0)))
 
@@ -173,6 +173,11 @@ def _entries(slices: DataFrame, keys: Sequence[str], block_size: int, levels: in
     return blocks.select(*keys, F.inline(numbered).alias("slice", "entry"))
 
 
+def _with_entries(slices: DataFrame, entries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    # Stored slices compress so well that Spark would take them for small and broadcast them.
+    return slices.join(entries.hint("merge"), [*keys, "slice"])
+
+
 def _state(skip: Column, groups: Column) -> Column:
     return F.struct(skip.alias("skip"), groups.cast("bigint").alias("groups"))
 

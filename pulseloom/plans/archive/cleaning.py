@@ -1,14 +1,22 @@
 """Corrected copies of the archive. The archive itself is never changed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseloom.config import CURRENT_RULES, AlertRules
 from pulseloom.functions.alerts import classify
 from pulseloom.operators.readings import valid_readings
+from pulseloom.schema import ACTIVITIES, ALERT_TYPES, MAX_HEART_RATE
 from pulseloom.sources.tables import read_table
 from pulseloom.storage import scratch_folder, write_table
 
+# The texts that a valid reading can hold, each list from the weakest to the one that wins a tie.
+_TEXTS = {
+    "activity": sorted(ACTIVITIES, reverse=True),
+    "alert_type": sorted(ALERT_TYPES, reverse=True),
+}
+_CONTENT_CODES = (MAX_HEART_RATE + 1) * len(ACTIVITIES) * len(ALERT_TYPES)
+
 
 def relabel(readings: DataFrame, table: str, rules: AlertRules = CURRENT_RULES) -> DataFrame:
     """Write all readings to the new `table` with labels by `rules`, and return the changes.
@@ -42,25 +50,21 @@ def resolve_resends(readings: DataFrame) -> DataFrame:
     The copy that landed last is taken as the correction. Among those, the highest rate wins,
     then the least activity and label, so the choice never depends on row order.
     """
-    precedence = F.struct(
-        (-F.unix_micros("landed_at")).alias("latest_first"),
-        (-F.col("heart_rate")).alias("highest_first"),
-        "activity",
-        "alert_type",
-    )
-    content = F.struct("heart_rate", "activity", "alert_type")
-    winner = F.min(precedence)
+    # Spark aggregates numbers by hashing, but would sort all readings to compare structs.
+    content = F.col("content")
+    precedence = F.unix_micros("landed_at").cast("decimal(19, 0)") * _CONTENT_CODES + content
+    keys = ["patient_id", "device_id", "event_time"]
     return (
         valid_readings(readings)
-        .groupBy("patient_id", "device_id", "event_time")
+        .withColumn("content", _content_code())
+        .groupBy(*keys)
         .agg(
-            (-winner["highest_first"]).alias("heart_rate"),
-            winner["activity"].alias("activity"),
-            winner["alert_type"].alias("alert_type"),
+            F.max_by(content, precedence).alias("winner"),
             F.max("landed_at").alias("landed_at"),
             F.count("*").alias("copies"),
             (F.min(content) != F.max(content)).alias("has_conflict"),
         )
+        .select(*keys, *_content_of(F.col("winner")), "landed_at", "copies", "has_conflict")
     )
 
 
@@ -68,3 +72,20 @@ def deduplicate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the clean table, in which resends and corrections are resolved."""
     clean = resolve_resends(read_table(spark, data_dir, "readings"))
     return write_table(clean, f"{scratch_folder(spark, 'deduplicate')}/readings")
+
+
+def _content_code() -> Column:
+    """A valid reading's rate, activity and label as the digits of one number."""
+    code = F.col("heart_rate")
+    for name, texts in _TEXTS.items():
+        code = code * len(texts) + F.array_position(F.lit(texts), F.col(name)).cast("int") - 1
+    return code
+
+
+def _content_of(code: Column) -> list[Column]:
+    """The inverse of `_content_code`."""
+    columns = []
+    for name, texts in reversed(_TEXTS.items()):
+        columns.append(F.lit(texts)[code % len(texts)].alias(name))
+        code = (code / len(texts)).cast("int")
+    return [code.alias("heart_rate"), *reversed(columns)]

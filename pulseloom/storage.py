@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -94,6 +96,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder.path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[Location]:
+    """Like `scratch_folder`, for bulky data that is needed only inside a `with` block."""
+    folder = OwnFolder(Location(spark, _shared_root(spark)), f"pulseloom-{label}")
+    try:
+        yield folder
+    finally:
+        folder.remove()
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once into shared storage, so that reuse survives the loss of executors."""
     return write_table(rows, f"{scratch_folder(rows.sparkSession, label)}/rows")

@@ -23,7 +23,7 @@ from pulseloom.sinks.console import DISPLAY_ROWS
 from pulseloom.sinks.tables import BatchTable
 from pulseloom.sources.tables import read_table, stream_table
 from pulseloom.storage import scratch_folder
-from pulseloom.streaming.deliveries import run_per_delivery, stream_restored_folder
+from pulseloom.streaming.deliveries import restored_folder_stream, run_per_delivery
 from pulseloom.streaming.runtime import (
     UNTIL_DRAINED,
     follow,
@@ -74,8 +74,8 @@ def start_profile_stream(
 
 def stream_clinical_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the live job over the JSON-lines folder and return each window's final profile."""
-    table = run_to_end(start_profile_stream, stream_restored_folder(spark, data_dir))
-    return profile_display(table.read())
+    with restored_folder_stream(spark, data_dir) as records:
+        return profile_display(run_to_end(start_profile_stream, records).read())
 
 
 def stream_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,8 +130,8 @@ def run_live_display(
 def live_console_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the live display until it has caught up; return the windows that each batch changed."""
     folder = scratch_folder(spark, "display")
-    records = stream_restored_folder(spark, data_dir)
-    run_live_display(records, f"{folder}/table", f"{folder}/checkpoint", trigger=UNTIL_DRAINED)
+    with restored_folder_stream(spark, data_dir) as records:
+        run_live_display(records, f"{folder}/table", f"{folder}/checkpoint", trigger=UNTIL_DRAINED)
     feed = BatchTable(spark, f"{folder}/table").changes()
     return feed.select("batch_id", *_WINDOW_COLUMNS, *PROFILE_METRICS)
 

@@ -12,7 +12,7 @@ from pulseloom.functions.times import utc_day
 from pulseloom.operators.readings import valid_readings
 from pulseloom.schema import CRITICAL_ALERT
 from pulseloom.sources.tables import read_table
-from pulseloom.streaming.deliveries import run_per_delivery, stream_restored_folder
+from pulseloom.streaming.deliveries import restored_folder_stream, run_per_delivery
 from pulseloom.streaming.runtime import run_to_end, start_change_stream, start_table_stream
 
 
@@ -44,7 +44,8 @@ def start_patient_summary(
 
 def stream_patient_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the JSON-lines folder and return each patient's final running summary."""
-    return run_to_end(start_patient_summary, stream_restored_folder(spark, data_dir)).read()
+    with restored_folder_stream(spark, data_dir) as records:
+        return run_to_end(start_patient_summary, records).read()
 
 
 def start_summary_changelog(

@@ -3,7 +3,7 @@
 import os
 import re
 import signal
-from threading import Thread
+from threading import Event, Thread
 
 import pytest
 
@@ -81,10 +81,15 @@ def test_a_live_command_reports_progress_and_ends_cleanly_on_a_signal(run, caplo
         try:
             wait_until(lambda: "held in state" in caplog.text)
         finally:
-            os.kill(os.getpid(), signal.SIGINT)
-
-    Thread(target=interrupt).start()
-    run("monitor --input @posts --root @ --flush-interval 200ms --trigger 200ms")
+            if not has_ended.is_set():
+                os.kill(os.getpid(), signal.SIGINT)
+
+    has_ended = Event()
+    Thread(target=interrupt, daemon=True).start()
+    try:
+        run("monitor --input @posts --root @ --flush-interval 200ms --trigger 200ms")
+    finally:
+        has_ended.set()
     assert "4 received, 1 rejected, 2 routed_alert, 1 routed_normal" in caplog.text
 
 
