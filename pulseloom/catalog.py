@@ -22,6 +22,7 @@ from pulseloom.plans.archive.cleaning import deduplicate_readings, relabel_archi
 from pulseloom.plans.archive.daily_summary import incremental_daily_summary
 from pulseloom.plans.archive.merge import archive_merge
 from pulseloom.plans.archive.quality import normalise_event_times, stored_schema_violations
+from pulseloom.plans.archive.reconciliation import archive_reconciliation
 from pulseloom.plans.clinical.baselines import (
     activity_baselines,
     resting_rate_trend,
@@ -68,7 +69,11 @@ from pulseloom.plans.windows.backfill import (
     sliding_clinical_profile,
 )
 from pulseloom.plans.windows.lateness import late_loss_by_delay, late_window_repair
-from pulseloom.plans.windows.patterns import profile_episodes, resting_volatility
+from pulseloom.plans.windows.patterns import (
+    profile_episodes,
+    profile_rule_sweep,
+    resting_volatility,
+)
 from pulseloom.streaming.episodes import stream_alert_episodes
 from pulseloom.streaming.escalations import stream_low_to_critical
 from pulseloom.streaming.ingestion import (
@@ -133,6 +138,7 @@ QUERIES: dict[str, Query] = {
         deduplicate_readings,
         incremental_daily_summary,
         archive_merge,
+        archive_reconciliation,
         stored_schema_violations,
         normalise_event_times,
         # Sliding windows
@@ -143,6 +149,7 @@ QUERIES: dict[str, Query] = {
         late_loss_by_delay,
         profile_episodes,
         resting_volatility,
+        profile_rule_sweep,
         # Clinical views
         activity_baselines,
         resting_rate_trend,

@@ -1,15 +1,18 @@
 """What a patient's windows say when they are read together."""
 
+from collections.abc import Sequence
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pulseloom.config import PROFILE_WINDOWS, Windowing
+from pulseloom.config import PROFILE_WINDOWS, RATIO_LIMIT, Windowing
 from pulseloom.functions.metrics import merged_totals, reading_totals, with_metrics
 from pulseloom.functions.times import shifted
-from pulseloom.operators.readings import valid_readings
+from pulseloom.operators.readings import timed_readings, valid_readings
 from pulseloom.operators.runs import value_runs
 from pulseloom.operators.sliding import pane, panes_to_windows, window_metrics
-from pulseloom.schema import RESTING_ACTIVITIES
+from pulseloom.schema import ALERTS, RESTING_ACTIVITIES
 from pulseloom.sources.tables import read_table
 
 
@@ -67,3 +70,40 @@ def volatility_at_rest(readings: DataFrame, windowing: Windowing = PROFILE_WINDO
 def resting_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each patient's heart rate varies when no exertion can explain it."""
     return volatility_at_rest(read_table(spark, data_dir, "readings"))
+
+
+def sweep_profile_rule(
+    readings: DataFrame,
+    ratio_limits: Sequence[float] = (0.25, RATIO_LIMIT, 0.75),
+    min_resting_alerts: Sequence[int] = (1, 3, 5, 10),
+    windowing: Windowing = PROFILE_WINDOWS,
+) -> DataFrame:
+    """The windows and patients in which each variant of the rule would suspect arrhythmia.
+
+    A variant asks for a resting-alert ratio above its limit and for a least number of resting
+    alerts. The live job is content with one, so that a single stray reading can raise suspicion.
+    """
+    variants = list(product(ratio_limits, min_resting_alerts))
+    ratio, resting = F.col("rest_alert_ratio"), F.col("resting_alerts")
+    counts = [F.count_if((ratio > limit) & (resting >= least)) for limit, least in variants]
+    alerts = readings.where(F.col("patient_id").isNotNull() & F.col("alert_type").isin(*ALERTS))
+    patients = (
+        window_metrics(timed_readings(alerts), windowing)
+        .groupBy("patient_id")
+        .agg(F.array(*counts).alias("suspected"))
+    )
+    outcomes = [
+        F.struct(
+            F.lit(float(limit)).alias("ratio_limit"),
+            F.lit(least).alias("min_resting_alerts"),
+            F.zeroifnull(F.sum(F.col("suspected")[number])).alias("suspected_windows"),
+            F.count_if(F.col("suspected")[number] > 0).alias("suspected_patients"),
+        )
+        for number, (limit, least) in enumerate(variants)
+    ]
+    return patients.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+
+
+def profile_rule_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many suspected arrhythmias would remain under a stricter or looser profile rule."""
+    return sweep_profile_rule(read_table(spark, data_dir, "readings"))

@@ -12,6 +12,7 @@ from pulseloom.functions.times import utc_day
 from pulseloom.plans.archive.cleaning import relabel
 from pulseloom.plans.archive.daily_summary import load_landed_days, read_daily_summary
 from pulseloom.plans.archive.merge import merge_files, merge_folder, open_archive
+from pulseloom.plans.archive.reconciliation import reconcile_files
 from pulseloom.plans.folder import compaction
 from pulseloom.plans.windows.backfill import backfill_windows, read_window_summary
 from pulseloom.sinks.json_lines import write_lines
@@ -77,6 +78,30 @@ def test_the_archive_takes_each_file_once_even_after_a_failed_merge(spark, tmp_p
         )
 
 
+def test_a_file_counts_as_archived_only_if_every_copy_of_every_record_is_there(spark):
+    contents = {
+        "whole": f"{stored_line()}\nnot json",
+        "lost a repeat": f"{stored_line()}\n{stored_line()}",
+        "altered": stored_line(rate=71),
+        "new": stored_line(),
+        "empty": "\n",
+        ".hidden": stored_line(),
+    }
+    files = [{"file_name": name, "ndjson": text} for name, text in contents.items()]
+    archived = [reading(file_name=name) for name in ("whole", "lost a repeat", "altered", "gone")]
+    archive = frame(spark, "readings", [*archived, {"file_name": "whole"}])
+    assert_same_rows(
+        reconcile_files(frame(spark, "batch_files", files), archive),
+        [
+            ("whole", 2, 2, 0, 0, "archived"),
+            ("lost a repeat", 2, 1, 1, 0, "differs"),
+            ("altered", 1, 1, 1, 1, "differs"),
+            ("new", 1, 0, 1, 0, "pending"),
+            ("empty", 0, 0, 0, 0, "archived"),
+        ],
+    )
+
+
 def test_relabelling_changes_only_labels_and_a_second_pass_finds_nothing(spark, odd_data, tmp_path):
     readings = read_table(spark, odd_data, "readings")
     assert not relabel(readings, f"{tmp_path}/once").isEmpty()
