@@ -81,4 +81,4 @@ def hourly_file_savings(files: DataFrame, goal_records: int = FLUSH_RECORDS) ->
 
 def small_file_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether batching cuts the hourly file count by the intended 95 percent."""
-    return hourly_file_savings(read_table(spark, data_dir, "batch_files"))
+    return hourly_file_savings(read_table(spark, data_dir, "batch_files", parsed=False))

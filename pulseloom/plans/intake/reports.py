@@ -91,4 +91,4 @@ def hourly_load(posts: DataFrame, flush_interval: timedelta = FLUSH_INTERVAL) ->
 
 def node_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly volume and the bursts that each ingest node must be sized for."""
-    return hourly_load(read_table(spark, data_dir, "device_posts"))
+    return hourly_load(read_table(spark, data_dir, "device_posts", parsed=False))

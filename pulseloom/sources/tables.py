@@ -7,18 +7,24 @@ from pyspark.sql.types import StructType
 from pulseloom.schema import TABLE_SCHEMAS
 from pulseloom.storage import Location
 
-# Spark gives a task at least this much of a file.
+# Spark gives a task at least 4 MB of a file, so a small table leaves most cores idle. Below 1 MB,
+# spreading it over them costs more than it saves.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
+_WORTH_SPREADING_BYTES = 2**20
 
-# These tables hold JSON text that compresses well and is costly to parse, so they are always worth
+# These tables hold JSON text that compresses well and is costly to parse, so they are worth
 # spreading. The keys keep neighbouring posts together but can never hold many rows.
 _SPREAD_KEYS = {"device_posts": "post_id div 256", "batch_files": "file_name"}
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Table `name` of a data folder."""
-    path = f"{data_dir}/{name}.parquet"
-    return _spread_if_small(read_parquet(spark, path, name), path, _SPREAD_KEYS.get(name))
+def read_table(spark: SparkSession, data_dir: str, name: str, parsed: bool = True) -> DataFrame:
+    """Table `name` of a data folder.
+
+    Args:
+        parsed: false if the caller will not parse the table's JSON, so it is never spread.
+    """
+    path, key = f"{data_dir}/{name}.parquet", _SPREAD_KEYS.get(name) if parsed else None
+    return _spread_if_small(read_parquet(spark, path, name), path, key)
 
 
 def stream_table(
@@ -56,8 +62,10 @@ def batch_limit(max_files_per_trigger: int | None) -> dict[str, int]:
 
 
 def _spread_if_small(rows: DataFrame, path: str, key: str | None) -> DataFrame:
+    if key is None:
+        return rows
     spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if key and Location(spark, path).size_bytes() < cores * _SMALLEST_SPLIT_BYTES:
+    cores, size = spark.sparkContext.defaultParallelism, Location(spark, path).size_bytes()
+    if _WORTH_SPREADING_BYTES <= size < cores * _SMALLEST_SPLIT_BYTES:
         return rows.repartition(cores, F.expr(key))
     return rows

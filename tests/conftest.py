@@ -49,7 +49,11 @@ def sample_data() -> Path:
 
 @pytest.fixture(scope="session")
 def odd_data(tmp_path_factory) -> str:
-    return write_data_dir(tmp_path_factory.mktemp("odd"), **odd_tables())
+    """The odd tables, each in three files so that related rows meet only after a shuffle."""
+    folder, tables = tmp_path_factory.mktemp("odd"), odd_tables()
+    for part in range(3):
+        write_data_dir(folder, **{name: rows[part::3] for name, rows in tables.items()})
+    return str(folder)
 
 
 @pytest.fixture(scope="session")

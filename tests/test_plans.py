@@ -29,6 +29,16 @@ def test_ingestion_parses_each_post_once_and_never_shuffles(spark, odd_data, cap
     assert "EqualTo(ingest_node,n1)" in plan
 
 
+def test_only_a_small_table_of_json_is_spread_over_the_cores(spark, sample_data, capsys):
+    def shuffles(size, name, **options):
+        rows = read_table(spark, str(sample_data / size), name, **options)
+        return steps(plan_of(rows, capsys), "Exchange")
+
+    assert shuffles("sf0.1", "device_posts") == 1
+    assert shuffles("sf0.1", "device_posts", parsed=False) == 0
+    assert shuffles("sf0.001", "device_posts") == shuffles("sf0.1", "readings") == 0
+
+
 def test_validity_checks_reach_the_scan_and_timestamps_are_parsed_once(spark, odd_data, capsys):
     alerts = valid_alerts(read_table(spark, odd_data, "readings")).select("event_time")
     plan = plan_of(alerts, capsys)

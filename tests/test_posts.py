@@ -2,12 +2,16 @@
 
 import json
 import random
+import re
+from collections import Counter
+from datetime import datetime
 
 import pyarrow.parquet as pq
 
 from pulseloom.operators.lines import with_record
 from pulseloom.operators.posts import check_posts, enriched_payload, route_posts
 from pulseloom.plans.intake.posts import enrich_post_bodies
+from pulseloom.schema import ACTIVITIES, ALERT_TYPES, RECORD_COLUMNS
 from pulseloom.sql_definitions import sql_definitions
 from tests.support import frame, label_for, numbered_posts, payload, run_sql
 
@@ -83,6 +87,52 @@ def test_every_fault_of_a_post_is_named(spark):
     assert dict(checked.select("payload", "reasons").collect()) == cases
 
 
+def mutated(chance: random.Random) -> str:
+    """A valid payload after a few random edits."""
+    text = chance.choice([GOOD, payload(patient="7", alert_type="normal", x=[{"y": 1.5}, None])])
+    snippets = [*'{}[]":,\\ \n\t\x0c\x00-+.e07Zé', "", "null", "\\u0037", '"a":1,', '{"a":1,"a":2}']
+    snippets += [f'"{name}":' for name in RECORD_COLUMNS]
+    for _ in range(chance.randint(1, 3)):
+        first = chance.choice([match.end() for match in re.finditer(r"^|[{:,] ?|\d", text)])
+        text = text[:first] + chance.choice(snippets) + text[first + chance.choice([0, 1, 2, 4]) :]
+    return text
+
+
+def read_with_python(text: str) -> tuple[bool, bool]:
+    """Whether Python's parser takes the text for a JSON object, and for a valid post."""
+    try:
+        record = json.loads(text)
+    except ValueError:
+        return False, False
+    if not isinstance(record, dict):
+        return False, False
+    instant, rate = str(record.get("timestamp")), record.get("heart_rate")
+    try:
+        datetime.fromisoformat(instant)
+    except ValueError:
+        return True, False
+    return True, (
+        bool(re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?Z", instant))
+        and all(isinstance(record.get(name), str) for name in ("patient_id", "device_id"))
+        and type(rate) is int
+        and 30 <= rate <= 250
+        and record.get("activity") in ACTIVITIES
+        and record.get("alert_type") in (None, *ALERT_TYPES)
+    )
+
+
+def test_damaged_payloads_are_read_as_an_independent_parser_reads_them(spark):
+    chance = random.Random(2)
+    routed = route_posts(posts_of(spark, [mutated(chance) for _ in range(30_000)]))
+    rows = routed.select("payload", "is_object", "is_valid", "alert_type", enriched_payload())
+    outcomes = Counter()
+    for body, is_object, is_valid, label, line in rows.collect():
+        assert (is_object, is_valid) == read_with_python(body), body
+        assert not is_valid or json.loads(line) == json.loads(body) | {"alert_type": label}
+        outcomes[is_object, is_valid] += 1
+    assert len(outcomes) == 3 and min(outcomes.values()) > 300
+
+
 def test_the_status_decides_the_route_but_a_brought_label_is_kept(spark):
     bodies = [payload(rate=130, alert_type="normal"), payload(alert_type="low_alert"), "{"]
     routed = route_posts(posts_of(spark, bodies)).select("alert_status", "route", "alert_type")
