@@ -55,9 +55,14 @@ def build_session(
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         # Opening a local file is cheap, so small tables can be split over all cores.
         defaults["spark.sql.files.openCostInBytes"] = "512k"
+    apply_defaults(spark, defaults)
+    return spark
+
+
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
+    """Give the session those of the settings that it has not chosen itself."""
     for key, value in _still_unset(spark, defaults).items():
         spark.conf.set(key, value)
-    return spark
 
 
 def runs_locally(spark: SparkSession) -> bool:

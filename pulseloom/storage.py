@@ -60,10 +60,14 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        """Create a small text file; fails if it exists."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create a small file; fails if it exists."""
         stream = self._files.create(self._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
@@ -82,6 +86,11 @@ class OwnFolder(Location):
         super().__init__(parent.spark, f"{parent.path.rstrip('/')}/{label}-{uuid.uuid4().hex}")
         self.make_folder()
 
+    def move_to(self, target: Location) -> None:
+        """Like `publish_as`, for output that this run may later replace and remove."""
+        self.publish_as(target)
+        self.path, self._path = target.path, target._path
+
     def remove(self) -> None:
         self._files.delete(self._path, True)
 
