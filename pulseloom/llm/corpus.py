@@ -25,6 +25,11 @@ def store(rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label)
 
 
+def unbounded(rows: DataFrame) -> DataFrame:
+    """Mark a side of a join that grows with the corpus, so that it is broadcast at no size."""
+    return rows.hint("merge")
+
+
 def whole_text() -> Column:
     """The `text` column, with null as the empty text."""
     return F.coalesce(F.col("text"), F.lit(""))
@@ -35,24 +40,23 @@ def document_key(*more_columns: str) -> Column:
 
     Structs compare null fields as equal, so it can be joined on like any other column.
     """
-    content = F.xxhash64(whole_text(), *more_columns)
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), content.alias("content")).alias(
-        "key"
-    )
+    content = F.xxhash64(whole_text(), *more_columns).alias("content")
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), content).alias("key")
 
 
-def select_documents(docs: DataFrame, keys: DataFrame, *more_columns: str) -> DataFrame:
-    """For each row of `keys`, one row of `docs` that has this `document_key(*more_columns)`."""
+def distinct_documents(docs: DataFrame, *more_columns: str) -> DataFrame:
+    """Each `document_key(*more_columns)` once, with one of its rows as the struct `document`."""
     other_values = F.col("document").dropFields("text").cast("string")
     copy = F.row_number().over(Window.partitionBy("key").orderBy(other_values))
-    return (
-        docs.select(document_key(*more_columns), F.struct("*").alias("document"))
-        .withColumn("copy", copy)
-        # Spark applies this limit before the shuffle too, so repeated rows never pile up.
-        .where(F.col("copy") == 1)
-        .join(keys.select("key"), "key")
-        .select("document.*")
-    )
+    keyed = docs.select(document_key(*more_columns), F.struct("*").alias("document"))
+    # Spark applies this limit before the shuffle too, so repeated rows never pile up.
+    return keyed.withColumn("copy", copy).where(F.col("copy") == 1).drop("copy")
+
+
+def select_documents(docs: DataFrame, keys: DataFrame, *more_columns: str) -> DataFrame:
+    """For each row of `keys`, one row of `docs` that has this `document_key(*more_columns)`."""
+    chosen = distinct_documents(docs, *more_columns).join(unbounded(keys.select("key")), "key")
+    return chosen.select("document.*")
 
 
 def id_batches(docs: DataFrame, count: int, descending: bool = False) -> list[DataFrame]:

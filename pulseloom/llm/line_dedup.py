@@ -13,7 +13,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseloom.llm.corpus import document_key, id_batches, let, lower_ascii, store, whole_text
+from pulseloom.llm.corpus import (
+    document_key,
+    id_batches,
+    let,
+    lower_ascii,
+    store,
+    unbounded,
+    whole_text,
+)
 from pulseloom.llm.sorted_runs import SortedRuns
 from pulseloom.session import overridden
 
@@ -153,7 +161,7 @@ def _without_lines(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
     return (
         docs.select(document_key(), "text")
-        .join(dropped, "key", "left")
+        .join(unbounded(dropped), "key", "left")
         .select(
             "key.doc_id",
             F.inline(let(F.split(whole_text(), "\n"), remainder)),

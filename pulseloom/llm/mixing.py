@@ -128,7 +128,8 @@ def plan_mix(
     )
     targets, mix_words = _targets(sources, total_words, settings.max_repeats)
     block_words = max(1, min(settings.max_block_words, mix_words // settings.min_blocks))
-    blocks = _apportion(targets, round(mix_words / block_words), block_words, settings)
+    seats = round(mix_words / block_words)
+    blocks = _apportion(targets, seats, block_words, settings.blocks_per_shard)
     streams = store(_lay_out(sized, targets), "streams")
     return Mix(streams, store(blocks, "blocks"), block_words, settings.max_repeats)
 
@@ -162,7 +163,7 @@ def _targets(sources: DataFrame, wanted: int | None, max_repeats: int) -> tuple[
         words_per_weight = raised
 
 
-def _apportion(targets: DataFrame, seats: int, block_words: int, settings: MixSettings) -> DataFrame:
+def _apportion(targets: DataFrame, seats: int, block_words: int, per_shard: int) -> DataFrame:
     """The `seats` highest bids. A source bids for no more blocks than cover its target."""
     last_bid = F.ceil(F.col("target") / block_words) - 1
     row_starts = F.sequence(F.lit(0), last_bid, F.lit(_BIDS_PER_ROW))
@@ -174,7 +175,7 @@ def _apportion(targets: DataFrame, seats: int, block_words: int, settings: MixSe
         .withColumn("block", F.explode(row_bids))
         .withColumn("inverse_quotient", (2 * F.col("block") + 1) / F.col("target"))
     )
-    shard = _div(F.col("position"), settings.blocks_per_shard)
+    shard = _div(F.col("position"), per_shard)
     return (
         with_position(bids, [], ["inverse_quotient", "source_key"])
         .where(F.col("position") < seats)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from pulseloom.llm import arrays
 from pulseloom.llm.compact_windows import compact_windows
-from pulseloom.llm.corpus import document_key, let, split_words, store, whole_text
+from pulseloom.llm.corpus import document_key, let, split_words, store, unbounded, whole_text
 from pulseloom.llm.tasks import Arrays, flat_map_texts, task_text
 from pulseloom.operators.joins import join_lookup
 
@@ -74,7 +74,7 @@ def remove_repeated_passages(
     removed = F.aggregate(spans, F.lit(0), lambda total, span: total + span.end - span.start)
     return (
         docs.select(document_key(), "text")
-        .join(store(cuts, "cuts"), "key", "left")
+        .join(unbounded(store(cuts, "cuts")), "key", "left")
         .select(
             "key.doc_id",
             F.size(split_words(text)).cast("long").alias("n_words"),
@@ -90,7 +90,8 @@ def _repeats(docs: DataFrame, settings: PassageSettings) -> DataFrame:
     matches = store(_matched_windows(docs, settings), "matched-windows")
     suspects = store(_stretches(matches, ["doc_id"], settings.hash_functions, settings), "suspects")
     borrowed = matches.where(F.col("doc_id") != F.col("source_id"))
-    aligned = _stretches(borrowed, ["doc_id", "source_id", "shift"], settings.min_agreeing, settings)
+    same_place = ["doc_id", "source_id", "shift"]
+    aligned = _stretches(borrowed, same_place, settings.min_agreeing, settings)
 
     def page_border(position: str, pages: int) -> Column:
         page = F.floor((F.col(position) + F.col("shift")) / _PAGE_WORDS) + pages
@@ -130,7 +131,7 @@ def _matched_windows(docs: DataFrame, settings: PassageSettings) -> DataFrame:
         .drop("last_id")
     )
     shift = (F.col("source_anchor") - F.col("anchor")).alias("shift")
-    matched = windows.join(store(shared, "shared-hashes"), "min_hash")
+    matched = windows.join(unbounded(store(shared, "shared-hashes")), "min_hash")
     return matched.select(*_EXCERPT, "min_hash", "source_id", shift)
 
 
