@@ -13,16 +13,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseloom.llm.corpus import let, split_words, store, whole_text
+from pulseloom.operators.evaluation import with_column_once
 
 # Common words are counted in bands of rank (1, 2-3, 4-7, ...). By Zipf's law these hold similar
 # shares, so that even a short document has words in each.
 _RANK_BANDS = 6
 _COMMON_WORDS = 2**_RANK_BANDS - 1
+_SAY_PER_DOCUMENT = 2**20
 
 # The character classes: small letters, then capitals, digits and sentence marks. Two more bins
-# hold all other characters and the gaps after words.
+# hold blanks and all other characters.
 _SMALL_LETTERS = r"a-z\p{Ll}\p{Lm}\p{Lo}\p{M}"
 _RARER_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", r""".,;:?'"()\p{Pd}\p{Pi}\p{Pf}、。，""")
+_CLASSES = len(_RARER_CLASSES) + 3
 
 _SYMBOLS = r"#*$%&|<>"
 _REPEAT_WINDOW = 3
@@ -55,47 +58,54 @@ class RuleLimits:
     min_words: int = 50
     max_repeat_percent: int = 50
     max_class_distance: float = 0.22
-    max_word_distance: float = 0.33
-    chance_divergence: float = 2.0
+    max_word_distance: float = 0.25
+    chance_divergence: float = 3.0
 
 
 def learn_references(
     docs: DataFrame, min_words: int = 2000, max_languages: int = 256
 ) -> list[LanguageReference]:
-    """Count all words of `docs` into one reference per `lang`.
+    """Measure all of `docs` into one reference per `lang`.
 
-    Only the `max_languages` largest languages with at least `min_words` get one, which bounds
-    what is sent to the tasks. Rows without a language are not counted.
+    Every document has the same say in the shares of the words, however long it is, and the
+    character classes are those of the median document, so junk shifts a reference little. Only
+    the `max_languages` largest languages with at least `min_words` get one, which bounds what is
+    sent to the tasks. Rows without a language are not counted.
     """
+    texts = docs.where(F.col("lang").isNotNull() & (F.col("text") != "")).select("lang", "text")
+    text = F.col("text")
+    say = F.ceil(F.try_divide(F.lit(_SAY_PER_DOCUMENT), F.size("words")))
     counts = store(
-        docs.where(F.col("lang").isNotNull())
-        .select("lang", F.explode(split_words(whole_text())).alias("word"))
+        with_column_once(texts, "words", split_words(text))
+        .withColumn("say", say)
+        .select("lang", "say", F.explode("words").alias("word"))
         .groupBy("lang", "word")
-        .count(),
+        .agg(F.count("*").alias("words"), F.sum("say").alias("say")),
         "word-counts",
     )
-    word = F.col("word")
-    classes = let(_rarer_characters(word), lambda rarer: _class_counts(rarer, F.length(word), 1))
-    bins = range(len(_RARER_CLASSES) + 3)
-    languages = (
-        counts.select("lang", "count", F.explode(F.array(classes)).alias("classes"))
+    sizes = counts.groupBy("lang").agg(F.sum("words").alias("words"), F.sum("say").alias("say"))
+
+    def median_share(number: int) -> Column:
+        """In thousandths, so that the exact median needs only a small histogram."""
+        return F.median(F.round(1000.0 * F.col("classes")[number] / F.col("length"))).cast("long")
+
+    classes = let(_rarer_characters(text), lambda rarer: _class_counts(text, rarer))
+    typical = (
+        texts.select("lang", F.length(text).alias("length"), classes.alias("classes"))
         .groupBy("lang")
-        .agg(
-            F.sum("count").alias("words"),
-            F.array([F.sum(F.col("count") * F.col("classes")[i]) for i in bins]).alias("classes"),
-        )
-        .where(F.col("words") >= min_words)
+        .agg(F.array(*map(median_share, range(_CLASSES))).alias("classes"))
     )
-    by_count = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
+    by_say = Window.partitionBy("lang").orderBy(F.desc("say"), "word")
     common = (
-        counts.where(word.rlike(r"\A[\p{L}\p{M}]+\z"))
-        .withColumn("rank", F.row_number().over(by_count))
+        counts.where(F.col("word").rlike(r"\A[\p{L}\p{M}]+\z"))
+        .withColumn("rank", F.row_number().over(by_say))
         .where(F.col("rank") <= _COMMON_WORDS)
         .groupBy("lang")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("common"))
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "word", "say"))).alias("common"))
     )
-    largest = languages.join(common, "lang").orderBy(F.desc("words"), "lang").limit(max_languages)
-    return [_reference(*language) for language in largest.collect()]
+    languages = sizes.where(F.col("words") >= min_words).join(typical, "lang").join(common, "lang")
+    largest = languages.orderBy(F.desc("words"), "lang").limit(max_languages)
+    return [_reference(*language) for language in largest.drop("words").collect()]
 
 
 def apply_rules(
@@ -144,7 +154,7 @@ def jensen_shannon_distance(counts: Column, other_counts: Column) -> Column:
         return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
     def shares(values: Column) -> Column:
-        return let(total(values), lambda whole: F.transform(values, lambda n: F.try_divide(n, whole)))
+        return let(total(values), lambda size: F.transform(values, lambda n: F.try_divide(n, size)))
 
     def surprise(share: Column, other: Column) -> Column:
         return F.when(share == 0, 0.0).otherwise(share * F.log2(2 * share / (share + other)))
@@ -155,46 +165,40 @@ def jensen_shannon_distance(counts: Column, other_counts: Column) -> Column:
     return F.sqrt(F.abs(total(terms)) / 2)
 
 
-def _reference(lang: str, words: int, classes: list[int], common: list) -> LanguageReference:
+def _reference(lang: str, all_say: int, classes: list[int], common: list) -> LanguageReference:
     bands = [0] * _RANK_BANDS
-    for rank, _, count in common:
-        bands[rank.bit_length() - 1] += count
+    for rank, _, say in common:
+        bands[rank.bit_length() - 1] += say
     common_words = [word for _, word, _ in common]
-    return LanguageReference(lang, common_words, [*bands, words - sum(bands)], classes)
+    return LanguageReference(lang, common_words, [*bands, all_say - sum(bands)], classes)
 
 
 def _measures(words: Column, rarer: Column, references: Sequence[LanguageReference]) -> Column:
     lines = F.filter(F.split(whole_text(), "\n"), lambda line: line.rlike(r"\S"))
-
-    def with_characters(word_chars: Column) -> Column:
-        counts = {
-            "n_words": F.size(words),
-            "word_chars": word_chars,
-            "n_symbols": _count_of(_SYMBOLS, rarer),
-            "n_dup_lines": let(lines, _repeats),
-            "n_repeat_words": _repeated_words(words),
-        }
-        classes = _class_counts(rarer, word_chars, F.size(words))
-        return F.struct(
-            *(count.cast("long").alias(name) for name, count in counts.items()),
-            _divergence(words, classes, references).alias("divergence"),
-        )
-
-    return let(F.length(F.concat_ws("", words)), with_characters)
+    counts = {
+        "n_words": F.size(words),
+        "word_chars": F.length(F.concat_ws("", words)),
+        "n_symbols": _count_of(_SYMBOLS, rarer),
+        "n_dup_lines": let(lines, _repeats),
+        "n_repeat_words": _repeated_words(words),
+    }
+    return F.struct(
+        *(count.cast("long").alias(name) for name, count in counts.items()),
+        _divergence(words, _class_counts(whole_text(), rarer), references).alias("divergence"),
+    )
 
 
 def _divergence(words: Column, classes: Column, references: Sequence[LanguageReference]) -> Column:
     known = F.from_json(F.lit(json.dumps(list(map(asdict, references)))), _REFERENCES)
     common_anywhere = sorted({word for reference in references for word in reference.common_words})
 
-    def nearest(common: Column) -> Column:
-        def fit(used: Column, reference: Column) -> Column:
+    def nearest(used: Column) -> Column:
+        def fit(reference: Column) -> Column:
             shared = F.size(F.array_intersect(reference.common_words, used))
             is_declared = reference.lang.eqNullSafe(F.col("lang"))
             return F.struct(shared, is_declared, reference.alias("reference"))
 
-        fits = let(F.array_distinct(common), lambda used: F.transform(known, lambda r: fit(used, r)))
-        return F.array_max(fits).reference
+        return F.array_max(F.transform(known, fit)).reference
 
     def distances(common: Column, reference: Column) -> Column:
         ranks = F.transform(common, lambda word: F.array_position(reference.common_words, word))
@@ -205,10 +209,10 @@ def _divergence(words: Column, classes: Column, references: Sequence[LanguageRef
             jensen_shannon_distance(bands, reference.word_counts).alias("word_distance"),
         )
 
-    return let(
-        F.filter(words, lambda word: word.isin(common_anywhere)),
-        lambda common: let(nearest(common), lambda reference: distances(common, reference)),
-    )
+    def to_nearest(common: Column) -> Column:
+        return let(let(F.array_distinct(common), nearest), lambda found: distances(common, found))
+
+    return let(F.filter(words, lambda word: word.isin(common_anywhere)), to_nearest)
 
 
 def _band_counts(ranks: Column, n_words: Column) -> Column:
@@ -221,14 +225,16 @@ def _band_counts(ranks: Column, n_words: Column) -> Column:
 
 
 def _rarer_characters(text: Column) -> Column:
-    """What is neither a small letter nor white space: little enough to search again and again."""
-    return F.regexp_replace(text, rf"[\s{_SMALL_LETTERS}]+", "")
+    """What is neither a small letter nor a blank: little enough to search again and again."""
+    return F.regexp_replace(text, f"[ {_SMALL_LETTERS}]+", "")
 
 
-def _class_counts(rarer: Column, word_chars: Column, n_words: Column | int) -> Column:
+def _class_counts(text: Column, rarer: Column) -> Column:
+    blanks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
     named = [_count_of(characters, rarer) for characters in _RARER_CLASSES]
     others = F.length(F.regexp_replace(rarer, f"[{''.join(_RARER_CLASSES)}]+", ""))
-    return F.array(word_chars - F.length(rarer), *named, others, F.lit(n_words))
+    plain = F.length(text) - F.length(rarer)
+    return let(blanks, lambda n_blanks: F.array(plain - n_blanks, *named, n_blanks, others))
 
 
 def _count_of(characters: str, text: Column) -> Column:
