@@ -26,10 +26,16 @@ def component_roots(edges: DataFrame) -> DataFrame:
         F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
     ).where(F.col("node") != F.col("root"))
     edges = materialize(edges.distinct(), "components")
-    while True:
+    while not _are_stars(edges):
         edges = materialize(_small_star(_large_star(edges)), "components")
-        if edges.where("moved").isEmpty():
-            return edges.drop("moved")
+    return edges
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node has just one root, and every root only itself."""
+    ends = edges.select(F.explode(F.array("node", "root")).alias("node"), "root")
+    agrees = ends.groupBy("node").agg((F.min("root") == F.max("root")).alias("agrees"))
+    return agrees.where(~F.col("agrees")).count() == 0
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
@@ -39,19 +45,12 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of each edge on to that end's least neighbour."""
     onward = _least_neighbours(edges).withColumnRenamed("node", "root")
-    return join_lookup(edges, onward, ["root"], "left").select(
-        "node", F.coalesce("least", "root").alias("root"), F.col("least").isNotNull().alias("moved")
-    )
+    joined = join_lookup(edges, onward, ["root"], "left")
+    return joined.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach a node and all of its lower neighbours to the least of them."""
-    stays = F.col("root") == F.col("least")
-    return (
-        join_lookup(edges, _least_neighbours(edges), ["node"])
-        .groupBy(
-            F.when(stays, F.col("node")).otherwise(F.col("root")).alias("node"),
-            F.col("least").alias("root"),
-        )
-        .agg(F.bool_or(F.col("moved") | ~stays).alias("moved"))
-    )
+    attached = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
+    joined = join_lookup(edges, _least_neighbours(edges), ["node"])
+    return joined.select(attached.alias("node"), F.col("least").alias("root")).distinct()
