@@ -3,7 +3,7 @@
 Two documents are linked if the multisets of their word shingles reach a weighted Jaccard
 similarity, case and spacing aside. A class is a connected component of links.
 
-1. Documents with equal bags of shingles become one node, however many they are.
+1. Documents with equal bags of shingles become one node, named by a 64-bit hash of the bag.
 2. Nodes that agree on a band of their signatures are candidates. All buckets with the same least
    node, their pivot, form one cell, so a node travels once per cell and not once per band or pair.
 3. A cell is cut into blocks of bounded size. A task verifies one block, together with the pivot,
@@ -13,7 +13,6 @@ similarity, case and spacing aside. A class is a connected component of links.
    no candidate is skipped, and extra work arises only for candidates that are not duplicates.
 """
 
-import hashlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,7 +23,13 @@ from pyspark.sql import functions as F
 
 from pulseloom.llm import arrays
 from pulseloom.llm.bag_minhash import bag_minhash
-from pulseloom.llm.corpus import document_key, select_documents, store
+from pulseloom.llm.corpus import (
+    distinct_documents,
+    document_key,
+    select_documents,
+    store,
+    unbounded,
+)
 from pulseloom.llm.tasks import Arrays, map_texts, task_text
 from pulseloom.operators.components import component_roots
 from pulseloom.operators.joins import join_lookup
@@ -69,7 +74,7 @@ def drop_near_duplicates(docs: DataFrame, settings: NearSettings = NearSettings(
 
 
 def _classified(docs: DataFrame, settings: NearSettings) -> DataFrame:
-    schema = "bag binary, load bigint, bands array<bigint>"
+    schema = "node bigint, load bigint, bands array<bigint>"
     signed = map_texts(docs, lambda texts: _sign(texts, settings), schema, [document_key()])
     precedence = F.struct(
         F.col("key.doc_id").isNull().alias("unnamed"),
@@ -77,20 +82,12 @@ def _classified(docs: DataFrame, settings: NearSettings) -> DataFrame:
         F.monotonically_increasing_id().alias("serial"),
     )
     signed = store(signed.withColumn("row", precedence).drop("key"), "signatures")
-    nodes = signed.groupBy("bag").agg(
-        F.min("row").alias("row"),
-        F.count("*").alias("copies"),
-        F.first("load").alias("load"),
-        F.first("bands").alias("bands"),
-    )
-    nodes = store(nodes.withColumn("node", F.monotonically_increasing_id()), "bags")
 
-    rooted = _with_root(nodes, _linked_roots(docs, nodes, settings))
+    rooted = _with_root(signed.select("row", "node"), _merges(docs, signed, settings))
     classes = rooted.groupBy("root").agg(
-        F.min("row").alias("keeper"), F.sum("copies").alias("class_size")
+        F.min("row").alias("keeper"), F.count("*").alias("class_size")
     )
-    by_bag = join_lookup(rooted.select("bag", "root"), classes, ["root"])
-    return join_lookup(signed, by_bag, ["bag"]).select(
+    return join_lookup(rooted, classes, ["root"]).select(
         "row.key",
         F.col("keeper.key.doc_id").alias("class_id"),
         "class_size",
@@ -99,41 +96,45 @@ def _classified(docs: DataFrame, settings: NearSettings) -> DataFrame:
 
 
 def _sign(texts: list[str], settings: NearSettings) -> Arrays:
-    """Each text's digest of its bag, its load, and a hash for each band of its signature."""
+    """Each text's node, its load, and a hash for each band of its signature."""
     shingles = arrays.shingles(texts, settings.shingle_words)
-    elements, weights = shingles.counted()
-    weighted = arrays.Ragged(elements.values + arrays.mix(weights), elements.bounds)
-    digests = [hashlib.blake2b(row, digest_size=16).digest() for row in weighted.rows()]
-    signatures = bag_minhash(elements, weights, settings.bands * settings.band_size, settings.seed)
+    nodes = np.array([row.sum() for row in shingles.rows()], np.uint64).view(np.int64)
+    size = settings.bands * settings.band_size
+    signatures = bag_minhash(*shingles.counted(), size, settings.seed)
     # A point belongs to one component only, so a plain sum cannot confuse bands or their order.
     band_hashes = signatures.reshape(-1, settings.band_size).sum(axis=1).view(np.int64)
     bands = arrays.Ragged(band_hashes, np.arange(len(texts) + 1) * settings.bands)
-    return pa.array(digests), shingles.lengths + _NODE_LOAD, bands.to_arrow()
+    return nodes, shingles.lengths + _NODE_LOAD, bands.to_arrow()
 
 
-def _linked_roots(docs: DataFrame, nodes: DataFrame, settings: NearSettings) -> DataFrame:
-    """The `root` of every `node` that is linked with a smaller one."""
-    members = store(_cell_members(nodes), "cells")
-    wanted = nodes.select("node", "row.key").join(members.select("node"), "node", "left_semi")
-    texts = docs.select(document_key(), task_text()).join(store(wanted, "candidates"), "key")
-    texts = store(texts.select("node", "text").dropDuplicates(["node"]), "candidate-texts")
+def _merges(docs: DataFrame, signed: DataFrame, settings: NearSettings) -> list[DataFrame]:
+    """Tables from `node` to `root` that, one after the other, lead a node to its class."""
+    members = store(_cell_members(signed), "cells")
+    texts = store(_texts_of(members, docs, signed), "candidate-texts")
 
     sizes = members.groupBy("pivot").agg(_blocks(F.sum("load"), F.count("*"), settings))
-    members = store(join_lookup(members, sizes, ["pivot"]), "blocks")
-    roots = component_roots(_verified_links(_single_blocks(members), texts, settings))
+    divided = store(sizes.where(F.col("blocks") > 1), "divided-cells")
+    in_blocks = members.join(divided, "pivot", "left").fillna(1, ["blocks"])
+    merges = [component_roots(_verified_links(_single_blocks(in_blocks), texts, settings))]
+    if not divided.isEmpty():
+        remaining = _block_pairs(_with_root(members.join(divided, "pivot"), merges), settings)
+        merges.append(component_roots(_verified_links(remaining, texts, settings)))
+    return merges
+
+
+def _cell_members(signed: DataFrame) -> DataFrame:
+    banded = signed.select("node", "load", F.explode("bands").alias("band"))
+    buckets = banded.groupBy("band").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
+    shared = buckets.where(F.col("pivot") < F.col("last")).drop("last")
+    return join_lookup(banded, shared, ["band"]).select("pivot", "node", "load").distinct()
 
-    divided = _with_root(members.where(F.col("blocks") > 1), roots)
-    remaining = store(_block_pairs(divided, settings), "block-pairs")
-    if remaining.isEmpty():
-        return roots
-    return component_roots(roots.union(_verified_links(remaining, texts, settings)))
 
-
-def _cell_members(nodes: DataFrame) -> DataFrame:
-    banded = nodes.select("node", "load", F.explode("bands").alias("band"))
-    buckets = banded.groupBy("band").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
-    shared = buckets.where(F.col("size") > 1).drop("size")
-    return join_lookup(banded, shared, ["band"]).select("pivot", "node", "load").distinct()
+def _texts_of(members: DataFrame, docs: DataFrame, signed: DataFrame) -> DataFrame:
+    """One `text` for each `node` that is a member of any cell."""
+    samples = signed.groupBy("node").agg(F.min("row.key").alias("key"))
+    wanted = samples.join(members, "node", "left_semi")
+    texts = distinct_documents(docs.select("doc_id", "text")).select("key", "document.text")
+    return texts.join(unbounded(wanted), "key").select("node", task_text())
 
 
 def _single_blocks(members: DataFrame) -> DataFrame:
@@ -169,7 +170,6 @@ def _block_pairs(members: DataFrame, settings: NearSettings) -> DataFrame:
         .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
         .withColumn("low_block", F.least("block", "partner"))
         .withColumn("high_block", F.greatest("block", "partner"))
-        .select(*_TILE, "block", "node", "root")
     )
 
 
@@ -181,28 +181,34 @@ def _drawn_block(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("pivot", "node"), blocks)
 
 
-def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+def _with_root(rows: DataFrame, merges: list[DataFrame]) -> DataFrame:
+    rows = rows.withColumn("root", F.col("node"))
+    for merge in merges:
+        joined = rows.join(merge.toDF("root", "merged_into"), "root", "left")
+        rows = joined.withColumn("root", F.coalesce("merged_into", "root")).drop("merged_into")
+    return rows
 
 
 def _verified_links(tiles: DataFrame, texts: DataFrame, settings: NearSettings) -> DataFrame:
+    """At most one link per row of a tile: from its class to the least class that it joins."""
+
     def verify(tile: pa.Table) -> pa.Table:
-        ends = np.array(_joining_links(tile.sort_by("block"), settings), np.int64).reshape(-1, 2)
-        return pa.table({"node": ends[:, 0], "root": ends[:, 1]})
+        tile = tile.sort_by("block")
+        before, after = tile["root"].to_numpy(), _joined_classes(tile, settings)
+        return pa.table({"node": before[before != after], "root": after[before != after]})
 
     with_texts = tiles.select(*_TILE, "block", "node", "root").join(texts, "node").drop("node")
     return with_texts.groupBy(*_TILE).applyInArrow(verify, "node bigint, root bigint")
 
 
-def _joining_links(tile: pa.Table, settings: NearSettings) -> list[tuple[int, int]]:
-    """Links between classes, fewer than the tile has rows, that connect all its similar texts."""
+def _joined_classes(tile: pa.Table, settings: NearSettings) -> np.ndarray:
+    """Each row's class after comparing the bags of one block, or those of two with each other."""
     bags = arrays.shingles(tile["text"].to_pylist(), settings.shingle_words).occurrences()
     elements, distinct = pd.factorize(bags.values)
     is_held = np.zeros(len(distinct), np.int32)
     classes, blocks = tile["root"].to_numpy().copy(), tile["block"].to_numpy()
     n_low = int(np.sum(blocks < blocks[-1]))
 
-    links = []
     for row in range(n_low or len(bags)):
         first = max(row + 1, n_low)
         if (classes[first:] == classes[row]).all():
@@ -212,7 +218,6 @@ def _joining_links(tile: pa.Table, settings: NearSettings) -> list[tuple[int, in
         overlaps = np.add.reduceat(is_held.take(elements[starts[0] :]), starts - starts[0])
         is_held[own] = 0
         similarities = overlaps / (len(own) + bags.lengths[first:] - overlaps)
-        joined = np.setdiff1d(classes[first:][similarities >= settings.threshold], classes[row])
-        links += [(other, classes[row]) for other in joined]
-        classes[np.isin(classes, joined)] = classes[row]
-    return links
+        joined = np.union1d(classes[first:][similarities >= settings.threshold], classes[row])
+        classes[np.isin(classes, joined)] = joined[0]
+    return classes
