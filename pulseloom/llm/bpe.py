@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import base64
-import heapq
-from array import array
 from collections.abc import Sequence
-from functools import cached_property, lru_cache
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseloom.llm.arrays import Ragged, bounds_of
+from pulseloom.llm.pair_merging import PairMerger
 from pulseloom.llm.pretokenizer import split_pieces
 from pulseloom.llm.tasks import map_texts, prepare_workers
 
-# A worker remembers the tokens of this many pieces. Long pieces seldom come again.
-_CACHED_PIECES = 2**18
-_LONGEST_CACHED_PIECE = 64
-
 
 class Vocabulary:
     """Byte strings by rank. A token's rank is its id, and lower ranks merge first."""
@@ -30,7 +25,7 @@ class Vocabulary:
         if any(bytes([byte]) not in token_ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
         self.token_ranks = token_ranks
-        self._merge_cached = lru_cache(_CACHED_PIECES)(self._merge)
+        self._merger = PairMerger(token_ranks)
 
     def __reduce__(self) -> tuple:
         return Vocabulary, (self.token_ranks,)
@@ -46,12 +41,7 @@ class Vocabulary:
         """Each text's token ids, and the byte of its UTF-8 form at which each token starts."""
         pieces, text_bounds = split_pieces(texts)
         pieces = pieces.dictionary_encode()
-        merged = [
-            self._merge_cached(piece) if len(piece) <= _LONGEST_CACHED_PIECE else self._merge(piece)
-            for piece in pieces.dictionary.to_pylist()
-        ]
-        merged_ids = np.frombuffer(b"".join(merged), np.int32)
-        distinct = Ragged(merged_ids, bounds_of(list(map(len, merged))) // merged_ids.itemsize)
+        distinct = self._merger.tokens_of(pieces.dictionary.to_pylist())
         by_piece = distinct.to_arrow().take(pieces.indices)
 
         # The last token of each text stands for the line feed that `split_pieces` added.
@@ -79,35 +69,6 @@ class Vocabulary:
     def _token_sizes(self) -> np.ndarray:
         return pc.binary_length(self._tokens).fill_null(0).to_numpy()
 
-    def _merge(self, piece: bytes) -> bytes:
-        """A piece's ids as packed integers: merge the lowest-ranked, leftmost pair while any can.
-
-        Pairs wait in a heap, so a very long piece takes n log n steps instead of n squared.
-        """
-        rank_of, size = self.token_ranks.get, len(piece)
-        if (whole := rank_of(piece)) is not None:
-            return array("i", [whole]).tobytes()
-
-        # The part that starts at byte i ends at end_of[i]; the one that ends at i, at start_of[i].
-        end_of, start_of = list(range(1, size + 1)), list(range(-1, size))
-        pairs = [
-            (rank, start, start + 1, start + 2)
-            for start in range(size - 1)
-            if (rank := rank_of(piece[start : start + 2])) is not None
-        ]
-        heapq.heapify(pairs)
-        while pairs:
-            _, start, middle, end = heapq.heappop(pairs)
-            if end_of[start] != middle or end_of[middle] != end:
-                continue
-            end_of[start], end_of[middle], start_of[end] = end, 0, start
-            if start > 0 and (rank := rank_of(piece[start_of[start] : end])) is not None:
-                heapq.heappush(pairs, (rank, start_of[start], start, end))
-            if end < size and (rank := rank_of(piece[start : end_of[end]])) is not None:
-                heapq.heappush(pairs, (rank, start, end, end_of[end]))
-        ids = [rank_of(piece[start:end]) for start, end in enumerate(end_of) if end]
-        return array("i", ids).tobytes()
-
 
 class Tokenizer:
     """A vocabulary sent to the executors, where each worker keeps its cache from task to task."""
