@@ -21,7 +21,7 @@ import pandas as pd
 
 from pulseloom.llm import arrays
 
-# A term that ends in this mark stands for all words that begin like it.
+# A term that ends in this mark stands for all longer words that begin like it.
 STEM_MARK = "*"
 
 
@@ -153,13 +153,13 @@ def composed_grammar() -> tuple[list[list[int]], np.ndarray]:
 
 
 class Clauses(NamedTuple):
-    """The matched clauses of some texts, and how many clauses each text has in all."""
+    """The matched clauses of some texts, and how many tokens each text has in all."""
 
     texts: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     scores: np.ndarray
-    totals: np.ndarray
+    text_tokens: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -185,11 +185,10 @@ class Lexicon:
         lasts = np.flatnonzero(np.isin(symbols, _ENDS))
         firsts = np.concatenate([[0], lasts[:-1] + 1])
         weights, owners = np.add.reduceat(attacks, firsts), tokens.owners[lasts]
-        totals = np.bincount(owners[lasts > firsts], minlength=len(texts))
         matched = np.flatnonzero(weights)
         origins = characters.bounds[owners[matched]]
         spans = starts[firsts[matched]] - origins, ends[lasts[matched] - 1] - origins
-        return Clauses(owners[matched], *spans, -np.expm1(-weights[matched]), totals)
+        return Clauses(owners[matched], *spans, -np.expm1(-weights[matched]), tokens.lengths)
 
     def _look_up(
         self, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray
@@ -201,7 +200,7 @@ class Lexicon:
             if length is None:
                 tried, keys = np.arange(len(starts)), hashes
             else:
-                tried = np.flatnonzero((sizes >= length) & (symbols == Symbol.WORD))
+                tried = np.flatnonzero((sizes > length) & (symbols == Symbol.WORD))
                 keys = arrays.hash_spans(codes, starts[tried], starts[tried] + length)
             found = entries.index.get_indexer(keys)
             hits, found = tried[found >= 0], found[found >= 0]
@@ -238,7 +237,7 @@ _SKIPPED, _IN_WORD, _MARK = range(3)
 @cache
 def _token_classes() -> np.ndarray:
     classes = np.where(arrays.unicode_classes() <= arrays.DIGIT, _IN_WORD, _SKIPPED)
-    marks = [token for tokens in _TOKENS.values() for token in tokens.split() if not token.isalpha()]
+    marks = [token for token in " ".join(_TOKENS.values()).split() if not token.isalpha()]
     classes[[ord(mark) for mark in (*marks, '"', "\n")]] = _MARK
     return classes.astype(np.uint8)
 

@@ -20,13 +20,14 @@ from pulseloom.llm.labels import MAX_EXAMPLES, labelled_texts
 from pulseloom.llm.tasks import Arrays, map_texts
 
 # The curve before any label, over the evidence: a constant, the worst clause, all matched clauses
-# together and their share of the text. One plain insult gives about one half.
+# together, and the same per hundred tokens. One plain insult in a long text gives about one half.
 _EVIDENCE = ("constant", "worst", "amount", "density")
-_PRIOR = (-3.5, 4.5, 1.0, 1.0)
+_PRIOR = (-3.5, 4.5, 1.0, 0.5)
+_PRIOR_WEIGHT = 0.1
 _NEWTON_STEPS = 100
 
 _STEM_LENGTHS = range(4, 9)
-_VOTES_PER_DOCUMENT = 2
+_VOTES_PER_DOCUMENT = 3
 _CLAUSES = "array<struct<start: bigint, end: bigint, score: double>>"
 
 
@@ -41,7 +42,7 @@ class LexiconSettings:
         max_examples: the most labelled ids to learn from.
     """
 
-    min_precision: float = 0.95
+    min_precision: float = 0.7
     min_documents: int = 2
     max_terms: int = 10_000
     max_examples: int = MAX_EXAMPLES
@@ -94,7 +95,7 @@ def learn_insults(examples: DataFrame, settings: LexiconSettings) -> dict[str, f
     toxic document votes for its strongest terms only, and a term needs votes to be kept.
     """
     words = F.array_distinct(F.split(F.lower(whole_text()), r"[^a-z\p{L}\p{N}]+"))
-    mentions = examples.select("doc_id", "label", F.explode(F.array_remove(words, "")).alias("word"))
+    mentions = examples.select("doc_id", "label", F.explode(words).alias("word")).where("word > ''")
     strongest = Window.partitionBy("doc_id").orderBy(F.desc("strength"), "word")
     votes = (
         mentions.where(F.col("label") > 0.5)
@@ -114,20 +115,21 @@ def _telling_words(mentions: DataFrame, min_precision: float) -> DataFrame:
     word, toxic, seen = F.col("word"), F.col("toxic"), F.col("seen")
     counts = mentions.groupBy("word").agg(F.sum("label").alias("toxic"), F.count("*").alias("seen"))
     counts = store(counts, "word-labels")
-    n_words, all_toxic, all_seen = counts.agg(F.count("*"), F.sum(toxic), F.sum(seen)).first()
+    totals = counts.agg(F.count_if(seen > 1), F.sum(toxic), F.sum(seen))
+    n_recurring, all_toxic, all_seen = totals.first()
     base_rate = ((all_toxic or 0) + 1) / ((all_seen or 0) + 2)
 
     def log_ratio(count: Column, expected_share: float) -> Column:
         return F.coalesce(count * F.log(count / seen / expected_share), F.lit(0.0))
 
     stems = [
-        F.when(F.length(word) >= length, F.concat(F.left(word, F.lit(length)), F.lit(STEM_MARK)))
+        F.when(F.length(word) > length, F.concat(F.left(word, F.lit(length)), F.lit(STEM_MARK)))
         for length in _STEM_LENGTHS
     ]
     forms = counts.withColumn("term", F.explode(F.array(word, *stems))).dropna()
     strength = log_ratio(toxic, base_rate) + log_ratio(seen - toxic, 1 - base_rate)
-    # Among n terms, chance alone gives one a likelihood ratio of about n.
-    chance_strength = math.log((n_words + 1) * (len(stems) + 1))
+    # Among n recurring words, chance alone gives one a likelihood ratio of about n.
+    chance_strength = math.log(n_recurring + 1)
     telling = (
         forms.groupBy("term")
         .agg(F.sum(toxic).alias("toxic"), F.sum(seen).alias("seen"))
@@ -143,11 +145,11 @@ def _telling_words(mentions: DataFrame, min_precision: float) -> DataFrame:
 
 def _evidence(clauses: Clauses) -> np.ndarray:
     """A row for each of `_EVIDENCE` and a column for each text."""
-    n_texts = len(clauses.totals)
+    n_texts = len(clauses.text_tokens)
     worst, amount = np.zeros(n_texts), np.bincount(clauses.texts, clauses.scores, n_texts)
     np.maximum.at(worst, clauses.texts, clauses.scores)
-    density = np.sqrt(amount / np.maximum(clauses.totals, 1))
-    return np.array([np.ones(n_texts), worst, np.log1p(amount), density])
+    density = 100 * amount / clauses.text_tokens
+    return np.array([np.ones(n_texts), worst, np.log1p(amount), np.log1p(density)])
 
 
 def _fit_curve(evidence: np.ndarray, toxic: np.ndarray, seen: np.ndarray) -> tuple[float, ...]:
@@ -155,9 +157,9 @@ def _fit_curve(evidence: np.ndarray, toxic: np.ndarray, seen: np.ndarray) -> tup
     coefficients = np.array(_PRIOR)
     for _ in range(_NEWTON_STEPS):
         chances = _logistic(evidence @ coefficients)
-        slope = evidence.T @ (toxic - seen * chances) - (coefficients - _PRIOR)
-        curvature = evidence.T * (seen * chances * (1 - chances)) @ evidence + np.eye(len(_PRIOR))
-        step = np.linalg.solve(curvature, slope)
+        slope = evidence.T @ (toxic - seen * chances) - _PRIOR_WEIGHT * (coefficients - _PRIOR)
+        curvature = evidence.T * (seen * chances * (1 - chances)) @ evidence
+        step = np.linalg.solve(curvature + _PRIOR_WEIGHT * np.eye(len(_PRIOR)), slope)
         coefficients += step / max(1.0, np.linalg.norm(step))
     return tuple(coefficients.tolist())
 
