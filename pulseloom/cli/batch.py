@@ -9,20 +9,21 @@ from pyspark.sql import functions as F
 from pulseloom.catalog import QUERIES
 from pulseloom.cli import options
 from pulseloom.functions.times import midnight
+from pulseloom.plans.alerts.log import digest_log, find_lost_alerts
 from pulseloom.plans.archive.cleaning import relabel
 from pulseloom.plans.archive.daily_summary import load_landed_days, read_daily_summary
 from pulseloom.plans.archive.merge import merge_folder, open_archive
-from pulseloom.plans.folder.compaction import TARGET_FILE_BYTES, compact_lines
+from pulseloom.plans.archive.reconciliation import reconcile_files
+from pulseloom.plans.folder.audit import audit_files, hourly_file_savings, traced_records
+from pulseloom.plans.folder.compaction import TARGET_FILE_BYTES, compact_lines, read_lines_as_landed
 from pulseloom.plans.windows.backfill import backfill_windows, read_window_summary
 from pulseloom.sinks.console import DISPLAY_ROWS
 from pulseloom.sinks.tables import BatchTable
-from pulseloom.sources.json_lines import read_lines
+from pulseloom.sources.json_lines import read_alert_log, read_files, read_records
 from pulseloom.sources.tables import read_parquet
 from pulseloom.storage import write_table
 from pulseloom.streaming.silence import silence_alarms
 
-_MEGABYTE = 2**20
-
 # Ways to read a table that a job maintains.
 _VIEWS = {
     "rows": lambda spark, path: BatchTable(spark, path).read(),
@@ -32,10 +33,13 @@ _VIEWS = {
     "silence": lambda spark, path: silence_alarms(BatchTable(spark, path).read()),
 }
 
+_FILE_REPORTS = {"files": audit_files, "savings": hourly_file_savings, "lines": traced_records}
+
 
 def register(commands: Action) -> None:
     """Add the batch commands."""
     _register_reports(commands)
+    _register_audits(commands)
     _register_maintenance(commands)
 
 
@@ -55,6 +59,28 @@ def show(args: Namespace) -> None:
     _deliver(_VIEWS[args.view](options.session_from(args), args.table), args)
 
 
+def audit(args: Namespace) -> None:
+    """Report on the files of a JSON-lines folder."""
+    _deliver(_FILE_REPORTS[args.report](read_files(options.session_from(args), args.input)), args)
+
+
+def reconcile(args: Namespace) -> None:
+    """Compare each file of a JSON-lines folder with the archive, to see which may be expired."""
+    spark = options.session_from(args)
+    archived = read_parquet(spark, args.archive, "readings")
+    _deliver(reconcile_files(read_files(spark, args.input), archived), args)
+
+
+def alerts(args: Namespace) -> None:
+    """Sum up the alert log by the hour, or list the logged alerts that no record matches."""
+    spark = options.session_from(args)
+    log = read_alert_log(spark, args.input)
+    if args.missing_from:
+        _deliver(find_lost_alerts(log, read_records(spark, args.missing_from)), args)
+    else:
+        _deliver(digest_log(log), args)
+
+
 def backfill(args: Namespace) -> None:
     """Recompute sliding-window metrics from the archive, replacing earlier runs of that range."""
     backfill_windows(
@@ -88,12 +114,13 @@ def archive(args: Namespace) -> None:
 
 def compact_files(args: Namespace) -> None:
     """Rewrite a folder of small JSON-lines files as a new folder of large ones."""
-    lines = read_lines(options.session_from(args), args.input)
-    print(f"wrote {compact_lines(lines, args.target, args.file_megabytes * _MEGABYTE)} lines")
+    lines = read_lines_as_landed(options.session_from(args), args.input)
+    count = compact_lines(lines, args.target, args.file_megabytes * options.MEGABYTE)
+    print(f"wrote {count} lines")
 
 
 def compact_table(args: Namespace) -> None:
-    """Snapshot a table that a stream upserts into, so that reading it stays fast."""
+    """Snapshot the table of a stopped stream, so that reading it needs no shuffle."""
     BatchTable(options.session_from(args), args.table).compact()
 
 
@@ -116,6 +143,28 @@ def _register_reports(commands: Action) -> None:
     _add_delivery(parser)
 
 
+def _register_audits(commands: Action) -> None:
+    parser = options.add_command(commands, "audit", audit)
+    options.add_path(parser, "--input", "the JSON-lines folder")
+    parser.add_argument(
+        "--report",
+        choices=_FILE_REPORTS,
+        default="files",
+        help="counts per file, files saved by batching per hour, or every record with its origin",
+    )
+    _add_delivery(parser)
+
+    parser = options.add_command(commands, "reconcile", reconcile)
+    options.add_path(parser, "--input", "the JSON-lines folder")
+    options.add_path(parser, "--archive", "the archive of readings, as Parquet")
+    _add_delivery(parser)
+
+    parser = options.add_command(commands, "alerts", alerts)
+    options.add_path(parser, "--input", "the alert log that ingestion writes")
+    options.add_path(parser, "--missing-from", "the JSON-lines folder to look for them in", False)
+    _add_delivery(parser)
+
+
 def _register_maintenance(commands: Action) -> None:
     parser = options.add_command(commands, "backfill", backfill)
     _add_readings(parser)
@@ -151,7 +200,8 @@ def _register_maintenance(commands: Action) -> None:
     parser = options.add_command(commands, "compact-files", compact_files)
     options.add_path(parser, "--input", "the JSON-lines folder, which is left as it is")
     options.add_path(parser, "--target", "a new folder for the large files")
-    options.add_number(parser, "--file-megabytes", TARGET_FILE_BYTES // _MEGABYTE, "size per file")
+    megabytes = TARGET_FILE_BYTES // options.MEGABYTE
+    options.add_number(parser, "--file-megabytes", megabytes, "size per file")
 
     parser = options.add_command(commands, "compact-table", compact_table)
     options.add_path(parser, "--table", "the table")

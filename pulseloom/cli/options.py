@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 from pulseloom.config import CURRENT_RULES, PROFILE_WINDOWS, RATIO_LIMIT, AlertRules, Windowing
 from pulseloom.session import build_session
 
+MEGABYTE = 2**20
+
 _UNITS = {"ms": "milliseconds", "s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
 

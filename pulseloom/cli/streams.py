@@ -14,7 +14,7 @@ from pulseloom.cli import options
 from pulseloom.config import FLUSH_INTERVAL, TRIGGER_INTERVAL
 from pulseloom.operators.readings import without_future_records
 from pulseloom.sinks.console import DISPLAY_ROWS
-from pulseloom.sinks.json_lines import FileLimits
+from pulseloom.sinks.json_lines import LARGE_FILES, FileLimits
 from pulseloom.sources.json_lines import stream_raw_posts, stream_records
 from pulseloom.sources.tables import read_parquet, stream_parquet
 from pulseloom.streaming.episodes import start_alert_episodes
@@ -71,7 +71,7 @@ def ingest(args: Namespace) -> None:
         _folders(args),
         rules=options.rules_from(args),
         flush_interval=_pace(args, args.flush_interval),
-        file_limits=FileLimits(args.max_records_per_file, args.max_files_per_flush),
+        file_limits=_file_limits(args),
     )
     wait_for(query)
 
@@ -83,7 +83,7 @@ def ingest_split(args: Namespace) -> None:
         _folders(args),
         critical_rule=not args.no_critical_rule,
         flush_interval=_pace(args, args.flush_interval),
-        file_limits=FileLimits(args.max_records_per_file, args.max_files_per_flush),
+        file_limits=_file_limits(args),
     )
     wait_for(query)
 
@@ -98,6 +98,7 @@ def monitor(args: Namespace) -> None:
         ratio_limit=args.ratio_limit,
         max_clock_lead=args.max_clock_lead,
         flush_interval=args.flush_interval,
+        file_limits=_file_limits(args),
         trigger=args.trigger,
         console_rows=args.console_rows,
         drain=args.drain,
@@ -159,7 +160,7 @@ def _register_ingestion(commands: Action) -> None:
     options.add_rules(parser)
     options.add_windows(parser)
     options.add_ratio_limit(parser)
-    _add_flush_interval(parser)
+    _add_flush(parser)
     _add_trigger(parser)
     _add_console(parser)
 
@@ -238,9 +239,7 @@ def _add_ingestion(parser: ArgumentParser) -> None:
     options.add_path(parser, "--quarantine", "where rejected posts are kept")
     options.add_path(parser, "--alert-log", "where abnormal posts are logged")
     options.add_path(parser, "--checkpoint", "where progress is saved")
-    _add_flush_interval(parser)
-    options.add_number(parser, "--max-records-per-file", 0, "0 for no limit")
-    options.add_number(parser, "--max-files-per-flush", 0, "per folder; 0 for one per task")
+    _add_flush(parser)
 
 
 def _folders(args: Namespace) -> IngestFolders:
@@ -253,8 +252,15 @@ def _add_table(parser: ArgumentParser, required: bool = True) -> None:
     _add_trigger(parser)
 
 
-def _add_flush_interval(parser: ArgumentParser) -> None:
+def _add_flush(parser: ArgumentParser) -> None:
     options.add_duration(parser, "--flush-interval", FLUSH_INTERVAL, "how often to publish files")
+    megabytes = LARGE_FILES.target_bytes // options.MEGABYTE
+    options.add_number(parser, "--file-megabytes", megabytes, "per file, if it were compressed")
+    options.add_number(parser, "--max-records-per-file", 0, "0 for no limit")
+
+
+def _file_limits(args: Namespace) -> FileLimits:
+    return FileLimits(args.file_megabytes * options.MEGABYTE, args.max_records_per_file)
 
 
 def _add_trigger(parser: ArgumentParser) -> None:

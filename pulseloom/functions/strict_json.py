@@ -5,11 +5,14 @@ follows the first value, unwraps arrays and keeps the fields of a half-broken ob
 """
 
 import secrets
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# By default Spark gives up on deep nesting, long numbers and long strings, even in unread members.
+NO_SIZE_LIMITS = dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1))
+
 # Text is parsed inside an envelope that is well-formed only around exactly one value. The
 # envelope's member name is random so that no sender can close the envelope from within.
 _SEAL = f"seal_{secrets.token_hex(8)}"
@@ -17,21 +20,32 @@ _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
+    **NO_SIZE_LIMITS,
 }
 
+# No option lifts the parser's limit of 50,000 on the length of a name.
+_LONGEST_NAME = 10_000
+_STRING_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
+
+# The parser rewrites a number with a fraction or exponent as a double. These match the values that
+# can hold such a number, and source text with more digits or range than a double is sure to keep.
+_MAY_HOLD_DOUBLE = r'(?m)^(?:-?\d+\.|"-?Infinity"|[\[{])'
+_BEYOND_DOUBLE = r"[\d.]{16}|\d[eE][+-]?\d{3}"
+
 # A bracket or comma, and all that follows up to the next one outside a string.
 _PIECE = r'[{}\[\],](?:"(?:[^"\\]++|\\.)*+"|[^"{}\[\],]++)*+'
 
 
-def json_object(text: Column, members: Iterable[str]) -> Column:
+def json_object(text: Column, members: Collection[str]) -> Column:
     """A struct of top-level members, or null unless `text` is exactly one strict JSON object.
 
-    Strings are decoded, other values are given as JSON text, and absent members are null.
-    Of a repeated name the last counts.
+    Strings are decoded, other values are given as JSON text of equal value, and absent members
+    are null. Of a repeated name the last counts.
     """
     fields = "".join(f"`{name}`: string, " for name in members)
+    opening, closing = F.lit(f'{{"{_SEAL}":['), F.lit(f',{{"{_SEAL}":true}}]}}')
     envelope = F.from_json(
-        F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}')),
+        F.concat(opening, with_short_names(text), closing),
         f"{_SEAL} array<struct<{fields}{_SEAL}: boolean>>, error string",
         _STRICT,
     )
@@ -40,7 +54,15 @@ def json_object(text: Column, members: Iterable[str]) -> Column:
         values = parsed[_SEAL]
         return F.when(parsed["error"].isNull() & F.get(values, 1)[_SEAL], F.get(values, 0))
 
-    return _let(envelope, only_value)
+    return _let(_let(envelope, only_value), lambda parsed: _unrounded(parsed, text, members))
+
+
+def with_short_names(text: Column) -> Column:
+    """JSON text with names cut to a length that the parser takes. Broken text stays broken."""
+    long_name = rf'("{_STRING_CHARACTER}{{{_LONGEST_NAME}}}+){_STRING_CHARACTER}++("(?=\s*+:))'
+    any_string = r'("(?:[^"\\]++|\\.)*+"?)'
+    shortened = F.regexp_replace(text, f"(?s){long_name}|{any_string}", "$1$2$3")
+    return F.when(F.octet_length(text) > _LONGEST_NAME, shortened).otherwise(text)
 
 
 def is_string_member(text: Column, name: str, value: Column) -> Column:
@@ -84,26 +106,79 @@ def with_member(text: Column, name: str, label: Column) -> Column:
 
 
 def _is_quoted(text: Column, name: str) -> Column:
-    typed = F.from_json(text, f"`{name}` variant")[name]
+    typed = F.from_json(with_short_names(text), f"`{name}` variant", NO_SIZE_LIMITS)[name]
     return F.schema_of_variant(typed).eqNullSafe("STRING")
 
 
+def _unrounded(parsed: Column, text: Column, members: Collection[str]) -> Column:
+    """The `parsed` members, but as `text` spells them wherever a number may have been rounded."""
+    values = F.array([parsed[name] for name in members])
+    starts = F.lit([rf'\A[{{,]\s*"{_any_spelling(name)}"\s*:\s*' for name in members])
+
+    def exact(value: Column, start: Column) -> Column:
+        def choose(source: Column) -> Column:
+            is_at_risk = ~source.startswith('"') & source.rlike(_BEYOND_DOUBLE)
+            return F.when(is_at_risk, source).otherwise(value)
+
+        written = _let(_value_source(text, start), choose)
+        return F.when(value.rlike(_MAY_HOLD_DOUBLE), written).otherwise(value)
+
+    def named(found: Column) -> Column:
+        return F.struct([found[number].alias(name) for number, name in enumerate(members)])
+
+    any_at_risk = F.concat_ws("\n", values).rlike(_MAY_HOLD_DOUBLE)
+    restored = _let(F.zip_with(values, starts, exact), named)
+    return F.when(any_at_risk, restored).otherwise(parsed.dropFields(_SEAL))
+
+
+def _value_source(text: Column, start: Column) -> Column:
+    """The value, as written, of the last top-level member that begins with the pattern `start`."""
+
+    def scan(*parts: Column) -> Column:
+        names = ("depth", "index", "first", "stop")
+        return F.struct([part.alias(name) for part, name in zip(parts, names)])
+
+    def advance(seen: Column, piece: Column) -> Column:
+        depth, index = seen["depth"] + _nesting(piece), seen["index"]
+        is_member = (index == 1) | ((depth == 1) & piece.startswith(","))
+        is_wanted = is_member & F.regexp_like(piece, start)
+        ends_it = (is_member | (depth == 0)) & (seen["stop"] <= seen["first"])
+        first = F.when(is_wanted, index).otherwise(seen["first"])
+        return scan(depth, index + 1, first, F.when(ends_it, index).otherwise(seen["stop"]))
+
+    def member(pieces: Column) -> Column:
+        def joined(seen: Column) -> Column:
+            return F.array_join(F.slice(pieces, seen["first"], seen["stop"] - seen["first"]), "")
+
+        return F.aggregate(pieces, scan(*map(F.lit, (0, 1, 1, 1))), advance, joined)
+
+    whole = _let(F.regexp_extract_all(text, F.lit(_PIECE), 0), member)
+    return F.btrim(F.regexp_replace(whole, start, F.lit("")), F.lit(" \t\r\n"))
+
+
+def _any_spelling(name: str) -> str:
+    return "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in name)
+
+
+def _nesting(piece: Column) -> Column:
+    mark = F.left(piece, F.lit(1))
+    return F.when(mark.isin("{", "["), 1).when(mark == ",", 0).otherwise(-1)
+
+
 def _without_member(unclosed: Column, name: str) -> Column:
     """An object's text up to its closing brace, without the top-level members called `name`."""
-    spellings = "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in name)
+    spellings = _any_spelling(name)
 
     def scan(depth: Column, index: Column, borders: Column) -> Column:
         return F.struct(depth.alias("depth"), index.alias("index"), borders.alias("borders"))
 
     def advance(seen: Column, piece: Column) -> Column:
         depth, index, borders = seen["depth"], seen["index"], seen["borders"]
-        mark = F.left(piece, F.lit(1))
         # The borders are the pieces at which a stretch to keep begins and ends, in turn.
         is_keeping = F.size(borders) % 2 == 1
-        turns = (depth == 0) & (mark == ",") & (piece.rlike(rf'\A, *"{spellings}"') == is_keeping)
-        nesting = F.when(mark.isin("{", "["), 1).when(mark == ",", 0).otherwise(-1)
+        turns = (depth == 0) & (piece.rlike(rf'\A, *"{spellings}"') == is_keeping)
         noted = F.when(turns, F.array_append(borders, index)).otherwise(borders)
-        return scan(depth + nesting, index + 1, noted)
+        return scan(depth + _nesting(piece), index + 1, noted)
 
     def kept_text(pieces: Column) -> Column:
         def join_stretches(seen: Column) -> Column:

@@ -14,6 +14,7 @@ from pulseloom.operators.posts import (
     route_posts,
 )
 from pulseloom.sinks.json_lines import JSON_OPTIONS
+from pulseloom.sources.json_lines import read_alert_log
 from pulseloom.sources.tables import read_table
 from pulseloom.storage import scratch_folder, write_table
 
@@ -72,7 +73,7 @@ def write_alert_log(posts: DataFrame, folder: str, rules: AlertRules = CURRENT_R
     alerts = route_posts(posts, rules).where(F.col("route") == ALERT_ROUTE)
     entries = alerts.select(*alert_log_entry())
     entries.write.mode("errorifexists").options(**JSON_OPTIONS).json(folder)
-    return posts.sparkSession.read.schema(entries.schema).json(folder)
+    return read_alert_log(posts.sparkSession, folder)
 
 
 def alert_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:

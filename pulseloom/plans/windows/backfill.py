@@ -1,6 +1,8 @@
 """Recomputing the live job's windows from stored data, where nothing is late."""
 
+import json
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +29,15 @@ _SUMMARY_COLUMNS = (
     "clinical_profile",
 )
 
+_RANGES = "array<struct<run: bigint, since: bigint, until: bigint>>"
+_ENDLESS = 2**63 - 1
+
+
+class _Range(NamedTuple):
+    run: int
+    since: int
+    until: int
+
 
 def sliding_clinical_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the live display would have shown for the whole archive: a profile per window."""
@@ -68,13 +79,19 @@ def backfill_windows(
 
 
 def read_window_summary(spark: SparkSession, path: str) -> DataFrame:
-    """Each window from the latest backfill that covered it. This filters, but never shuffles."""
+    """Each window from the latest backfill that covered it.
+
+    Runs that have been replaced entirely are not read, and nothing is shuffled.
+    """
     runs = BatchTable(spark, path)
-    current, replaced = F.lit(False), F.lit(False)
-    for run in reversed(runs.batch_ids()):
-        current |= (F.col("batch_id") == run) & ~replaced
-        replaced |= _within("window_start", **runs.note(run))
-    return runs.changes().where(current).select(*_SUMMARY_COLUMNS)
+    owned = _owned_ranges(runs)
+    # A run adds at most two ranges, so the broadcast does not grow with the windows.
+    listed = F.from_json(F.lit(json.dumps([part._asdict() for part in owned])), _RANGES)
+    ranges = F.broadcast(spark.range(1, numPartitions=1).select(F.inline(listed)))
+    start = F.unix_micros("window_start")
+    is_owned = (F.col("batch_id") == ranges.run) & (start >= ranges.since) & (start < ranges.until)
+    windows = runs.changes(sorted({part.run for part in owned}))
+    return windows.join(ranges, is_owned, "left_semi").select(*_SUMMARY_COLUMNS)
 
 
 def replay_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +101,18 @@ def replay_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_window_summary(spark, path)
 
 
+def _owned_ranges(runs: BatchTable) -> list[_Range]:
+    """Disjoint ranges of window starts, each with the latest run that covered it."""
+    owned: list[_Range] = []
+    for run in runs.batch_ids():
+        note = {name: time for name, time in runs.note(run).items() if time is not None}
+        new = _Range(run, note.get("first", -_ENDLESS), note.get("stop", _ENDLESS))
+        before = [old._replace(until=min(old.until, new.since)) for old in owned]
+        after = [old._replace(since=max(old.since, new.since, new.until)) for old in owned]
+        owned = [part for part in (*before, new, *after) if part.since < part.until]
+    return owned
+
+
 def _within(column: str, first: int | None, stop: int | None) -> Column:
     inside = F.lit(True)
     if first is not None:

@@ -11,11 +11,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pulseloom.storage import Location
+from pulseloom.sinks.snapshots import Hours, Part, Snapshots, Timeline
+from pulseloom.storage import Location, OwnFolder
 
-# Jobs that read their own table at every batch compact it after this many commits.
+# Jobs compact a keyed table after this many commits.
 COMPACT_AFTER = 20
 
+# What a reader has opened stays for this many further snapshots: an hour at a 15-second trigger.
+SNAPSHOTS_KEPT = 12
+
 _DEFINITION = "_table.json"
 _NOTE = "_note.json"
 _DELETED = "is_deleted"
@@ -27,7 +31,8 @@ class BatchTable:
     A batch is written under a hidden name and renamed when complete, so readers never see a
     part of it, and committing the same batch id again does nothing. With a key, a row replaces
     earlier rows of that key when the table is read. A commit thus costs as much as the rows it
-    changes, however large the table is; `compact` keeps reading cheap.
+    changes, however large the table is. `compact` keeps reading cheap, and in time removes the
+    batches and snapshots that this object wrote and no longer needs.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -37,19 +42,34 @@ class BatchTable:
         definition = json.loads((self.folder / _DEFINITION).read_text())
         self.schema = StructType.fromJson(definition["schema"])
         self.key: list[str] = definition["key"]
+        timeline = definition.get("timeline")
+        self._snapshots = Snapshots(self.folder / "_hours", timeline and Timeline(*timeline))
+        self._written: dict[int, OwnFolder] = {}
 
     @classmethod
     def ensure(
-        cls, spark: SparkSession, path: str, schema: StructType, key: Sequence[str] = ()
+        cls,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: Sequence[str] = (),
+        timeline: Timeline | None = None,
     ) -> BatchTable:
-        """Open the table, creating it on first use; fails if it was made for other rows."""
+        """Open the table, creating it on first use; fails if it was made for other rows.
+
+        Args:
+            timeline: for a keyed table that grows with time, so that it is compacted by the hour.
+        """
+        if timeline and timeline.end not in key:
+            raise ValueError(f"a row could change its hour unless {timeline.end} is in the key")
         folder = Location(spark, path)
         plain = StructType()
         for field in schema:
             plain.add(field.name, field.dataType)
         if not (folder / _DEFINITION).exists():
-            draft = _draft_in(folder)
-            draft.write_text(json.dumps({"schema": plain.jsonValue(), "key": list(key)}))
+            definition = {"schema": plain.jsonValue(), "key": list(key), "timeline": timeline}
+            draft = folder / f"_draft-{uuid.uuid4().hex}"
+            draft.write_text(json.dumps(definition))
             draft.publish_as(folder / _DEFINITION)
         table = cls(spark, path)
         if table.schema != plain or table.key != list(key):
@@ -69,11 +89,11 @@ class BatchTable:
             marker.make_folder()
 
     def has(self, batch_id: int) -> bool:
-        return self._batch(batch_id).exists()
+        return self._batch(batch_id).exists() or batch_id <= self._compacted_until()
 
     def batch_ids(self) -> list[int]:
-        """The ids of the committed batches, in order."""
-        return _batch_ids_in(self.folder)
+        """The ids of the batches that are still stored, in order. The latest always is."""
+        return sorted(map(int, self.folder.partition_values("batch_id")))
 
     def next_batch_id(self) -> int:
         return max(self.batch_ids(), default=-1) + 1
@@ -86,11 +106,13 @@ class BatchTable:
         """Add `rows`, at most one per key. Returns false if the batch was already there."""
         if self.has(batch_id):
             return False
-        draft = _draft_in(self.folder)
-        rows.write.parquet(draft.path)
+        draft = OwnFolder(self.folder, "_draft")
+        rows.write.mode("append").parquet(draft.path)
         if note is not None:
             (draft / _NOTE).write_text(json.dumps(note))
-        draft.publish_as(self._batch(batch_id))
+        draft.move_to(self._batch(batch_id))
+        if self.key:
+            self._written[batch_id] = draft
         return True
 
     def commit_difference(
@@ -113,63 +135,72 @@ class BatchTable:
         return self.commit(changes.select("row.*", _DELETED), batch_id, note)
 
     def changes(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given batches, or of all, with `batch_id` and `is_deleted`."""
+        """The rows of the given batches, or of all in store, with `batch_id` and `is_deleted`."""
         batch_ids = self.batch_ids() if batch_ids is None else batch_ids
-        return self._load(self.folder, batch_ids)
+        return self._load(self.folder, [f"{self.folder.path}/batch_id={n}" for n in batch_ids])
 
-    def read(self, where: Column | None = None) -> DataFrame:
+    def read(self, where: Column | None = None, during: Sequence[Hours] | None = None) -> DataFrame:
         """The table as of now; later commits do not change the returned rows.
 
         Args:
             where: a condition on the rows. Unlike a later filter it reaches the snapshot's scan,
                 even if it is not on the key.
+            during: stretches of the timeline. Rows that meet none of them may then be left out,
+                which saves opening their hours.
         """
-        return self._as_of(self.batch_ids(), F.lit(True) if where is None else where)
+        recent, parts = self._contents()
+        parts = [part for part in parts if during is None or part.meets(during)]
+        where = F.lit(True) if where is None else where
+        stale, settled = self._by_touch(recent, parts)
+        rows = self._resolved(recent, stale, where)
+        # Hours that no recent batch touches hold one row per key, and need no shuffle.
+        return rows.union(self._resolved([], settled, where)) if settled else rows
 
-    def compact(self, min_batches: int = 1, order_by: str | None = None) -> None:
-        """Store the present rows as a snapshot, so that readers skip the batches behind it.
+    def compact(self, min_batches: int = 1) -> None:
+        """Fold the recent batches of a keyed table into the hours that they touch.
 
         Args:
             min_batches: do nothing unless this many were committed since the last snapshot.
-            order_by: a column by whose range readers should be able to skip parts of a file.
         """
-        batch_ids = self.batch_ids()
-        covered = max(_batch_ids_in(self._snapshots), default=-1)
-        if sum(batch_id > covered for batch_id in batch_ids) >= min_batches:
-            draft = _draft_in(self.folder)
-            rows = self._as_of(batch_ids, F.lit(True))
-            (rows.sortWithinPartitions(order_by) if order_by else rows).write.parquet(draft.path)
-            draft.publish_as(self._snapshots.make_folder() / f"batch_id={batch_ids[-1]}")
-
-    @property
-    def _snapshots(self) -> Location:
-        return self.folder / "_snapshots"
+        recent, parts = self._contents() if self.key else ([], [])
+        if len(recent) < min_batches:
+            return
+        stale, settled = self._by_touch(recent, parts)
+        self._snapshots.add(recent[-1], self._resolved(recent, stale, F.lit(True)), settled)
+        oldest_in_use = self._snapshots.retire(SNAPSHOTS_KEPT)
+        for batch_id in [n for n in self._written if n <= oldest_in_use]:
+            self._written.pop(batch_id).remove()
 
     def _batch(self, batch_id: int) -> Location:
         return self.folder / f"batch_id={batch_id}"
 
-    def _as_of(self, batch_ids: list[int], where: Column) -> DataFrame:
-        snapshot = [n for n in _batch_ids_in(self._snapshots) if n in batch_ids][-1:]
-        recent = [n for n in batch_ids if not snapshot or n > snapshot[0]]
+    def _compacted_until(self) -> int:
+        return max(self._snapshots.ids(), default=-1)
+
+    def _contents(self) -> tuple[list[int], list[Part]]:
+        """The batches since the latest snapshot, and the parts of that snapshot."""
+        latest = self._compacted_until()
+        parts = self._snapshots.parts(latest) if latest >= 0 else []
+        return [batch_id for batch_id in self.batch_ids() if batch_id > latest], parts
+
+    def _by_touch(self, recent: list[int], parts: list[Part]) -> tuple[list[Part], list[Part]]:
+        """The parts in whose hour any of the `recent` batches has a row, and the others."""
+        touched = self._snapshots.first_hours(self.changes(recent)) if recent and parts else {}
+        stale = [part for part in parts if part.hour in touched]
+        return stale, [part for part in parts if part.hour not in touched]
+
+    def _resolved(self, recent: list[int], parts: list[Part], where: Column) -> DataFrame:
         rows = self.changes(recent)
-        if snapshot:
+        if parts:
             # Recent rows cannot be filtered yet: one that fails may replace one that passes.
-            rows = rows.unionByName(self._load(self._snapshots, snapshot).where(where))
-        if self.key and len(snapshot) + len(recent) > 1:
+            settled = self._load(self._snapshots.folder, list(map(self._snapshots.path, parts)))
+            rows = rows.unionByName(settled.where(where))
+        if self.key and bool(parts) + len(recent) > 1:
             newest_first = Window.partitionBy(*self.key).orderBy(F.desc("batch_id"))
             rows = rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
         return rows.where(~F.col(_DELETED) & where).select(*self.schema.names)
 
-    def _load(self, parent: Location, batch_ids: Sequence[int]) -> DataFrame:
+    def _load(self, parent: Location, paths: Sequence[str]) -> DataFrame:
         schema = StructType(list(self.schema)).add(_DELETED, "boolean").add("batch_id", "long")
-        paths = [f"{parent.path}/batch_id={batch_id}" for batch_id in batch_ids]
         rows = self.spark.read.schema(schema).option("basePath", parent.path).parquet(*paths)
-        return (rows if paths else rows.limit(0)).fillna({_DELETED: False})
-
-
-def _draft_in(folder: Location) -> Location:
-    return folder / f"_draft-{uuid.uuid4().hex}"
-
-
-def _batch_ids_in(folder: Location) -> list[int]:
-    return sorted(map(int, folder.partition_values("batch_id")))
+        return (rows if paths else rows.limit(0)).select(schema.names).fillna({_DELETED: False})

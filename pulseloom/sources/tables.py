@@ -1,44 +1,25 @@
 """The Parquet tables of a data folder, where table `name` is the file or folder `name.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from pulseloom.schema import TABLE_SCHEMAS
-from pulseloom.storage import Location
 
-# Spark gives a task at least 4 MB of a file, so a small table leaves most cores idle. Below 1 MB,
-# spreading it over them costs more than it saves.
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
-_WORTH_SPREADING_BYTES = 2**20
+# By default a stream ignores files a week older than the newest that it has seen. A backlog or a
+# restored file keeps its old date when it is moved in, and would be lost.
+_ANY_AGE = "36500d"
 
-# These tables hold JSON text that compresses well and is costly to parse, so they are worth
-# spreading. The keys keep neighbouring posts together but can never hold many rows.
-_SPREAD_KEYS = {"device_posts": "post_id div 256", "batch_files": "file_name"}
 
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Table `name` of a data folder."""
+    return read_parquet(spark, f"{data_dir}/{name}.parquet", name)
 
-def read_table(spark: SparkSession, data_dir: str, name: str, parsed: bool = True) -> DataFrame:
-    """Table `name` of a data folder.
 
-    Args:
-        parsed: false if the caller will not parse the table's JSON, so it is never spread.
-    """
-    path, key = f"{data_dir}/{name}.parquet", _SPREAD_KEYS.get(name) if parsed else None
-    return _spread_if_small(read_parquet(spark, path, name), path, key)
-
-
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, spread_by: str | None = None
-) -> DataFrame:
-    """A table as a stream. All rows that wait at a start arrive in one batch.
-
-    Args:
-        spread_by: for jobs that do much work per row, a SQL expression by which to deal out a
-            table that is too small to give every core a split. Larger tables are never shuffled.
-    """
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table as a stream. All rows that wait at a start arrive in one batch."""
     # A stream cannot start from a single file, but it can from a pattern that matches one.
-    rows = stream_parquet(spark, f"{data_dir}/{{{name}.parquet}}", name)
-    return _spread_if_small(rows, f"{data_dir}/{name}.parquet", spread_by or _SPREAD_KEYS.get(name))
+    return stream_parquet(spark, f"{data_dir}/{{{name}.parquet}}", name)
 
 
 def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -51,21 +32,10 @@ def stream_parquet(
     spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """A growing folder of Parquet files with the columns of table `name`."""
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).load(
-        folder, format="parquet", **batch_limit(max_files_per_trigger)
-    )
-
-
-def batch_limit(max_files_per_trigger: int | None) -> dict[str, int]:
-    """Options that make a file stream work off a backlog in several batches."""
-    return {"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {}
+    return file_stream(spark, max_files_per_trigger).schema(TABLE_SCHEMAS[name]).parquet(folder)
 
 
-def _spread_if_small(rows: DataFrame, path: str, key: str | None) -> DataFrame:
-    if key is None:
-        return rows
-    spark = rows.sparkSession
-    cores, size = spark.sparkContext.defaultParallelism, Location(spark, path).size_bytes()
-    if _WORTH_SPREADING_BYTES <= size < cores * _SMALLEST_SPLIT_BYTES:
-        return rows.repartition(cores, F.expr(key))
-    return rows
+def file_stream(spark: SparkSession, max_files_per_trigger: int | None) -> DataStreamReader:
+    """A reader of every file that appears in a folder. A limit splits a backlog into batches."""
+    limit = {"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {}
+    return spark.readStream.options(maxFileAge=_ANY_AGE, **limit)

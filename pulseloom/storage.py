@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -94,6 +94,12 @@ class OwnFolder(Location):
     def remove(self) -> None:
         self._files.delete(self._path, True)
 
+    def remove_entries(self, keep: Container[str]) -> None:
+        """Remove what this run wrote into the folder, except for the names in `keep`."""
+        for name in self.names():
+            if name not in keep:
+                self._files.delete((self / name)._path, True)
+
     def remove_at_exit(self) -> None:
         self._files.deleteOnExit(self._path)
 

@@ -8,11 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pulseloom.config import TRIGGER_INTERVAL
 from pulseloom.functions.metrics import merged_rate_range, rate_range, sums
-from pulseloom.functions.times import instant_at, micros, micros_between, shifted
+from pulseloom.functions.times import micros, micros_between, shifted
 from pulseloom.operators.evaluation import cached
 from pulseloom.operators.readings import valid_alerts
 from pulseloom.operators.sessions import cell_spans, in_cells, merge_spans
-from pulseloom.sinks.tables import COMPACT_AFTER, BatchTable
+from pulseloom.sinks.snapshots import Timeline, hours_between
+from pulseloom.sinks.tables import BatchTable
 from pulseloom.sources.tables import stream_table
 from pulseloom.streaming.runtime import run_to_end, start_stream, table_sink
 
@@ -31,9 +32,9 @@ def start_alert_episodes(
 ) -> StreamingQuery:
     """Keep a table with one row per episode of alerts, the open ones included.
 
-    The table is the job's state: each batch is merged with the stored episodes that it could
-    touch. Unlike a session window this needs no lateness limit, so an alert that arrives days
-    late still extends its episode or joins two into one.
+    The table is the job's state: each batch is merged with the stored episodes of the hours that
+    it touches. Unlike a session window this needs no lateness limit, so an alert that arrives
+    days late still extends its episode or joins two into one.
     """
 
     def spans_of(alerts: DataFrame) -> DataFrame:
@@ -50,19 +51,19 @@ def start_alert_episodes(
 
     alerts = valid_alerts(records).select(*_KEYS, "event_time", "heart_rate")
     schema = episodes_of(spans_of(alerts)).schema
-    episodes = BatchTable.ensure(records.sparkSession, table, schema, [*_KEYS, "episode_start"])
+    timeline = Timeline(*_BOUNDS.values())
+    episodes = BatchTable.ensure(records.sparkSession, table, schema, [*_KEYS, *timeline], timeline)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(spans_of(batch)) as fresh:
-            earliest = fresh.agg(F.min(F.unix_micros("span_start"))).first()[0]
-            in_reach = F.col("episode_end") >= shifted(instant_at(earliest), -max_gap)
-            stored = episodes.read(in_reach).join(fresh, _KEYS, "left_semi")
+            reach = shifted("span_start", -max_gap), shifted("span_end", max_gap)
+            nearby = episodes.read(during=hours_between(fresh, *reach))
+            stored = nearby.join(fresh, _KEYS, "left_semi")
             stored_spans = stored.drop("is_sustained").withColumnsRenamed(
                 {name: span for span, name in _BOUNDS.items()}
             )
             merged = episodes_of(fresh.unionByName(stored_spans))
             episodes.commit_difference(stored, merged, batch_id)
-        episodes.compact(COMPACT_AFTER, order_by="episode_end")
 
     return start_stream(alerts, table_sink(episodes, merge_batch), checkpoint, trigger, "append")
 

@@ -1,6 +1,5 @@
 """A critical alert shortly after a low one: a swing from a slow to a racing pulse."""
 
-import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -8,9 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pulseloom.config import TRIGGER_INTERVAL
-from pulseloom.functions.times import MINUTE, micros, micros_between, period_no
+from pulseloom.functions.times import micros, micros_between, period_no, period_start
 from pulseloom.operators.readings import valid_readings
+from pulseloom.operators.slices import sliced, timeline
 from pulseloom.schema import CRITICAL_ALERT, LOW_ALERT
+from pulseloom.sinks.snapshots import Timeline, hours_between
 from pulseloom.sinks.tables import BatchTable
 from pulseloom.sources.tables import stream_table
 from pulseloom.streaming.runtime import run_to_end, start_stream, table_sink
@@ -22,26 +23,42 @@ def start_escalation_watch(
     checkpoint: str,
     *,
     within: timedelta = timedelta(minutes=5),
-    cell_width: timedelta = MINUTE,
     trigger: timedelta | None = TRIGGER_INTERVAL,
 ) -> StreamingQuery:
     """Keep a table of the critical alerts that closely follow a low alert of the same patient.
 
     Each is matched with the latest low alert at most `within` before it.
 
-    Joining the two kinds would pair every critical alert with every recent low one. Instead,
-    state is kept per patient and cell of time: the cell's own alerts, and the latest low alert of
-    the cells before. That is all a match needs, so a batch only revisits the cells that it
-    changes, in whatever order and however late its alerts arrive.
+    Joining the two kinds would pair every critical alert with every recent low one. Instead the
+    alerts are kept as rows of a table in the checkpoint, compacted by the hour. A batch matches
+    anew the slices of time that it can change, in whatever order and however late its alerts
+    arrive, and opens only the hours that these need.
     """
-    cells = _alert_cells(records, within, cell_width)
-    schema = _matches(cells, within).schema
-    found = BatchTable.ensure(records.sparkSession, table, schema, ["patient_id", "critical_time"])
+    spark = records.sparkSession
+    of_interest = valid_readings(records.where(F.col("alert_type").isin(LOW_ALERT, CRITICAL_ALERT)))
+    is_low = (F.col("alert_type") == LOW_ALERT).alias("is_low")
+    alerts = of_interest.select("patient_id", "event_time", is_low, "heart_rate")
 
-    def upsert_matches(changed_cells: DataFrame, batch_id: int) -> None:
-        found.commit(_matches(changed_cells, within), batch_id)
+    def open_table(path: str, rows: DataFrame, key: list[str], time: str) -> BatchTable:
+        return BatchTable.ensure(spark, path, rows.schema, key, Timeline(time, time))
 
-    return start_stream(cells, table_sink(found, upsert_matches), checkpoint, trigger)
+    def in_slices(rows: DataFrame) -> DataFrame:
+        placed = sliced(rows, behind=within, width=within)
+        return placed.where(F.col("is_own") | F.col("is_low"))
+
+    seen = open_table(f"{checkpoint}/alerts", alerts, alerts.columns, "event_time")
+    matches = _matches(in_slices(alerts), within)
+    found = open_table(table, matches, ["patient_id", "critical_time"], "critical_time")
+    remember = table_sink(seen, lambda batch, batch_id: seen.commit(batch.distinct(), batch_id))
+
+    def match_again(batch: DataFrame, batch_id: int) -> None:
+        remember(batch, batch_id)
+        changed = in_slices(seen.changes([batch_id])).select("patient_id", "slice").distinct()
+        needed = (period_start(F.col("slice") + step, within) for step in (-1, 1))
+        nearby = in_slices(seen.read(during=hours_between(changed, *needed)))
+        found.commit(_matches(nearby.join(changed, changed.columns, "left_semi"), within), batch_id)
+
+    return start_stream(alerts, table_sink(found, match_again), checkpoint, trigger, "append")
 
 
 def stream_low_to_critical(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,41 +66,19 @@ def stream_low_to_critical(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_to_end(start_escalation_watch, stream_table(spark, data_dir, "readings")).read()
 
 
-def _alert_cells(records: DataFrame, within: timedelta, cell_width: timedelta) -> DataFrame:
-    is_low, is_own = F.col("alert_type") == LOW_ALERT, F.col("offset") == 0
-    # Alerts sort by time; at one instant critical before low, and the most extreme rate last.
-    alert = F.struct(
-        "event_time",
-        is_low.alias("is_low"),
-        F.when(is_low, -F.col("heart_rate")).otherwise(F.col("heart_rate")).alias("extremity"),
-    )
-    reach = F.when(is_low, math.ceil(within / cell_width)).otherwise(0)
-    return (
-        valid_readings(records.where(F.col("alert_type").isin(LOW_ALERT, CRITICAL_ALERT)))
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), reach)))
-        .withColumn("cell", period_no("event_time", cell_width) + F.col("offset"))
-        .groupBy("patient_id", "cell")
-        .agg(
-            F.collect_set(F.when(is_own, alert)).alias("alerts"),
-            F.max(F.when(~is_own, alert)).alias("earlier_low"),
-        )
-    )
-
-
-def _matches(cells: DataFrame, within: timedelta) -> DataFrame:
-    alert, low = F.col("alert"), F.col("low")
-    so_far = Window.partitionBy("patient_id", "cell").orderBy("alert")
+def _matches(slices: DataFrame, within: timedelta) -> DataFrame:
+    # The greatest of these is the latest low alert, and at one instant the lowest.
+    low_alert = F.struct("event_time", (-F.col("heart_rate")).alias("depth"))
+    strictly_before = timeline(["patient_id"]).rangeBetween(Window.unboundedPreceding, -1)
     return (
-        cells.where(F.array_contains("alerts.is_low", False))
-        .withColumn("alert", F.explode(F.array_append("alerts", F.col("earlier_low"))))
-        .withColumn("low", F.max(F.when(alert["is_low"], alert)).over(so_far))
-        .where(~alert["is_low"])
-        .where(micros_between(low["event_time"], alert["event_time"]) <= micros(within))
-        .groupBy("patient_id", "cell", alert["event_time"].alias("critical_time"))
+        slices.withColumn("low", F.max(F.when(F.col("is_low"), low_alert)).over(strictly_before))
+        .where(~F.col("is_low"))
+        .where(micros_between("low.event_time", "event_time") <= micros(within))
+        .groupBy("patient_id", "slice", F.col("event_time").alias("critical_time"))
         .agg(
-            F.max(alert["extremity"]).alias("critical_rate"),
-            F.max(low["event_time"]).alias("low_time"),
-            F.min(-low["extremity"]).alias("low_rate"),
+            F.max("heart_rate").alias("critical_rate"),
+            F.max("low.event_time").alias("low_time"),
+            F.min(-F.col("low.depth")).alias("low_rate"),
         )
-        .drop("cell")
+        .drop("slice")
     )

@@ -15,6 +15,7 @@ from pulseloom.config import (
 )
 from pulseloom.operators.readings import without_future_records
 from pulseloom.operators.sliding import profile_display
+from pulseloom.sinks.json_lines import LARGE_FILES, FileLimits
 from pulseloom.sinks.tables import BatchTable
 from pulseloom.sources.json_lines import stream_records
 from pulseloom.sources.tables import stream_table
@@ -33,6 +34,7 @@ def run_monitor(
     ratio_limit: float = RATIO_LIMIT,
     max_clock_lead: timedelta | None = None,
     flush_interval: timedelta = FLUSH_INTERVAL,
+    file_limits: FileLimits = LARGE_FILES,
     trigger: timedelta = TRIGGER_INTERVAL,
     console_rows: int = 0,
     drain: bool = False,
@@ -48,7 +50,11 @@ def run_monitor(
     spark = posts.sparkSession
     folders, table = IngestFolders.under(root), f"{root}/profiles"
     ingestion = start_ingestion(
-        posts, folders, rules=rules, flush_interval=UNTIL_DRAINED if drain else flush_interval
+        posts,
+        folders,
+        rules=rules,
+        flush_interval=UNTIL_DRAINED if drain else flush_interval,
+        file_limits=file_limits,
     )
     try:
         if drain:

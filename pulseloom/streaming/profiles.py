@@ -15,11 +15,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pulseloom.config import PROFILE_WINDOWS, RATIO_LIMIT, TRIGGER_INTERVAL, Windowing
 from pulseloom.functions.metrics import PROFILE_METRICS, SUMMARY_METRICS
+from pulseloom.functions.times import DAY, MINUTE
 from pulseloom.operators.readings import timed_readings
 from pulseloom.operators.sliding import profile_display, streaming_window_metrics
+from pulseloom.plans.windows.lateness import losses_by_lateness
 from pulseloom.schema import ARRHYTHMIA_SUSPECTED
 from pulseloom.session import starting_stream
-from pulseloom.sinks.console import DISPLAY_ROWS
+from pulseloom.sinks.console import DISPLAY_ROWS, show_figures
+from pulseloom.sinks.snapshots import Timeline
 from pulseloom.sinks.tables import BatchTable
 from pulseloom.sources.tables import read_table, stream_table
 from pulseloom.storage import scratch_folder
@@ -69,6 +72,7 @@ def start_profile_stream(
             key=["window_start", "patient_id"],
             console_rows=console_rows,
             console_order=_most_urgent_first(),
+            timeline=Timeline("window_start", "window_start"),
         )
 
 
@@ -81,9 +85,12 @@ def stream_clinical_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile table after daily deliveries of the archive, with a restart before each.
 
-    Readings beyond the lateness limit are dropped as they were live; the log says how much.
+    Readings beyond the lateness limit are dropped as they were live. A printed report says how
+    many lost some or all of their windows, and how many pairs of reading and window that makes.
     """
     readings = read_table(spark, data_dir, "readings").drop("device_id", "activity", "file_name")
+    (losses,) = losses_by_lateness(readings, [PROFILE_WINDOWS.lateness // MINUTE], DAY).collect()
+    show_figures("readings against the lateness limit", losses.asDict())
     return run_per_delivery(start_profile_stream, readings).read()
 
 
@@ -106,7 +113,7 @@ def start_closed_windows(
 
 def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the archive and return the summary folder of the windows that are final."""
-    readings = stream_table(spark, data_dir, "readings", spread_by="device_id")
+    readings = stream_table(spark, data_dir, "readings")
     return run_to_end(start_closed_windows, readings).read()
 
 

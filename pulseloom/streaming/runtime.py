@@ -13,7 +13,8 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 from pulseloom.functions.times import interval_text
 from pulseloom.session import starting_stream
 from pulseloom.sinks.console import show_batch
-from pulseloom.sinks.tables import BatchTable
+from pulseloom.sinks.snapshots import Timeline
+from pulseloom.sinks.tables import COMPACT_AFTER, BatchTable
 from pulseloom.storage import scratch_folder
 
 logger = logging.getLogger(__name__)
@@ -27,8 +28,8 @@ UNTIL_DRAINED = None
 class BatchReport(NamedTuple):
     """What one batch of a stream did.
 
-    `late_rows` counts updates that were dropped because their window had closed, and `observed`
-    holds the counts that the job itself takes with `DataFrame.observe`.
+    `late_rows` counts the patient windows, not the readings, whose update came after they had
+    closed. `observed` holds the counts that the job itself takes with `DataFrame.observe`.
     """
 
     batch_id: int
@@ -55,7 +56,7 @@ class BatchReport(NamedTuple):
     def __str__(self) -> str:
         state = {
             "changed": self.changed_rows,
-            "dropped as late": self.late_rows,
+            "patient windows dropped as late": self.late_rows,
             "released": self.released_rows,
             "held in state": self.state_rows,
         }
@@ -83,7 +84,10 @@ def start_stream(
 
 
 def table_sink(table: BatchTable, commit: BatchSink | None = None) -> BatchSink:
-    """A sink that applies each batch to `table` once, by default by committing its rows."""
+    """A sink that applies each batch to `table` once, by default by committing its rows.
+
+    A keyed table is compacted as it goes, so the stream can run without end.
+    """
     commit = commit or table.commit
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -93,6 +97,7 @@ def table_sink(table: BatchTable, commit: BatchSink | None = None) -> BatchSink:
             batch.write.format("noop").mode("append").save()
         else:
             commit(batch, batch_id)
+        table.compact(COMPACT_AFTER)
 
     return sink
 
@@ -103,10 +108,11 @@ def start_table_stream(
     checkpoint: str,
     trigger: timedelta | None,
     key: Sequence[str] = (),
+    timeline: Timeline | None = None,
     mode: str = "update",
 ) -> StreamingQuery:
     """Upsert a stream into a table by `key`; without a key, append it."""
-    table = BatchTable.ensure(rows.sparkSession, path, rows.schema, key)
+    table = BatchTable.ensure(rows.sparkSession, path, rows.schema, key, timeline)
     return start_stream(rows, table_sink(table), checkpoint, trigger, mode)
 
 
@@ -118,18 +124,19 @@ def start_change_stream(
     key: Sequence[str],
     console_rows: int,
     console_order: Sequence[Column],
+    timeline: Timeline | None = None,
 ) -> StreamingQuery:
     """Send the rows that each batch changes to a table, to the console, or to both."""
     if path is None and not console_rows:
         raise ValueError("the stream needs a table or console rows to write to")
     if not console_rows:
-        return start_table_stream(rows, path, checkpoint, trigger, key)
+        return start_table_stream(rows, path, checkpoint, trigger, key, timeline)
 
     show = partial(show_batch, order=console_order, limit=console_rows)
     if path is None:
         return start_stream(rows, show, checkpoint, trigger)
 
-    table = BatchTable.ensure(rows.sparkSession, path, rows.schema, key)
+    table = BatchTable.ensure(rows.sparkSession, path, rows.schema, key, timeline)
     store = table_sink(table)
 
     def store_and_show(batch: DataFrame, batch_id: int) -> None:

@@ -8,11 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from pulseloom.config import TRIGGER_INTERVAL
-from pulseloom.functions.times import instant_at, shifted
+from pulseloom.functions.times import HOUR, instant_at, micros, shifted
 from pulseloom.operators.evaluation import cached
 from pulseloom.operators.posts import check_posts
 from pulseloom.operators.sessions import cell_spans, in_cells, merge_spans
-from pulseloom.sinks.tables import COMPACT_AFTER, BatchTable
+from pulseloom.sinks.snapshots import ENDLESS, Timeline
+from pulseloom.sinks.tables import BatchTable
 from pulseloom.sources.tables import stream_table
 from pulseloom.streaming.runtime import run_to_end, start_stream, table_sink
 
@@ -38,10 +39,8 @@ def start_silence_watch(
     without waiting for that device. No post is too late: one that fills a silence withdraws the
     alarm.
     """
-    spark = posts.sparkSession
-    spans = BatchTable.ensure(
-        spark, table, StructType.fromDDL(_SCHEMA), ["device_id", "span_start"]
-    )
+    schema, timeline = StructType.fromDDL(_SCHEMA), Timeline("span_start", "resumed_at")
+    spans = BatchTable.ensure(posts.sparkSession, table, schema, ["device_id", *timeline], timeline)
 
     def advance(batch: DataFrame, batch_id: int) -> None:
         cells = in_cells(batch, silence, "received_at")
@@ -53,13 +52,12 @@ def start_silence_watch(
             clock = max((time for time in clocks if time is not None), default=None)
 
             signs = fresh.dropna(subset="device_id")
-            may_change = _unsettled(spans, signs, instant_at(earliest))
+            may_change = _unsettled(spans, signs, earliest)
             merged = merge_spans(
                 signs.unionByName(may_change.select(*signs.columns)), ["device_id"], silence
             )
             judged = _with_alarms(merged, silence, instant_at(clock))
             spans.commit_difference(may_change, judged, batch_id, note={"clock": clock})
-        spans.compact(COMPACT_AFTER, order_by="resumed_at")
 
     living_device = F.when(F.col("is_valid"), F.col("device_id")).alias("device_id")
     ticks = check_posts(posts).select(living_device, "received_at")
@@ -79,11 +77,13 @@ def stream_silent_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     return silence_alarms(run_to_end(start_silence_watch, posts).read())
 
 
-def _unsettled(spans: BatchTable, signs: DataFrame, earliest: Column) -> DataFrame:
+def _unsettled(spans: BatchTable, signs: DataFrame, earliest: int | None) -> DataFrame:
     """The stored spans that new signs of life from `earliest` on, or the clock, could change."""
     heard = signs.select("device_id", F.lit(True).alias("is_heard")).distinct()
+    is_in_reach = F.col("resumed_at").isNull() | (F.col("resumed_at") >= instant_at(earliest))
+    first_hour = ENDLESS if earliest is None else earliest // micros(HOUR)
     return (
-        spans.read(F.col("resumed_at").isNull() | (F.col("resumed_at") >= earliest))
+        spans.read(is_in_reach, during=[(first_hour, ENDLESS)])
         .join(heard, "device_id", "left")
         .where(F.col("is_heard") | F.col("alarm_at").isNull())
     )

@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 
 from pulseloom.schema import TABLE_SCHEMAS
 
@@ -113,6 +114,18 @@ def forget_last_commit(checkpoint: str) -> None:
         (commits / name).unlink(missing_ok=True)
 
 
+def failing_once(rows):
+    """The same rows, but the first attempt of every task dies after handing over some of them."""
+
+    def relay(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("the executor was lost")
+
+    return rows.mapInArrow(relay, rows.schema)
+
+
 def wait_until(is_done, seconds: float = 120) -> None:
     deadline = time.monotonic() + seconds
     while not is_done():

@@ -3,6 +3,7 @@
 import os
 import re
 import signal
+import uuid
 from threading import Event, Thread
 
 import pytest
@@ -56,6 +57,24 @@ def test_from_raw_posts_to_the_archive_and_its_reports(run, spark, tmp_path):
     assert "2026-05-29" in run("show --table @days --view daily-summary")
 
 
+def test_the_audits_read_the_folders_that_ingestion_wrote(run, spark, tmp_path):
+    def report(command, *columns):
+        name = uuid.uuid4().hex
+        run(f"{command} --output @{name}")
+        return sorted(spark.read.parquet(f"{tmp_path}/{name}").select(*columns).collect())
+
+    (tmp_path / "posts" / "2.txt").write_text(f"{payload(90, 44)}\n{payload(95, 44)}")
+    run(f"ingest {FOLDERS} --drain")
+    assert report("audit --input @records", "record_count", "alert_count") == [(5, 4)]
+    assert report("audit --input @records --report savings", "file_reduction") == [(0.8,)]
+    digest = report("alerts --input @log", "alert_status", "entry_count")
+    assert digest == [("critical_alert", 1), ("low_alert", 3)]
+    assert report("alerts --input @log --missing-from @records", "lost_count") == []
+    assert report("alerts --input @log --missing-from @bad", "lost_count") == [(1,), (1,), (2,)]
+    run("archive --input @records --table @archive")
+    assert report("reconcile --input @records --archive @archive", "status") == [("archived",)]
+
+
 def test_live_commands_print_and_store(run, spark, tmp_path):
     shown = run("monitor --input @posts --root @ --window 1m --slide 1m --ratio-limit 1 --drain")
     assert shown.count("PHYSIOLOGICAL EXERTION") == 2

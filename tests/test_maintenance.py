@@ -1,5 +1,7 @@
 """Jobs that rewrite or extend stored data. The corrupt lines are made up for the tests."""
 
+import json
+import shutil
 from datetime import timedelta
 from pathlib import Path
 
@@ -8,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from pulseloom import Windowing
-from pulseloom.functions.times import utc_day
+from pulseloom.functions.times import epoch_micros, utc_day
 from pulseloom.plans.archive.cleaning import relabel
 from pulseloom.plans.archive.daily_summary import load_landed_days, read_daily_summary
 from pulseloom.plans.archive.merge import merge_files, merge_folder, open_archive
@@ -16,6 +18,7 @@ from pulseloom.plans.archive.reconciliation import reconcile_files
 from pulseloom.plans.folder import compaction
 from pulseloom.plans.windows.backfill import backfill_windows, read_window_summary
 from pulseloom.sinks.json_lines import write_lines
+from pulseloom.sinks.tables import BatchTable
 from pulseloom.sources.json_lines import read_lines
 from pulseloom.sources.tables import read_parquet, read_table
 from pulseloom.sql_definitions import sql_definitions
@@ -47,6 +50,25 @@ def test_compaction_keeps_every_line_and_sizes_files_by_the_data(spark, tmp_path
         compaction.compact_lines(read_lines(spark, source), str(target))
 
 
+def test_compaction_meets_its_target_size_although_long_lines_come_together(spark, tmp_path):
+    lines = [stored_line(n, note="x" * 10_000 * (n < 100)) for n in range(2000)]
+    source = write_files(tmp_path / "small", {"1.json": "\n".join(lines)})
+    compaction.compact_lines(read_lines(spark, source), f"{tmp_path}/large", 200_000)
+    sizes = [path.stat().st_size for path in (tmp_path / "large").glob("part-*")]
+    assert 100_000 < min(sizes) <= max(sizes) < 400_000
+
+
+def test_the_archive_recognises_files_after_they_were_compacted(spark, tmp_path):
+    archive, line = open_archive(spark, f"{tmp_path}/archive"), stored_line()
+    source = write_files(tmp_path / "small", {"1.json": f"{line}\n{line}"})
+    merge_folder(source, archive)
+    write_files(tmp_path / "small", {"2.json": line})
+    compaction.compact_lines(read_lines(spark, source), f"{tmp_path}/large")
+    for folder in (f"{tmp_path}/large", source):
+        merge_folder(folder, archive)
+        assert_same_rows(archive.read().select("file_name"), [("1.json",)] * 2 + [("2.json",)])
+
+
 def test_compaction_publishes_nothing_if_lines_go_missing(spark, tmp_path, monkeypatch):
     def write_first_line(lines, *target):
         write_lines(lines.limit(1), *target)
@@ -142,3 +164,19 @@ def test_a_backfill_of_a_range_gives_complete_windows_and_replaces_only_those(sp
     # The window at 10 has lost its reading; the one at 20 needs readings from beyond the range.
     corrected = backfill([0, 41, 49], since=at(0), until=at(21))
     assert_same_rows(corrected, windows({-20: 1, -10: 1, 0: 1, 20: 2}))
+
+
+def test_a_year_of_overlapping_backfills_is_read_from_the_runs_that_still_count(spark, tmp_path):
+    daily = Windowing(timedelta(days=1), timedelta(days=1))
+    readings = frame(spark, "readings", [reading(day * DAY) for day in range(365)])
+    backfill_windows(readings, str(tmp_path), daily)
+    for day in range(365):
+        run, skipped = tmp_path / f"batch_id={day + 1}", shutil.ignore_patterns(".*")
+        shutil.copytree(tmp_path / "batch_id=0", run, ignore=skipped)
+        first, stop = (epoch_micros(at((day + days) * DAY)) for days in (-3, 0))
+        (run / "_note.json").write_text(json.dumps({"first": first, "stop": stop}))
+
+    summary = read_window_summary(spark, str(tmp_path))
+    assert_same_rows(summary, BatchTable(spark, str(tmp_path)).changes([0]).select(summary.columns))
+    backfill_windows(readings, str(tmp_path), daily)
+    assert all("=366/" in path for path in read_window_summary(spark, str(tmp_path)).inputFiles())

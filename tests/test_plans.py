@@ -20,7 +20,7 @@ def steps(plan: str, name: str) -> int:
     return len(re.findall(rf"^\(\d+\) {name}\b", plan, re.MULTILINE))
 
 
-def test_ingestion_parses_each_post_once_and_never_shuffles(spark, odd_data, capsys):
+def test_routing_parses_each_post_once_and_never_shuffles(spark, odd_data, capsys):
     posts = read_parquet(spark, f"{odd_data}/device_posts.parquet", "device_posts")
     alerts = route_posts(posts).where("route = 'alerts' AND ingest_node = 'n1'")
     plan = plan_of(alerts.select(enriched_payload()), capsys)
@@ -29,14 +29,17 @@ def test_ingestion_parses_each_post_once_and_never_shuffles(spark, odd_data, cap
     assert "EqualTo(ingest_node,n1)" in plan
 
 
-def test_only_a_small_table_of_json_is_spread_over_the_cores(spark, sample_data, capsys):
-    def shuffles(size, name, **options):
-        rows = read_table(spark, str(sample_data / size), name, **options)
-        return steps(plan_of(rows, capsys), "Exchange")
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.1"])
+def test_tables_of_any_size_are_read_without_a_shuffle(spark, sample_data, capsys, size):
+    posts = read_table(spark, str(sample_data / size), "device_posts")
+    assert steps(plan_of(posts, capsys), "Exchange") == 0
 
-    assert shuffles("sf0.1", "device_posts") == 1
-    assert shuffles("sf0.1", "device_posts", parsed=False) == 0
-    assert shuffles("sf0.001", "device_posts") == shuffles("sf0.1", "readings") == 0
+
+def test_reconciliation_narrows_the_archive_before_it_compares_records(spark, odd_data, capsys):
+    QUERIES["archive_reconciliation"](spark, odd_data).explain()
+    above, below = capsys.readouterr().out.split("LeftSemi")
+    assert re.search(r"Exchange hashpartitioning\(file_name.*alert_type", above)
+    assert "Exchange hashpartitioning" not in below
 
 
 def test_validity_checks_reach_the_scan_and_timestamps_are_parsed_once(spark, odd_data, capsys):

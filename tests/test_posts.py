@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 from datetime import datetime
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 
@@ -58,6 +59,7 @@ def test_only_exactly_one_strict_json_object_is_read(spark):
         with_extra('"x": "raw\ttab"'),
         with_extra('"x": "\\q"'),
         with_extra("x: 1"),
+        with_extra(f'"{"n" * 60_000}\\q": 1'),
     ]
     parsed = with_record(posts_of(spark, objects + others), "payload").collect()
     assert [row.payload for row in parsed if row.is_object] == objects
@@ -77,6 +79,8 @@ def test_every_fault_of_a_post_is_named(spark):
         payload(activity="Rest", alert_type=""): "bad_activity,bad_alert_type",
         GOOD.replace("heart_rate", "Heart_Rate"): "missing_heart_rate",
         GOOD.replace("heart_rate", "heart\\u005frate"): "",
+        with_extra('"patient_id": 1e400, "device_id": -1e400'): "bad_patient_id,bad_device_id",
+        payload(patient='"Infinity"', device="1e400"): "",
         with_extra('"heart_rate": null'): "missing_heart_rate",
         '{"heart_rate": "70", "patient_id": 1, ' + payload(patient="1")[1:]: "",
         with_extra('"patient_id": "1", "patient_id": 1'): "bad_patient_id",
@@ -87,6 +91,16 @@ def test_every_fault_of_a_post_is_named(spark):
     assert dict(checked.select("payload", "reasons").collect()) == cases
 
 
+def test_values_that_are_not_strings_are_extracted_without_rounding(spark):
+    values = ["1e400", "-1e-400", "72.000000000000000000001", "7e1", "0.1", "9" * 1500]
+    values += ['[1.00000000000000000001, "],"]', '{"heart_rate": 1e999, "b": [{}]}']
+    bodies = [f'{{"heart_rate": {value}}}' for value in values]
+    bodies += [with_extra(f'"heart\\u005frate" :\n{value} , "x": 2e400') for value in values]
+    rows = with_record(posts_of(spark, bodies), "payload").collect()
+    extracted = [json.loads(row.heart_rate_text, parse_float=Decimal) for row in rows]
+    assert extracted == [json.loads(value, parse_float=Decimal) for value in values] * 2
+
+
 def mutated(chance: random.Random) -> str:
     """A valid payload after a few random edits."""
     text = chance.choice([GOOD, payload(patient="7", alert_type="normal", x=[{"y": 1.5}, None])])

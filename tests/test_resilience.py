@@ -1,12 +1,13 @@
 """Jobs under the conditions of a large cluster: tasks that fail and keys that are hot."""
 
 import pytest
-from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from pulseloom.operators.joins import join_lookup
+from pulseloom.plans.archive.reconciliation import reconcile_files
 from pulseloom.plans.folder.compaction import compact_lines
 from pulseloom.plans.intake.batching import flush_batches
+from pulseloom.schema import RECORD_COLUMNS
 from pulseloom.session import overridden
 from pulseloom.sources.json_lines import read_published_records
 from pulseloom.sources.tables import read_parquet, stream_parquet
@@ -14,7 +15,7 @@ from pulseloom.sql_definitions import sql_definitions
 from pulseloom.streaming.ingestion import IngestFolders, start_flow_counters, start_ingestion
 from pulseloom.streaming.measurements import baseline_deviations
 from pulseloom.streaming.runtime import UNTIL_DRAINED, run_to_end, wait_for
-from tests.support import assert_same_rows, payload, run_sql, visible_lines
+from tests.support import assert_same_rows, failing_once, payload, run_sql, visible_lines
 
 # Makes Spark treat kilobytes as it would treat gigabytes.
 AS_IF_LARGE = {
@@ -25,18 +26,6 @@ AS_IF_LARGE = {
 }
 
 
-def failing_once(rows):
-    """The same rows, but the first attempt of every task dies after handing over some of them."""
-
-    def relay(batches):
-        for batch in batches:
-            yield batch
-            if TaskContext.get().attemptNumber() == 0:
-                raise OSError("the executor was lost")
-
-    return rows.mapInArrow(relay, rows.schema)
-
-
 def expected(data_dir, name):
     return run_sql(data_dir, sql_definitions()[name])[1]
 
@@ -84,3 +73,12 @@ def test_a_hot_patient_is_split_when_the_enrolment_list_is_too_large_to_broadcas
     posts = skewed.select(F.xxhash64("id").alias("post_id"), body.alias("payload"))
     patients = skewed.selectExpr("string(id) AS patient_id", "int(60 + id % 50) AS base_rate")
     assert is_split_over_tasks(baseline_deviations(posts, patients), capsys)
+
+
+def test_a_file_that_holds_a_third_of_the_archive_is_split_for_reconciliation(skewed, capsys):
+    fields = dict.fromkeys(RECORD_COLUMNS.values(), F.md5(F.col("id").cast("string")))
+    archive = skewed.withColumns(
+        fields | {"heart_rate": F.lit(70), "file_name": F.col("key").cast("string")}
+    )
+    files = skewed.where("id < 50").selectExpr("string(id) AS file_name", "'{}' AS ndjson")
+    assert is_split_over_tasks(reconcile_files(files, archive), capsys)

@@ -1,6 +1,8 @@
 """Streaming jobs over several batches: restarts, repeated batches, late and unordered data."""
 
 import logging
+import os
+import time
 from datetime import timedelta
 from pathlib import Path
 
@@ -86,8 +88,7 @@ class Job:
 def test_order_restarts_and_a_repeated_batch_change_nothing(
     spark, odd_data, tmp_path, monkeypatch, definition, start_job, source
 ):
-    for module in ("episodes", "silence"):
-        monkeypatch.setattr(f"pulseloom.streaming.{module}.COMPACT_AFTER", 2)
+    monkeypatch.setattr("pulseloom.streaming.runtime.COMPACT_AFTER", 2)
     job, rows = Job(spark, tmp_path, start_job, source), odd_tables()[source]
     if start_job is start_baseline_deviations:
         job.settings["patients"] = read_table(spark, odd_data, "patients")
@@ -104,13 +105,14 @@ def test_order_restarts_and_a_repeated_batch_change_nothing(
     ("definition", "start_job", "source", "clock"),
     [
         ("stream_alert_episodes", start_alert_episodes, "readings", "timestamp_text"),
+        ("stream_low_to_critical", start_escalation_watch, "readings", "timestamp_text"),
         ("stream_silent_devices", start_silence_watch, "device_posts", "received_at"),
     ],
 )
 def test_punctual_batches_need_only_the_recent_part_of_their_table(
     spark, odd_data, tmp_path, monkeypatch, definition, start_job, source, clock
 ):
-    monkeypatch.setattr(f"{start_job.__module__}.COMPACT_AFTER", 2)
+    monkeypatch.setattr("pulseloom.streaming.runtime.COMPACT_AFTER", 2)
     job = Job(spark, tmp_path, start_job, source)
     rows = sorted(odd_tables()[source], key=lambda row: str(row[clock]))
     for first in range(0, len(rows), 550):
@@ -119,6 +121,30 @@ def test_punctual_batches_need_only_the_recent_part_of_their_table(
     assert_same_rows(result, run_sql(odd_data, sql_definitions()[definition])[1])
 
 
+@pytest.fixture
+def cluster_state_store(spark):
+    with overridden(spark, CLUSTER_STREAM_SETTINGS):
+        yield
+
+
+@pytest.mark.parametrize("kind", ["json", "parquet"])
+def test_a_month_old_file_that_arrives_later_is_counted_once(spark, tmp_path, kind):
+    inbox, table = tmp_path / "inbox", f"{tmp_path}/table"
+    inbox.mkdir()
+    for days_old in (0, 30, 0):
+        known = set(inbox.iterdir())
+        if kind == "json":
+            (inbox / f"{len(known)}.json").write_text(stored_line())
+            records = stream_records(spark, str(inbox))
+        else:
+            deliver(inbox, "readings", [reading()])
+            records = stream_parquet(spark, str(inbox), "readings")
+        os.utime(*set(inbox.iterdir()) - known, (0, time.time() - days_old * 86_400))
+        wait_for(start_patient_summary(records, table, f"{tmp_path}/c", trigger=UNTIL_DRAINED))
+    assert BatchTable(spark, table).read().first().total_readings == 3
+
+
+@pytest.mark.usefixtures("cluster_state_store")
 def test_late_readings_count_only_in_open_windows_and_closed_ones_are_released(spark, tmp_path):
     job = Job(spark, tmp_path, start_profile_stream)
     (first,) = job.run(reading(0, 72), reading(30, 130))
@@ -148,7 +174,7 @@ def test_a_reading_within_the_limit_updates_its_windows_and_losses_are_logged(
     assert [(row.average_heart_rate, row.clinical_profile) for row in windows] == [
         (100.0, "ARRHYTHMIA SUSPECTED")
     ] * 30
-    assert "30 dropped as late" in caplog.text
+    assert "30 patient windows dropped as late" in caplog.text
 
 
 @pytest.mark.parametrize(("max_lead", "windows_kept"), [(None, 0), (timedelta(minutes=1), 30)])
@@ -165,6 +191,7 @@ def test_the_clock_guard_keeps_one_fast_clock_from_making_everyone_late(
     assert job.table().where("patient_id = 'p1'").count() == windows_kept
 
 
+@pytest.mark.usefixtures("cluster_state_store")
 def test_open_windows_wait_for_a_later_run_and_none_is_written_twice(spark, tmp_path):
     def window_ends():
         return sorted(row.window_end for row in job.table().collect())

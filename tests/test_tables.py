@@ -1,5 +1,6 @@
 """Tables that change batch by batch, and the scratch space under them."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pulseloom.session import overridden
+from pulseloom.sinks.snapshots import Timeline
 from pulseloom.sinks.tables import BatchTable
 from pulseloom.storage import Location, materialize, write_table
 from tests.support import assert_same_rows
@@ -51,11 +53,68 @@ def test_a_difference_stores_only_changes_and_survives_compaction(table, rows):
 
 def test_a_condition_never_brings_a_replaced_row_back(table, rows):
     table.commit(rows(("falls", 9), ("rises", 1), ("stays", 9)), 0)
-    table.compact(order_by="value")
+    table.compact()
     table.commit(rows(("falls", 1), ("rises", 9)), 1)
     assert_same_rows(table.read(F.col("value") > 5), [("rises", 9), ("stays", 9)])
 
 
+class Stays:
+    """A table of stays, given and returned as (name, first hour, last hour, value)."""
+
+    def __init__(self, spark, path):
+        self.spark, timeline = spark, Timeline("start", "end")
+        schema = self._rows().schema
+        self.table = BatchTable.ensure(spark, str(path), schema, ["name", "end"], timeline)
+
+    def add(self, *stays):
+        self.table.commit(self._rows(*stays), self.table.next_batch_id())
+
+    def read(self, **selection):
+        hours = {name: (F.unix_seconds(name) / 3600).cast("int") for name in ("start", "end")}
+        return self.table.read(**selection).withColumns(hours)
+
+    def parts_opened(self, **selection):
+        files = " ".join(self.read(**selection).inputFiles())
+        return {(int(n), int(hour)) for n, hour in re.findall(r"=(\d+)/hour=(-?\d+)", files)}
+
+    def _rows(self, *stays):
+        rows = self.spark.createDataFrame(stays, "name string, start int, end int, value int")
+        instants = {name: F.timestamp_seconds(F.col(name) * 3600) for name in ("start", "end")}
+        return rows.withColumns(instants).coalesce(1)
+
+
+def test_only_touched_hours_are_rewritten_and_only_those_in_reach_are_opened(spark, tmp_path):
+    stays = Stays(spark, tmp_path)
+    old, long, recent = ("old", -9, -9, 1), ("long", 20, 50, 1), ("recent", 60, 60, 1)
+    stays.add(old, long, recent)
+    stays.table.compact()
+    stays.add(("recent", 60, 60, 2))
+    assert_same_rows(stays.read(), [old, long, ("recent", 60, 60, 2)])
+    stays.table.compact()
+
+    assert_same_rows(stays.read(), [old, long, ("recent", 60, 60, 2)])
+    assert stays.parts_opened() == {(0, -9), (0, 50), (1, 60)}
+    assert stays.parts_opened(during=[(-9, -9), (60, 61)]) == {(0, -9), (1, 60)}
+    assert stays.parts_opened(during=[(30, 30)]) == {(0, 50)}
+
+
+def test_a_job_removes_what_it_has_replaced_but_nothing_of_an_earlier_job(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("pulseloom.sinks.tables.SNAPSHOTS_KEPT", 1)
+    Stays(spark, tmp_path).add(("inherited", 1, 1, 0))
+    stays = Stays(spark, tmp_path)
+    for value in range(1, 6):
+        opened = stays.read()
+        stays.add(("open", 2, None, value))
+        stays.table.compact()
+
+    assert_same_rows(opened, [("inherited", 1, 1, 0), ("open", 2, None, 4)])
+    assert_same_rows(stays.read(), [("inherited", 1, 1, 0), ("open", 2, None, 5)])
+    assert stays.table.batch_ids() == [0, 5] and stays.table.has(2)
+    assert len(list(tmp_path.rglob("hour=*"))) == 3
+
+
 def test_a_failed_write_leaves_no_trace_for_readers(table, rows):
     failing = rows(("a", 1), ("b", 0)).where(F.assert_true(F.col("value") > 0).isNull())
     with pytest.raises(PySparkException):
