@@ -10,9 +10,6 @@ the past is its *skip*: the number of its leading points that an earlier group h
 2. The moves of neighbouring slices are composed into those of a block, and blocks into larger
    blocks. Following them from the top down tells each slice its true skip.
 3. Each slice is packed once more with that skip.
-
-Both functions return the keys, `group_no` (from 1 per key) and `members`: the group's points in
-order, as structs that hold their other columns.
 """
 
 from collections.abc import Callable, Sequence
@@ -23,30 +20,9 @@ from pyspark.sql import functions as F
 
 from pulseloom.functions.times import floor_div, micros
 from pulseloom.operators.positions import with_position
-from pulseloom.operators.slices import sliced, timeline
+from pulseloom.operators.slices import timeline
 from pulseloom.storage import materialize
 
-_UNLIMITED = 2**30
-
-
-def pack_by_age(
-    points: DataFrame,
-    keys: Sequence[str],
-    max_age: timedelta,
-    *,
-    ages_per_slice: int = 3,
-    block_size: int = 32,
-) -> DataFrame:
-    """Pack points, one per key and `event_time`, into groups that last less than `max_age`.
-
-    A slice lasts `ages_per_slice` times `max_age`, so its size is limited by the resolution of
-    the clocks and not by how much a key sends.
-    """
-    placed = sliced(points, ahead=max_age, width=max_age * ages_per_slice)
-    placed = placed.withColumn("index", F.row_number().over(timeline(keys)) - 1)
-    slices = _gather_slices(placed, keys, points.drop(*keys).columns, max_age, _UNLIMITED)
-    return _groups(slices, keys, block_size, levels=1)
-
 
 def pack_by_age_or_size(
     points: DataFrame,
@@ -63,6 +39,10 @@ def pack_by_age_or_size(
 
     Points are ordered by `time` and then by `tiebreak`, which must be unique. A slice holds
     `sizes_per_slice` times `max_size` points, even if most points share one key and instant.
+
+    Returns:
+        The keys, `group_no` (from 1 per key) and `members`: the group's points in order, as
+        structs that hold their other columns.
     """
     position, per_slice = F.col("position"), sizes_per_slice * max_size
     own_slice = floor_div(position, per_slice)

@@ -1,18 +1,18 @@
 """What responders get to see: who comes first, what led up to an alert, and when to be told."""
 
 from datetime import timedelta
-from operator import add
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pulseloom.functions.metrics import alert_counts, rate_range
-from pulseloom.functions.times import micros, utc_day
-from pulseloom.operators.packing import pack_by_age
+from pulseloom.functions.metrics import alert_counts, merged_rate_range, rate_range, sums
+from pulseloom.functions.times import micros, micros_between, period_no, utc_day
+from pulseloom.operators.chains import spaced_points
 from pulseloom.operators.readings import valid_alerts, valid_readings
 from pulseloom.operators.slices import sliced, timeline
 from pulseloom.schema import CRITICAL_ALERT
 from pulseloom.sources.tables import read_table
+from pulseloom.storage import materialize
 
 
 def rank_for_triage(readings: DataFrame, places: int = 20) -> DataFrame:
@@ -106,18 +106,19 @@ def throttle_alerts(readings: DataFrame, pause: timedelta = timedelta(minutes=5)
     Alerts during the pause are counted with their notification and do not prolong it.
     """
     keys = ["patient_id", "alert_type"]
-    points = (
-        valid_alerts(readings)
-        .groupBy(*keys, "event_time")
-        .agg(F.count("*").alias("alerts"), *rate_range())
-    )
-    covered = F.col("members")
-    return pack_by_age(points, keys, pause).select(
-        *keys,
-        covered[0]["event_time"].alias("notified_at"),
-        F.aggregate(covered["alerts"], F.lit(0).cast("bigint"), add).alias("alert_count"),
-        F.array_min(covered["min_heart_rate"]).alias("min_heart_rate"),
-        F.array_max(covered["max_heart_rate"]).alias("max_heart_rate"),
+    totals = [F.count("*").alias("alert_count"), *rate_range()]
+    points = materialize(valid_alerts(readings).groupBy(*keys, "event_time").agg(*totals), "alerts")
+    notified = spaced_points(points, keys, pause).withColumnRenamed("event_time", "notified_at")
+
+    # A period as long as the pause is covered by at most two notifications.
+    own_period = period_no("notified_at", pause)
+    covering = notified.withColumn("period", F.explode(F.array(own_period, own_period + 1)))
+    return (
+        points.withColumn("period", period_no("event_time", pause))
+        .join(covering, [*keys, "period"])
+        .where(micros_between("notified_at", "event_time").between(0, micros(pause) - 1))
+        .groupBy(*keys, "notified_at")
+        .agg(*sums(["alert_count"]), *merged_rate_range())
     )
 
 

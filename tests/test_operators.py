@@ -11,8 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from pulseloom import Windowing
+from pulseloom.operators.chains import spaced_points
 from pulseloom.operators.components import component_roots
-from pulseloom.operators.packing import pack_by_age, pack_by_age_or_size
+from pulseloom.operators.packing import pack_by_age_or_size
 from pulseloom.operators.percentiles import exact_percentiles, histogram, wide_median
 from pulseloom.operators.positions import with_position
 from pulseloom.operators.readings import timed_readings
@@ -68,14 +69,11 @@ def named_points(times: dict[str, list]) -> list[tuple]:
     return [(*point, name) for name, point in enumerate(points)]
 
 
-@pytest.mark.parametrize("tuning", [{}, {"ages_per_slice": 1, "block_size": 3}])
-def test_packing_by_age(spark, tuning):
+def test_spaced_points_are_the_openers_of_groups_that_close_by_age(spark):
     points = named_points(timelines(smallest_step=0.001))
     given = spark.createDataFrame(points, "key string, event_time timestamp, name long")
-    packed = pack_by_age(given, ["key"], TEN_SECONDS, **tuning)
-    assert_same_rows(
-        packed.select("key", "group_no", "members.name"), pack_in_sequence(points, len(points))
-    )
+    openers = [points[names[0]][:2] for _, _, names in pack_in_sequence(points, len(points))]
+    assert_same_rows(spaced_points(given, ["key"], TEN_SECONDS), openers)
 
 
 @pytest.mark.parametrize(
