@@ -68,7 +68,7 @@ def predict_activities(readings: DataFrame) -> Predictions:
 
 def infer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """A predicted activity for readings that lack one, and for the last day as a test."""
-    return predict_activities(read_table(spark, data_dir, "readings")).logged("activity")
+    return predict_activities(read_table(spark, data_dir, "readings")).reported("activity")
 
 
 def _patient_levels(history: DataFrame) -> DataFrame:

@@ -1,7 +1,5 @@
 """Groups of patients with a similar mix of alerts, found without labels."""
 
-from itertools import count
-
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +12,7 @@ from pulseloom.sources.tables import read_table
 from pulseloom.storage import materialize
 
 _SHARES = {f"{kind}_share": f"{kind}_alerts" for kind in ("low", "high", "critical")}
+_STARTS = 10
 
 
 def cluster_by_alert_mix(readings: DataFrame, clusters: int = 4) -> DataFrame:
@@ -36,11 +35,12 @@ def cluster_by_alert_mix(readings: DataFrame, clusters: int = 4) -> DataFrame:
     points = mixes.withColumn("features", feature_vector(list(_SHARES)))
     with cached(points.select("features")) as training:
         # An unlucky start can leave a cluster empty, in which case the next seed is tried.
-        for seed in count(SEED):
+        for seed in range(SEED, SEED + _STARTS):
             kmeans = KMeans(k=wanted, seed=seed, maxIter=300, tol=1e-3, predictionCol="cluster_no")
             model = kmeans.fit(training)
             if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
                 return model.transform(points).drop("features")
+    raise RuntimeError(f"none of {_STARTS} starts filled all {wanted} clusters")
 
 
 def cluster_patients(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,7 @@ def score_critical_risk(readings: DataFrame, horizon_minutes: int = 5) -> Predic
 
 def critical_early_warning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last day's calm minutes with their risk score and whether a critical alert followed."""
-    return score_critical_risk(read_table(spark, data_dir, "readings")).logged("early warning")
+    return score_critical_risk(read_table(spark, data_dir, "readings")).reported("early warning")
 
 
 def _has_both_outcomes(examples: DataFrame) -> bool:

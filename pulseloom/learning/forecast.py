@@ -55,7 +55,7 @@ def forecast_rates(readings: DataFrame) -> Predictions:
 
 def forecast_next_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last day's minutes with their forecast, their actual rate and the rate before."""
-    return forecast_rates(read_table(spark, data_dir, "readings")).logged("next-minute forecast")
+    return forecast_rates(read_table(spark, data_dir, "readings")).reported("next-minute forecast")
 
 
 def _pulls() -> list[Column]:

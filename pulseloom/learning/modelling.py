@@ -1,6 +1,5 @@
 """What the models have in common: features, the training cutoff and the quality report."""
 
-import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -9,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseloom.functions.times import DAY, period_no, period_start
-
-logger = logging.getLogger(__name__)
+from pulseloom.sinks.console import show_figures
 
 SEED = 7
 
@@ -22,9 +20,9 @@ class Predictions:
     rows: DataFrame
     quality: Mapping[str, float | None]
 
-    def logged(self, model_name: str) -> DataFrame:
-        """Report the quality to the log and return the rows."""
-        logger.info("%s: %s", model_name, dict(self.quality))
+    def reported(self, model_name: str) -> DataFrame:
+        """Print the quality and return the rows."""
+        show_figures(model_name, self.quality)
         return self.rows
 
 

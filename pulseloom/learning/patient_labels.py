@@ -61,7 +61,7 @@ def learn_patient_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A proposed clinician's label for each enrolled patient, beside the one they have."""
     readings = read_table(spark, data_dir, "readings")
     patients = read_table(spark, data_dir, "patients")
-    return propose_labels(readings, patients).logged("patient labels")
+    return propose_labels(readings, patients).reported("patient labels")
 
 
 def _describe(readings: DataFrame, patients: DataFrame) -> DataFrame:
