@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pulseloom.config import TRIGGER_INTERVAL
-from pulseloom.functions.times import micros, micros_between, period_no, period_start
+from pulseloom.functions.times import micros, micros_between, period_start
 from pulseloom.operators.readings import valid_readings
 from pulseloom.operators.slices import sliced, timeline
 from pulseloom.schema import CRITICAL_ALERT, LOW_ALERT
