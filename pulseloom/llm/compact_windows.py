@@ -36,20 +36,17 @@ def compact_windows(hashes: Ragged, min_width: int) -> Windows:
     shuffled = ranks(hashes.lengths).astype(np.uint32) * _SHUFFLE
     priorities = np.append(hashes.values >> 32 << 32 | shuffled, np.uint64(0))
 
-    levels = [Windows(*np.zeros((4, 0), np.int64))]
-    rows, starts, ends = np.arange(len(hashes)), np.zeros(len(hashes), np.int64), hashes.lengths
-    while (is_wide := ends - starts >= min_width).any():
-        rows, starts, ends = rows[is_wide], starts[is_wide], ends[is_wide]
-        origins = hashes.bounds[rows]
-        least = np.minimum.reduceat(priorities, _interleave(origins + starts, origins + ends))[::2]
-        anchors = (least.astype(np.uint32) * _RESTORE).astype(np.int64)
-        levels.append(Windows(rows, starts, anchors, ends))
-        rows = np.repeat(rows, 2)
-        starts, ends = _interleave(starts, anchors + 1), _interleave(anchors, ends)
-    return Windows(*map(np.concatenate, zip(*levels)))
-
-
-def _interleave(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    both = np.empty(2 * len(first), first.dtype)
-    both[::2], both[1::2] = first, second
-    return both
+    # A subtree is a row of three positions among all values: its text's origin, its start and end.
+    subtrees = np.column_stack([hashes.bounds[:-1], hashes.bounds[:-1], hashes.bounds[1:]])
+    nodes, anchors = [subtrees[:0]], [hashes.bounds[:0]]
+    while len(subtrees := subtrees.compress(subtrees[:, 2] - subtrees[:, 1] >= min_width, axis=0)):
+        least = np.minimum.reduceat(priorities, subtrees[:, 1:].ravel())[::2]
+        roots = subtrees[:, 0] + least.astype(np.uint32) * _RESTORE
+        nodes.append(subtrees)
+        anchors.append(roots)
+        subtrees = subtrees.repeat(2, axis=0)
+        subtrees[::2, 2], subtrees[1::2, 1] = roots, roots + 1
+
+    origins, starts, ends = np.concatenate(nodes).T
+    rows = np.searchsorted(hashes.bounds, origins, side="right") - 1
+    return Windows(rows, starts - origins, np.concatenate(anchors) - origins, ends - origins)

@@ -1,15 +1,14 @@
 """Finding and removing passages that an earlier document already holds, exactly or nearly.
 
-Under each of several hash functions, compact windows group all passages of a text by their least
-shingle. Windows are matched across the corpus by that min-hash. Interval joins then find the
-stretches where enough matched windows overlap, and only those words are fetched and verified:
-
-- Where the windows of all functions occur in other documents, a passage may be an exact repeat.
-  Its fingerprint is compared with those of all such passages at once, so none is ever missed.
-- Where `min_agreeing` windows point to the same place in the document that had them first, the
-  passage may be a near repeat of that place. The two are compared shingle by shingle.
-
-Neither lists the pairs of a passage's holders, so the work is linear in their number. Positions
+1. Under each of several hash functions, compact windows group all passages of a text by their
+   least shingle. A window is matched with the first place in the corpus that has its min-hash.
+2. An interval join finds the stretches where `min_agreeing` windows overlap and point to the same
+   place. Only those words are fetched, and compared with that place shingle by shingle.
+3. The first place with a min-hash need not be one with the whole passage. So where the windows of
+   all functions are shared and step 2 has settled nothing, all holders compare fingerprints. Thus
+   a passage that several documents hold exactly stays in at most one.
+
+No step lists the pairs of a passage's holders, so the work is linear in their number. Positions
 count words from 0, and ends are exclusive. Case and spacing are ignored.
 """
 
@@ -20,15 +19,17 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulseloom.llm import arrays
+from pulseloom.llm import arrays, intervals
 from pulseloom.llm.compact_windows import compact_windows
 from pulseloom.llm.corpus import document_key, let, split_words, store, unbounded, whole_text
 from pulseloom.llm.tasks import Arrays, flat_map_texts, task_text
 from pulseloom.operators.joins import join_lookup
+from pulseloom.storage import temporary_folder, write_table
 
 # A source is fetched with a margin for inserted words and in whole pages, so that the many
 # documents that repeat one passage ask for the same few excerpts.
 _PAGE_WORDS = 16
+_LAST_POSITION = 2**31 - 1
 _EXCERPT = ["doc_id", "start", "end"]
 
 
@@ -61,13 +62,12 @@ def remove_repeated_passages(
     an id have no place in that order: they are neither cut nor the source of a cut.
 
     Returns:
-        Per row `doc_id`, `n_words` as they were, `n_removed` of them, the removed `spans` in order,
-        the `source_ids` of the documents that they were found in, and the remaining `text`, whose
-        spacing is untouched.
+        Per row `doc_id`, the number of words `n_removed`, their `spans` in order, the `source_ids`
+        of the documents that they were found in, and the remaining `text` with its own spacing.
     """
     found = _repeats(docs.select("doc_id", "text").where(F.col("doc_id").isNotNull()), settings)
     cuts = found.groupBy("key").agg(
-        _overlaps(F.collect_set(F.struct("start", "end")), 1).alias("spans"),
+        intervals.merged().alias("spans"),
         F.sort_array(F.collect_set("source_id")).alias("source_ids"),
     )
     spans, text = F.col("spans"), whole_text()
@@ -77,7 +77,6 @@ def remove_repeated_passages(
         .join(unbounded(store(cuts, "cuts")), "key", "left")
         .select(
             "key.doc_id",
-            F.size(split_words(text)).cast("long").alias("n_words"),
             F.coalesce(removed, F.lit(0)).cast("long").alias("n_removed"),
             *(F.coalesce(name, F.array()).alias(name) for name in ("spans", "source_ids")),
             F.when(spans.isNull(), text).otherwise(_without(text, spans)).alias("text"),
@@ -87,52 +86,33 @@ def remove_repeated_passages(
 
 def _repeats(docs: DataFrame, settings: PassageSettings) -> DataFrame:
     """Verified spans, which may overlap: the document's `key`, `source_id`, `start` and `end`."""
-    matches = store(_matched_windows(docs, settings), "matched-windows")
-    suspects = store(_stretches(matches, ["doc_id"], settings.hash_functions, settings), "suspects")
-    borrowed = matches.where(F.col("doc_id") != F.col("source_id"))
-    same_place = ["doc_id", "source_id", "shift"]
-    aligned = _stretches(borrowed, same_place, settings.min_agreeing, settings)
+    matches = _matched_windows(docs, settings)
+    aligned = store(_alignments(matches, settings), "alignments")
+    is_original = F.col("doc_id") == F.col("source_id")
+    near = store(_near_repeats(docs, aligned.where(~is_original), settings), "near-repeats")
 
-    def page_border(position: str, pages: int) -> Column:
-        page = F.floor((F.col(position) + F.col("shift")) / _PAGE_WORDS) + pages
-        return (F.greatest(page, F.lit(0)) * _PAGE_WORDS).cast("int")
-
-    source_span = {"source_start": page_border("start", -1), "source_end": page_border("end", 2)}
-    aligned = store(aligned.withColumns(source_span), "alignments")
-    source = ["source_id", *source_span]
-    wanted = suspects.union(aligned.select(_EXCERPT)).union(aligned.select(source))
-    excerpts = store(_excerpts(docs, wanted), "excerpts")
-
-    source_texts = excerpts.select(*_EXCERPT, "text").toDF(*source, "source_text")
-    near = flat_map_texts(
-        aligned.join(excerpts, _EXCERPT).join(source_texts, source),
-        lambda *columns: _similar_spans(*columns, settings),
-        "start int, end int",
-        keep=["key", "source_id"],
-        arguments=["source_text", "start"],
-    )
-    exact = _exact_repeats(excerpts.join(suspects, _EXCERPT, "left_semi"), settings.min_words)
-    return store(near, "near-repeats").unionByName(exact)
+    settled = aligned.where(is_original).select(_EXCERPT)
+    settled = settled.union(near.select("key.doc_id", "start", "end"))
+    suspects = store(_excerpts(docs, _unsettled(matches, settled, settings)), "suspects")
+    return near.unionByName(_exact_repeats(suspects, settings.min_words))
 
 
 def _matched_windows(docs: DataFrame, settings: PassageSettings) -> DataFrame:
     """The windows whose min-hash several documents have, with its first holder and place there."""
-    schema = "min_hash bigint, start int, end int, anchor int"
-    # The windows are about as large as the texts, and cheaper to compute twice than to store.
-    windows = flat_map_texts(docs, lambda texts: _windows(texts, settings), schema)
-    shared = (
-        windows.groupBy("min_hash")
-        .agg(
+    schema = "min_hash bigint, start int, end int, anchor int, is_unique boolean"
+    computed = flat_map_texts(docs, lambda texts: _windows(texts, settings), schema)
+    # All windows together are about as large as the texts, so they are not kept beyond this step.
+    with temporary_folder(docs.sparkSession, "windows") as folder:
+        windows = write_table(computed, f"{folder.path}/rows")
+        holders = windows.groupBy("min_hash").agg(
             F.min("doc_id").alias("source_id"),
             F.max("doc_id").alias("last_id"),
             F.min_by("anchor", "doc_id").alias("source_anchor"),
         )
-        .where(F.col("source_id") < F.col("last_id"))
-        .drop("last_id")
-    )
-    shift = (F.col("source_anchor") - F.col("anchor")).alias("shift")
-    matched = windows.join(unbounded(store(shared, "shared-hashes")), "min_hash")
-    return matched.select(*_EXCERPT, "min_hash", "source_id", shift)
+        shared = holders.where(F.col("source_id") < F.col("last_id")).drop("last_id")
+        matched = windows.join(unbounded(store(shared, "shared-hashes")), "min_hash")
+        shifted = matched.withColumn("shift", F.col("source_anchor") - F.col("anchor"))
+        return store(shifted.drop("anchor", "source_anchor"), "matched-windows")
 
 
 def _windows(texts: list[str], settings: PassageSettings) -> tuple[np.ndarray, Arrays]:
@@ -142,52 +122,69 @@ def _windows(texts: list[str], settings: PassageSettings) -> tuple[np.ndarray, A
     parts = []
     for salt in salts:
         hashes = arrays.Ragged(arrays.mix(shingles.values + salt), shingles.bounds)
-        row, start, anchor, end = compact_windows(hashes, width)
-        min_hash = hashes.values[hashes.bounds[row] + anchor].view(np.int64)
-        first, last = np.maximum(start, anchor - width + 1), np.minimum(anchor, end - width)
-        parts.append((row, min_hash, first, last + 1, anchor))
-    rows, *columns = map(np.concatenate, zip(*parts))
-    return rows, columns
+        windows = compact_windows(hashes, width)
+        parts.append((hashes.values[hashes.bounds[windows.row] + windows.anchor], *windows))
+    min_hash, row, start, anchor, end = map(np.concatenate, zip(*parts))
 
+    first, last = np.maximum(start, anchor - width + 1), np.minimum(anchor, end - width)
+    distinct, counts = shingles.counted()
+    anchors = pd.Index(shingles.values[shingles.bounds[row] + anchor])
+    is_unique = ~anchors.isin(distinct.values[counts > 1])
+    return row, (min_hash.view(np.int64), first, last + 1, anchor, is_unique)
 
-def _stretches(
-    windows: DataFrame, keys: list[str], depth: int, settings: PassageSettings
-) -> DataFrame:
-    """Per group, the spans of words whose passages lie in at least `depth` windows.
 
-    One function's windows never share a start, so these are windows of as many functions. A group
-    is part of one document and thus bounded by its length.
+def _alignments(matches: DataFrame, settings: PassageSettings) -> DataFrame:
+    """The spans whose windows agree on a `source_id` and on the `shift` to the place in it.
+
+    One function's windows never share a start, so windows that overlap are of as many functions.
+    A span can also agree with itself. Every later copy is then led to it, provided that its anchors
+    occur only once in the text and so cannot be mistaken for one another.
     """
-    gathered = F.collect_set(F.struct("start", "end", "min_hash")).alias("windows")
+    is_borrowed = F.col("doc_id") != F.col("source_id")
+    is_original = (F.col("shift") == 0) & F.col("is_unique")
+    same_place = ["doc_id", "source_id", "shift"]
     return (
-        windows.groupBy(keys)
-        .agg(gathered)
-        .where(F.size("windows") >= depth)
-        .select(*keys, F.inline(_overlaps(F.col("windows"), depth)))
+        matches.where(is_borrowed | is_original)
+        .groupBy(same_place)
+        .agg(intervals.gathered("min_hash").alias("windows"))
+        .where(F.size("windows") >= settings.min_agreeing)
+        .select(*same_place, F.inline(intervals.overlaps(F.col("windows"), settings.min_agreeing)))
         .withColumn("end", F.col("end") + settings.min_words - 1)
     )
 
 
-def _overlaps(intervals: Column, depth: int) -> Column:
-    """The longest ranges that lie in at least `depth` of the intervals, in order.
-
-    With starts and ends sorted apart, that depth holds from start i + depth - 1 up to end i.
-    """
-
-    def span(start: Column, end: Column) -> Column:
-        return F.struct(start.alias("start"), end.alias("end"))
+def _near_repeats(docs: DataFrame, aligned: DataFrame, settings: PassageSettings) -> DataFrame:
+    def page_border(position: str, pages: int) -> Column:
+        page = F.floor((F.col(position) + F.col("shift")) / _PAGE_WORDS) + pages
+        return (F.greatest(page, F.lit(0)) * _PAGE_WORDS).cast("int")
 
-    def merged(pieces: Column) -> Column:
-        def is_apart(before: Column, after: Column) -> Column:
-            return F.coalesce(before.end < after.start, F.lit(True))
+    source_span = {"source_start": page_border("start", -1), "source_end": page_border("end", 2)}
+    aligned, source = aligned.withColumns(source_span), ["source_id", *source_span]
+    wanted = aligned.select(_EXCERPT).union(aligned.select(source))
+    excerpts = store(_excerpts(docs, wanted), "excerpts")
+    source_texts = excerpts.select(*_EXCERPT, "text").toDF(*source, "source_text")
+    return flat_map_texts(
+        aligned.join(unbounded(excerpts), _EXCERPT).join(unbounded(source_texts), source),
+        lambda *columns: _similar_spans(*columns, settings),
+        "start int, end int",
+        keep=["key", "source_id"],
+        arguments=["source_text", "start"],
+    )
 
-        firsts = F.filter(pieces, lambda piece, i: is_apart(F.get(pieces, i - 1), piece))
-        lasts = F.filter(pieces, lambda piece, i: is_apart(piece, F.get(pieces, i + 1)))
-        return F.zip_with(firsts.start, lasts.end, span)
 
-    starts = F.slice(F.sort_array(intervals.start), depth, F.size(intervals))
-    pieces = F.zip_with(starts, F.sort_array(intervals.end), span)
-    return let(F.filter(pieces, lambda piece: piece.start < piece.end), merged)
+def _unsettled(matches: DataFrame, settled: DataFrame, settings: PassageSettings) -> DataFrame:
+    """The spans of passages that share all their min-hashes but lie in no `settled` span."""
+    overhang = settings.min_words - 1
+    shared = intervals.overlaps(intervals.gathered("min_hash"), settings.hash_functions)
+    settled = settled.withColumn("end", F.col("end") - overhang).groupBy("doc_id")
+    outside = intervals.gaps(F.coalesce("settled", F.array()), F.lit(_LAST_POSITION))
+    return (
+        matches.groupBy("doc_id")
+        .agg(shared.alias("shared"))
+        .join(settled.agg(intervals.merged().alias("settled")), "doc_id", "left")
+        .select("doc_id", F.inline(intervals.overlaps(F.concat("shared", outside), 2)))
+        .withColumn("end", F.col("end") + overhang)
+    )
 
 
 def _excerpts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -195,14 +192,13 @@ def _excerpts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
     def cut(words: Column) -> Column:
         def excerpt(span: Column) -> Column:
-            own_words = F.slice(words, span.start + 1, span.end - span.start)
-            return span.withField("text", F.concat_ws(" ", own_words))
+            return span.withField("text", F.concat_ws(" ", intervals.within(words, span)))
 
         return F.transform("spans", excerpt)
 
     spans = wanted.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     return (
-        join_lookup(docs, spans, ["doc_id"])
+        join_lookup(unbounded(docs), spans, ["doc_id"])
         .select("doc_id", document_key(), task_text(), "spans")
         .select("doc_id", "key", F.inline(let(split_words(F.col("text")), cut)))
         .distinct()
@@ -210,12 +206,7 @@ def _excerpts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _exact_repeats(excerpts: DataFrame, min_words: int) -> DataFrame:
-    """Excerpts, or else runs of `min_words` words in them, that a smaller id has as well."""
-    is_repeat = F.col("key.doc_id") > F.col("source_id")
-
-    def with_source(rows: DataFrame) -> DataFrame:
-        holders = rows.groupBy("fingerprint").agg(F.min("key.doc_id").alias("source_id"))
-        return join_lookup(rows, holders, ["fingerprint"])
+    """The runs of `min_words` words that an excerpt of a smaller id has as well."""
 
     def fingerprints(texts: list[str], starts: list[int]) -> tuple[np.ndarray, Arrays]:
         runs = arrays.shingles(texts, min_words)
@@ -223,13 +214,12 @@ def _exact_repeats(excerpts: DataFrame, min_words: int) -> DataFrame:
         return runs.owners, (runs.values.view(np.int64), start, start + min_words)
 
     # Another text under the same id can have asked for words beyond the end of this one.
-    is_complete = F.size(F.split("text", " ")) == F.col("end") - F.col("start")
-    whole = excerpts.where(is_complete).withColumn("fingerprint", F.xxhash64("text"))
-    whole = store(with_source(whole), "suspect-texts")
+    long_enough = excerpts.where(F.size(F.split("text", " ")) >= min_words)
     schema = "fingerprint bigint, start int, end int"
-    runs = flat_map_texts(whole.where(~is_repeat), fingerprints, schema, ["key"], ["start"])
-    columns = ["key", "source_id", "start", "end"]
-    return whole.select(columns).union(with_source(runs).select(columns)).where(is_repeat)
+    runs = flat_map_texts(long_enough, fingerprints, schema, ["key"], ["start"])
+    holders = runs.groupBy("fingerprint").agg(F.min("key.doc_id").alias("source_id"))
+    held = join_lookup(runs, holders, ["fingerprint"]).drop("fingerprint")
+    return held.where(F.col("key.doc_id") > F.col("source_id"))
 
 
 def _similar_spans(
@@ -266,9 +256,8 @@ def _similar_spans(
 
 def _without(text: Column, spans: Column) -> Column:
     def remainder(words: Column) -> Column:
-        starts = F.concat(F.array(F.lit(0)), spans.end)
-        ends = F.concat(spans.start, F.array(F.size(words)))
-        gaps = F.zip_with(starts, ends, lambda start, end: F.slice(words, start + 1, end - start))
-        return F.concat_ws("", F.flatten(gaps))
+        gaps = intervals.gaps(spans, F.size(words))
+        stretches = F.transform(gaps, lambda gap: intervals.within(words, gap))
+        return F.concat_ws("", F.flatten(stretches))
 
     return let(F.regexp_extract_all(text, F.lit(r"\s*\S+\s*"), 0), remainder)
