@@ -6,7 +6,7 @@ symbol noise lie far from it in at least one. Words are the runs between ASCII w
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,7 +23,7 @@ _SAY_PER_DOCUMENT = 2**20
 
 # The character classes: small letters, then capitals, digits and sentence marks. Two more bins
 # hold blanks and all other characters.
-_SMALL_LETTERS = r"a-z\p{Ll}\p{Lm}\p{Lo}\p{M}"
+_SMALL_LETTERS = r"\p{Ll}\p{Lm}\p{Lo}\p{M}"
 _RARER_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", r""".,;:?'"()\p{Pd}\p{Pi}\p{Pf}、。，""")
 _CLASSES = len(_RARER_CLASSES) + 3
 
@@ -89,12 +89,8 @@ def learn_references(
         """In thousandths, so that the exact median needs only a small histogram."""
         return F.median(F.round(1000.0 * F.col("classes")[number] / F.col("length"))).cast("long")
 
-    classes = let(_rarer_characters(text), lambda rarer: _class_counts(text, rarer))
-    typical = (
-        texts.select("lang", F.length(text).alias("length"), classes.alias("classes"))
-        .groupBy("lang")
-        .agg(F.array(*map(median_share, range(_CLASSES))).alias("classes"))
-    )
+    medians = F.array(*map(median_share, range(_CLASSES))).alias("classes")
+    typical = _with_characters(texts).groupBy("lang").agg(medians)
     by_say = Window.partitionBy("lang").orderBy(F.desc("say"), "word")
     common = (
         counts.where(F.col("word").rlike(r"\A[\p{L}\p{M}]+\z"))
@@ -133,13 +129,11 @@ def apply_rules(
 
     odd_characters = exceeds("class_distance", limits.max_class_distance)
     odd_words = exceeds("word_distance", limits.max_word_distance)
-    measures = let(
-        split_words(whole_text()),
-        lambda words: let(
-            _rarer_characters(whole_text()), lambda rarer: _measures(words, rarer, references)
-        ),
-    )
-    return docs.select("doc_id", F.inline(F.array(measures))).select(
+    texts = _with_characters(docs.select("doc_id", "lang", whole_text().alias("text")))
+    # As columns of their own these are compiled; inside a lambda they would be interpreted.
+    prepared = texts.withColumn("words", split_words(F.col("text")))
+    prepared = prepared.withColumn("windows", _sorted_windows(F.col("words")))
+    return prepared.select("doc_id", F.inline(F.array(_measures(references)))).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         base_failed.alias("base_failed"),
         (~(base_failed | odd_characters | odd_words)).alias("kept"),
@@ -173,18 +167,19 @@ def _reference(lang: str, all_say: int, classes: list[int], common: list) -> Lan
     return LanguageReference(lang, common_words, [*bands, all_say - sum(bands)], classes)
 
 
-def _measures(words: Column, rarer: Column, references: Sequence[LanguageReference]) -> Column:
-    lines = F.filter(F.split(whole_text(), "\n"), lambda line: line.rlike(r"\S"))
+def _measures(references: Sequence[LanguageReference]) -> Column:
+    words, rarer = F.col("words"), F.col("rarer")
+    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S"))
     counts = {
         "n_words": F.size(words),
-        "word_chars": F.length(F.concat_ws("", words)),
+        "word_chars": F.col("length") - F.col("blanks") - _count_of(r"\s", rarer),
         "n_symbols": _count_of(_SYMBOLS, rarer),
-        "n_dup_lines": let(lines, _repeats),
-        "n_repeat_words": _repeated_words(words),
+        "n_dup_lines": let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
+        "n_repeat_words": _repeated_words(words, F.col("windows")),
     }
     return F.struct(
         *(count.cast("long").alias(name) for name, count in counts.items()),
-        _divergence(words, _class_counts(whole_text(), rarer), references).alias("divergence"),
+        _divergence(words, F.col("classes"), references).alias("divergence"),
     )
 
 
@@ -224,51 +219,59 @@ def _band_counts(ranks: Column, n_words: Column) -> Column:
     return F.array(*map(count, range(_RANK_BANDS)), n_words - F.size(ranks))
 
 
-def _rarer_characters(text: Column) -> Column:
-    """What is neither a small letter nor a blank: little enough to search again and again."""
-    return F.regexp_replace(text, f"[ {_SMALL_LETTERS}]+", "")
-
+def _with_characters(texts: DataFrame) -> DataFrame:
+    """Add each text's `length`, its `blanks`, and the histogram of its `classes`.
 
-def _class_counts(text: Column, rarer: Column) -> Column:
-    blanks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+    Also `rarer`: what is neither a small letter nor a blank, little enough to search many times.
+    """
+    # The plain class is much faster, and leaves little for the full one.
+    beyond_ascii = F.regexp_replace("text", "[ a-z]+", "")
+    basics = {
+        "length": F.length("text"),
+        "blanks": F.octet_length("text") - F.octet_length(F.replace("text", F.lit(" "))),
+        "rarer": F.regexp_replace(beyond_ascii, f"[{_SMALL_LETTERS}]+", ""),
+    }
+    length, blanks, rarer = map(F.col, basics)
     named = [_count_of(characters, rarer) for characters in _RARER_CLASSES]
     others = F.length(F.regexp_replace(rarer, f"[{''.join(_RARER_CLASSES)}]+", ""))
-    plain = F.length(text) - F.length(rarer)
-    return let(blanks, lambda n_blanks: F.array(plain - n_blanks, *named, n_blanks, others))
+    classes = F.array(length - blanks - F.length(rarer), *named, blanks, others)
+    return texts.withColumns(basics).withColumn("classes", classes)
 
 
 def _count_of(characters: str, text: Column) -> Column:
     return F.length(F.regexp_replace(text, f"[^{characters}]+", ""))
 
 
-def _repeats(values: Column) -> Column:
-    return F.size(values) - F.size(F.array_distinct(values))
+def _window_at(words: Column, start: Column) -> list[Column]:
+    return [words[start + step] if step else words[start] for step in range(_REPEAT_WINDOW)]
+
 
+def _sorted_windows(words: Column) -> Column:
+    """One number per window of words, in order: its hash in the high half, its start in the low."""
+
+    def packed(_: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*_window_at(words, start)), 32).bitwiseOR(start)
 
-def _repeated_words(words: Column) -> Column:
-    """Sort the windows with their positions, so that equal ones become neighbours."""
-    steps = range(_REPEAT_WINDOW)
     n_windows = F.greatest(F.size(words) - _REPEAT_WINDOW + 1, F.lit(0))
-    all_windows = F.transform(
-        F.slice(words, 1, n_windows),
-        lambda _, start: F.concat_ws(" ", *(words[start + step] for step in steps)),
-    )
+    return F.sort_array(F.transform(F.slice(words, 1, n_windows), packed))
+
 
-    def covered_words(ordered: Column) -> Column:
-        def has_twin(window: Column, index: Column) -> Column:
+def _repeated_words(words: Column, windows: Column) -> Column:
+    """Only windows that share their hash are compared word by word, so the count is exact."""
+
+    def with_twin(ordered: Column, key: Callable[[Column], Column]) -> Column:
+        def has_twin(item: Column, index: Column) -> Column:
             before, after = F.get(ordered, index - 1), F.get(ordered, index + 1)
-            return (window.text == before.text) | (window.text == after.text)
+            return (key(item) == key(before)) | (key(item) == key(after))
 
-        positions = F.transform(
-            F.filter(ordered, has_twin),
-            lambda window: F.array([window.start + step for step in steps]),
-        )
-        return F.size(F.array_distinct(F.flatten(positions)))
+        return F.filter(ordered, has_twin)
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(
-            windows, lambda text, start: F.struct(text.alias("text"), start.alias("start"))
-        )
-        return F.when(_repeats(windows) == 0, 0).otherwise(let(F.sort_array(placed), covered_words))
+    def spelled_out(window: Column) -> Column:
+        start = window.bitwiseAND(2**31 - 1).cast("int")
+        text = F.concat_ws(" ", *_window_at(words, start))
+        return F.struct(text.alias("text"), start.alias("start"))
 
-    return let(all_windows, count)
+    suspects = F.transform(with_twin(windows, lambda window: F.shiftright(window, 32)), spelled_out)
+    repeats = let(F.sort_array(suspects), lambda ordered: with_twin(ordered, lambda own: own.text))
+    covered = F.transform(repeats.start, lambda at: F.sequence(at, at + _REPEAT_WINDOW - 1))
+    return F.size(F.array_distinct(F.flatten(covered)))
