@@ -55,7 +55,7 @@ def _start(elements: Ragged, weights: np.ndarray, size: int, seed: int) -> _Proc
     units_below = (1 << level) >> 1
     width, bag = np.maximum(units_below, 1), elements.owners[element]
     points = np.ceil(_POINTS_PER_PASS * size * width / elements.row_sums(weights)[bag])
-    counter = mix(elements.values[element] + mix(level + 1 + (seed << 8)))
+    counter = mix(mix(elements.values)[element] + (level + (seed << 8)).view(np.uint64))
     units_held = weights[element] - units_below
     return _Processes(bag, width, units_held, points.astype(np.int64), counter, np.zeros(len(bag)))
 
