@@ -29,6 +29,7 @@ def start_deduplication(
     """
     # Unlike `dropDuplicates`, an aggregate folds a storm of resends before the shuffle.
     # In a stream the current time is that of the batch, and is the same if the batch is repeated.
+    # It serves only as a name that differs between batches, so a clock set back does no harm.
     first_seen = (
         valid_posts(posts)
         .withColumn("batch_time", F.current_timestamp())
