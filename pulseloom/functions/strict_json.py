@@ -29,7 +29,7 @@ _STRING_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
 
 # The parser rewrites a number with a fraction or exponent as a double. These match the values that
 # can hold such a number, and source text with more digits or range than a double is sure to keep.
-_MAY_HOLD_DOUBLE = r'(?m)^(?:-?\d+\.|"-?Infinity"|[\[{])'
+_MAY_HOLD_DOUBLE = r'\A(?:-?\d+\.|"-?Infinity"|[\[{])'
 _BEYOND_DOUBLE = r"[\d.]{16}|\d[eE][+-]?\d{3}"
 
 # A bracket or comma, and all that follows up to the next one outside a string.
@@ -126,7 +126,7 @@ def _unrounded(parsed: Column, text: Column, members: Collection[str]) -> Column
     def named(found: Column) -> Column:
         return F.struct([found[number].alias(name) for number, name in enumerate(members)])
 
-    any_at_risk = F.concat_ws("\n", values).rlike(_MAY_HOLD_DOUBLE)
+    any_at_risk = F.exists(values, lambda value: value.contains(".") | value.contains('"'))
     restored = _let(F.zip_with(values, starts, exact), named)
     return F.when(any_at_risk, restored).otherwise(parsed.dropFields(_SEAL))
 
