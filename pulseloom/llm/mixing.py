@@ -16,7 +16,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulseloom.llm.corpus import document_key, select_documents, split_words, store, whole_text
+from pulseloom.llm.corpus import (
+    document_key,
+    select_documents,
+    split_words,
+    store,
+    unbounded,
+    whole_text,
+)
 from pulseloom.operators.joins import join_lookup
 from pulseloom.operators.positions import with_position
 
@@ -93,7 +100,7 @@ class Mix:
             .withColumn("epoch", F.explode(F.lit(list(range(self.max_repeats)))))
             .where(start < F.col("target") + self.block_words)
             .withColumn("block", F.explode(touched))
-            .join(self.blocks, ["source_key", "block"])
+            .join(unbounded(self.blocks), ["source_key", "block"])
             .withColumns(
                 {"doc_id": F.col("key.doc_id"), "first_word": low - start, "n_words": high - low}
             )
