@@ -81,7 +81,9 @@ class Tokenizer:
         """The columns to `keep`, with each text's `token_ids` and `token_offsets`.
 
         The offsets lead from any range of tokens back to its bytes in the text. There are no
-        special tokens, and a null or empty text gives empty arrays.
+        special tokens. Every row gives one, repeated or not, so an empty table stays empty. A
+        null or empty text gives empty arrays, a long one is encoded whole, and other columns are
+        not read.
         """
         vocabulary = self._vocabulary
         schema = "token_ids array<int>, token_offsets array<int>"

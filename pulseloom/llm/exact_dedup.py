@@ -2,6 +2,9 @@
 
 Texts are equal if they are identical after lower-casing A to Z. The first batch that brings a text
 keeps it; within a batch the largest `doc_id` does, and of repeated rows exactly one stays.
+
+A null text equals the empty one, a text of any length is hashed whole, and a null id loses against
+every other. An empty batch adds nothing. Other columns, whatever their names, play no part.
 """
 
 from pyspark.sql import DataFrame, SparkSession

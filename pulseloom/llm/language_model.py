@@ -128,7 +128,9 @@ class MaskedModel:
         """The columns to `keep`, `n_words`, `pseudo_log_likelihood` and `pseudo_perplexity`.
 
         The perplexity is per word, and lower for more ordinary text. A text without words has a
-        log-likelihood of 0 and a null perplexity.
+        log-likelihood of 0 and a null perplexity, and so has a null one; long texts are scored to
+        the end. Every row gives one, repeated or not, so an empty table stays empty. Other columns
+        are not read.
         """
         model = docs.sparkSession.sparkContext.broadcast(self)
 

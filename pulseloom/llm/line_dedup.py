@@ -3,6 +3,10 @@
 Lines end at line feeds. They are compared without the ASCII white space around them and with A to
 Z in lower case, by 128 bits of their SHA-256. A line belongs to the first batch that brings it,
 and there to the smallest `doc_id`. Rows with that id keep it, however often; all others lose it.
+
+Rows without an id count as one document that comes after all others. Repeated rows get the same
+result, texts of any length are read whole, an empty batch adds an empty run, and columns other than
+`doc_id` and `text` are not read.
 """
 
 from __future__ import annotations

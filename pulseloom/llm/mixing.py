@@ -115,8 +115,10 @@ def plan_mix(
 ) -> Mix:
     """Decide which words of which documents make up the mix. Equal input gives an equal plan.
 
-    Null is a source like any other. Repeated rows count as documents of their own, and documents
-    without words are never taken.
+    Null is a source like any other, and of equal quotients it wins first, then the least name.
+    Repeated rows and rows without an id count as documents of their own. Null texts and others
+    without words are never taken, and a long text spans many blocks. No documents give an empty
+    mix. Only `doc_id`, `text` and `source` are read.
 
     Args:
         weights: one `weight` per `source`. Sources without a positive one are left out.

@@ -61,8 +61,10 @@ class NearSettings:
 def near_duplicate_classes(docs: DataFrame, settings: NearSettings = NearSettings()) -> DataFrame:
     """Per row `doc_id`, `class_id` (the class's least id), `class_size` and `kept`.
 
-    Exactly one row of each class is kept. A text shorter than a shingle is one shingle, and all
-    texts without words form one class.
+    Exactly one row of each class is kept, also of repeated rows, and one without an id only if the
+    class has no other. A text shorter than a shingle is one shingle, a long one is compared whole,
+    and all null texts and others without words form one class. An empty table stays empty, and
+    other columns are not read.
     """
     return _classified(docs, settings).select("key.doc_id", "class_id", "class_size", "kept")
 

@@ -59,7 +59,9 @@ def remove_repeated_passages(
     """Cut from every text the passages that a document with a smaller id holds too.
 
     Rows that share an id count as one document, and repeats within a document stay. Rows without
-    an id have no place in that order: they are neither cut nor the source of a cut.
+    an id have no place in that order: they are neither cut nor the source of a cut. A null text
+    comes back empty, a long one is searched whole, an empty table stays empty, and other columns
+    are not read.
 
     Returns:
         Per row `doc_id`, the number of words `n_removed`, their `spans` in order, the `source_ids`

@@ -74,7 +74,9 @@ class QualityModel:
     def score(self, docs: DataFrame, keep: Sequence[Column | str] = ("doc_id",)) -> DataFrame:
         """The columns to `keep` and each row's `score`: how likely its label is 1.
 
-        Null and empty texts are scored like any other, by statistics that are all zero.
+        Null and empty texts are scored like any other, by statistics that are all zero, and long
+        ones by all of their text. Every row gives one, repeated or not, so an empty table stays
+        empty. Other columns are not read.
         """
         return map_texts(docs, lambda texts: [self.probabilities(texts)], "score double", keep)
 

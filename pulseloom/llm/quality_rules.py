@@ -110,7 +110,9 @@ def apply_rules(
     """Measure and judge every row in one pass without a shuffle.
 
     A document is compared with the language of which it uses the most common words, so a wrong or
-    null `lang` does no harm; the label only settles ties.
+    null `lang` does no harm; the label only settles ties. A null text has no words and fails, and
+    a long one is measured whole. Every row gives one, repeated or not, so an empty table stays
+    empty. Only `doc_id`, `text` and `lang` are read.
 
     Returns:
         `doc_id` and the counts `n_words`, `word_chars`, `n_symbols`, `n_dup_lines` (lines with a

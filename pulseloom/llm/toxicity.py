@@ -59,7 +59,9 @@ class ToxicityModel:
         """The columns to `keep`, each row's `score` from 0 to 1, and its matched `clauses`.
 
         A clause has a `start` and an `end` in code points from 0, and a `score` of its own. Texts
-        without a match, null and empty ones too, all get the same low score.
+        without a match, null and empty ones too, all get the same low score; long ones are read to
+        the end. Every row gives one, repeated or not, so an empty table stays empty. Other columns
+        are not read.
         """
         return map_texts(docs, self._score_texts, f"score double, clauses {_CLAUSES}", keep)
 
