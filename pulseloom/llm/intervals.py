@@ -44,9 +44,12 @@ def overlaps(intervals: Column, depth: int) -> Column:
         lasts = F.filter(pieces, lambda piece, i: is_apart(piece, F.get(pieces, i + 1)))
         return F.zip_with(firsts.start, lasts.end, _span)
 
-    starts = F.slice(F.sort_array(intervals.start), depth, F.size(intervals))
-    pieces = F.zip_with(starts, F.sort_array(intervals.end), _span)
-    return let(F.filter(pieces, lambda piece: piece.start < piece.end), joined)
+    def deep_enough(given: Column) -> Column:
+        starts = F.slice(F.sort_array(given.start), depth, F.size(given))
+        pieces = F.zip_with(starts, F.sort_array(given.end), _span)
+        return F.filter(pieces, lambda piece: piece.start < piece.end)
+
+    return let(let(intervals, deep_enough), joined)
 
 
 def _span(start: Column, end: Column) -> Column:

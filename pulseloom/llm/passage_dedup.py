@@ -100,7 +100,7 @@ def _repeats(docs: DataFrame, settings: PassageSettings) -> DataFrame:
 
 
 def _matched_windows(docs: DataFrame, settings: PassageSettings) -> DataFrame:
-    """The windows whose min-hash several documents have, with its first holder and place there."""
+    """The windows whose min-hash several documents have, by the place where it comes first."""
     schema = "min_hash bigint, start int, end int, anchor int, is_unique boolean"
     computed = flat_map_texts(docs, lambda texts: _windows(texts, settings), schema)
     # All windows together are about as large as the texts, so they are not kept beyond this step.
@@ -113,8 +113,7 @@ def _matched_windows(docs: DataFrame, settings: PassageSettings) -> DataFrame:
         )
         shared = holders.where(F.col("source_id") < F.col("last_id")).drop("last_id")
         matched = windows.join(unbounded(store(shared, "shared-hashes")), "min_hash")
-        shifted = matched.withColumn("shift", F.col("source_anchor") - F.col("anchor"))
-        return store(shifted.drop("anchor", "source_anchor"), "matched-windows")
+        return store(_by_place(matched), "matched-windows")
 
 
 def _windows(texts: list[str], settings: PassageSettings) -> tuple[np.ndarray, Arrays]:
@@ -135,22 +134,28 @@ def _windows(texts: list[str], settings: PassageSettings) -> tuple[np.ndarray, A
     return row, (min_hash.view(np.int64), first, last + 1, anchor, is_unique)
 
 
+def _by_place(matched: DataFrame) -> DataFrame:
+    """A document's `windows` for each `source_id` and `shift` to their place in it.
+
+    Windows that point to themselves mark an original. Every later copy is led to it, provided that
+    their anchors occur only once in the text and so cannot be mistaken for one another.
+    """
+    shift = F.col("source_anchor") - F.col("anchor")
+    can_align = (F.col("doc_id") != F.col("source_id")) | ((shift == 0) & F.col("is_unique"))
+    place = ["doc_id", "source_id", shift.alias("shift"), can_align.alias("can_align")]
+    gathered = matched.groupBy(place).agg(intervals.gathered("min_hash").alias("windows"))
+    return gathered.withColumn("windows", F.arrays_zip("windows.start", "windows.end"))
+
+
 def _alignments(matches: DataFrame, settings: PassageSettings) -> DataFrame:
-    """The spans whose windows agree on a `source_id` and on the `shift` to the place in it.
+    """The spans in which enough windows agree on their place.
 
     One function's windows never share a start, so windows that overlap are of as many functions.
-    A span can also agree with itself. Every later copy is then led to it, provided that its anchors
-    occur only once in the text and so cannot be mistaken for one another.
     """
-    is_borrowed = F.col("doc_id") != F.col("source_id")
-    is_original = (F.col("shift") == 0) & F.col("is_unique")
-    same_place = ["doc_id", "source_id", "shift"]
+    agreed = intervals.overlaps(F.col("windows"), settings.min_agreeing)
     return (
-        matches.where(is_borrowed | is_original)
-        .groupBy(same_place)
-        .agg(intervals.gathered("min_hash").alias("windows"))
-        .where(F.size("windows") >= settings.min_agreeing)
-        .select(*same_place, F.inline(intervals.overlaps(F.col("windows"), settings.min_agreeing)))
+        matches.where(F.col("can_align") & (F.size("windows") >= settings.min_agreeing))
+        .select("doc_id", "source_id", "shift", F.inline(agreed))
         .withColumn("end", F.col("end") + settings.min_words - 1)
     )
 
@@ -177,14 +182,15 @@ def _near_repeats(docs: DataFrame, aligned: DataFrame, settings: PassageSettings
 def _unsettled(matches: DataFrame, settled: DataFrame, settings: PassageSettings) -> DataFrame:
     """The spans of passages that share all their min-hashes but lie in no `settled` span."""
     overhang = settings.min_words - 1
-    shared = intervals.overlaps(intervals.gathered("min_hash"), settings.hash_functions)
+    shared = intervals.overlaps(F.col("windows"), settings.hash_functions)
     settled = settled.withColumn("end", F.col("end") - overhang).groupBy("doc_id")
     outside = intervals.gaps(F.coalesce("settled", F.array()), F.lit(_LAST_POSITION))
     return (
         matches.groupBy("doc_id")
-        .agg(shared.alias("shared"))
+        .agg(F.flatten(F.collect_list("windows")).alias("windows"))
+        .where(F.size("windows") >= settings.hash_functions)
         .join(settled.agg(intervals.merged().alias("settled")), "doc_id", "left")
-        .select("doc_id", F.inline(intervals.overlaps(F.concat("shared", outside), 2)))
+        .select("doc_id", F.inline(intervals.overlaps(F.concat(shared, outside), 2)))
         .withColumn("end", F.col("end") + overhang)
     )
 
