@@ -6,8 +6,8 @@ symbol noise lie far from it in at least one. Words are the runs between ASCII w
 """
 
 import json
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,20 +30,8 @@ _CLASSES = len(_RARER_CLASSES) + 3
 _SYMBOLS = r"#*$%&|<>"
 _REPEAT_WINDOW = 3
 
-_REFERENCES = (
-    "array<struct<lang: string, common_words: array<string>,"
-    " word_counts: array<bigint>, class_counts: array<bigint>>>"
-)
-
-
-@dataclass(frozen=True)
-class LanguageReference:
-    """A language's most common words in order, and its two histograms."""
-
-    lang: str
-    common_words: list[str]
-    word_counts: list[int]
-    class_counts: list[int]
+_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+_LANGUAGES = "array<struct<lang: string, words: array<string>>>"
 
 
 @dataclass(frozen=True)
@@ -62,84 +50,125 @@ class RuleLimits:
     chance_divergence: float = 3.0
 
 
-def learn_references(
+def apply_rules(docs: DataFrame, limits: RuleLimits = RuleLimits()) -> DataFrame:
+    """`judge` every row by references that are learned from all of `docs`.
+
+    A null text has no words and fails, and a long one is measured whole. Every row gives one,
+    repeated or not, so an empty table stays empty. Only `doc_id`, `text` and `lang` are read.
+    """
+    measures = store(measure(docs, common_words(docs)), "measures")
+    return judge(measures, language_references(measures, limits), limits)
+
+
+def common_words(
     docs: DataFrame, min_words: int = 2000, max_languages: int = 256
-) -> list[LanguageReference]:
-    """Measure all of `docs` into one reference per `lang`.
+) -> dict[str, list[str]]:
+    """The most common words of each `lang`, in order. Every document has the same say in them.
 
-    Every document has the same say in the shares of the words, however long it is, and the
-    character classes are those of the median document, so junk shifts a reference little. Only
-    the `max_languages` largest languages with at least `min_words` get one, which bounds what is
-    sent to the tasks. Rows without a language are not counted.
+    Only the `max_languages` largest languages with at least `min_words` are returned, which bounds
+    what is sent to the tasks. Rows without a language are not counted.
     """
-    texts = docs.where(F.col("lang").isNotNull() & (F.col("text") != "")).select("lang", "text")
-    text = F.col("text")
-    say = F.ceil(F.try_divide(F.lit(_SAY_PER_DOCUMENT), F.size("words")))
+    texts = docs.where(F.col("lang").isNotNull()).select("lang", "text")
     counts = store(
-        with_column_once(texts, "words", split_words(text))
-        .withColumn("say", say)
+        with_column_once(texts, "words", split_words(whole_text()))
+        .withColumn("say", F.ceil(F.try_divide(F.lit(_SAY_PER_DOCUMENT), F.size("words"))))
         .select("lang", "say", F.explode("words").alias("word"))
         .groupBy("lang", "word")
-        .agg(F.count("*").alias("words"), F.sum("say").alias("say")),
+        .agg(F.count("*").alias("seen"), F.sum("say").alias("say")),
         "word-counts",
     )
-    sizes = counts.groupBy("lang").agg(F.sum("words").alias("words"), F.sum("say").alias("say"))
-
-    def median_share(number: int) -> Column:
-        """In thousandths, so that the exact median needs only a small histogram."""
-        return F.median(F.round(1000.0 * F.col("classes")[number] / F.col("length"))).cast("long")
-
-    medians = F.array(*map(median_share, range(_CLASSES))).alias("classes")
-    typical = _with_characters(texts).groupBy("lang").agg(medians)
+    sizes = counts.groupBy("lang").agg(F.sum("seen").alias("seen"))
     by_say = Window.partitionBy("lang").orderBy(F.desc("say"), "word")
     common = (
         counts.where(F.col("word").rlike(r"\A[\p{L}\p{M}]+\z"))
         .withColumn("rank", F.row_number().over(by_say))
         .where(F.col("rank") <= _COMMON_WORDS)
         .groupBy("lang")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "word", "say"))).alias("common"))
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "word"))).alias("common"))
+        .join(sizes.where(F.col("seen") >= min_words), "lang")
     )
-    languages = sizes.where(F.col("words") >= min_words).join(typical, "lang").join(common, "lang")
-    largest = languages.orderBy(F.desc("words"), "lang").limit(max_languages)
-    return [_reference(*language) for language in largest.drop("words").collect()]
+    largest = common.orderBy(F.desc("seen"), "lang").limit(max_languages)
+    return dict(largest.select("lang", "common.word").collect())
 
 
-def apply_rules(
-    docs: DataFrame, references: Sequence[LanguageReference], limits: RuleLimits = RuleLimits()
-) -> DataFrame:
-    """Measure and judge every row in one pass without a shuffle.
+def measure(docs: DataFrame, common: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Each row's counts, its `reference_lang` and its two histograms, without a shuffle.
 
-    A document is compared with the language of which it uses the most common words, so a wrong or
-    null `lang` does no harm; the label only settles ties. A null text has no words and fails, and
-    a long one is measured whole. Every row gives one, repeated or not, so an empty table stays
-    empty. Only `doc_id`, `text` and `lang` are read.
+    The language is the one of which it uses the most `common` words, so a wrong or null `lang` does
+    no harm; the label only settles ties. A row whose label is not among the languages gets none.
+    """
+    texts = _with_characters(docs.select("doc_id", "lang", whole_text().alias("text")))
+    words, rarer = F.col("words"), F.col("rarer")
+    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S"))
+    counts = {
+        "n_words": F.size(words),
+        "word_chars": F.col("length") - F.col("blanks") - _count_of(r"\s", rarer),
+        "n_symbols": _count_of(_SYMBOLS, rarer),
+        "n_dup_lines": let(lines, _repeats),
+        "n_repeat_words": _repeated_words(words, F.col("windows")),
+    }
+    # As columns of their own these are compiled; inside a lambda they would be interpreted.
+    return (
+        texts.withColumn("words", split_words(F.col("text")))
+        .withColumn("windows", _window_hashes(words))
+        .withColumn("windows", _sorted_if_repeating(F.col("windows")))
+        .select(
+            "doc_id",
+            *(count.cast("long").alias(name) for name, count in counts.items()),
+            "class_counts",
+            _word_histogram(words, common).alias("language"),
+        )
+        .select("doc_id", *_COUNTS, "class_counts", "language.*")
+    )
+
+
+def language_references(measures: DataFrame, limits: RuleLimits = RuleLimits()) -> DataFrame:
+    """Per language, the histograms of its median document among those fit to be judged."""
+
+    def typical(histogram: str, bins: int) -> Column:
+        # In thousandths, so that an exact median needs only a small table of counts.
+        counts = [F.col(histogram)[number] for number in range(bins)]
+        return F.array([F.median(F.round(F.try_divide(1000.0 * n, sum(counts)))) for n in counts])
+
+    return (
+        measures.where(~_base_failed(limits))
+        .groupBy("reference_lang")
+        .agg(
+            typical("class_counts", _CLASSES).alias("typical_classes"),
+            typical("word_counts", _RANK_BANDS + 1).alias("typical_words"),
+        )
+    )
+
+
+def judge(
+    measures: DataFrame, references: DataFrame, limits: RuleLimits = RuleLimits()
+) -> DataFrame:
+    """Hold measured rows against the references, which may come from another corpus.
 
     Returns:
         `doc_id` and the counts `n_words`, `word_chars`, `n_symbols`, `n_dup_lines` (lines with a
         word that equal an earlier line) and `n_repeat_words` (words in a window of three that
         occurs twice); `base_failed` if it is too short or repetitive to be judged; `kept` if it
         is neither that nor too distant; and `reference_lang`, `class_distance` and
-        `word_distance`. Without words or references the distances are null and reject nothing.
+        `word_distance`. Without words or a reference the distances are null and reject nothing.
     """
-    n_words = F.col("n_words")
-    too_repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words
-    base_failed = (n_words < limits.min_words) | too_repetitive
+    distances = {
+        "class_distance": jensen_shannon_distance(F.col("class_counts"), F.col("typical_classes")),
+        "word_distance": jensen_shannon_distance(F.col("word_counts"), F.col("typical_words")),
+    }
 
     def exceeds(distance: str, limit: float) -> Column:
-        allowed = F.sqrt(limit**2 + F.try_divide(F.lit(limits.chance_divergence), n_words))
-        return F.coalesce(F.col("divergence")[distance] > allowed, F.lit(False))
+        allowed = F.sqrt(limit**2 + F.try_divide(F.lit(limits.chance_divergence), "n_words"))
+        return F.coalesce(F.col(distance) > allowed, F.lit(False))
 
     odd_characters = exceeds("class_distance", limits.max_class_distance)
     odd_words = exceeds("word_distance", limits.max_word_distance)
-    texts = _with_characters(docs.select("doc_id", "lang", whole_text().alias("text")))
-    # As columns of their own these are compiled; inside a lambda they would be interpreted.
-    prepared = texts.withColumn("words", split_words(F.col("text")))
-    prepared = prepared.withColumn("windows", _sorted_windows(F.col("words")))
-    return prepared.select("doc_id", F.inline(F.array(_measures(references)))).select(
-        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
-        base_failed.alias("base_failed"),
-        (~(base_failed | odd_characters | odd_words)).alias("kept"),
-        "divergence.*",
+    # There is one reference per language, and `common_words` bounds their number.
+    return (
+        measures.join(F.broadcast(references), "reference_lang", "left")
+        .withColumns({**distances, "base_failed": _base_failed(limits)})
+        .withColumn("kept", ~(F.col("base_failed") | odd_characters | odd_words))
+        .select("doc_id", *_COUNTS, "base_failed", "kept", "reference_lang", *distances)
     )
 
 
@@ -161,55 +190,34 @@ def jensen_shannon_distance(counts: Column, other_counts: Column) -> Column:
     return F.sqrt(F.abs(total(terms)) / 2)
 
 
-def _reference(lang: str, all_say: int, classes: list[int], common: list) -> LanguageReference:
-    bands = [0] * _RANK_BANDS
-    for rank, _, say in common:
-        bands[rank.bit_length() - 1] += say
-    common_words = [word for _, word, _ in common]
-    return LanguageReference(lang, common_words, [*bands, all_say - sum(bands)], classes)
+def _base_failed(limits: RuleLimits) -> Column:
+    n_words = F.col("n_words")
+    too_repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words
+    return (n_words < limits.min_words) | too_repetitive
 
 
-def _measures(references: Sequence[LanguageReference]) -> Column:
-    words, rarer = F.col("words"), F.col("rarer")
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S"))
-    counts = {
-        "n_words": F.size(words),
-        "word_chars": F.col("length") - F.col("blanks") - _count_of(r"\s", rarer),
-        "n_symbols": _count_of(_SYMBOLS, rarer),
-        "n_dup_lines": let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
-        "n_repeat_words": _repeated_words(words, F.col("windows")),
-    }
-    return F.struct(
-        *(count.cast("long").alias(name) for name, count in counts.items()),
-        _divergence(words, F.col("classes"), references).alias("divergence"),
-    )
+def _word_histogram(words: Column, common: Mapping[str, Sequence[str]]) -> Column:
+    listed = [{"lang": lang, "words": list(own_words)} for lang, own_words in common.items()]
+    languages, label = F.from_json(F.lit(json.dumps(listed)), _LANGUAGES), F.col("lang")
 
+    def nearest(used: Column) -> Column:
+        def fit(language: Column) -> Column:
+            shared = F.size(F.array_intersect(language.words, used))
+            return F.struct(shared, language.lang.eqNullSafe(label), language.alias("language"))
 
-def _divergence(words: Column, classes: Column, references: Sequence[LanguageReference]) -> Column:
-    known = F.from_json(F.lit(json.dumps(list(map(asdict, references)))), _REFERENCES)
-    common_anywhere = sorted({word for reference in references for word in reference.common_words})
+        best = F.array_max(F.transform(languages, fit)).language
+        return F.when(label.isNull() | label.isin(list(common)), best)
 
-    def nearest(used: Column) -> Column:
-        def fit(reference: Column) -> Column:
-            shared = F.size(F.array_intersect(reference.common_words, used))
-            is_declared = reference.lang.eqNullSafe(F.col("lang"))
-            return F.struct(shared, is_declared, reference.alias("reference"))
-
-        return F.array_max(F.transform(known, fit)).reference
-
-    def distances(common: Column, reference: Column) -> Column:
-        ranks = F.transform(common, lambda word: F.array_position(reference.common_words, word))
-        bands = let(F.array_remove(ranks, 0), lambda found: _band_counts(found, F.size(words)))
-        return F.struct(
-            reference.lang.alias("reference_lang"),
-            jensen_shannon_distance(classes, reference.class_counts).alias("class_distance"),
-            jensen_shannon_distance(bands, reference.word_counts).alias("word_distance"),
-        )
+    def histogram(found: Column, language: Column) -> Column:
+        ranks = F.transform(found, lambda word: F.array_position(language.words, word))
+        bands = let(F.array_remove(ranks, 0), lambda known: _band_counts(known, F.size(words)))
+        return F.struct(language.lang.alias("reference_lang"), bands.alias("word_counts"))
 
-    def to_nearest(common: Column) -> Column:
-        return let(let(F.array_distinct(common), nearest), lambda found: distances(common, found))
+    def in_nearest(found: Column) -> Column:
+        return let(let(F.array_distinct(found), nearest), lambda best: histogram(found, best))
 
-    return let(F.filter(words, lambda word: word.isin(common_anywhere)), to_nearest)
+    common_anywhere = sorted(set().union(*common.values()))
+    return let(F.filter(words, lambda word: word.isin(common_anywhere)), in_nearest)
 
 
 def _band_counts(ranks: Column, n_words: Column) -> Column:
@@ -222,7 +230,7 @@ def _band_counts(ranks: Column, n_words: Column) -> Column:
 
 
 def _with_characters(texts: DataFrame) -> DataFrame:
-    """Add each text's `length`, its `blanks`, and the histogram of its `classes`.
+    """Add each text's `length`, its `blanks`, and the histogram `class_counts`.
 
     Also `rarer`: what is neither a small letter nor a blank, little enough to search many times.
     """
@@ -237,25 +245,41 @@ def _with_characters(texts: DataFrame) -> DataFrame:
     named = [_count_of(characters, rarer) for characters in _RARER_CLASSES]
     others = F.length(F.regexp_replace(rarer, f"[{''.join(_RARER_CLASSES)}]+", ""))
     classes = F.array(length - blanks - F.length(rarer), *named, blanks, others)
-    return texts.withColumns(basics).withColumn("classes", classes)
+    return texts.withColumns(basics).withColumn("class_counts", classes)
 
 
 def _count_of(characters: str, text: Column) -> Column:
     return F.length(F.regexp_replace(text, f"[^{characters}]+", ""))
 
 
-def _window_at(words: Column, start: Column) -> list[Column]:
-    return [words[start + step] if step else words[start] for step in range(_REPEAT_WINDOW)]
+def _repeats(values: Column) -> Column:
+    return F.size(values) - F.size(F.array_distinct(values))
 
 
-def _sorted_windows(words: Column) -> Column:
-    """One number per window of words, in order: its hash in the high half, its start in the low."""
+def _window_hashes(words: Column) -> Column:
+    """A hash of each window of words, put together from one hash per word."""
 
-    def packed(_: Column, start: Column) -> Column:
-        return F.shiftleft(F.xxhash64(*_window_at(words, start)), 32).bitwiseOR(start)
+    def combined(hashes: Column) -> Column:
+        def window(value: Column, start: Column) -> Column:
+            for step in range(1, _REPEAT_WINDOW):
+                value = F.shiftleft(value, 1).bitwiseXOR(F.get(hashes, start + step))
+            return value
+
+        return F.transform(hashes, window)
 
     n_windows = F.greatest(F.size(words) - _REPEAT_WINDOW + 1, F.lit(0))
-    return F.sort_array(F.transform(F.slice(words, 1, n_windows), packed))
+    return F.slice(let(F.transform(words, lambda word: F.xxhash64(word)), combined), 1, n_windows)
+
+
+def _sorted_if_repeating(hashes: Column) -> Column:
+    """Sorted numbers with a hash in the high half and its index in the low; none if all differ."""
+
+    def packed(value: Column, index: Column) -> Column:
+        # An array that cannot hold nulls is sorted as plain numbers, which is much faster.
+        return F.shiftleft(F.coalesce(value, F.lit(0)), 32).bitwiseOR(index)
+
+    ordered = F.sort_array(F.transform(hashes, packed))
+    return F.when(_repeats(hashes) > 0, ordered).otherwise(F.array())
 
 
 def _repeated_words(words: Column, windows: Column) -> Column:
@@ -270,7 +294,7 @@ def _repeated_words(words: Column, windows: Column) -> Column:
 
     def spelled_out(window: Column) -> Column:
         start = window.bitwiseAND(2**31 - 1).cast("int")
-        text = F.concat_ws(" ", *_window_at(words, start))
+        text = F.concat_ws(" ", *(words[start + step] for step in range(_REPEAT_WINDOW)))
         return F.struct(text.alias("text"), start.alias("start"))
 
     suspects = F.transform(with_twin(windows, lambda window: F.shiftright(window, 32)), spelled_out)

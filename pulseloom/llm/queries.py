@@ -20,7 +20,7 @@ from pulseloom.llm.mixing import cyclic_weights, plan_mix
 from pulseloom.llm.near_dedup import near_duplicate_classes
 from pulseloom.llm.passage_dedup import remove_repeated_passages
 from pulseloom.llm.quality_classifier import QualityModel, fit_quality_model
-from pulseloom.llm.quality_rules import apply_rules, learn_references
+from pulseloom.llm.quality_rules import apply_rules
 from pulseloom.llm.toxicity import fit_toxicity_model
 from pulseloom.storage import scratch_folder
 
@@ -136,8 +136,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, its distances from its language in this corpus, and the verdict."""
-    docs = read_documents(spark, data_dir)
-    return apply_rules(docs, learn_references(docs))
+    return apply_rules(read_documents(spark, data_dir))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

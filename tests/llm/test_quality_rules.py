@@ -7,7 +7,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from pulseloom.llm.quality_rules import apply_rules, jensen_shannon_distance, learn_references
+from pulseloom.llm.corpus import read_documents
+from pulseloom.llm.quality_rules import apply_rules, common_words, jensen_shannon_distance, measure
 from pulseloom.llm.queries import quality_rule_verdicts
 from tests.llm.support import (
     document,
@@ -44,8 +45,8 @@ def counts_of(row: dict) -> tuple:
 def test_counts_are_exact_and_without_references_they_alone_decide(spark):
     chance, snippets = random.Random(3), [*"abc<#é   \n\t ", "a b ", "\n\n", "🙂"]
     texts = ["".join(chance.choices(snippets, k=chance.randrange(300))) for _ in range(300)]
-    rows = numbered(texts) + odd_documents()
-    result = apply_rules(with_clashing_columns(documents(spark, rows)), []).collect()
+    rows = [row | {"lang": None} for row in numbered(texts) + odd_documents()]
+    result = apply_rules(with_clashing_columns(documents(spark, rows))).collect()
     assert_same_rows([row[:7] for row in result], list(map(counts_of, rows)))
     assert all(row.kept != row.base_failed and row.word_distance is None for row in result)
 
@@ -62,20 +63,24 @@ def test_junk_is_rejected_and_prose_is_kept_whatever_its_language_label_says(spa
     clean = [document(n, prose(n, 50 + 5 * n, lang), lang) for n, lang in languages]
     mislabelled = [document(100, prose(100, lang="bb")), document(101, prose(101), lang=None)]
     rows = clean + mislabelled + numbered(map(junk, range(12)), 200) + [document(300, prose(0, 49))]
+    rows += [document(102, prose(102).replace("a", "ø"), lang="too rare for a reference")]
     docs = with_clashing_columns(documents(spark, rows + odd_documents()))
-    references = learn_references(docs)
-    assert [reference.lang for reference in references] == ["aa", "bb"]
-    assert references[1].common_words[0] == "zé"
+    most_common = {lang: words[0] for lang, words in common_words(docs).items()}
+    assert most_common == {"aa": "ka", "bb": "zé"}
 
-    result = {row.doc_id: row for row in apply_rules(documents(spark, rows), references).collect()}
-    assert {doc_id for doc_id, row in result.items() if row.kept} == {*range(80), 100, 101}
+    result = {row.doc_id: row for row in apply_rules(docs).where("doc_id < 1000").collect()}
+    assert {doc_id for doc_id, row in result.items() if row.kept} == {*range(80), 100, 101, 102}
     assert [result[doc_id].reference_lang for doc_id in (100, 101)] == ["bb", "aa"]
 
 
-def test_the_query_agrees_with_the_labels_of_the_sample(spark, sample_corpus, capsys):
-    verdicts = quality_rule_verdicts(spark, sample_corpus)
-    plan, result = plan_of(verdicts, capsys), verdicts.collect()
+def test_texts_are_split_once_and_never_shuffled(spark, sample_corpus, capsys):
+    plan = plan_of(measure(read_documents(spark, sample_corpus), {"en": ["the"]}), capsys)
     assert "Exchange" not in plan and "Arrow" not in plan
+    assert plan.count("array_remove(split(") == 1
+
+
+def test_the_query_agrees_with_the_labels_of_the_sample(spark, sample_corpus):
+    result = quality_rule_verdicts(spark, sample_corpus).collect()
     assert_same_rows([row[:7] for row in result], list(map(counts_of, stored_rows(sample_corpus))))
     quality = {row["doc_id"]: row["quality"] for row in stored_rows(sample_corpus, "labels")}
     judged = [row for row in result if row.doc_id in quality and not row.base_failed]
