@@ -241,8 +241,7 @@ def _similar_spans(
     own, other = (
         arrays.shingles(side, settings.shingle_words).occurrences() for side in (texts, sources)
     )
-    in_sources = pd.Index(other.values + arrays.mix(other.owners))
-    places = in_sources.get_indexer(own.values + arrays.mix(own.owners))
+    places = _places_in(other, own)
     shared = np.flatnonzero(places >= 0)
     rows, places = np.append(own.owners[shared], -1), np.append(places[shared], 0)
 
@@ -262,6 +261,15 @@ def _similar_spans(
     return rows[first], (origins + shared[first], origins + shared[last] + settings.shingle_words)
 
 
+def _places_in(sources: arrays.Ragged, wanted: arrays.Ragged) -> np.ndarray:
+    """For each wanted value, where the same row of `sources` has it; -1 if it does not."""
+    labelled = [side.values + arrays.mix(side.owners) for side in (sources, wanted)]
+    (codes, distinct), size = pd.factorize(np.concatenate(labelled)), len(sources.values)
+    places = np.full(len(distinct), -1)
+    places[codes[:size]] = np.arange(size)
+    return places[codes[size:]]
+
+
 def _without(text: Column, spans: Column) -> Column:
     def remainder(words: Column) -> Column:
         gaps = intervals.gaps(spans, F.size(words))
