@@ -124,6 +124,11 @@ def test_commands_on_posts(run, spark, tmp_path, odd_data):
     assert "last_seen_at" in run("show --table @t3 --view silence")
 
 
+def test_a_model_prints_its_quality_without_any_logging(spark, sample_data, capsys):
+    QUERIES["forecast_next_minute"](spark, str(sample_data / "sf0.001"))
+    assert re.search(r"^next-minute forecast: \w+ \d", capsys.readouterr().out, re.MULTILINE)
+
+
 def test_every_query_is_listed_and_documented_with_its_purpose(run, request):
     listed = dict(line.split(maxsplit=1) for line in run("list").splitlines())
     assert list(listed) == list(QUERIES)

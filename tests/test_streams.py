@@ -25,6 +25,7 @@ from pulseloom.streaming.profiles import (
     run_live_display,
     start_closed_windows,
     start_profile_stream,
+    stream_profile_upsert,
 )
 from pulseloom.streaming.runtime import UNTIL_DRAINED, follow, wait_for
 from pulseloom.streaming.silence import silence_alarms, start_silence_watch
@@ -44,6 +45,7 @@ from tests.support import (
     reading,
     run_sql,
     stored_line,
+    write_data_dir,
 )
 
 pytestmark = pytest.mark.usefixtures("few_partitions")
@@ -177,6 +179,12 @@ def test_a_reading_within_the_limit_updates_its_windows_and_losses_are_logged(
     assert "30 patient windows dropped as late" in caplog.text
 
 
+def test_the_daily_upsert_reports_the_readings_that_came_too_late(spark, tmp_path, capsys):
+    late = [reading(seconds, landed_at=at(86_400)) for seconds in (60, 18 * 60)]
+    stream_profile_upsert(spark, write_data_dir(tmp_path, readings=[reading(30 * 60), *late]))
+    assert "partly_lost_rows 1, lost_rows 1, lost_windows 42" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(("max_lead", "windows_kept"), [(None, 0), (timedelta(minutes=1), 30)])
 def test_the_clock_guard_keeps_one_fast_clock_from_making_everyone_late(
     spark, tmp_path, max_lead, windows_kept

@@ -5,8 +5,12 @@ from math import sqrt
 
 import pytest
 
+from pulseloom.plans.alerts.log import digest_log, find_lost_alerts
+from pulseloom.plans.archive.merge import merge_folder, open_archive
+from pulseloom.plans.archive.reconciliation import reconcile_files
+from pulseloom.plans.folder.audit import audit_files
 from pulseloom.sinks.tables import BatchTable
-from pulseloom.sources.json_lines import stream_records
+from pulseloom.sources.json_lines import read_alert_log, read_files, stream_records
 from pulseloom.sources.tables import stream_table
 from pulseloom.streaming.ingestion import IngestFolders, start_ingestion
 from pulseloom.streaming.monitor import monitor_posts_to_profiles
@@ -44,6 +48,14 @@ def test_running_summary_of_a_racing_pulse_a_workout_and_a_slow_sleeper(spark, t
         ],
     )
 
+    files, log = read_files(spark, folders.records), read_alert_log(spark, folders.alert_log)
+    archive = open_archive(spark, f"{data}/archive")
+    merge_folder(folders.records, archive)
+    assert_same_rows(audit_files(files).select("valid_count", "alert_count"), [(15, 9)])
+    assert sum(row.entry_count for row in digest_log(log).collect()) == 9
+    assert find_lost_alerts(log, archive.read()).isEmpty()
+    assert_same_rows(reconcile_files(files, archive.read()).select("status"), [("archived",)])
+
 
 def test_sliding_profiles_of_five_posts_a_minute_apart(spark, tmp_path):
     bodies = [
