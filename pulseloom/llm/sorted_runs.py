@@ -8,6 +8,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pulseloom.storage import Location, OwnFolder
 
@@ -49,7 +50,9 @@ class SortedRuns:
 
     def unseen(self, rows: DataFrame, runs: Iterable[DataFrame]) -> DataFrame:
         """The `rows` whose digest is in none of the `runs`: one shuffle, then a merge per run."""
-        rows = rows.repartition(self._buckets, "digest")
+        # The optimizer would move an anti-join beneath the aggregate that folds a hot digest away.
+        # It moves nothing past an observation.
+        rows = rows.repartition(self._buckets, "digest").observe("offered", F.count("*"))
         for run in runs:
             rows = rows.join(run.select("digest").hint("merge"), "digest", "left_anti")
         return rows

@@ -74,6 +74,13 @@ def test_stored_digests_are_merged_where_they_lie(spark, tmp_path, capsys):
         SortedRuns(spark, str(tmp_path), "digest string", buckets=6)
 
 
+def test_copies_are_folded_before_they_meet_even_an_empty_index(spark, tmp_path, capsys):
+    runs = SortedRuns(spark, str(tmp_path), "digest bigint", buckets=2)
+    claims = spark.range(100).groupBy((F.col("id") % 3).alias("digest")).agg(F.max("id"))
+    above, below = plan_of(runs.unseen(claims, [runs.read()]), capsys).split("LeftAnti")
+    assert "Aggregate" not in above and "partial_max" in below and "Bucketed: true" in below
+
+
 def test_a_failed_batch_leaves_the_index_as_it_was(spark, tmp_path):
     index, docs = DigestIndex(spark, str(tmp_path)), documents(spark, numbered(["a", "b"]))
     with pytest.raises(PySparkException):
