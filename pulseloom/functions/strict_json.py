@@ -35,6 +35,9 @@ _BEYOND_DOUBLE = r"[\d.]{16}|\d[eE][+-]?\d{3}"
 # A bracket or comma, and all that follows up to the next one outside a string.
 _PIECE = r'[{}\[\],](?:"(?:[^"\\]++|\\.)*+"|[^"{}\[\],]++)*+'
 
+_SPACES = " \t\r\n"
+_TEXTS = "array<string>"
+
 
 def json_object(text: Column, members: Collection[str]) -> Column:
     """A struct of top-level members, or null unless `text` is exactly one strict JSON object.
@@ -42,19 +45,98 @@ def json_object(text: Column, members: Collection[str]) -> Column:
     Strings are decoded, other values are given as JSON text of equal value, and absent members
     are null. Of a repeated name the last counts.
     """
-    fields = "".join(f"`{name}`: string, " for name in members)
-    opening, closing = F.lit(f'{{"{_SEAL}":['), F.lit(f',{{"{_SEAL}":true}}]}}')
-    envelope = F.from_json(
-        F.concat(opening, with_short_names(text), closing),
-        f"{_SEAL} array<struct<{fields}{_SEAL}: boolean>>, error string",
-        _STRICT,
-    )
+    return _let(_sealed(text, members), lambda parsed: _unrounded(parsed, text, members))
 
-    def only_value(parsed: Column) -> Column:
-        values = parsed[_SEAL]
-        return F.when(parsed["error"].isNull() & F.get(values, 1)[_SEAL], F.get(values, 0))
 
-    return _let(_let(envelope, only_value), lambda parsed: _unrounded(parsed, text, members))
+def is_json_object(text: Column) -> Column:
+    """Whether `text` is exactly one strict JSON object."""
+    return _sealed(text, ()).isNotNull()
+
+
+def is_json_array(text: Column) -> Column:
+    """Whether `text` is exactly one strict JSON array; null for null."""
+    # Only a single value can stand both after a name and between brackets.
+    as_member = F.concat(F.lit('{"value":'), text, F.lit("}"))
+    as_element = F.concat(F.lit('{"value":['), text, F.lit("]}"))
+    return text.rlike(r"\A\s*\[") & is_json_object(as_member) & is_json_object(as_element)
+
+
+def json_parts(text: Column) -> Column:
+    """The elements of a strict JSON array, or the members of such an object, each as written."""
+
+    def advance(seen: Column, piece: Column) -> Column:
+        depth, index, borders = seen["depth"] + _nesting(piece), seen["index"], seen["borders"]
+        is_border = (index == 1) | (depth == 0) | ((depth == 1) & piece.startswith(","))
+        noted = F.when(is_border, F.array_append(borders, index)).otherwise(borders)
+        return _border_scan(depth, index + 1, noted)
+
+    def split(pieces: Column) -> Column:
+        def between_borders(seen: Column) -> Column:
+            def joined(stop: Column, number: Column) -> Column:
+                first = seen["borders"][number]
+                return F.array_join(F.slice(pieces, first, stop - first), "")
+
+            return F.transform(F.slice(seen["borders"], 2, F.size(pieces)), joined)
+
+        start = _border_scan(F.lit(0), F.lit(1), F.array().cast("array<int>"))
+        is_flat = F.size(F.filter(pieces, lambda piece: ~piece.startswith(","))) == 2
+        nested = F.aggregate(pieces, start, advance, between_borders)
+        return F.when(is_flat, F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(nested)
+
+    marked = _let(F.regexp_extract_all(text, F.lit(_PIECE), 0), split)
+    parts = F.transform(marked, lambda part: F.btrim(F.substr(part, F.lit(2)), F.lit(_SPACES)))
+    return F.array_remove(parts, "")
+
+
+def json_members(text: Column) -> Column:
+    """All top-level members of a strict JSON object, in order; of a repeated name the last.
+
+    Each has its decoded `name`, and its `quoted_name` and `value` as written.
+    """
+
+    def member(part: Column) -> Column:
+        def after(quoted_name: Column) -> Column:
+            rest = F.substr(part, F.length(quoted_name) + 1)
+            return F.struct(
+                json_string(quoted_name).alias("name"),
+                quoted_name.alias("quoted_name"),
+                F.btrim(rest, F.lit(f":{_SPACES}")).alias("value"),
+            )
+
+        return _let(F.regexp_extract(part, r'\A"(?:[^"\\]++|\\.)*+"', 0), after)
+
+    def last_of_each(members: Column) -> Column:
+        def among(backwards: Column) -> Column:
+            def is_last(one: Column, number: Column) -> Column:
+                return F.array_position(backwards, one["name"]) == F.size(members) - number
+
+            has_repeats = F.size(F.array_distinct(backwards)) < F.size(members)
+            return F.when(has_repeats, F.filter(members, is_last)).otherwise(members)
+
+        return _let(F.reverse(members["name"]), among)
+
+    return _let(F.transform(json_parts(text), member), last_of_each)
+
+
+def json_string(value: Column) -> Column:
+    """The decoded text of a strict JSON value if it is a string; else null."""
+    unescaped = F.from_json(F.concat(F.lit("["), value, F.lit("]")), _TEXTS, NO_SIZE_LIMITS)[0]
+    unquoted = F.substr(value, F.lit(2), F.length(value) - 2)
+    text = F.when(value.contains("\\"), unescaped).otherwise(unquoted)
+    return F.when(value.startswith('"'), text)
+
+
+def json_type(value: Column) -> Column:
+    """The type of a strict JSON value. An `integer`, of any size, has no fraction or exponent."""
+    return (
+        F.when(value.startswith('"'), "string")
+        .when(value.startswith("{"), "object")
+        .when(value.startswith("["), "array")
+        .when(value.isin("true", "false"), "boolean")
+        .when(value == "null", "null")
+        .when(value.rlike("[.eE]"), "number")
+        .otherwise("integer")
+    )
 
 
 def with_short_names(text: Column) -> Column:
@@ -105,6 +187,23 @@ def with_member(text: Column, name: str, label: Column) -> Column:
     return F.concat(left_open, member)
 
 
+def _sealed(text: Column, members: Collection[str]) -> Column:
+    """The `members` as the parser gives them, or null unless `text` is one strict JSON object."""
+    fields = "".join(f"`{name}`: string, " for name in members)
+    opening, closing = F.lit(f'{{"{_SEAL}":['), F.lit(f',{{"{_SEAL}":true}}]}}')
+    envelope = F.from_json(
+        F.concat(opening, with_short_names(text), closing),
+        f"{_SEAL} array<struct<{fields}{_SEAL}: boolean>>, error string",
+        _STRICT,
+    )
+
+    def only_value(parsed: Column) -> Column:
+        values = parsed[_SEAL]
+        return F.when(parsed["error"].isNull() & F.get(values, 1)[_SEAL], F.get(values, 0))
+
+    return _let(envelope, only_value)
+
+
 def _is_quoted(text: Column, name: str) -> Column:
     typed = F.from_json(with_short_names(text), f"`{name}` variant", NO_SIZE_LIMITS)[name]
     return F.schema_of_variant(typed).eqNullSafe("STRING")
@@ -153,7 +252,7 @@ def _value_source(text: Column, start: Column) -> Column:
         return F.aggregate(pieces, scan(*map(F.lit, (0, 1, 1, 1))), advance, joined)
 
     whole = _let(F.regexp_extract_all(text, F.lit(_PIECE), 0), member)
-    return F.btrim(F.regexp_replace(whole, start, F.lit("")), F.lit(" \t\r\n"))
+    return F.btrim(F.regexp_replace(whole, start, F.lit("")), F.lit(_SPACES))
 
 
 def _any_spelling(name: str) -> str:
@@ -165,20 +264,21 @@ def _nesting(piece: Column) -> Column:
     return F.when(mark.isin("{", "["), 1).when(mark == ",", 0).otherwise(-1)
 
 
+def _border_scan(depth: Column, index: Column, borders: Column) -> Column:
+    return F.struct(depth.alias("depth"), index.alias("index"), borders.alias("borders"))
+
+
 def _without_member(unclosed: Column, name: str) -> Column:
     """An object's text up to its closing brace, without the top-level members called `name`."""
     spellings = _any_spelling(name)
 
-    def scan(depth: Column, index: Column, borders: Column) -> Column:
-        return F.struct(depth.alias("depth"), index.alias("index"), borders.alias("borders"))
-
     def advance(seen: Column, piece: Column) -> Column:
         depth, index, borders = seen["depth"], seen["index"], seen["borders"]
         # The borders are the pieces at which a stretch to keep begins and ends, in turn.
         is_keeping = F.size(borders) % 2 == 1
         turns = (depth == 0) & (piece.rlike(rf'\A, *"{spellings}"') == is_keeping)
         noted = F.when(turns, F.array_append(borders, index)).otherwise(borders)
-        return scan(depth + _nesting(piece), index + 1, noted)
+        return _border_scan(depth + _nesting(piece), index + 1, noted)
 
     def kept_text(pieces: Column) -> Column:
         def join_stretches(seen: Column) -> Column:
@@ -189,7 +289,7 @@ def _without_member(unclosed: Column, name: str) -> Column:
 
             return F.array_join(F.transform(seen["borders"], stretch), "")
 
-        start = scan(F.lit(0), F.lit(1), F.array().cast("array<int>"))
+        start = _border_scan(F.lit(0), F.lit(1), F.array().cast("array<int>"))
         return F.aggregate(pieces, start, advance, join_stretches)
 
     # With a comma in place of the opening brace, every member begins alike.
