@@ -46,3 +46,10 @@ def alert_line_parts(log_text: Column) -> Column:
     wording = r"([^|\n]*)".join(re.escape(piece) for piece in ALERT_LINE.split("%s"))
     joined = F.regexp_replace(log_text, rf"\A{wording}\z", "$1|$2|$3|$4")
     return F.split(F.nullif(joined, log_text), r"\|")
+
+
+def logged_status(log_text: Column) -> Column:
+    """The status in the `alert_line` of a valid post, whatever characters its patient id holds."""
+    *_, before_status, before_activity, _ = map(re.escape, ALERT_LINE.split("%s"))
+    status = F.regexp_extract(log_text, rf"{before_status}(\w+){before_activity}\w+\z", 1)
+    return F.nullif(status, F.lit(""))
