@@ -10,6 +10,9 @@ FLUSH_RECORDS = 20
 # How often the analytics streams look for new input.
 TRIGGER_INTERVAL = timedelta(seconds=15)
 
+# A record that is dated this long after it landed comes from a clock that runs ahead.
+MAX_CLOCK_LEAD = timedelta(minutes=5)
+
 # Arrhythmia is suspected when resting alerts make up more than this share of all alerts.
 RATIO_LIMIT = 0.5
 

@@ -29,15 +29,23 @@ def valid_alerts(records: DataFrame) -> DataFrame:
     return valid_readings(records.where(F.col("alert_type") != NORMAL))
 
 
+def is_dated_ahead(max_lead: timedelta) -> Column:
+    """Whether a record has an event time more than `max_lead` after it landed; never null."""
+    return (event_time(F.col("timestamp_text")) > shifted("landed_at", max_lead)).eqNullSafe(True)
+
+
 def without_future_records(records: DataFrame, max_lead: timedelta | None) -> DataFrame:
     """Leave out records dated more than `max_lead` after they landed; without a limit, none.
 
-    In a windowed stream, one such record closes the present windows of every patient.
+    In a windowed stream, one such record closes the present windows of every patient. A stream
+    reports how many it left out with each batch.
     """
     if max_lead is None:
         return records
-    is_ahead = event_time(F.col("timestamp_text")) > shifted("landed_at", max_lead)
-    return records.where(~is_ahead.eqNullSafe(True))
+    judged = with_column_once(records, "is_ahead", is_dated_ahead(max_lead))
+    if records.isStreaming:
+        judged = judged.observe("clocks", F.count_if("is_ahead").alias("dated_ahead"))
+    return judged.where(~F.col("is_ahead")).drop("is_ahead")
 
 
 def peak_points(readings: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:

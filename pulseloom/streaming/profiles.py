@@ -13,10 +13,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pulseloom.config import PROFILE_WINDOWS, RATIO_LIMIT, TRIGGER_INTERVAL, Windowing
+from pulseloom.config import (
+    MAX_CLOCK_LEAD,
+    PROFILE_WINDOWS,
+    RATIO_LIMIT,
+    TRIGGER_INTERVAL,
+    Windowing,
+)
 from pulseloom.functions.metrics import PROFILE_METRICS, SUMMARY_METRICS
 from pulseloom.functions.times import DAY, MINUTE
-from pulseloom.operators.readings import timed_readings
+from pulseloom.operators.readings import is_dated_ahead, timed_readings, without_future_records
 from pulseloom.operators.sliding import profile_display, streaming_window_metrics
 from pulseloom.plans.windows.lateness import losses_by_lateness
 from pulseloom.schema import ARRHYTHMIA_SUSPECTED
@@ -89,11 +95,38 @@ def stream_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     many lost some or all of their windows, and how many pairs of reading and window that makes.
     """
     readings = read_table(spark, data_dir, "readings").drop("device_id", "activity", "file_name")
-    (losses,) = losses_by_lateness(readings, [PROFILE_WINDOWS.lateness // MINUTE], DAY).collect()
-    show_figures("readings against the lateness limit", losses.asDict())
+    _show_late_readings(readings)
     return run_per_delivery(start_profile_stream, readings).read()
 
 
+def start_guarded_profiles(
+    records: DataFrame,
+    table: str | None,
+    checkpoint: str,
+    *,
+    max_clock_lead: timedelta = MAX_CLOCK_LEAD,
+    **settings,
+) -> StreamingQuery:
+    """`start_profile_stream` without the records dated over `max_clock_lead` after their landing.
+
+    They leave before the lateness limit is measured, so a fast clock cannot make others late.
+    """
+    punctual = without_future_records(records, max_clock_lead)
+    return start_profile_stream(punctual, table, checkpoint, **settings)
+
+
+def guarded_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profile table after daily deliveries, shielded from device clocks that run ahead.
+
+    Two printed reports tell the readings that were dated too far ahead from those that were late.
+    """
+    readings = read_table(spark, data_dir, "readings").drop("device_id", "activity", "file_name")
+    ahead = readings.where(is_dated_ahead(MAX_CLOCK_LEAD)).count()
+    show_figures("readings against the clock limit", {"dated_ahead": ahead})
+    _show_late_readings(without_future_records(readings, MAX_CLOCK_LEAD))
+    return run_per_delivery(start_guarded_profiles, readings).read()
+
+
 def start_closed_windows(
     records: DataFrame,
     table: str,
@@ -143,6 +176,11 @@ def live_console_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.select("batch_id", *_WINDOW_COLUMNS, *PROFILE_METRICS)
 
 
+def _show_late_readings(readings: DataFrame) -> None:
+    (losses,) = losses_by_lateness(readings, [PROFILE_WINDOWS.lateness // MINUTE], DAY).collect()
+    show_figures("readings against the lateness limit", losses.asDict())
+
+
 def _most_urgent_first() -> list[Column]:
     is_suspected = F.col("clinical_profile") == ARRHYTHMIA_SUSPECTED
     newest_first = F.desc("window_start")
