@@ -70,6 +70,26 @@ def reading_totals() -> list[Column]:
     ]
 
 
+def single_totals() -> list[Column]:
+    """The totals of one reading on its own, so that it can be merged with stored totals."""
+
+    def one_if(condition: Column) -> Column:
+        return condition.eqNullSafe(True).cast("bigint")
+
+    rate = F.col("heart_rate").cast("bigint")
+    square = rate * rate
+    return [
+        one_if(F.col("patient_id").isNotNull()).alias("total_readings"),
+        one_if(rate.isNotNull()).alias("rate_count"),
+        rate.alias("rate_sum"),
+        F.shiftright(square, _LOW_BITS).alias("squares_high"),
+        square.bitwiseAND(2**_LOW_BITS - 1).alias("squares_low"),
+        *(one_if(F.col("alert_type") == label).alias(name) for name, label in ALERT_COUNTS.items()),
+        F.col("heart_rate").alias("min_heart_rate"),
+        F.col("heart_rate").alias("max_heart_rate"),
+    ]
+
+
 def merged_totals() -> list[Column]:
     """Aggregates that combine rows of totals into the totals of their union."""
     return [*sums((*_SUMMED, *ALERT_COUNTS)), *merged_rate_range()]
