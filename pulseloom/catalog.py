@@ -19,6 +19,7 @@ from pulseloom.plans.alerts.response import (
 )
 from pulseloom.plans.alerts.rules import rule_version_comparison, threshold_sweep
 from pulseloom.plans.archive.cleaning import deduplicate_readings, relabel_archive
+from pulseloom.plans.archive.clocks import repair_clock_faults
 from pulseloom.plans.archive.daily_summary import incremental_daily_summary
 from pulseloom.plans.archive.merge import archive_merge
 from pulseloom.plans.archive.quality import normalise_event_times, stored_schema_violations
@@ -49,6 +50,7 @@ from pulseloom.plans.devices.health import device_delivery_delays, stuck_sensor_
 from pulseloom.plans.folder.audit import batch_file_audit, read_batch_lines, small_file_savings
 from pulseloom.plans.folder.compaction import compact_batch_files
 from pulseloom.plans.intake.batching import micro_batch_bins
+from pulseloom.plans.intake.drift import payload_schema_drift
 from pulseloom.plans.intake.posts import (
     alert_log_lines,
     enrich_post_bodies,
@@ -76,6 +78,7 @@ from pulseloom.plans.windows.patterns import (
 )
 from pulseloom.streaming.episodes import stream_alert_episodes
 from pulseloom.streaming.escalations import stream_low_to_critical
+from pulseloom.streaming.flushes import publish_merged_flushes
 from pulseloom.streaming.ingestion import (
     flow_counters,
     ingest_posts_to_folder,
@@ -84,17 +87,21 @@ from pulseloom.streaming.ingestion import (
 from pulseloom.streaming.measurements import stream_baseline_deviations, stream_deduplicate_posts
 from pulseloom.streaming.monitor import monitor_posts_to_profiles
 from pulseloom.streaming.profiles import (
+    guarded_profile_upsert,
     live_console_feed,
     stream_clinical_profile,
     stream_closed_windows,
     stream_profile_upsert,
 )
+from pulseloom.streaming.recovery import recover_rejected_posts
+from pulseloom.streaming.resumption import resume_from_archive
 from pulseloom.streaming.silence import stream_silent_devices
 from pulseloom.streaming.summaries import (
     stream_latest_vitals,
     stream_patient_summary,
     stream_summary_changelog,
 )
+from pulseloom.streaming.tracing import trace_posts_to_archive
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -118,6 +125,11 @@ QUERIES: dict[str, Query] = {
         stream_patient_summary,
         stream_summary_changelog,
         stream_latest_vitals,
+        guarded_profile_upsert,
+        resume_from_archive,
+        publish_merged_flushes,
+        trace_posts_to_archive,
+        recover_rejected_posts,
         # Device posts
         micro_batch_bins,
         extract_post_fields,
@@ -128,6 +140,7 @@ QUERIES: dict[str, Query] = {
         quarantine_by_reason,
         overridden_labels,
         node_peak_load,
+        payload_schema_drift,
         # The JSON-lines folder
         read_batch_lines,
         batch_file_audit,
@@ -141,6 +154,7 @@ QUERIES: dict[str, Query] = {
         archive_reconciliation,
         stored_schema_violations,
         normalise_event_times,
+        repair_clock_faults,
         # Sliding windows
         sliding_clinical_profile,
         replay_folder_profiles,

@@ -8,21 +8,26 @@ from pyspark.sql import functions as F
 
 from pulseloom.catalog import QUERIES
 from pulseloom.cli import options
+from pulseloom.config import MAX_CLOCK_LEAD
 from pulseloom.functions.times import midnight
 from pulseloom.plans.alerts.log import digest_log, find_lost_alerts
 from pulseloom.plans.archive.cleaning import relabel
+from pulseloom.plans.archive.clocks import repair_clocks
 from pulseloom.plans.archive.daily_summary import load_landed_days, read_daily_summary
 from pulseloom.plans.archive.merge import merge_folder, open_archive
-from pulseloom.plans.archive.reconciliation import reconcile_files
+from pulseloom.plans.archive.reconciliation import reconcile_folder
 from pulseloom.plans.folder.audit import audit_files, hourly_file_savings, traced_records
 from pulseloom.plans.folder.compaction import TARGET_FILE_BYTES, compact_lines, read_lines_as_landed
 from pulseloom.plans.windows.backfill import backfill_windows, read_window_summary
 from pulseloom.sinks.console import DISPLAY_ROWS
 from pulseloom.sinks.tables import BatchTable
-from pulseloom.sources.json_lines import read_alert_log, read_files, read_records
+from pulseloom.sources.json_lines import list_files, read_alert_log, read_files, read_records
 from pulseloom.sources.tables import read_parquet
 from pulseloom.storage import write_table
+from pulseloom.streaming.flushes import summarise_flushes
+from pulseloom.streaming.ingestion import IngestFolders
 from pulseloom.streaming.silence import silence_alarms
+from pulseloom.streaming.tracing import audit_run
 
 # Ways to read a table that a job maintains.
 _VIEWS = {
@@ -68,7 +73,24 @@ def reconcile(args: Namespace) -> None:
     """Compare each file of a JSON-lines folder with the archive, to see which may be expired."""
     spark = options.session_from(args)
     archived = read_parquet(spark, args.archive, "readings")
-    _deliver(reconcile_files(read_files(spark, args.input), archived), args)
+    _deliver(reconcile_folder(args.input, archived), args)
+
+
+def inspect(args: Namespace) -> None:
+    """List the files of a JSON-lines folder with their modification time, size and records."""
+    report = summarise_flushes if args.by_flush else list_files
+    _deliver(report(options.session_from(args), args.input), args)
+
+
+def trace(args: Namespace) -> None:
+    """Account for every post in the outputs of an earlier run; fail if one is lost or repeated."""
+    spark = options.session_from(args)
+    posts = read_parquet(spark, args.input, "device_posts")
+    folders = IngestFolders(args.records, args.quarantine, args.alert_log, checkpoint="")
+    archived = BatchTable(spark, args.archive).read()
+    if "post_id" not in archived.columns:
+        raise SystemExit("tracing needs an archive that was loaded with --post-ids")
+    _deliver(audit_run(posts, folders, archived, options.rules_from(args)), args)
 
 
 def alerts(args: Namespace) -> None:
@@ -105,11 +127,16 @@ def relabel_copy(args: Namespace) -> None:
     _deliver(relabel(_readings(args), args.target, options.rules_from(args)), args)
 
 
+def repair_clocks_copy(args: Namespace) -> None:
+    """Write a copy of the archive with misdated readings moved, and list those."""
+    _deliver(repair_clocks(_readings(args), args.target, args.max_clock_lead), args)
+
+
 def archive(args: Namespace) -> None:
     """Add the files of a JSON-lines folder to the archive, each file once."""
     spark = options.session_from(args)
     history = read_parquet(spark, args.history, "readings") if args.history else None
-    merge_folder(args.input, open_archive(spark, args.table, history))
+    merge_folder(args.input, open_archive(spark, args.table, history, post_ids=args.post_ids))
 
 
 def compact_files(args: Namespace) -> None:
@@ -159,6 +186,20 @@ def _register_audits(commands: Action) -> None:
     options.add_path(parser, "--archive", "the archive of readings, as Parquet")
     _add_delivery(parser)
 
+    parser = options.add_command(commands, "inspect", inspect)
+    options.add_path(parser, "--input", "the JSON-lines folder")
+    parser.add_argument("--by-flush", action="store_true", help="sum up each flush of ingestion")
+    _add_delivery(parser)
+
+    parser = options.add_command(commands, "trace", trace)
+    options.add_path(parser, "--input", "the posts that were ingested with --post-ids, as Parquet")
+    options.add_path(parser, "--records", "where valid posts were published")
+    options.add_path(parser, "--quarantine", "where rejected posts were kept")
+    options.add_path(parser, "--alert-log", "where abnormal posts were logged")
+    options.add_path(parser, "--archive", "the archive that was loaded with --post-ids")
+    options.add_rules(parser)
+    _add_delivery(parser)
+
     parser = options.add_command(commands, "alerts", alerts)
     options.add_path(parser, "--input", "the alert log that ingestion writes")
     options.add_path(parser, "--missing-from", "the JSON-lines folder to look for them in", False)
@@ -192,10 +233,17 @@ def _register_maintenance(commands: Action) -> None:
     options.add_rules(parser)
     _add_delivery(parser)
 
+    parser = options.add_command(commands, "repair-clocks", repair_clocks_copy)
+    _add_readings(parser)
+    options.add_path(parser, "--target", "a new folder for the corrected archive")
+    options.add_duration(parser, "--max-clock-lead", MAX_CLOCK_LEAD, "how far a clock may be ahead")
+    _add_delivery(parser)
+
     parser = options.add_command(commands, "archive", archive)
     options.add_path(parser, "--input", "the JSON-lines folder")
     options.add_path(parser, "--table", "the archive")
     options.add_path(parser, "--history", "Parquet readings to start a new archive with", False)
+    parser.add_argument("--post-ids", action="store_true", help="keep the ids that ingestion noted")
 
     parser = options.add_command(commands, "compact-files", compact_files)
     options.add_path(parser, "--input", "the JSON-lines folder, which is left as it is")

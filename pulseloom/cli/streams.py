@@ -15,7 +15,7 @@ from pulseloom.config import FLUSH_INTERVAL, TRIGGER_INTERVAL
 from pulseloom.operators.readings import without_future_records
 from pulseloom.sinks.console import DISPLAY_ROWS
 from pulseloom.sinks.json_lines import LARGE_FILES, FileLimits
-from pulseloom.sources.json_lines import stream_raw_posts, stream_records
+from pulseloom.sources.json_lines import stream_lines, stream_raw_posts, stream_records
 from pulseloom.sources.tables import read_parquet, stream_parquet
 from pulseloom.streaming.episodes import start_alert_episodes
 from pulseloom.streaming.escalations import start_escalation_watch
@@ -28,6 +28,8 @@ from pulseloom.streaming.ingestion import (
 from pulseloom.streaming.measurements import start_baseline_deviations, start_deduplication
 from pulseloom.streaming.monitor import run_monitor
 from pulseloom.streaming.profiles import run_live_display, start_closed_windows
+from pulseloom.streaming.recovery import start_recovery
+from pulseloom.streaming.resumption import start_resumed_summary
 from pulseloom.streaming.runtime import UNTIL_DRAINED, wait_for
 from pulseloom.streaming.silence import start_silence_watch
 from pulseloom.streaming.summaries import (
@@ -66,12 +68,15 @@ def register(commands: Action) -> None:
 
 def ingest(args: Namespace) -> None:
     """Validate, label and publish posts as JSON-lines files; log alerts and keep rejects."""
+    if args.post_ids and not args.parquet:
+        raise SystemExit("--post-ids needs --parquet, as raw request bodies have no ids")
     query = start_ingestion(
         _posts(args),
         _folders(args),
         rules=options.rules_from(args),
         flush_interval=_pace(args, args.flush_interval),
         file_limits=_file_limits(args),
+        origin=["post_id"] if args.post_ids else [],
     )
     wait_for(query)
 
@@ -88,6 +93,18 @@ def ingest_split(args: Namespace) -> None:
     wait_for(query)
 
 
+def recover(args: Namespace) -> None:
+    """Publish the quarantined readings that were rejected only for their form, each once."""
+    query = start_recovery(
+        _session(args),
+        args.input,
+        _folders(args),
+        rules=options.rules_from(args),
+        flush_interval=_pace(args, args.trigger),
+    )
+    wait_for(query)
+
+
 def monitor(args: Namespace) -> None:
     """Run ingestion and the live profiles together, with all their folders under one root."""
     run_monitor(
@@ -130,6 +147,14 @@ def summary(args: Namespace) -> None:
     wait_for(query)
 
 
+def resume(args: Namespace) -> None:
+    """Rebuild each patient's running summary from the archive and carry on with the live folder."""
+    spark = _session(args)
+    lines = stream_lines(spark, args.input)
+    archive = read_parquet(spark, args.archive, "readings")
+    _fill_table(start_resumed_summary, lines, args, archive=archive)
+
+
 def closed_windows(args: Namespace) -> None:
     """Append each window to a summary table once late data can no longer change it."""
     records = without_future_records(_records(args), args.max_clock_lead)
@@ -147,6 +172,14 @@ def _register_ingestion(commands: Action) -> None:
     parser = options.add_command(commands, "ingest", ingest)
     _add_ingestion(parser)
     options.add_rules(parser)
+    parser.add_argument("--post-ids", action="store_true", help="note each post's id on its record")
+
+    parser = options.add_command(commands, "recover", recover)
+    options.add_path(parser, "--input", "the quarantine that ingestion writes; it is only read")
+    _add_folders(parser)
+    options.add_rules(parser)
+    _add_trigger(parser)
+    _add_drain(parser)
 
     parser = options.add_command(commands, "ingest-split", ingest_split)
     _add_ingestion(parser)
@@ -178,6 +211,12 @@ def _register_analytics(commands: Action) -> None:
     _add_table(parser, required=False)
     _add_console(parser)
 
+    parser = options.add_command(commands, "resume", resume)
+    options.add_path(parser, "--input", "the growing JSON-lines folder that ingestion publishes")
+    options.add_path(parser, "--archive", "the archive of readings, as Parquet")
+    _add_table(parser)
+    _add_drain(parser)
+
     parser = options.add_command(commands, "closed-windows", closed_windows)
     _add_records(parser)
     _add_table(parser)
@@ -207,6 +246,10 @@ def _add_input(parser: ArgumentParser, meaning: str) -> None:
     options.add_path(parser, "--input", meaning)
     parser.add_argument("--parquet", action="store_true", help="the input is a Parquet table")
     options.add_number(parser, "--batch-files", 0, "new input files per batch; 0 for all")
+    _add_drain(parser)
+
+
+def _add_drain(parser: ArgumentParser) -> None:
     parser.add_argument("--drain", action="store_true", help="process what is waiting, then stop")
 
 
@@ -235,11 +278,15 @@ def _records(args: Namespace) -> DataFrame:
 
 def _add_ingestion(parser: ArgumentParser) -> None:
     _add_posts(parser)
+    _add_folders(parser)
+    _add_flush(parser)
+
+
+def _add_folders(parser: ArgumentParser) -> None:
     options.add_path(parser, "--records", "where valid posts are published")
     options.add_path(parser, "--quarantine", "where rejected posts are kept")
     options.add_path(parser, "--alert-log", "where abnormal posts are logged")
     options.add_path(parser, "--checkpoint", "where progress is saved")
-    _add_flush(parser)
 
 
 def _folders(args: Namespace) -> IngestFolders:
@@ -255,7 +302,7 @@ def _add_table(parser: ArgumentParser, required: bool = True) -> None:
 def _add_flush(parser: ArgumentParser) -> None:
     options.add_duration(parser, "--flush-interval", FLUSH_INTERVAL, "how often to publish files")
     megabytes = LARGE_FILES.target_bytes // options.MEGABYTE
-    options.add_number(parser, "--file-megabytes", megabytes, "per file, if it were compressed")
+    options.add_number(parser, "--file-megabytes", megabytes, "size per file")
     options.add_number(parser, "--max-records-per-file", 0, "0 for no limit")
 
 

@@ -124,6 +124,25 @@ def test_commands_on_posts(run, spark, tmp_path, odd_data):
     assert "last_seen_at" in run("show --table @t3 --view silence")
 
 
+def test_tracing_and_recovery_commands(run, spark, tmp_path, odd_data):
+    posts = f"--input {odd_data}/device_posts.parquet"
+    outputs = "--records @records --alert-log @log"
+    run(f"ingest {posts} {outputs} --quarantine @bad --checkpoint @c --parquet --post-ids --drain")
+    run("archive --input @records --table @archive --post-ids")
+    traced = run(f"trace {posts} {outputs} --quarantine @bad --archive @archive")
+    assert "unaccounted_posts 0, lost_alerts 0, unarchived_files 0" in traced
+
+    ingested = len(visible_lines(tmp_path / "records"))
+    run(f"recover --input @bad {outputs} --quarantine @hopeless --checkpoint @c2 --drain")
+    recovered = len(visible_lines(tmp_path / "records")) - ingested
+    assert recovered > 0 and run("inspect --input @records").count("batch_0000000000") == 2
+
+    run("resume --input @records --archive @archive --table @summary --checkpoint @c3 --drain")
+    summary = BatchTable(spark, f"{tmp_path}/summary").read()
+    assert summary.groupBy().sum("archive_records", "live_records").first() == (ingested, recovered)
+    assert "ahead" in run(f"repair-clocks --input {odd_data}/readings.parquet --target @repaired")
+
+
 def test_a_model_prints_its_quality_without_any_logging(spark, sample_data, capsys):
     QUERIES["forecast_next_minute"](spark, str(sample_data / "sf0.001"))
     assert re.search(r"^next-minute forecast: \w+ \d", capsys.readouterr().out, re.MULTILINE)
