@@ -10,8 +10,16 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulseloom.session import overridden
 from pulseloom.storage import Location, OwnFolder
 
+# Spark saves the shuffle of rows that come from bucketed files, or from a union of such, but may
+# then read these file by file after all. Merged runs would come out in as many files as went in.
+_WHOLE_BUCKETS = {
+    "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
+    "spark.sql.unionOutputPartitioning": "false",
+}
+
 
 class SortedRuns:
     """The runs under `path`, for one writer at a time.
@@ -62,7 +70,7 @@ class SortedRuns:
         draft = OwnFolder(self._root, "_draft")
         writer = rows.repartition(self._buckets, "digest").write.option("path", draft.path)
         try:
-            with self._catalog_entry() as table:
+            with overridden(self._spark, _WHOLE_BUCKETS), self._catalog_entry() as table:
                 writer.bucketBy(self._buckets, "digest").sortBy("digest")
                 writer.saveAsTable(table, format="parquet")
             draft.move_to(self._root / name)

@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from pulseloom.llm.line_dedup import LineIndex, Run
@@ -64,3 +65,15 @@ def test_runs_merge_level_by_level_and_any_batch_can_be_repeated(spark, tmp_path
     assert [rows.first().text for rows in results] == [f"line of batch {n}" for n in "01231"]
     with pytest.raises(ValueError, match="number 4"):
         add(reopened, 6)
+
+
+def test_a_merged_run_has_one_sorted_file_per_bucket(spark, tmp_path):
+    index = LineIndex(spark, str(tmp_path), buckets=2)
+    for batch in range(2):
+        text = "\n".join(f"line {number} of batch {batch}" for number in range(30))
+        index.deduplicate(documents(spark, numbered([text], batch)), batch)
+
+    (run,) = index.runs()
+    files = [pq.read_table(path)["digest"].to_pylist() for path in tmp_path.glob("*/*.parquet")]
+    assert run.level == 1 and len(files) == 2 and sum(map(len, files)) == 60
+    assert all(digests == sorted(digests) for digests in files)
