@@ -71,6 +71,20 @@ class DigestIndex:
             "digest",
         )
 
+    def compacted(self, path: str, buckets: int | None = None) -> "DigestIndex":
+        """A copy under the new `path` with one file per bucket, to be used from now on.
+
+        Every batch adds a file to each bucket, so do this now and then, with more `buckets` as the
+        corpus grows. This index is left as it is. The copy knows all its texts but not the names of
+        its batches, so finish a failed batch first: given to the copy, it would return no rows.
+        """
+        entries = self.entries()
+        copy = DigestIndex(entries.sparkSession, path, buckets)
+        if copy._runs.names():
+            raise ValueError("compaction needs an empty index to write to")
+        copy._runs.write("compacted", entries)
+        return copy
+
     def _append(self, digests: DataFrame, batch: int | str) -> DataFrame:
         """Add the batch's unseen digests, unless that was done before, and return their entries."""
         name = f"batch-{batch}"

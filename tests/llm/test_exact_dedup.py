@@ -59,6 +59,23 @@ def test_the_index_outlives_its_job_and_a_repeated_batch_changes_nothing(spark,
     assert survivors(numbered(["", "C", "d"], 20), 3) == [22]
 
 
+@pytest.mark.parametrize("buckets", [2, 3])
+def test_a_compacted_copy_has_one_file_per_bucket_and_forgets_no_text(spark, tmp_path, buckets):
+    def texts(first, end):
+        return documents(spark, numbered([f"text {n}" for n in range(first, end)], first))
+
+    index = DigestIndex(spark, f"{tmp_path}/old", buckets=2)
+    for batch in range(3):
+        index.deduplicate(texts(20 * batch, 20 * batch + 20), batch)
+    copy = index.compacted(f"{tmp_path}/new", buckets)
+
+    assert len(list(tmp_path.glob("new/*/*.parquet"))) == buckets
+    assert_same_rows(copy.entries(), index.entries())
+    assert [row.doc_id for row in copy.deduplicate(texts(0, 61), 3).collect()] == [60]
+    with pytest.raises(ValueError, match="empty index"):
+        index.compacted(f"{tmp_path}/old")
+
+
 def test_stored_digests_are_merged_where_they_lie(spark, tmp_path, capsys):
     def digests(first, end):
         return spark.range(first, end).select(F.col("id").cast("string").alias("digest"))
