@@ -18,7 +18,10 @@ DAILY_FILES = FileLimits(target_bytes=4_000_000)
 
 
 def summarise_flushes(spark: SparkSession, folder: str) -> DataFrame:
-    """Per `flush_no` of a published folder: its records, patients, event times and file sizes."""
+    """Per `flush_no` of a published folder: its records, patients, event times and file sizes.
+
+    Files that ingestion did not name are left out. Jobs that share a folder also share numbers.
+    """
     flush = flush_no(F.col("file_name")).alias("flush_no")
     contents = (
         with_record(read_lines(spark, folder))
