@@ -95,7 +95,9 @@ def _repeats(docs: DataFrame, settings: PassageSettings) -> DataFrame:
 
     settled = aligned.where(is_original).select(_EXCERPT)
     settled = settled.union(near.select("key.doc_id", "start", "end"))
-    suspects = store(_excerpts(docs, _unsettled(matches, settled, settings)), "suspects")
+    unsettled = store(_unsettled(matches, settled, settings), "unsettled")
+    suspected = _with_originals(unsettled, aligned.where(~is_original), settings)
+    suspects = store(_excerpts(docs, suspected), "suspects")
     return near.unionByName(_exact_repeats(suspects, settings.min_words))
 
 
@@ -195,6 +197,19 @@ def _unsettled(matches: DataFrame, settled: DataFrame, settings: PassageSettings
     )
 
 
+def _with_originals(spans: DataFrame, aligned: DataFrame, settings: PassageSettings) -> DataFrame:
+    """The `spans` and the places that they are aligned with, which an exact copy needs to match."""
+    links = aligned.withColumnsRenamed({"start": "link_start", "end": "link_end"})
+    originals = spans.join(unbounded(links), "doc_id").select(
+        F.col("source_id").alias("doc_id"),
+        F.greatest(F.greatest("start", "link_start") + F.col("shift"), F.lit(0)).alias("start"),
+        (F.least("end", "link_end") + F.col("shift")).alias("end"),
+    )
+    long_enough = originals.where(F.col("end") - F.col("start") >= settings.min_words)
+    merged = spans.unionByName(long_enough).groupBy("doc_id").agg(intervals.merged().alias("spans"))
+    return merged.select("doc_id", F.inline("spans"))
+
+
 def _excerpts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The words of each wanted span as `text`, with the `key` of their document."""
 

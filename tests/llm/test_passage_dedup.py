@@ -29,6 +29,11 @@ def removed_positions(row) -> set[int]:
     return {position for start, end in row.spans for position in range(start, end)}
 
 
+def cuts_in(spark, texts: list[str]) -> dict[int, tuple]:
+    result = remove_repeated_passages(documents(spark, numbered(texts))).collect()
+    return {row.doc_id: (row.spans, row.source_ids) for row in result if row.spans}
+
+
 def test_every_long_enough_passage_lies_in_exactly_one_window_which_holds_its_least_hash():
     chance, lengths = np.random.default_rng(6), [0, 5, 6, 80, 0, 90, 60]
     values = [chance.integers(0, 10**9, 91), chance.integers(0, 4, 90), np.zeros(60, int)]
@@ -87,6 +92,15 @@ def test_exact_and_near_repeats_are_cut_and_everything_else_stays(spark):
     assert {row.text for row in result if not row.spans} <= {row["text"] or "" for row in rows}
 
 
+def test_an_exact_copy_is_cut_although_its_original_has_some_of_it_in_a_heading(spark):
+    texts = []
+    for label in "pqrstu":
+        passage = unique_words(label, 60)
+        heading = " ".join(passage.split()[28:33])
+        texts += [f"{heading} {unique_words(f'{label}x', 11)} {passage}", passage]
+    assert cuts_in(spark, texts) == {n: ([(0, 60)], [n - 1]) for n in range(1, 12, 2)}
+
+
 def test_a_passage_that_most_documents_share_stays_in_the_first_only(spark):
     texts = [f"{unique_words(f'own{n}x', n % 40)} {unique_words('p', 55)}" for n in range(600)]
     result = remove_repeated_passages(documents(spark, numbered(texts))).collect()
