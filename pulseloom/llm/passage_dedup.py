@@ -7,9 +7,12 @@
 3. The first place with a min-hash need not be one with the whole passage. So where the windows of
    all functions are shared and step 2 has settled nothing, all holders compare fingerprints. Thus
    a passage that several documents hold exactly stays in at most one.
+4. Where `min_agreeing` windows have earlier holders and words are still uncut, the shingles of all
+   those holders are indexed. A passage with enough known shingles is compared with more and more of
+   the places that hold one of its ends, until it is cut or none is left.
 
-No step lists the pairs of a passage's holders, so the work is linear in their number. Positions
-count words from 0, and ends are exclusive. Case and spacing are ignored.
+Only a passage that is made of common phrases and yet resembles no earlier one meets all their
+holders. Positions count words from 0, and ends are exclusive. Case and spacing are ignored.
 """
 
 from dataclasses import dataclass
@@ -32,6 +35,10 @@ _PAGE_WORDS = 16
 _LAST_POSITION = 2**31 - 1
 _EXCERPT = ["doc_id", "start", "end"]
 
+# How many further holders the first pass tries, and by what factor each pass widens the search.
+_FIRST_REACH = 4
+_WIDENING = 32
+
 
 @dataclass(frozen=True)
 class PassageSettings:
@@ -52,6 +59,15 @@ class PassageSettings:
     def min_shingles(self) -> int:
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def max_shingles(self) -> int:
+        """Over how many shingles `min_shingles` shared ones can be spread and still be similar."""
+        return int(self.min_shingles / self.threshold) + 1
+
+    @property
+    def max_words(self) -> int:
+        return self.max_shingles + self.shingle_words - 1
+
 
 def remove_repeated_passages(
     docs: DataFrame, settings: PassageSettings = PassageSettings()
@@ -93,12 +109,18 @@ def _repeats(docs: DataFrame, settings: PassageSettings) -> DataFrame:
     is_original = F.col("doc_id") == F.col("source_id")
     near = store(_near_repeats(docs, aligned.where(~is_original), settings), "near-repeats")
 
-    settled = aligned.where(is_original).select(_EXCERPT)
-    settled = settled.union(near.select("key.doc_id", "start", "end"))
+    cut = near.select("key.doc_id", "start", "end")
+    settled = aligned.where(is_original).select(_EXCERPT).union(cut)
     unsettled = store(_unsettled(matches, settled, settings), "unsettled")
     suspected = _with_originals(unsettled, aligned.where(~is_original), settings)
-    suspects = store(_excerpts(docs, suspected), "suspects")
-    return near.unionByName(_exact_repeats(suspects, settings.min_words))
+    wanted = suspected.withColumn("exact", F.lit(True)).unionByName(
+        _uncut_and_holders(matches, cut, settings).withColumn("exact", F.lit(False))
+    )
+    suspects = store(_excerpts(docs, wanted), "suspects")
+    exact = _exact_repeats(suspects.where("exact"), settings.min_words).groupBy("key", "source_id")
+    exact = exact.agg(intervals.merged().alias("spans")).select("*", F.inline("spans"))
+    found = near.unionByName(store(exact.drop("spans"), "exact-repeats"))
+    return _with_further_repeats(found, suspects.where(~F.col("exact")), settings)
 
 
 def _matched_windows(docs: DataFrame, settings: PassageSettings) -> DataFrame:
@@ -145,8 +167,7 @@ def _by_place(matched: DataFrame) -> DataFrame:
     shift = F.col("source_anchor") - F.col("anchor")
     can_align = (F.col("doc_id") != F.col("source_id")) | ((shift == 0) & F.col("is_unique"))
     place = ["doc_id", "source_id", shift.alias("shift"), can_align.alias("can_align")]
-    gathered = matched.groupBy(place).agg(intervals.gathered("min_hash").alias("windows"))
-    return gathered.withColumn("windows", F.arrays_zip("windows.start", "windows.end"))
+    return matched.groupBy(place).agg(intervals.gathered("min_hash").alias("windows"))
 
 
 def _alignments(matches: DataFrame, settings: PassageSettings) -> DataFrame:
@@ -219,7 +240,8 @@ def _excerpts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
         return F.transform("spans", excerpt)
 
-    spans = wanted.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    fields = F.struct(*wanted.drop("doc_id").columns)
+    spans = wanted.groupBy("doc_id").agg(F.collect_set(fields).alias("spans"))
     return (
         join_lookup(unbounded(docs), spans, ["doc_id"])
         .select("doc_id", document_key(), task_text(), "spans")
@@ -245,6 +267,230 @@ def _exact_repeats(excerpts: DataFrame, min_words: int) -> DataFrame:
     return held.where(F.col("key.doc_id") > F.col("source_id"))
 
 
+def _uncut_and_holders(matches: DataFrame, cut: DataFrame, settings: PassageSettings) -> DataFrame:
+    """The spans of passages that may still be near repeats, and of all their possible sources."""
+    overhang, agreeing = settings.max_words - 1, settings.min_agreeing
+
+    def is_needed(window: Column) -> Column:
+        return F.exists("spans", lambda span: (span.start < window.end) & (window.start < span.end))
+
+    inside = cut.withColumn("end", F.col("end") - overhang).where(F.col("start") < F.col("end"))
+    outside = intervals.gaps(F.coalesce("cut", F.array()), F.lit(_LAST_POSITION))
+    shared = intervals.overlaps(F.col("windows"), agreeing)
+    uncut = store(
+        matches.where(F.col("source_id") < F.col("doc_id"))
+        .groupBy("doc_id")
+        .agg(F.flatten(F.collect_list("windows")).alias("windows"))
+        .where(F.size("windows") >= agreeing)
+        .join(inside.groupBy("doc_id").agg(intervals.merged().alias("cut")), "doc_id", "left")
+        .withColumn("spans", intervals.overlaps(F.concat(shared, outside), 2))
+        .select("doc_id", "spans", F.filter("windows", is_needed).min_hash.alias("hashes")),
+        "uncut",
+    )
+    needed = uncut.select("doc_id", F.explode("hashes").alias("min_hash"))
+    needed = needed.groupBy("min_hash").agg(F.max("doc_id").alias("last_id"))
+    holders = (
+        join_lookup(matches.select("doc_id", F.inline("windows")), needed, ["min_hash"])
+        .where(F.col("doc_id") < F.col("last_id"))
+        .groupBy("doc_id")
+        .agg(intervals.overlaps(intervals.gathered("min_hash"), agreeing).alias("spans"))
+    )
+    return (
+        holders.union(uncut.select("doc_id", "spans"))
+        .select("doc_id", F.inline("spans"))
+        .withColumn("end", F.col("end") + overhang)
+        .groupBy("doc_id")
+        .agg(intervals.merged().alias("spans"))
+        .select("doc_id", F.inline("spans"))
+    )
+
+
+def _with_further_repeats(
+    found: DataFrame, excerpts: DataFrame, settings: PassageSettings
+) -> DataFrame:
+    """`found`, and the passages beyond it that are similar to one in an excerpt of a smaller id."""
+
+    def placed(texts: list[str]) -> tuple[np.ndarray, Arrays]:
+        shingles = arrays.shingles(texts, settings.shingle_words)
+        firsts = np.flatnonzero(arrays.changes(shingles.values) | arrays.changes(shingles.owners))
+        rows, lengths = shingles.owners[firsts], np.diff(firsts, append=len(shingles.values))
+        low = firsts - shingles.bounds[rows]
+        return rows, (shingles.values[firsts].view(np.int64), low, low + lengths - 1)
+
+    # From here on, positions count from the `origin` of their excerpt. A word that is said over
+    # and over gives one place from `low` to `high`, or two such runs would meet at every shift.
+    number = F.monotonically_increasing_id().alias("excerpt")
+    excerpts = excerpts.select("doc_id", "key", F.col("start").alias("origin"), "text", number)
+    excerpts = store(excerpts, "numbered-excerpts")
+    schema = "shingle bigint, low int, high int"
+    places = flat_map_texts(excerpts, placed, schema, ["doc_id", "excerpt"])
+    probes = store(_probes(places, excerpts, found, settings), "probes")
+    if probes.isEmpty():
+        return found
+
+    # Lots put a common shingle's holders in order without sorting them in one task.
+    lot = F.pmod(F.xxhash64("doc_id"), F.col("holders"))
+    others = probes.select(F.col("other").alias("shingle")).dropna()
+    sought = (
+        probes.unionByName(others, allowMissingColumns=True)
+        .groupBy("shingle")
+        .agg(*(F.max(name).alias(name) for name in ("first_id", "holders")))
+    )
+    sources = join_lookup(places, sought, ["shingle"]).select(
+        "shingle",
+        F.col("doc_id").alias("source_id"),
+        F.col("excerpt").alias("source"),
+        "low",
+        "high",
+        F.when(F.col("doc_id") == F.col("first_id"), 0).otherwise(lot).alias("lot"),
+    )
+    sources, tried, reach = store(sources, "sources"), 0, _FIRST_REACH
+    while not probes.isEmpty():
+        drawn = sources.where(F.col("lot").between(tried, reach - 1))
+        pairs = _pairs(probes, drawn, sources, settings)
+        found = found.unionByName(store(_verified(pairs, excerpts, settings), "further-repeats"))
+        left = _with_cuts(probes.where(F.col("holders") > reach), found)
+        probes = store(left.where(~_is_cut(F.col("start"), F.col("end"))).drop("cut"), "probes")
+        tried, reach = reach, reach * _WIDENING
+    return found
+
+
+def _probes(
+    places: DataFrame, excerpts: DataFrame, found: DataFrame, settings: PassageSettings
+) -> DataFrame:
+    """Per uncut passage from `start` to `end`, shingles of which any source must hold one."""
+    index = places.groupBy("shingle").agg(
+        F.min("doc_id").alias("first_id"), F.count("*").alias("holders")
+    )
+    fields = ["place", "low", "high", "holders", "shingle", "first_id"]
+    known = (
+        join_lookup(places, index.where(F.col("holders") > 1), ["shingle"])
+        .where(F.col("first_id") < F.col("doc_id"))
+        .withColumn("place", F.explode(F.sequence("low", "high")))
+        .groupBy("excerpt")
+        .agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("known"))
+        .where(F.size("known") / settings.min_shingles >= settings.threshold)
+    )
+    origins, ends = excerpts.drop("text"), _rarer_ends(F.col("known"), settings)
+    joined = known.join(unbounded(_with_cuts(origins, found)), "excerpt")
+    return joined.select(*origins.columns, F.inline(ends))
+
+
+def _rarer_ends(known: Column, settings: PassageSettings) -> Column:
+    """For each uncut passage with enough `known` shingles, its first or its last.
+
+    A source shares both ends of a passage, so looking up the one with fewer holders loses nothing.
+    One first shingle serves all the passages that start with it. Where just one shingle can be
+    the `other` end, it is named too.
+    """
+    width, longest = settings.min_shingles, settings.max_shingles
+    fewest = max(int(width * settings.threshold), 1)
+
+    def from_first(first: Column, index: Column) -> Column:
+        def probe(own: Column, others: Column, last_place: Column) -> Column:
+            return F.struct(
+                *(own[name].alias(name) for name in ("shingle", "holders", "first_id")),
+                F.lit(own is first).alias("opens"),
+                (own.high if own is first else own.low).alias("place"),
+                F.when(F.size(F.array_distinct(others)) == 1, others[0]).alias("other"),
+                first.place.alias("start"),
+                (last_place + settings.shingle_words).alias("end"),
+            )
+
+        def is_open(last_place: Column) -> Column:
+            return ~_is_cut(first.place, last_place + settings.shingle_words)
+
+        def can_end(last: Column, step: Column) -> Column:
+            length, shared = last.place - first.place + 1, F.least(fewest + step, F.lit(width))
+            return (length >= width) & (shared / length >= settings.threshold) & is_open(last.place)
+
+        def rarer(lasts: Column) -> Column:
+            def is_rare(last: Column) -> Column:
+                return last.holders * F.size(lasts) < first.holders
+
+            rare, rest = F.filter(lasts, is_rare), F.filter(lasts, lambda last: ~is_rare(last))
+            groups = F.filter(F.array(rest), lambda group: F.size(group) > 0)
+            return F.concat(
+                F.transform(rare, lambda last: probe(last, F.array(first.shingle), last.place)),
+                F.transform(groups, lambda its: probe(first, its.shingle, F.array_max(its.place))),
+            )
+
+        lasts = F.filter(F.slice(known, index + fewest, longest - fewest + 1), can_end)
+        is_dense = F.get(known, index + fewest - 1).place - first.place < longest
+        furthest = F.least(first.place + longest - 1, F.element_at(known, -1).place)
+        return F.when(is_dense & is_open(furthest), let(lasts, rarer)).otherwise(F.array())
+
+    return F.flatten(F.transform(known, from_first))
+
+
+def _with_cuts(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """Add as `cut` the spans `found` in the document of each row."""
+    cuts = found.groupBy("key").agg(intervals.merged().alias("cut"))
+    return rows.join(unbounded(cuts), "key", "left").withColumn("cut", F.coalesce("cut", F.array()))
+
+
+def _is_cut(start: Column, end: Column) -> Column:
+    start, end = F.col("origin") + start, F.col("origin") + end
+    return F.exists("cut", lambda span: (span.start <= start) & (end <= span.end))
+
+
+def _pairs(
+    probes: DataFrame, drawn: DataFrame, sources: DataFrame, settings: PassageSettings
+) -> DataFrame:
+    """Passages and their `shift` to each earlier `drawn` place that can hold both their ends."""
+    start, end, place, opens = map(F.col, ("start", "end", "place", "opens"))
+    extent = F.col("high") - F.col("low")
+    # Of a run of one word, a passage takes only as much as its source has.
+    first = F.least(F.greatest(start, place - extent), end - settings.min_words)
+    last = F.least(end, place + extent + settings.shingle_words)
+    passage = [
+        (F.when(opens, F.col("high")).otherwise(F.col("low")) - place).alias("shift"),
+        F.when(opens, first).otherwise(start).alias("start"),
+        F.when(opens, end).otherwise(F.greatest(last, start + settings.min_words)).alias("end"),
+    ]
+    probes = probes.groupBy("doc_id", "excerpt", "shingle", "place", "opens", "other").agg(
+        F.min("start").alias("start"), F.max("end").alias("end")
+    )
+    loose, tied = (
+        probes.where(kind).join(unbounded(drawn), "shingle").where("source_id < doc_id")
+        for kind in (F.col("other").isNull(), F.col("other").isNotNull())
+    )
+    held = sources.select("source", F.col("shingle").alias("other"))
+    pairs = loose.unionByName(tied.join(unbounded(held), held.columns, "semi"))
+    return pairs.select("excerpt", "source_id", "source", *passage)
+
+
+def _verified(pairs: DataFrame, excerpts: DataFrame, settings: PassageSettings) -> DataFrame:
+    """What is similar in passages and the places in which their probes were found."""
+
+    def words(start: Column, end: Column) -> Column:
+        span = F.struct(F.greatest(start, F.lit(0)).alias("start"), end.alias("end"))
+        return F.concat_ws(" ", intervals.within(F.col("words"), span))
+
+    excerpts = excerpts.withColumn("words", F.split("text", " ")).drop("text")
+    start, end, shift = F.col("start"), F.col("end"), F.col("shift")
+    # A margin allows for inserted words, but misleads if it repeats a phrase of the passage.
+    margins = [words(start + shift - size, end + shift + _PAGE_WORDS) for size in (0, _PAGE_WORDS)]
+    neighbours = F.floor(start / (2 * settings.max_words))
+    compared = (
+        pairs.groupBy("excerpt", "source_id", "source", "shift", neighbours.alias("neighbours"))
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .join(unbounded(excerpts.select(F.col("excerpt").alias("source"), "words")), "source")
+        .withColumn("source_text", F.explode(F.array_distinct(F.array(*margins))))
+        .drop("words")
+        .join(unbounded(excerpts), "excerpt")
+        .withColumns({"text": words(start, end), "start": F.col("origin") + start})
+    )
+    similar = flat_map_texts(
+        compared,
+        lambda *columns: _similar_spans(*columns, settings),
+        "start int, end int",
+        keep=["key", "source_id"],
+        arguments=["source_text", "start"],
+    )
+    return similar.groupBy("key", "start", "end").agg(F.min("source_id").alias("source_id"))
+
+
 def _similar_spans(
     texts: list[str], sources: list[str], starts: list[int], settings: PassageSettings
 ) -> tuple[np.ndarray, Arrays]:

@@ -101,6 +101,20 @@ def test_an_exact_copy_is_cut_although_its_original_has_some_of_it_in_a_heading(
     assert cuts_in(spark, texts) == {n: ([(0, 60)], [n - 1]) for n in range(1, 12, 2)}
 
 
+def test_a_near_repeat_is_cut_however_many_documents_held_its_fragments_first(spark):
+    passage = unique_words("p", 80)
+    parts = [" ".join(passage.split()[start : start + 20]) for start in range(0, 70, 10)]
+    texts = [f" {unique_words(f'own{n}x', 3)} ".join(parts) for n in range(200)]
+    texts += [f"{unique_words('f', 20)} {passage}", f"{edited(passage, 40)} tail"]
+    assert cuts_in(spark, texts) == {201: ([(0, 80)], [200])}
+
+
+def test_a_near_repeat_of_a_near_repeat_is_cut_although_it_is_unlike_the_original(spark):
+    passage = unique_words("p", 54)
+    cuts = cuts_in(spark, [passage, edited(passage, 20), edited(passage, 20, 30)])
+    assert cuts == {1: ([(0, 54)], [0]), 2: ([(0, 54)], [1])}
+
+
 def test_a_passage_that_most_documents_share_stays_in_the_first_only(spark):
     texts = [f"{unique_words(f'own{n}x', n % 40)} {unique_words('p', 55)}" for n in range(600)]
     result = remove_repeated_passages(documents(spark, numbered(texts))).collect()
