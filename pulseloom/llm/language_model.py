@@ -6,6 +6,9 @@ add up to the document's score. Words are the runs between ASCII white space, as
 Both the vocabulary and the network learn from every word of the corpus. Training runs in rounds
 over disjoint shares of the documents: each partition improves its own copy of the weights, and the
 copies are averaged. A lost task repeats only its part of one round.
+
+Only the counts of the most frequent words are broadcast. Those of all others are joined from a
+table, so every word is scored by its own count.
 """
 
 from collections.abc import Iterator, Sequence
@@ -20,8 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseloom.llm import window_network as network
-from pulseloom.llm.arrays import Ragged, word_hashes
-from pulseloom.llm.corpus import store
+from pulseloom.llm.arrays import Ragged, bounds_of, word_hashes
+from pulseloom.llm.corpus import store, unbounded
 from pulseloom.llm.tasks import (
     Arrays,
     Batches,
@@ -31,6 +34,7 @@ from pulseloom.llm.tasks import (
     task_text,
     text_chunks,
 )
+from pulseloom.storage import scratch_folder, write_table
 
 # Word 0 stands for all words outside the vocabulary; the others are numbered by frequency.
 _RARE = 0
@@ -40,14 +44,18 @@ _OWN_OUTPUTS = network.OUTPUTS * 3 // 4
 _SEGMENT_WORDS = 32
 _SEGMENTS_PER_STEP = 96
 
+_COUNTS = "word bigint, seen bigint"
+# Logarithms are added up as whole multiples of this, so that the order of the rows has no effect.
+_LOG_UNIT = 2.0**-30
+
 
 @dataclass(frozen=True)
 class TrainingSettings:
     """How a model is trained.
 
     Attributes:
-        vocabulary_size: how many of the most frequent words have a probability of their own. It
-            bounds what is broadcast, at 16 bytes a word.
+        vocabulary_size: how many of the most frequent words the network is given. It bounds what
+            is broadcast, at 16 bytes a word.
         rounds: how often the partitions' weights are averaged in each of the `epochs`.
     """
 
@@ -63,18 +71,22 @@ class WordCounts:
     """The `hashes` and `counts` of the most frequent words in order, and the totals of the rest.
 
     The first few hundred words are outputs of the network. Rarer ones share an output with words
-    of like frequency and divide its probability by their counts. All other words divide theirs
-    evenly, with one share to spare for words never seen.
+    of like frequency and divide its probability by their counts. All other words divide one
+    output in the same way, with a count of one to spare for words never seen. Their counts are in
+    the Parquet table at `path`; without one, each of them counts as seen once.
     """
 
     hashes: np.ndarray
     counts: np.ndarray
     rare_words: int
     rare_count: int
+    path: str | None = None
 
     def numbers(self, texts: Sequence[str]) -> Ragged:
         """The number of each word of each text."""
-        words = word_hashes(texts)
+        return self.numbers_of(word_hashes(texts))
+
+    def numbers_of(self, words: Ragged) -> Ragged:
         return Ragged(self._index.get_indexer(words.values.view(np.int64)) + 1, words.bounds)
 
     @cached_property
@@ -92,9 +104,12 @@ class WordCounts:
 
     @cached_property
     def log_shares_of_output(self) -> np.ndarray:
-        """For each word number, the log-probability of the word given its output."""
+        """For each word number, the log-probability of the word given its output.
+
+        That of word 0 holds for a word seen once.
+        """
         shares = self._shares / self.output_shares[self.outputs]
-        shares[_RARE] /= self.rare_words + 1
+        shares[_RARE] /= self.rare_count + 1
         return np.log(shares)
 
     @cached_property
@@ -115,8 +130,14 @@ class MaskedModel:
     weights: np.ndarray
 
     def word_scores(self, texts: Sequence[str]) -> Ragged:
-        """The natural logarithm of each word's probability given its neighbours."""
-        numbers = self.vocabulary.numbers(texts)
+        """The natural logarithm of each word's probability given its neighbours.
+
+        No table is read here: a word outside the vocabulary is taken as seen once, and `score` adds
+        the logarithm of its count.
+        """
+        return self._scores(self.vocabulary.numbers(texts))
+
+    def _scores(self, numbers: Ragged) -> Ragged:
         inputs, outputs = _segments(numbers, self.vocabulary)
         predictor, scores = network.WindowNetwork(self.weights), np.zeros(outputs.shape)
         for step in _steps(np.arange(len(outputs))):
@@ -135,19 +156,32 @@ class MaskedModel:
         model = docs.sparkSession.sparkContext.broadcast(self)
 
         def totals(texts: list[str]) -> Arrays:
-            scores = model.value.word_scores(texts)
-            return scores.lengths, scores.row_sums(scores.values)
-
-        scored = map_texts(docs, totals, "n_words bigint, pseudo_log_likelihood double", keep)
+            words = word_hashes(texts)
+            numbers = model.value.vocabulary.numbers_of(words)
+            scores, is_rare = model.value._scores(numbers), numbers.values == _RARE
+            bounds = bounds_of(is_rare)[words.bounds]
+            rare, uses = Ragged(words.values[is_rare].view(np.int64), bounds).counted()
+            listed = rare.to_arrow(), Ragged(uses, rare.bounds).to_arrow()
+            return scores.lengths, scores.row_sums(scores.values), *listed
+
+        schema = "n_words bigint, pseudo_log_likelihood double, _rare array<long>, _uses array<int>"
+        scored = map_texts(docs, totals, schema, keep)
+        if self.vocabulary.path and self.vocabulary.rare_count > self.vocabulary.rare_words:
+            scored = _with_rare_counts(scored, self.vocabulary.path)
+        scored = scored.drop("_rare", "_uses")
         per_word = F.try_divide("pseudo_log_likelihood", "n_words")
         return scored.withColumn("pseudo_perplexity", F.exp(-per_word))
 
 
 def train_masked_model(
-    docs: DataFrame, settings: TrainingSettings = TrainingSettings()
+    docs: DataFrame, settings: TrainingSettings = TrainingSettings(), counts_path: str | None = None
 ) -> MaskedModel:
-    """Train on all words of `docs`. Equal settings and partitions give an equal model."""
-    vocabulary = count_words(docs, settings.vocabulary_size)
+    """Train on all words of `docs`. Equal settings and partitions give an equal model.
+
+    The model refers to a table of word counts. That lasts until the application ends, unless
+    `counts_path` names a new folder for it.
+    """
+    vocabulary = count_words(docs, settings.vocabulary_size, counts_path)
     shared_vocabulary = docs.sparkSession.sparkContext.broadcast(vocabulary)
     weights = network.initial_weights(vocabulary.output_shares, settings.seed)
     for epoch in range(settings.epochs):
@@ -161,8 +195,8 @@ def train_masked_model(
     return MaskedModel(vocabulary, weights)
 
 
-def count_words(docs: DataFrame, vocabulary_size: int) -> WordCounts:
-    """Count all words of `docs` and keep the most frequent; ties go to the smaller hash."""
+def count_words(docs: DataFrame, vocabulary_size: int, path: str | None = None) -> WordCounts:
+    """Count all words into a table and fetch the most frequent; ties go to the smaller hash."""
 
     def chunk_counts(batches: Batches) -> Batches:
         for batch in batches:
@@ -171,12 +205,30 @@ def count_words(docs: DataFrame, vocabulary_size: int) -> WordCounts:
             yield pa.record_batch(list(np.unique_counts(hashes)), names=["word", "seen"])
 
     prepare_workers(docs.sparkSession)
-    partial = docs.select(task_text()).mapInArrow(chunk_counts, "word bigint, seen bigint")
-    counts = store(partial.groupBy("word").agg(F.sum("seen").alias("seen")), "vocabulary")
+    partial = docs.select(task_text()).mapInArrow(chunk_counts, _COUNTS)
+    path = path or f"{scratch_folder(docs.sparkSession, 'vocabulary')}/rows"
+    counts = write_table(partial.groupBy("word").agg(F.sum("seen").alias("seen")), path)
     n_words, total = counts.agg(F.count("*"), F.coalesce(F.sum("seen"), F.lit(0))).first()
     frequent = _most_frequent(counts, vocabulary_size)
     hashes, seen = frequent["word"].to_numpy(), frequent["seen"].to_numpy()
-    return WordCounts(hashes, seen, n_words - len(hashes), total - int(seen.sum()))
+    return WordCounts(hashes, seen, n_words - len(hashes), total - int(seen.sum()), path)
+
+
+def _with_rare_counts(scored: DataFrame, path: str) -> DataFrame:
+    """Add to each row's likelihood the log-count of each of its `_rare` words, `_uses` times."""
+    rows = store(scored.withColumn("_row", F.monotonically_increasing_id()), "scores")
+    # The logarithm of a count of one adds nothing.
+    counts = scored.sparkSession.read.schema(_COUNTS).parquet(path).where(F.col("seen") > 1)
+    units = F.rint(F.log("seen") / _LOG_UNIT).cast("long")
+    gains = (
+        rows.select("_row", F.inline(F.arrays_zip("_rare", "_uses")))
+        .join(unbounded(counts), F.col("_rare") == F.col("word"))
+        .groupBy("_row")
+        .agg((F.sum(F.col("_uses") * units) * _LOG_UNIT).alias("_gain"))
+    )
+    total = F.col("pseudo_log_likelihood") + F.coalesce("_gain", F.lit(0.0))
+    joined = rows.join(unbounded(gains), "_row", "left")
+    return joined.withColumn("pseudo_log_likelihood", total).drop("_row", "_gain")
 
 
 def _most_frequent(counts: DataFrame, size: int) -> pa.Table:

@@ -1,5 +1,6 @@
 """The masked language model: its arithmetic, and what it learns from made-up text."""
 
+import pickle
 import random
 from collections import Counter
 
@@ -10,6 +11,7 @@ from pulseloom.llm import window_network as network
 from pulseloom.llm.arrays import word_hashes
 from pulseloom.llm.language_model import (
     MaskedModel,
+    TrainingSettings,
     WordCounts,
     count_words,
     train_masked_model,
@@ -77,6 +79,24 @@ def test_all_words_are_counted_and_the_most_frequent_are_kept(spark):
     assert found.rare_count == counts.total() - found.counts.sum()
 
 
+def test_words_beyond_the_vocabulary_are_scored_by_their_own_counts(spark):
+    counts = {"a": 500, "b": 400, "often": 300, "seldom": 7, "once": 1}
+    corpus = documents(spark, numbered(f"{word} " * count for word, count in counts.items()))
+    model = train_masked_model(corpus, TrainingSettings(vocabulary_size=2))
+    texts = [*counts, "never", "often a often seldom"]
+    docs = documents(spark, numbered(texts) * 2)
+    result = pickle.loads(pickle.dumps(model)).score(docs).collect()
+    totals = [row.pseudo_log_likelihood for row in sorted(result)]
+    assert len(totals) == 2 * len(texts) and totals[::2] == pytest.approx(totals[1::2])
+
+    scores = dict(zip(texts, totals[::2]))
+    odds = [np.exp(scores[word] - scores["once"]) for word in ("often", "seldom", "never")]
+    assert odds == pytest.approx([300, 7, 1], rel=1e-5)
+    assert np.exp([scores[word] for word in texts[:-1]]).sum() == pytest.approx(1, abs=1e-3)
+    as_if_seen_once = model.word_scores(texts[-1:]).values.sum()
+    assert scores[texts[-1]] - as_if_seen_once == pytest.approx(np.log(300 * 300 * 7), abs=1e-4)
+
+
 def test_held_out_text_in_the_learned_order_beats_the_same_words_shuffled(spark):
     def phrases(seed):
         chance = random.Random(seed)
