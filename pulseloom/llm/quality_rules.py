@@ -94,8 +94,8 @@ def common_words(
 def measure(docs: DataFrame, common: Mapping[str, Sequence[str]]) -> DataFrame:
     """Each row's counts, its `reference_lang` and its two histograms, without a shuffle.
 
-    The language is the one of which it uses the most `common` words, so a wrong or null `lang` does
-    no harm; the label only settles ties. A row whose label is not among the languages gets none.
+    The language is the one of which it uses the most `common` words, whether its `lang` is right,
+    wrong, null or not among the languages; the label only settles ties.
     """
     texts = _with_characters(docs.select("doc_id", "lang", whole_text().alias("text")))
     words, rarer = F.col("words"), F.col("rarer")
@@ -205,8 +205,7 @@ def _word_histogram(words: Column, common: Mapping[str, Sequence[str]]) -> Colum
             shared = F.size(F.array_intersect(language.words, used))
             return F.struct(shared, language.lang.eqNullSafe(label), language.alias("language"))
 
-        best = F.array_max(F.transform(languages, fit)).language
-        return F.when(label.isNull() | label.isin(list(common)), best)
+        return F.array_max(F.transform(languages, fit)).language
 
     def histogram(found: Column, language: Column) -> Column:
         ranks = F.transform(found, lambda word: F.array_position(language.words, word))

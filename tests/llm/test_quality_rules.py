@@ -73,6 +73,16 @@ def test_junk_is_rejected_and_prose_is_kept_whatever_its_language_label_says(spa
     assert [result[doc_id].reference_lang for doc_id in (100, 101)] == ["bb", "aa"]
 
 
+def test_a_text_under_a_rare_label_is_judged_like_one_without_a_label(spark):
+    texts = [prose(100), *map(junk, range(3))]
+    rows = numbered(map(prose, range(40)))
+    for first_id, lang in ((100, None), (200, "misspelt")):
+        rows += [document(n, text, lang) for n, text in enumerate(texts, first_id)]
+    result = {row.doc_id: row for row in apply_rules(documents(spark, rows)).collect()}
+    assert [result[200 + n].kept for n in range(4)] == [True, False, False, False]
+    assert all(result[200 + n][1:] == result[100 + n][1:] for n in range(4))
+
+
 def test_texts_are_split_once_and_never_shuffled(spark, sample_corpus, capsys):
     plan = plan_of(measure(read_documents(spark, sample_corpus), {"en": ["the"]}), capsys)
     assert "Exchange" not in plan and "Arrow" not in plan
