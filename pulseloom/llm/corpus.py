@@ -1,12 +1,13 @@
 """The documents table, and the expressions and steps that the corpus operators share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulseloom.session import overridden
-from pulseloom.storage import materialize
+from pulseloom.storage import materialize, temporary_folder, write_table
 
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -25,6 +26,15 @@ def store(rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label)
 
 
+@contextmanager
+def stored(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like `store`, for bulky rows that are needed only inside a `with` block."""
+    with temporary_folder(rows.sparkSession, label) as folder:
+        with overridden(rows.sparkSession, _FREE_SHUFFLES):
+            table = write_table(rows, f"{folder.path}/rows")
+        yield table
+
+
 def unbounded(rows: DataFrame) -> DataFrame:
     """Mark a side of a join that grows with the corpus, so that it is broadcast at no size."""
     return rows.hint("merge")

@@ -9,7 +9,7 @@
    a passage that several documents hold exactly stays in at most one.
 4. Where `min_agreeing` windows have earlier holders and words are still uncut, the shingles of all
    those holders are indexed. A passage with enough known shingles is compared with more and more of
-   the places that hold one of its ends, until it is cut or none is left.
+   the places that hold one of its probes (see `passage_probes`), until it is cut or none is left.
 
 Only a passage that is made of common phrases and yet resembles no earlier one meets all their
 holders. Positions count words from 0, and ends are exclusive. Case and spacing are ignored.
@@ -19,13 +19,24 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pulseloom.llm import arrays, intervals
 from pulseloom.llm.compact_windows import compact_windows
-from pulseloom.llm.corpus import document_key, let, split_words, store, unbounded, whole_text
-from pulseloom.llm.tasks import Arrays, flat_map_texts, task_text
+from pulseloom.llm.corpus import (
+    document_key,
+    let,
+    split_words,
+    store,
+    stored,
+    unbounded,
+    whole_text,
+)
+from pulseloom.llm.passage_probes import Known, choose_probes, close_pairs
+from pulseloom.llm.tasks import Arrays, Batches, flat_map_texts, task_text, text_chunks
 from pulseloom.operators.joins import join_lookup
 from pulseloom.storage import temporary_folder, write_table
 
@@ -39,6 +50,10 @@ _EXCERPT = ["doc_id", "start", "end"]
 _FIRST_REACH = 4
 _WIDENING = 32
 
+# How much text one task searches at a time for passage ends that lie close together.
+_TILE_BYTES = 2**21
+_ENDS = ["shingle", "other", "closer_than"]
+
 
 @dataclass(frozen=True)
 class PassageSettings:
@@ -107,7 +122,7 @@ def _repeats(docs: DataFrame, settings: PassageSettings) -> DataFrame:
     matches = _matched_windows(docs, settings)
     aligned = store(_alignments(matches, settings), "alignments")
     is_original = F.col("doc_id") == F.col("source_id")
-    near = store(_near_repeats(docs, aligned.where(~is_original), settings), "near-repeats")
+    near = _near_repeats(docs, aligned.where(~is_original), settings)
 
     cut = near.select("key.doc_id", "start", "end")
     settled = aligned.where(is_original).select(_EXCERPT).union(cut)
@@ -116,7 +131,8 @@ def _repeats(docs: DataFrame, settings: PassageSettings) -> DataFrame:
     wanted = suspected.withColumn("exact", F.lit(True)).unionByName(
         _uncut_and_holders(matches, cut, settings).withColumn("exact", F.lit(False))
     )
-    suspects = store(_excerpts(docs, wanted), "suspects")
+    numbered = _excerpts(docs, wanted).withColumn("excerpt", F.monotonically_increasing_id())
+    suspects = store(numbered, "suspects")
     exact = _exact_repeats(suspects.where("exact"), settings.min_words).groupBy("key", "source_id")
     exact = exact.agg(intervals.merged().alias("spans")).select("*", F.inline("spans"))
     found = near.unionByName(store(exact.drop("spans"), "exact-repeats"))
@@ -191,15 +207,16 @@ def _near_repeats(docs: DataFrame, aligned: DataFrame, settings: PassageSettings
     source_span = {"source_start": page_border("start", -1), "source_end": page_border("end", 2)}
     aligned, source = aligned.withColumns(source_span), ["source_id", *source_span]
     wanted = aligned.select(_EXCERPT).union(aligned.select(source))
-    excerpts = store(_excerpts(docs, wanted), "excerpts")
-    source_texts = excerpts.select(*_EXCERPT, "text").toDF(*source, "source_text")
-    return flat_map_texts(
-        aligned.join(unbounded(excerpts), _EXCERPT).join(unbounded(source_texts), source),
-        lambda *columns: _similar_spans(*columns, settings),
-        "start int, end int",
-        keep=["key", "source_id"],
-        arguments=["source_text", "start"],
-    )
+    with stored(_excerpts(docs, wanted), "excerpts") as excerpts:
+        source_texts = excerpts.select(*_EXCERPT, "text").toDF(*source, "source_text")
+        similar = flat_map_texts(
+            aligned.join(unbounded(excerpts), _EXCERPT).join(unbounded(source_texts), source),
+            lambda *columns: _similar_spans(*columns, settings),
+            "start int, end int",
+            keep=["key", "source_id"],
+            arguments=["source_text", "start"],
+        )
+        return store(similar, "near-repeats")
 
 
 def _unsettled(matches: DataFrame, settled: DataFrame, settings: PassageSettings) -> DataFrame:
@@ -319,24 +336,49 @@ def _with_further_repeats(
 
     # From here on, positions count from the `origin` of their excerpt. A word that is said over
     # and over gives one place from `low` to `high`, or two such runs would meet at every shift.
-    number = F.monotonically_increasing_id().alias("excerpt")
-    excerpts = excerpts.select("doc_id", "key", F.col("start").alias("origin"), "text", number)
-    excerpts = store(excerpts, "numbered-excerpts")
-    schema = "shingle bigint, low int, high int"
-    places = flat_map_texts(excerpts, placed, schema, ["doc_id", "excerpt"])
-    probes = store(_probes(places, excerpts, found, settings), "probes")
+    def places(rows: DataFrame) -> DataFrame:
+        schema = "shingle bigint, low int, high int"
+        return flat_map_texts(rows, placed, schema, ["doc_id", "excerpt"])
+
+    excerpts = excerpts.select("doc_id", "key", F.col("start").alias("origin"), "text", "excerpt")
+    with stored(_index(places(excerpts)).where(F.col("holders") > 1), "shingle-index") as index:
+        size = F.length("text") - F.length(F.replace("text", F.lit(" "))) + 1
+        uncut = _with_cuts(excerpts, found).where(~_is_cut(F.lit(0), size))
+        with stored(uncut, "uncut-excerpts") as uncut:
+            probes = store(_probes(places(uncut), index, uncut, settings), "probes")
     if probes.isEmpty():
         return found
 
-    # Lots put a common shingle's holders in order without sorting them in one task.
-    lot = F.pmod(F.xxhash64("doc_id"), F.col("holders"))
-    others = probes.select(F.col("other").alias("shingle")).dropna()
+    others = probes.where("closer_than IS NULL").select(F.col("other").alias("shingle")).dropna()
     sought = (
         probes.unionByName(others, allowMissingColumns=True)
         .groupBy("shingle")
         .agg(*(F.max(name).alias(name) for name in ("first_id", "holders")))
     )
-    sources = join_lookup(places, sought, ["shingle"]).select(
+    sources = store(_sources(places(excerpts), sought), "sources")
+    probes, candidates = _with_shorter_sources(probes, sources, excerpts, settings)
+    tried, reach = 0, _FIRST_REACH
+    while not probes.isEmpty():
+        drawn = candidates.where(F.col("lot").between(tried, reach - 1))
+        pairs = _pairs(probes, drawn, sources, settings)
+        found = found.unionByName(_verified(pairs, excerpts, settings))
+        left = _with_cuts(probes.where(F.col("holders") > reach), found)
+        probes = store(left.where(~_is_cut(F.col("start"), F.col("end"))).drop("cut"), "probes")
+        tried, reach = reach, reach * _WIDENING
+    return found
+
+
+def _index(places: DataFrame) -> DataFrame:
+    return places.groupBy("shingle").agg(
+        F.min("doc_id").alias("first_id"), F.count("*").alias("holders")
+    )
+
+
+def _sources(places: DataFrame, index: DataFrame) -> DataFrame:
+    """The places of the indexed shingles, each with the `lot` that says when it is tried."""
+    # Lots put a common shingle's holders in order without sorting them in one task.
+    lot = F.pmod(F.xxhash64("doc_id"), F.col("holders"))
+    return join_lookup(places, index, ["shingle"]).select(
         "shingle",
         F.col("doc_id").alias("source_id"),
         F.col("excerpt").alias("source"),
@@ -344,83 +386,133 @@ def _with_further_repeats(
         "high",
         F.when(F.col("doc_id") == F.col("first_id"), 0).otherwise(lot).alias("lot"),
     )
-    sources, tried, reach = store(sources, "sources"), 0, _FIRST_REACH
-    while not probes.isEmpty():
-        drawn = sources.where(F.col("lot").between(tried, reach - 1))
-        pairs = _pairs(probes, drawn, sources, settings)
-        found = found.unionByName(store(_verified(pairs, excerpts, settings), "further-repeats"))
-        left = _with_cuts(probes.where(F.col("holders") > reach), found)
-        probes = store(left.where(~_is_cut(F.col("start"), F.col("end"))).drop("cut"), "probes")
-        tried, reach = reach, reach * _WIDENING
-    return found
+
+
+def _with_shorter_sources(
+    probes: DataFrame, sources: DataFrame, excerpts: DataFrame, settings: PassageSettings
+) -> tuple[DataFrame, DataFrame]:
+    """Give each probe for two ends `closer_than` some distance a shingle of its own.
+
+    Its holders are the places that have both ends that close. They are searched once, however many
+    copies of a passage ask for them.
+    """
+    asking = probes.where(F.col("closer_than").isNotNull())
+    if asking.isEmpty():
+        return probes, sources
+
+    wishes = store(asking.select("first_id", *_ENDS).distinct(), "wishes")
+    holders = (
+        join_lookup(sources, wishes.select("shingle", "first_id").distinct(), ["shingle"])
+        .select("first_id", F.col("source").alias("excerpt"))
+        .distinct()
+        .join(unbounded(excerpts.select("doc_id", "excerpt", "text")), "excerpt")
+    )
+    with stored(holders, "holders") as holders:
+        close = store(_close_ends(holders, wishes, settings.shingle_words), "shorter-sources")
+    index = _index(close)
+    renamed = asking.withColumn("shingle", F.xxhash64(*_ENDS)).drop("other", "first_id", "holders")
+    probes = probes.where(F.col("closer_than").isNull()).unionByName(
+        join_lookup(renamed, index, ["shingle"]), allowMissingColumns=True
+    )
+    return store(probes, "probes"), sources.unionByName(store(_sources(close, index), "sources"))
+
+
+def _close_ends(holders: DataFrame, wishes: DataFrame, shingle_words: int) -> DataFrame:
+    """The places in the texts of `holders` that fulfil one of the `wishes` of their `first_id`."""
+
+    def search(texts: pa.Table, wanted: pa.Table) -> pa.Table:
+        ends, found = [wanted[name].to_numpy() for name in _ENDS], []
+        for chunk in text_chunks(texts.combine_chunks().to_batches()):
+            hashes = arrays.shingles(chunk["text"].to_pylist(), shingle_words)
+            shingles = arrays.Ragged(hashes.values.view(np.int64), hashes.bounds)
+            places, pairs = close_pairs(shingles, *ends)
+            rows = shingles.owners[places]
+            low = (places - shingles.bounds[rows]).astype(np.int32)
+            ids = {name: chunk[name].take(rows).cast("int64") for name in ("doc_id", "excerpt")}
+            found.append(pa.table({"shingle": wanted["name"].take(pairs), **ids, "low": low}))
+        return pa.concat_tables(found)
+
+    tile_count = F.ceil(F.sum(F.octet_length("text")) / _TILE_BYTES).alias("tiles")
+    tiled = join_lookup(holders, holders.groupBy("first_id").agg(tile_count), ["first_id"])
+    tiled = tiled.withColumn("tile", F.pmod(F.xxhash64("excerpt"), F.col("tiles")))
+    tiles = tiled.select("first_id", "tile").distinct().toDF("tile_id", "tile_no")
+    wishes = wishes.withColumnRenamed("first_id", "tile_id").join(unbounded(tiles), "tile_id")
+    return (
+        tiled.groupBy("first_id", "tile")
+        .cogroup(wishes.withColumn("name", F.xxhash64(*_ENDS)).groupBy(tiles.columns))
+        .applyInArrow(search, "shingle bigint, doc_id bigint, excerpt bigint, low int")
+        .withColumn("high", F.col("low"))
+    )
 
 
 def _probes(
-    places: DataFrame, excerpts: DataFrame, found: DataFrame, settings: PassageSettings
+    places: DataFrame, index: DataFrame, excerpts: DataFrame, settings: PassageSettings
 ) -> DataFrame:
-    """Per uncut passage from `start` to `end`, shingles of which any source must hold one."""
-    index = places.groupBy("shingle").agg(
-        F.min("doc_id").alias("first_id"), F.count("*").alias("holders")
-    )
-    fields = ["place", "low", "high", "holders", "shingle", "first_id"]
+    """Per uncut passage from `start` to `end`, shingles of which any source must hold one.
+
+    A shingle `opens` its passage, or ends it; null stands for one in between.
+    """
+    fields = ["low", "high", "holders", "shingle", "first_id"]
     known = (
-        join_lookup(places, index.where(F.col("holders") > 1), ["shingle"])
+        places.join(unbounded(index), "shingle")
         .where(F.col("first_id") < F.col("doc_id"))
-        .withColumn("place", F.explode(F.sequence("low", "high")))
+        .repartition("excerpt")
         .groupBy("excerpt")
-        .agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("known"))
-        .where(F.size("known") / settings.min_shingles >= settings.threshold)
+        .agg(
+            F.collect_list(F.struct(*fields)).alias("known"),
+            F.sum(F.col("high") - F.col("low") + 1).alias("size"),
+        )
+        .where(F.col("size") / settings.min_shingles >= settings.threshold)
+    )
+    kept = excerpts.drop("text", "cut").schema
+    added = StructType.fromDDL(
+        "shingle bigint, holders bigint, first_id bigint, opens boolean, place int, other bigint, "
+        "closer_than int, start int, end int"
     )
-    origins, ends = excerpts.drop("text"), _rarer_ends(F.col("known"), settings)
-    joined = known.join(unbounded(_with_cuts(origins, found)), "excerpt")
-    return joined.select(*origins.columns, F.inline(ends))
-
-
-def _rarer_ends(known: Column, settings: PassageSettings) -> Column:
-    """For each uncut passage with enough `known` shingles, its first or its last.
 
-    A source shares both ends of a passage, so looking up the one with fewer holders loses nothing.
-    One first shingle serves all the passages that start with it. Where just one shingle can be
-    the `other` end, it is named too.
-    """
-    width, longest = settings.min_shingles, settings.max_shingles
-    fewest = max(int(width * settings.threshold), 1)
-
-    def from_first(first: Column, index: Column) -> Column:
-        def probe(own: Column, others: Column, last_place: Column) -> Column:
-            return F.struct(
-                *(own[name].alias(name) for name in ("shingle", "holders", "first_id")),
-                F.lit(own is first).alias("opens"),
-                (own.high if own is first else own.low).alias("place"),
-                F.when(F.size(F.array_distinct(others)) == 1, others[0]).alias("other"),
-                first.place.alias("start"),
-                (last_place + settings.shingle_words).alias("end"),
-            )
-
-        def is_open(last_place: Column) -> Column:
-            return ~_is_cut(first.place, last_place + settings.shingle_words)
-
-        def can_end(last: Column, step: Column) -> Column:
-            length, shared = last.place - first.place + 1, F.least(fewest + step, F.lit(width))
-            return (length >= width) & (shared / length >= settings.threshold) & is_open(last.place)
-
-        def rarer(lasts: Column) -> Column:
-            def is_rare(last: Column) -> Column:
-                return last.holders * F.size(lasts) < first.holders
-
-            rare, rest = F.filter(lasts, is_rare), F.filter(lasts, lambda last: ~is_rare(last))
-            groups = F.filter(F.array(rest), lambda group: F.size(group) > 0)
-            return F.concat(
-                F.transform(rare, lambda last: probe(last, F.array(first.shingle), last.place)),
-                F.transform(groups, lambda its: probe(first, its.shingle, F.array_max(its.place))),
-            )
-
-        lasts = F.filter(F.slice(known, index + fewest, longest - fewest + 1), can_end)
-        is_dense = F.get(known, index + fewest - 1).place - first.place < longest
-        furthest = F.least(first.place + longest - 1, F.element_at(known, -1).place)
-        return F.when(is_dense & is_open(furthest), let(lasts, rarer)).otherwise(F.array())
-
-    return F.flatten(F.transform(known, from_first))
+    def run(batches: Batches) -> Batches:
+        for batch in batches:
+            rows, columns = _probe_columns(batch, settings)
+            columns = [*(batch[name].take(rows) for name in kept.names), *columns]
+            yield pa.record_batch(columns, names=kept.names + added.names)
+
+    joined = known.join(unbounded(excerpts.drop("text")), "excerpt")
+    return joined.mapInArrow(run, StructType([*kept, *added]))
+
+
+def _probe_columns(batch: pa.RecordBatch, settings: PassageSettings) -> tuple[np.ndarray, Arrays]:
+    def flat(column: str) -> dict[str, np.ndarray]:
+        structs, lengths = batch[column].flatten(), batch[column].value_lengths().to_numpy()
+        fields = {field.name: structs.field(field.name).to_numpy() for field in structs.type}
+        return fields | {"row": np.repeat(np.arange(len(batch)), lengths)}
+
+    runs, cuts, origins = flat("known"), flat("cut"), batch["origin"].to_numpy()
+    order = np.argsort((runs["row"] << 32) + runs["low"])
+    extents = (runs["high"] - runs["low"] + 1)[order]
+    fields = {name: values[order].repeat(extents) for name, values in runs.items()}
+    first_id = fields.pop("first_id").astype(np.int64)
+    place = (fields["low"] + arrays.ranks(extents)).astype(np.int32)
+
+    # With the rows laid far apart on one line, one search finds the cut before every place.
+    origin = (fields["row"] << 32) + origins[fields["row"]]
+    starts, ends = (np.append(-1, (cuts["row"] << 32) + cuts[name]) for name in ("start", "end"))
+    cut_end = ends[np.searchsorted(starts, origin + place, side="right") - 1] - origin
+    known = Known(**fields, place=place, cut_until=cut_end - settings.shingle_words + 1)
+
+    own, other, first, last, is_end, is_shorter = choose_probes(
+        known, settings.min_shingles, settings.max_shingles, settings.threshold
+    )
+    return known.row[own], (
+        known.shingle[own],
+        known.holders[own],
+        first_id[own],
+        pa.array(own == first, mask=~is_end),
+        np.where(own == first, known.high[own], known.low[own]),
+        pa.array(known.shingle[other], mask=other < 0),
+        pa.array(place[last] - place[first], mask=~is_shorter),
+        place[first],
+        place[last] + settings.shingle_words,
+    )
 
 
 def _with_cuts(rows: DataFrame, found: DataFrame) -> DataFrame:
@@ -446,7 +538,7 @@ def _pairs(
     passage = [
         (F.when(opens, F.col("high")).otherwise(F.col("low")) - place).alias("shift"),
         F.when(opens, first).otherwise(start).alias("start"),
-        F.when(opens, end).otherwise(F.greatest(last, start + settings.min_words)).alias("end"),
+        F.when(~opens, F.greatest(last, start + settings.min_words)).otherwise(end).alias("end"),
     ]
     probes = probes.groupBy("doc_id", "excerpt", "shingle", "place", "opens", "other").agg(
         F.min("start").alias("start"), F.max("end").alias("end")
@@ -462,7 +554,17 @@ def _pairs(
 
 def _verified(pairs: DataFrame, excerpts: DataFrame, settings: PassageSettings) -> DataFrame:
     """What is similar in passages and the places in which their probes were found."""
+    neighbours = F.floor(F.col("start") / (2 * settings.max_words)).alias("neighbours")
+    pairs = pairs.groupBy("excerpt", "source_id", "source", "shift", neighbours).agg(
+        F.min("start").alias("start"), F.max("end").alias("end")
+    )
+    with stored(pairs.drop("neighbours"), "pairs") as pairs:
+        needed = pairs.select(F.explode(F.array("excerpt", "source")).alias("excerpt")).distinct()
+        with stored(excerpts.join(unbounded(needed), "excerpt", "semi"), "compared") as excerpts:
+            return store(_similar_parts(pairs, excerpts, settings), "further-repeats")
+
 
+def _similar_parts(pairs: DataFrame, excerpts: DataFrame, settings: PassageSettings) -> DataFrame:
     def words(start: Column, end: Column) -> Column:
         span = F.struct(F.greatest(start, F.lit(0)).alias("start"), end.alias("end"))
         return F.concat_ws(" ", intervals.within(F.col("words"), span))
@@ -471,11 +573,8 @@ def _verified(pairs: DataFrame, excerpts: DataFrame, settings: PassageSettings)
     start, end, shift = F.col("start"), F.col("end"), F.col("shift")
     # A margin allows for inserted words, but misleads if it repeats a phrase of the passage.
     margins = [words(start + shift - size, end + shift + _PAGE_WORDS) for size in (0, _PAGE_WORDS)]
-    neighbours = F.floor(start / (2 * settings.max_words))
     compared = (
-        pairs.groupBy("excerpt", "source_id", "source", "shift", neighbours.alias("neighbours"))
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
-        .join(unbounded(excerpts.select(F.col("excerpt").alias("source"), "words")), "source")
+        pairs.join(unbounded(excerpts.select(F.col("excerpt").alias("source"), "words")), "source")
         .withColumn("source_text", F.explode(F.array_distinct(F.array(*margins))))
         .drop("words")
         .join(unbounded(excerpts), "excerpt")

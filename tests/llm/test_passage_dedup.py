@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 
+from pulseloom.llm import passage_dedup
 from pulseloom.llm.arrays import Ragged, bounds_of, mix
 from pulseloom.llm.compact_windows import compact_windows
 from pulseloom.llm.passage_dedup import remove_repeated_passages
@@ -138,3 +139,18 @@ def test_the_query_cuts_all_exact_repeats_and_only_borrowed_text(spark, sample_c
             assert end - start >= 50
             assert np.mean([shingle in earlier_shingles for shingle in shingles]) >= 0.75
         earlier_shingles.update(shingle_bag(words))
+
+
+def test_edits_that_match_nothing_are_not_compared_with_a_whole_group_of_copies(spark, monkeypatch):
+    def counted(pairs, excerpts, settings):
+        compared.append(pairs.select("excerpt", "source").distinct().count())
+        return verify(pairs, excerpts, settings)
+
+    verify, compared, words = passage_dedup._verified, [], unique_words("p", 50).split()
+    monkeypatch.setattr(passage_dedup, "_verified", counted)
+    middles = [[f"a{n}", f"b{n}"] for n in range(300)]
+    # These have a source: one that shares their edit, and one that is short enough to be similar.
+    middles += [["a7", "new"], [], ["last", "one"]]
+    cuts = cuts_in(spark, [" ".join(["x", *words[:24], *own, *words[26:]]) for own in middles])
+    assert cuts == {300: ([(0, 51)], [7]), 302: ([(0, 51)], [301])}
+    assert sum(compared) < 5 * len(middles)
