@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pulseloom.functions.times import micros, micros_between
+from pulseloom.operators.spreading import spread
 
 
 def value_runs(
@@ -44,7 +45,8 @@ def value_runs(
 
     in_slice = Window.partitionBy(*keys, "slice").orderBy(time)
     pieces = (
-        points.withColumns(
+        spread(points, *keys, "slice")
+        .withColumns(
             {"opens": ~continues(in_slice, time, time), "next_start": F.lead(time).over(in_slice)}
         )
         .withColumn("piece_no", count_openings(in_slice))
