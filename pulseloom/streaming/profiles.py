@@ -4,7 +4,8 @@ Records without an event time drop out; nothing else is validated.
 
 State is keyed by window and patient and holds a few integers each, about
 `(length + lateness) / slide` rows per sending patient. Tasks pre-aggregate before the shuffle, so
-a patient with a large share of the readings weighs no more there than any other.
+a patient with a large share of the readings weighs no more there than any other. The summary of
+closed windows keeps panes instead; see `closing`.
 """
 
 from datetime import timedelta
@@ -23,7 +24,7 @@ from pulseloom.config import (
 from pulseloom.functions.metrics import PROFILE_METRICS, SUMMARY_METRICS
 from pulseloom.functions.times import DAY, MINUTE
 from pulseloom.operators.readings import is_dated_ahead, timed_readings, without_future_records
-from pulseloom.operators.sliding import profile_display, streaming_window_metrics
+from pulseloom.operators.sliding import profile_display, streaming_window_metrics, window_metrics
 from pulseloom.plans.windows.lateness import losses_by_lateness
 from pulseloom.schema import ARRHYTHMIA_SUSPECTED
 from pulseloom.session import starting_stream
@@ -31,14 +32,16 @@ from pulseloom.sinks.console import DISPLAY_ROWS, show_figures
 from pulseloom.sinks.snapshots import Timeline
 from pulseloom.sinks.tables import BatchTable
 from pulseloom.sources.tables import read_table, stream_table
-from pulseloom.storage import scratch_folder
+from pulseloom.storage import Location, scratch_folder
+from pulseloom.streaming.closing import WindowCloser
 from pulseloom.streaming.deliveries import restored_folder_stream, run_per_delivery
 from pulseloom.streaming.runtime import (
     UNTIL_DRAINED,
     follow,
     run_to_end,
     start_change_stream,
-    start_table_stream,
+    start_stream,
+    table_sink,
 )
 
 _WINDOW_COLUMNS = ("window_start", "window_end", "patient_id")
@@ -139,9 +142,19 @@ def start_closed_windows(
 
     Windows that are still open wait in the checkpoint for a later batch or run.
     """
-    windows = streaming_window_metrics(timed_readings(records), windowing)
-    summary = windows.select(*_WINDOW_COLUMNS, *SUMMARY_METRICS)
-    return start_table_stream(summary, table, checkpoint, trigger, mode="append")
+    spark, columns = records.sparkSession, (*_WINDOW_COLUMNS, *SUMMARY_METRICS)
+    progress, readings = Location(spark, checkpoint), timed_readings(records)
+    if (progress / "state").exists():
+        raise ValueError(f"{checkpoint} keeps its windows in a state store; start from a new one")
+    schema = window_metrics(spark.createDataFrame([], readings.schema)).select(*columns).schema
+    summary = BatchTable.ensure(spark, table, schema)
+
+    def append(windows: DataFrame, batch_id: int) -> None:
+        summary.commit(windows.select(*columns), batch_id)
+
+    closer = WindowCloser(progress / "open-panes", windowing, append)
+    needed = readings.select("patient_id", "event_time", "heart_rate", "alert_type")
+    return start_stream(needed, table_sink(summary, closer), checkpoint, trigger, mode="append")
 
 
 def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -214,6 +214,20 @@ def test_open_windows_wait_for_a_later_run_and_none_is_written_twice(spark, tmp_
     assert window_ends() == [at(second) for second in range(10, 301, 10)]
 
 
+def test_a_backlog_closes_from_panes_and_only_open_ones_are_kept(spark, tmp_path, caplog):
+    job = Job(spark, tmp_path, start_closed_windows)
+    reports = job.run(*(reading(second) for second in range(0, 6001, 100)))
+    assert sum(report.changed_rows for report in reports) == 0
+    assert spark.read.parquet(f"{job.checkpoint}/open-panes/after-0").count() == 9
+
+    job.run(reading(5200, 100), reading(0, 100), reading(7000))
+    assert "50 patient windows dropped as late" in caplog.text
+    windows = job.table().collect()
+    assert sorted(row.window_end for row in windows) == [at(n) for n in range(10, 6301, 10)]
+    reached = sorted(row.window_end for row in windows if row.max_heart_rate == 100)
+    assert reached == [at(second) for second in range(5410, 5501, 10)]
+
+
 def test_the_changelog_emits_only_patients_that_a_delivery_touches(spark, tmp_path):
     job, next_day = Job(spark, tmp_path, start_summary_changelog), 86_400
     job.run(reading(0, 60), reading(0, 80, patient="p2"), reading(patient=None))
