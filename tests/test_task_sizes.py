@@ -40,3 +40,9 @@ def test_stuck_runs_get_more_tasks_as_the_archive_grows(spark, archives, capsys)
     query = QUERIES["stuck_sensor_runs"]
     few, many = (tasks_for_slices(query(spark, folder), capsys) for folder in archives)
     assert many >= 2.5 * few
+
+
+def test_sliding_profiles_get_more_tasks_as_the_archive_grows(spark, archives, capsys):
+    query = QUERIES["sliding_clinical_profile"]
+    few, many = (tasks_for_slices(query(spark, folder), capsys) for folder in archives)
+    assert many >= 2.5 * few
