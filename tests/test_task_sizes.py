@@ -46,3 +46,9 @@ def test_sliding_profiles_get_more_tasks_as_the_archive_grows(spark, archives, c
     query = QUERIES["sliding_clinical_profile"]
     few, many = (tasks_for_slices(query(spark, folder), capsys) for folder in archives)
     assert many >= 2.5 * few
+
+
+def test_resting_windows_get_more_tasks_as_the_archive_grows(spark, archives, capsys):
+    query = QUERIES["resting_volatility"]
+    few, many = (tasks_for_slices(query(spark, folder), capsys) for folder in archives)
+    assert many >= 2.5 * few
