@@ -5,6 +5,7 @@ import re
 import pytest
 
 from pulseloom.catalog import QUERIES
+from pulseloom.sinks.tables import BatchTable
 
 
 @pytest.fixture(scope="module")
@@ -52,3 +53,16 @@ def test_resting_windows_get_more_tasks_as_the_archive_grows(spark, archives, ca
     query = QUERIES["resting_volatility"]
     few, many = (tasks_for_slices(query(spark, folder), capsys) for folder in archives)
     assert many >= 2.5 * few
+
+
+def test_a_backfill_gets_more_tasks_as_the_archive_grows(spark, archives, capsys, monkeypatch):
+    def counted(table, rows, *arguments, **options):
+        tasks.append(tasks_for_slices(rows, capsys))
+        return commit(table, rows, *arguments, **options)
+
+    commit, tasks = BatchTable.commit, []
+    monkeypatch.setattr(BatchTable, "commit", counted)
+    for folder in archives:
+        QUERIES["replay_window_metrics"](spark, folder)
+    few, many = tasks
+    assert many >= 2.5 * few
