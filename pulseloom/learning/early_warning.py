@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pulseloom.functions.times import MINUTE, shifted
 from pulseloom.learning.minutes import minute_order, patient_minutes
-from pulseloom.learning.modelling import Predictions, feature_vector, last_landing_day
+from pulseloom.learning.modelling import Predictions, feature_vector, fitted, last_landing_day
 from pulseloom.schema import ACTIVITIES, REST
 from pulseloom.sources.tables import read_table
 from pulseloom.storage import materialize
@@ -42,7 +42,7 @@ def score_critical_risk(readings: DataFrame, horizon_minutes: int = 5) -> Predic
     training = examples.where(shifted("minute_start", (horizon_minutes + 1) * MINUTE) <= cutoff)
     held_out = examples.where(F.col("minute_start") >= cutoff)
     if _has_both_outcomes(training):
-        model = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(training)
+        model = fitted(LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4), training)
         risk = vector_to_array("probability")[1]
         scored = model.transform(held_out).withColumn("risk_score", risk)
     else:

@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,16 @@ def feature_vector(features: Sequence[Column | str]) -> Column:
     return array_to_vector(F.array(*(F.zeroifnull(column.cast("double")) for column in columns)))
 
 
+def fitted(classifier: Estimator, training: DataFrame) -> Model:
+    """The trained model without its training summary, so that it can be sent to the executors.
+
+    The summary holds the session, which cannot be serialised once any job has observed metrics.
+    """
+    model = classifier.fit(training)
+    model._java_obj.setSummary(training.sparkSession._jvm.scala.Option.empty())
+    return model
+
+
 def last_landing_day(readings: DataFrame) -> Column:
     """The start of the last UTC day on which readings landed, which is held out for testing."""
     day = readings.agg(period_no(F.max("landed_at"), DAY)).first()[0]

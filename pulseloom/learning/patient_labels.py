@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
 from pulseloom.functions.validation import is_plausible_rate
-from pulseloom.learning.modelling import SEED, Predictions, feature_vector
+from pulseloom.learning.modelling import SEED, Predictions, feature_vector, fitted
 from pulseloom.operators.readings import valid_readings
 from pulseloom.schema import ACTIVITIES, ALERTS, REST
 from pulseloom.sources.tables import read_table
@@ -43,7 +43,7 @@ def propose_labels(readings: DataFrame, patients: DataFrame, folds: int = 5) ->
             scored = held_out.withColumn("prediction", F.lit(0))
         else:
             forest = RandomForestClassifier(numTrees=40, maxDepth=5, seed=SEED)
-            scored = forest.fit(training).transform(held_out)
+            scored = fitted(forest, training).transform(held_out)
         predicted = labels[F.col("prediction").cast("int")].alias("predicted_label")
         return scored.select("patient_id", "profile_label", predicted)
 

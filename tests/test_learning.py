@@ -5,6 +5,7 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from pulseloom.learning.activity import predict_activities
@@ -181,6 +182,14 @@ def test_a_label_that_only_one_patient_has_is_never_proposed_for_them(spark):
     assert_same_rows(proposals.rows, [(name, label, "typical") for name, label in labels.items()])
 
 
+def test_a_classifier_works_after_another_job_has_observed_metrics(spark):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    readings = frame(spark, "readings", [reading(patient=f"p{n}") for n in range(10)])
+    patients = [{"patient_id": f"p{n}", "profile_label": "typical"} for n in range(10)]
+    proposals = propose_labels(readings, frame(spark, "patients", patients))
+    assert_same_rows(proposals.rows, [(f"p{n}", "typical", "typical") for n in range(10)])
+
+
 def test_clusters_are_tight_and_each_patient_is_near_their_own_centre(sample):
     rows = cluster_by_alert_mix(sample).collect()
     labels = defaultdict(Counter)
