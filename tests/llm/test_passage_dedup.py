@@ -151,6 +151,7 @@ def test_edits_that_match_nothing_are_not_compared_with_a_whole_group_of_copies(
     middles = [[f"a{n}", f"b{n}"] for n in range(300)]
     # These have a source: one that shares their edit, and one that is short enough to be similar.
     middles += [["a7", "new"], [], ["last", "one"]]
-    cuts = cuts_in(spark, [" ".join(["x", *words[:24], *own, *words[26:]]) for own in middles])
+    texts = [["x", *words[:24], *own, *words[26:], f"end{n}"] for n, own in enumerate(middles)]
+    cuts = cuts_in(spark, [" ".join(text) for text in texts])
     assert cuts == {300: ([(0, 51)], [7]), 302: ([(0, 51)], [301])}
     assert sum(compared) < 5 * len(middles)
