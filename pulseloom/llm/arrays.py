@@ -11,6 +11,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+Columns = dict[str, np.ndarray]
+
 # The classes of `unicode_classes`. A letter without case counts as lower case.
 LOWER, UPPER, DIGIT, SPACE, OTHER = range(5)
 
@@ -109,6 +111,34 @@ def mix(values: np.ndarray) -> np.ndarray:
     return bits
 
 
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """The stable `argsort` of unsigned 64-bit values; fast if their high bits tell them apart."""
+    bits = len(hashes).bit_length()
+    numbered = hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64)
+    numbered.sort()
+    order = (numbered & (2**bits - 1)).view(np.int64)
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        return order[np.argsort(ordered, kind="stable")]
+    return order
+
+
+def hash_rows(*columns: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each row of integer columns."""
+    hashes = np.zeros(len(columns[0]), np.uint64)
+    for column in columns:
+        hashes = mix(hashes + GOLDEN + column.astype(np.uint64))
+    return hashes
+
+
+def take(columns: Columns, is_taken: np.ndarray) -> Columns:
+    """The rows of `columns` that a mask selects."""
+    if is_taken.all():
+        return columns
+    rows = np.flatnonzero(is_taken)
+    return {name: values[rows] for name, values in columns.items()}
+
+
 def hash_spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each `values[start:end]`, from differences of one running polynomial."""
     powers, inverses = _powers(max(len(values).bit_length(), 20))

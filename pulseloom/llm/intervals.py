@@ -3,9 +3,15 @@
 They are meant for positions within one document, whose length bounds their number.
 """
 
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pulseloom.llm.arrays import Columns, hash_rows
 from pulseloom.llm.corpus import let
 
 
@@ -52,5 +58,21 @@ def overlaps(intervals: Column, depth: int) -> Column:
     return let(let(intervals, deep_enough), joined)
 
 
+def overlaps_by(intervals: Columns, keys: Sequence[str], depth: int) -> pa.Table:
+    """Inside a task, the `overlaps` within each group of equal `keys`, one range per row."""
+    groups, distinct = pd.factorize(hash_rows(*(intervals[key] for key in keys)))
+    members = np.empty(len(distinct), np.int64)
+    members[groups] = np.arange(len(groups))
+
+    # With the groups laid far apart on one line, they are all sorted at once.
+    starts = np.sort((groups << 32) + intervals["start"])[depth - 1 :]
+    ends = np.sort((groups << 32) + intervals["end"])[: len(starts)]
+    starts, ends = starts[starts < ends], ends[starts < ends]
+    opens = starts > np.concatenate([[-1], ends])[:-1]
+    starts, ends = starts[opens], ends[np.roll(opens, -1)]
+    group = {key: intervals[key][members[starts >> 32]] for key in keys}
+    return pa.table(group | {"start": starts.astype(np.int32), "end": ends.astype(np.int32)})
+
+
 def _span(start: Column, end: Column) -> Column:
     return F.struct(start.alias("start"), end.alias("end"))

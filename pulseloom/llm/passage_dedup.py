@@ -15,6 +15,8 @@ Only a passage that is made of common phrases and yet resembles no earlier one m
 holders. Positions count words from 0, and ends are exclusive. Case and spacing are ignored.
 """
 
+from collections.abc import Iterator
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,23 +24,17 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from pulseloom.llm import arrays, intervals
+from pulseloom.llm.arrays import Columns
 from pulseloom.llm.compact_windows import compact_windows
-from pulseloom.llm.corpus import (
-    document_key,
-    let,
-    split_words,
-    store,
-    stored,
-    unbounded,
-    whole_text,
-)
-from pulseloom.llm.passage_probes import Known, choose_probes, close_pairs
-from pulseloom.llm.tasks import Arrays, Batches, flat_map_texts, task_text, text_chunks
+from pulseloom.llm.corpus import document_key, let, store, stored, unbounded, whole_text
+from pulseloom.llm.holders import BLOCKS, Blocks, by_hash, layout, matched, occurrence, occurrences
+from pulseloom.llm.passage_probes import FEW_HOLDERS, Known, choose_probes, close_pairs
+from pulseloom.llm.passage_similarity import similar_spans
+from pulseloom.llm.tasks import Arrays, Batches, chunks, map_texts, task_text, text_chunks
 from pulseloom.operators.joins import join_lookup
-from pulseloom.storage import temporary_folder, write_table
+from pulseloom.session import overridden
 
 # A source is fetched with a margin for inserted words and in whole pages, so that the many
 # documents that repeat one passage ask for the same few excerpts.
@@ -50,10 +46,18 @@ _EXCERPT = ["doc_id", "start", "end"]
 _FIRST_REACH = 4
 _WIDENING = 32
 
-# How much text one task searches at a time for passage ends that lie close together.
-_TILE_BYTES = 2**21
+# How many shingles one task searches at a time for passage ends that lie close together, and
+# among how many it chooses probes.
+_TILE_SHINGLES = 2**18
+_PROBED_SHINGLES = 2**15
 _ENDS = ["shingle", "other", "closer_than"]
 
+_BYTES_PER_WORD = 5
+
+# Pairs are merged in the task that joined them with their source. Spark would rather save that
+# shuffle than split the pairs of a source that a large share of the corpus repeats.
+_SPLIT_HOT_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
 
 @dataclass(frozen=True)
 class PassageSettings:
@@ -98,7 +102,9 @@ def remove_repeated_passages(
         Per row `doc_id`, the number of words `n_removed`, their `spans` in order, the `source_ids`
         of the documents that they were found in, and the remaining `text` with its own spacing.
     """
-    found = _repeats(docs.select("doc_id", "text").where(F.col("doc_id").isNotNull()), settings)
+    numbered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    with overridden(docs.sparkSession, _SPLIT_HOT_KEYS):
+        found = _repeats(numbered.where(F.col("doc_id").isNotNull()), settings)
     cuts = found.groupBy("key").agg(
         intervals.merged().alias("spans"),
         F.sort_array(F.collect_set("source_id")).alias("source_ids"),
@@ -119,83 +125,102 @@ def remove_repeated_passages(
 
 def _repeats(docs: DataFrame, settings: PassageSettings) -> DataFrame:
     """Verified spans, which may overlap: the document's `key`, `source_id`, `start` and `end`."""
-    matches = _matched_windows(docs, settings)
-    aligned = store(_alignments(matches, settings), "alignments")
-    is_original = F.col("doc_id") == F.col("source_id")
-    near = _near_repeats(docs, aligned.where(~is_original), settings)
+    with _matched_windows(docs, settings) as matches:
+        aligned, shared, borrowed = _window_spans(matches, settings)
+        aligned = aligned.withColumn("end", F.col("end") + settings.min_words - 1)
+        is_original = F.col("doc_id") == F.col("source_id")
+        near = _near_repeats(docs, aligned.where(~is_original), settings)
+        cut = near.select("key.doc_id", "start", "end")
+        uncut = store(_outside(borrowed, cut, settings.max_words), "uncut")
+        maybe_near = _uncut_and_holders(matches, uncut, settings)
 
-    cut = near.select("key.doc_id", "start", "end")
     settled = aligned.where(is_original).select(_EXCERPT).union(cut)
-    unsettled = store(_unsettled(matches, settled, settings), "unsettled")
+    unsettled = store(_outside(shared, settled, settings.min_words), "unsettled")
+    unsettled = unsettled.withColumn("end", F.col("end") + settings.min_words - 1)
     suspected = _with_originals(unsettled, aligned.where(~is_original), settings)
     wanted = suspected.withColumn("exact", F.lit(True)).unionByName(
-        _uncut_and_holders(matches, cut, settings).withColumn("exact", F.lit(False))
+        maybe_near.withColumn("exact", F.lit(False))
+    )
+    numbered = _excerpts(docs, wanted, settings).withColumns(
+        {"excerpt": F.monotonically_increasing_id(), "size": F.size("shingles")}
     )
-    numbered = _excerpts(docs, wanted).withColumn("excerpt", F.monotonically_increasing_id())
     suspects = store(numbered, "suspects")
-    exact = _exact_repeats(suspects.where("exact"), settings.min_words).groupBy("key", "source_id")
-    exact = exact.agg(intervals.merged().alias("spans")).select("*", F.inline("spans"))
-    found = near.unionByName(store(exact.drop("spans"), "exact-repeats"))
+    found = near.unionByName(_exact_repeats(suspects.where("exact"), settings))
     return _with_further_repeats(found, suspects.where(~F.col("exact")), settings)
 
 
-def _matched_windows(docs: DataFrame, settings: PassageSettings) -> DataFrame:
-    """The windows whose min-hash several documents have, by the place where it comes first."""
-    schema = "min_hash bigint, start int, end int, anchor int, is_unique boolean"
-    computed = flat_map_texts(docs, lambda texts: _windows(texts, settings), schema)
-    # All windows together are about as large as the texts, so they are not kept beyond this step.
-    with temporary_folder(docs.sparkSession, "windows") as folder:
-        windows = write_table(computed, f"{folder.path}/rows")
-        holders = windows.groupBy("min_hash").agg(
-            F.min("doc_id").alias("source_id"),
-            F.max("doc_id").alias("last_id"),
-            F.min_by("anchor", "doc_id").alias("source_anchor"),
-        )
-        shared = holders.where(F.col("source_id") < F.col("last_id")).drop("last_id")
-        matched = windows.join(unbounded(store(shared, "shared-hashes")), "min_hash")
-        return store(_by_place(matched), "matched-windows")
+def _matched_windows(docs: DataFrame, settings: PassageSettings) -> AbstractContextManager[Blocks]:
+    """The windows whose min-hash several documents have, and the `shift` to its first place.
+
+    Windows that point to themselves mark an original. Every later copy is led to it, provided that
+    their anchors occur only once in the text and so cannot be mistaken for one another.
+    """
+
+    def compute(batches: Batches) -> Iterator[Columns]:
+        return (_windows(chunk, settings) for chunk in text_chunks(batches))
+
+    def point(windows: Columns) -> Columns:
+        source_id, shift = windows["first_id"], windows["first_place"] - windows["place"]
+        can_align = (windows["doc_id"] != source_id) | ((shift == 0) & windows["is_unique"])
+        return windows | {"source_id": source_id, "shift": shift, "can_align": can_align}
 
+    words = _total(docs, F.octet_length("text")) / _BYTES_PER_WORD
+    count = 2 * words / settings.min_shingles * settings.hash_functions
+    window = occurrence(start="i4", end="i4", is_unique="?")
+    windows = occurrences(docs.select("doc_id", task_text()), compute, window, count)
+    return matched(windows, point, _span(hash="i8", source_id="i8", shift="i4", can_align="?"))
 
-def _windows(texts: list[str], settings: PassageSettings) -> tuple[np.ndarray, Arrays]:
+
+def _windows(docs: pa.RecordBatch, settings: PassageSettings) -> Columns:
     """Each compact window, as the range of positions at which its shortest passages start."""
-    shingles, width = arrays.shingles(texts, settings.shingle_words), settings.min_shingles
+    shingles = arrays.shingles(docs["text"].to_pylist(), settings.shingle_words)
     salts = arrays.mix(np.arange(settings.hash_functions) + 1 + (settings.seed << 16))
-    parts = []
+    parts, width = [], settings.min_shingles
     for salt in salts:
         hashes = arrays.Ragged(arrays.mix(shingles.values + salt), shingles.bounds)
         windows = compact_windows(hashes, width)
         parts.append((hashes.values[hashes.bounds[windows.row] + windows.anchor], *windows))
     min_hash, row, start, anchor, end = map(np.concatenate, zip(*parts))
 
-    first, last = np.maximum(start, anchor - width + 1), np.minimum(anchor, end - width)
     distinct, counts = shingles.counted()
     anchors = pd.Index(shingles.values[shingles.bounds[row] + anchor])
-    is_unique = ~anchors.isin(distinct.values[counts > 1])
-    return row, (min_hash.view(np.int64), first, last + 1, anchor, is_unique)
+    return {
+        "hash": min_hash.view(np.int64),
+        "doc_id": docs["doc_id"].to_numpy()[row],
+        "place": anchor,
+        "asks": True,
+        "start": np.maximum(start, anchor - width + 1),
+        "end": np.minimum(anchor, end - width) + 1,
+        "is_unique": ~anchors.isin(distinct.values[counts > 1]),
+    }
 
 
-def _by_place(matched: DataFrame) -> DataFrame:
-    """A document's `windows` for each `source_id` and `shift` to their place in it.
+def _window_spans(matches: Blocks, settings: PassageSettings) -> tuple[DataFrame, ...]:
+    """Where passages start whose windows agree on a place, are all shared, or have earlier holders.
 
-    Windows that point to themselves mark an original. Every later copy is led to it, provided that
-    their anchors occur only once in the text and so cannot be mistaken for one another.
+    One function's windows never share a start, so windows that overlap are of as many functions.
     """
-    shift = F.col("source_anchor") - F.col("anchor")
-    can_align = (F.col("doc_id") != F.col("source_id")) | ((shift == 0) & F.col("is_unique"))
-    place = ["doc_id", "source_id", shift.alias("shift"), can_align.alias("can_align")]
-    return matched.groupBy(place).agg(intervals.gathered("min_hash").alias("windows"))
-
 
-def _alignments(matches: DataFrame, settings: PassageSettings) -> DataFrame:
-    """The spans in which enough windows agree on their place.
+    def overlaps(windows: Columns) -> pa.Table:
+        windows, agreeing = _distinct(windows), settings.min_agreeing
+        pointing = arrays.take(windows, windows["can_align"])
+        borrowed = arrays.take(windows, windows["source_id"] < windows["doc_id"])
+        kinds = {
+            "aligned": intervals.overlaps_by(pointing, ["doc_id", "source_id", "shift"], agreeing),
+            "shared": intervals.overlaps_by(windows, ["doc_id"], settings.hash_functions),
+            "borrowed": intervals.overlaps_by(borrowed, ["doc_id"], agreeing),
+        }
+        return pa.concat_tables(
+            (own.append_column("kind", pa.repeat(kind, len(own))) for kind, own in kinds.items()),
+            promote_options="default",
+        )
 
-    One function's windows never share a start, so windows that overlap are of as many functions.
-    """
-    agreed = intervals.overlaps(F.col("windows"), settings.min_agreeing)
+    schema = "doc_id bigint, source_id bigint, shift int, start int, end int, kind string"
+    spans = store(matches.apply(overlaps, schema), "window-spans")
     return (
-        matches.where(F.col("can_align") & (F.size("windows") >= settings.min_agreeing))
-        .select("doc_id", "source_id", "shift", F.inline(agreed))
-        .withColumn("end", F.col("end") + settings.min_words - 1)
+        spans.where("kind = 'aligned'").drop("kind"),
+        spans.where("kind = 'shared'").select(_EXCERPT),
+        spans.where("kind = 'borrowed'").select(_EXCERPT),
     )
 
 
@@ -205,33 +230,24 @@ def _near_repeats(docs: DataFrame, aligned: DataFrame, settings: PassageSettings
         return (F.greatest(page, F.lit(0)) * _PAGE_WORDS).cast("int")
 
     source_span = {"source_start": page_border("start", -1), "source_end": page_border("end", 2)}
-    aligned, source = aligned.withColumns(source_span), ["source_id", *source_span]
-    wanted = aligned.select(_EXCERPT).union(aligned.select(source))
-    with stored(_excerpts(docs, wanted), "excerpts") as excerpts:
-        source_texts = excerpts.select(*_EXCERPT, "text").toDF(*source, "source_text")
-        similar = flat_map_texts(
-            aligned.join(unbounded(excerpts), _EXCERPT).join(unbounded(source_texts), source),
-            lambda *columns: _similar_spans(*columns, settings),
-            "start int, end int",
-            keep=["key", "source_id"],
-            arguments=["source_text", "start"],
-        )
+    aligned, source = aligned.withColumns(source_span).drop("shift"), ["source_id", *source_span]
+    wanted = aligned.unionByName(aligned.select(source).toDF(*_EXCERPT), allowMissingColumns=True)
+    with stored(_excerpts(docs, wanted, settings), "excerpts") as excerpts:
+        sources = excerpts.where("source_id IS NULL").select(*_EXCERPT, "shingles")
+        compared = excerpts.join(unbounded(sources.toDF(*source, "source_shingles")), source)
+        similar = _similar(compared.withColumn("margin", F.lit(0)), "key", settings)
         return store(similar, "near-repeats")
 
 
-def _unsettled(matches: DataFrame, settled: DataFrame, settings: PassageSettings) -> DataFrame:
-    """The spans of passages that share all their min-hashes but lie in no `settled` span."""
-    overhang = settings.min_words - 1
-    shared = intervals.overlaps(F.col("windows"), settings.hash_functions)
-    settled = settled.withColumn("end", F.col("end") - overhang).groupBy("doc_id")
-    outside = intervals.gaps(F.coalesce("settled", F.array()), F.lit(_LAST_POSITION))
+def _outside(starts: DataFrame, taken: DataFrame, words: int) -> DataFrame:
+    """The parts of the spans of `starts` from which so many `words` lie in no `taken` span."""
+    inside = taken.withColumn("end", F.col("end") - (words - 1)).where("start < end")
+    outside = intervals.gaps(F.coalesce("inside", F.array()), F.lit(_LAST_POSITION))
     return (
-        matches.groupBy("doc_id")
-        .agg(F.flatten(F.collect_list("windows")).alias("windows"))
-        .where(F.size("windows") >= settings.hash_functions)
-        .join(settled.agg(intervals.merged().alias("settled")), "doc_id", "left")
-        .select("doc_id", F.inline(intervals.overlaps(F.concat(shared, outside), 2)))
-        .withColumn("end", F.col("end") + overhang)
+        starts.groupBy("doc_id")
+        .agg(intervals.gathered().alias("spans"))
+        .join(inside.groupBy("doc_id").agg(intervals.merged().alias("inside")), "doc_id", "left")
+        .select("doc_id", F.inline(intervals.overlaps(F.concat("spans", outside), 2)))
     )
 
 
@@ -248,74 +264,83 @@ def _with_originals(spans: DataFrame, aligned: DataFrame, settings: PassageSetti
     return merged.select("doc_id", F.inline("spans"))
 
 
-def _excerpts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The words of each wanted span as `text`, with the `key` of their document."""
+def _excerpts(docs: DataFrame, wanted: DataFrame, settings: PassageSettings) -> DataFrame:
+    """The `shingles` in the words of each wanted span, with the `key` of their document."""
 
-    def cut(words: Column) -> Column:
-        def excerpt(span: Column) -> Column:
-            return span.withField("text", F.concat_ws(" ", intervals.within(words, span)))
-
-        return F.transform("spans", excerpt)
+    def hashed(texts: list[str]) -> Arrays:
+        shingles = arrays.shingles(texts, settings.shingle_words)
+        return [arrays.Ragged(shingles.values.view(np.int64), shingles.bounds).to_arrow()]
 
     fields = F.struct(*wanted.drop("doc_id").columns)
     spans = wanted.groupBy("doc_id").agg(F.collect_set(fields).alias("spans"))
-    return (
+    texts = (
         join_lookup(unbounded(docs), spans, ["doc_id"])
-        .select("doc_id", document_key(), task_text(), "spans")
-        .select("doc_id", "key", F.inline(let(split_words(F.col("text")), cut)))
+        .select("doc_id", document_key(), "text", "spans")
         .distinct()
     )
+    return (
+        map_texts(texts, hashed, "shingles array<bigint>", ["doc_id", "key", "spans"])
+        .select("doc_id", "key", F.inline("spans"), "shingles")
+        .withColumn("shingles", _within("shingles", F.col("start"), F.col("end"), settings))
+    )
 
 
-def _exact_repeats(excerpts: DataFrame, min_words: int) -> DataFrame:
-    """The runs of `min_words` words that an excerpt of a smaller id has as well."""
+def _exact_repeats(excerpts: DataFrame, settings: PassageSettings) -> DataFrame:
+    """The spans of the runs of `min_words` words that an excerpt of a smaller id has as well."""
 
-    def fingerprints(texts: list[str], starts: list[int]) -> tuple[np.ndarray, Arrays]:
-        runs = arrays.shingles(texts, min_words)
-        start = np.array(starts)[runs.owners] + arrays.ranks(runs.lengths)
-        return runs.owners, (runs.values.view(np.int64), start, start + min_words)
+    def fingerprints(batches: Batches) -> Iterator[Columns]:
+        for chunk, shingles in _shingle_chunks(batches, "shingles"):
+            runs = arrays.ngrams(shingles, settings.min_shingles)
+            own = _per_row(chunk, runs.owners, "doc_id", "content", "start")
+            place = own["start"] + arrays.ranks(runs.lengths)
+            yield own | {"hash": runs.values.view(np.int64), "place": place, "asks": True}
 
-    # Another text under the same id can have asked for words beyond the end of this one.
-    long_enough = excerpts.where(F.size(F.split("text", " ")) >= min_words)
-    schema = "fingerprint bigint, start int, end int"
-    runs = flat_map_texts(long_enough, fingerprints, schema, ["key"], ["start"])
-    holders = runs.groupBy("fingerprint").agg(F.min("key.doc_id").alias("source_id"))
-    held = join_lookup(runs, holders, ["fingerprint"]).drop("fingerprint")
-    return held.where(F.col("key.doc_id") > F.col("source_id"))
+    def repeated(runs: Columns) -> Columns:
+        runs = arrays.take(runs, runs["first_id"] < runs["doc_id"])
+        span = {"start": runs["place"], "end": runs["place"] + settings.min_words}
+        return runs | span | {"source_id": runs["first_id"]}
 
+    def merged(runs: Columns) -> pa.Table:
+        return intervals.overlaps_by(runs, ["doc_id", "content", "source_id"], 1)
 
-def _uncut_and_holders(matches: DataFrame, cut: DataFrame, settings: PassageSettings) -> DataFrame:
-    """The spans of passages that may still be near repeats, and of all their possible sources."""
-    overhang, agreeing = settings.max_words - 1, settings.min_agreeing
+    # Another text under the same id can have asked for words beyond the end of this one.
+    excerpts = excerpts.where(F.col("size") >= settings.min_shingles)
+    rows, count = excerpts.select("key.*", "start", "shingles"), _total(excerpts, "size")
+    runs = occurrences(rows, fingerprints, occurrence(content="i8"), count)
+    with matched(runs, repeated, _span(content="i8", source_id="i8")) as repeats:
+        schema = "doc_id bigint, content bigint, source_id bigint, start int, end int"
+        spans = repeats.apply(merged, schema).withColumn("key", F.struct("doc_id", "content"))
+        return store(spans.drop("doc_id", "content"), "exact-repeats")
 
-    def is_needed(window: Column) -> Column:
-        return F.exists("spans", lambda span: (span.start < window.end) & (window.start < span.end))
 
-    inside = cut.withColumn("end", F.col("end") - overhang).where(F.col("start") < F.col("end"))
-    outside = intervals.gaps(F.coalesce("cut", F.array()), F.lit(_LAST_POSITION))
-    shared = intervals.overlaps(F.col("windows"), agreeing)
-    uncut = store(
-        matches.where(F.col("source_id") < F.col("doc_id"))
-        .groupBy("doc_id")
-        .agg(F.flatten(F.collect_list("windows")).alias("windows"))
-        .where(F.size("windows") >= agreeing)
-        .join(inside.groupBy("doc_id").agg(intervals.merged().alias("cut")), "doc_id", "left")
-        .withColumn("spans", intervals.overlaps(F.concat(shared, outside), 2))
-        .select("doc_id", "spans", F.filter("windows", is_needed).min_hash.alias("hashes")),
-        "uncut",
-    )
-    needed = uncut.select("doc_id", F.explode("hashes").alias("min_hash"))
-    needed = needed.groupBy("min_hash").agg(F.max("doc_id").alias("last_id"))
-    holders = (
-        join_lookup(matches.select("doc_id", F.inline("windows")), needed, ["min_hash"])
-        .where(F.col("doc_id") < F.col("last_id"))
-        .groupBy("doc_id")
-        .agg(intervals.overlaps(intervals.gathered("min_hash"), agreeing).alias("spans"))
-    )
+def _uncut_and_holders(matches: Blocks, uncut: DataFrame, settings: PassageSettings) -> DataFrame:
+    """The spans of passages that may still be near repeats, and of all their possible sources."""
+    window, buckets = occurrence(end="i4"), matches.buckets
+
+    def ask(windows: Columns, spans: pa.Table) -> pa.Table:
+        codes = pd.factorize(np.concatenate([spans["doc_id"].to_numpy(), windows["doc_id"]]))[0]
+        # With the documents laid far apart on one line, one search finds every window's next span.
+        of_span, of_window = np.split(codes << 32, [len(spans)])
+        starts, ends = (np.sort(of_span + spans[name].to_numpy()) for name in ("start", "end"))
+        following = np.searchsorted(ends, of_window + windows["start"], side="right")
+        is_uncut = np.append(starts, 2**62)[following] < of_window + windows["end"]
+        asks = is_uncut & (windows["source_id"] < windows["doc_id"])
+        asking = windows | {"place": windows["start"], "asks": asks}
+        return pa.Table.from_batches(by_hash([asking], window, buckets))
+
+    def earlier(windows: Columns) -> Columns:
+        windows = arrays.take(windows, windows["doc_id"] < windows["last_id"])
+        return windows | {"start": windows["place"]}
+
+    def agreeing(windows: Columns) -> pa.Table:
+        return intervals.overlaps_by(_distinct(windows), ["doc_id"], settings.min_agreeing)
+
+    windows = Blocks(matches.apply_with(uncut, ask, BLOCKS), window, buckets)
+    with matched(windows, earlier, _span(hash="i8")) as held:
+        holders = store(held.apply(agreeing, "doc_id bigint, start int, end int"), "held-spans")
     return (
-        holders.union(uncut.select("doc_id", "spans"))
-        .select("doc_id", F.inline("spans"))
-        .withColumn("end", F.col("end") + overhang)
+        holders.union(uncut)
+        .withColumn("end", F.col("end") + settings.max_words - 1)
         .groupBy("doc_id")
         .agg(intervals.merged().alias("spans"))
         .select("doc_id", F.inline("spans"))
@@ -326,59 +351,63 @@ def _with_further_repeats(
     found: DataFrame, excerpts: DataFrame, settings: PassageSettings
 ) -> DataFrame:
     """`found`, and the passages beyond it that are similar to one in an excerpt of a smaller id."""
-
-    def placed(texts: list[str]) -> tuple[np.ndarray, Arrays]:
-        shingles = arrays.shingles(texts, settings.shingle_words)
-        firsts = np.flatnonzero(arrays.changes(shingles.values) | arrays.changes(shingles.owners))
-        rows, lengths = shingles.owners[firsts], np.diff(firsts, append=len(shingles.values))
-        low = firsts - shingles.bounds[rows]
-        return rows, (shingles.values[firsts].view(np.int64), low, low + lengths - 1)
-
-    # From here on, positions count from the `origin` of their excerpt. A word that is said over
-    # and over gives one place from `low` to `high`, or two such runs would meet at every shift.
-    def places(rows: DataFrame) -> DataFrame:
-        schema = "shingle bigint, low int, high int"
-        return flat_map_texts(rows, placed, schema, ["doc_id", "excerpt"])
-
-    excerpts = excerpts.select("doc_id", "key", F.col("start").alias("origin"), "text", "excerpt")
-    with stored(_index(places(excerpts)).where(F.col("holders") > 1), "shingle-index") as index:
-        size = F.length("text") - F.length(F.replace("text", F.lit(" "))) + 1
-        uncut = _with_cuts(excerpts, found).where(~_is_cut(F.lit(0), size))
-        with stored(uncut, "uncut-excerpts") as uncut:
-            probes = store(_probes(places(uncut), index, uncut, settings), "probes")
-    if probes.isEmpty():
-        return found
-
-    others = probes.where("closer_than IS NULL").select(F.col("other").alias("shingle")).dropna()
-    sought = (
-        probes.unionByName(others, allowMissingColumns=True)
-        .groupBy("shingle")
-        .agg(*(F.max(name).alias(name) for name in ("first_id", "holders")))
-    )
-    sources = store(_sources(places(excerpts), sought), "sources")
-    probes, candidates = _with_shorter_sources(probes, sources, excerpts, settings)
+    # From here on, positions count from the `origin` of their excerpt.
+    excerpts = excerpts.withColumnRenamed("start", "origin").drop("end", "exact")
+    with _shared_places(excerpts) as places:
+        words = F.col("size") + settings.shingle_words - 1
+        uncut = _with_cuts(excerpts, found).where(~_is_cut(F.lit(0), words))
+        probes = store(_probes(places, uncut, settings), "probes")
+        if probes.isEmpty():
+            return found
+        sources = store(_sources(places.unpacked().where("is_source")), "sources")
+
+    probes, sources = _with_shorter_sources(probes, sources, excerpts)
     tried, reach = 0, _FIRST_REACH
     while not probes.isEmpty():
-        drawn = candidates.where(F.col("lot").between(tried, reach - 1))
-        pairs = _pairs(probes, drawn, sources, settings)
+        drawn = sources.where(F.col("lot").between(tried, reach - 1))
+        pairs = _pairs(probes, drawn, excerpts, settings)
         found = found.unionByName(_verified(pairs, excerpts, settings))
-        left = _with_cuts(probes.where(F.col("holders") > reach), found)
-        probes = store(left.where(~_is_cut(F.col("start"), F.col("end"))).drop("cut"), "probes")
+        cuts = _with_cuts(excerpts, found).select("excerpt", "origin", "cut")
+        left = probes.where(F.col("holders") > reach).join(unbounded(cuts), "excerpt")
+        left = left.where(~_is_cut(F.col("start"), F.col("end")))
+        probes = store(left.drop("origin", "cut"), "probes")
         tried, reach = reach, reach * _WIDENING
     return found
 
 
-def _index(places: DataFrame) -> DataFrame:
-    return places.groupBy("shingle").agg(
-        F.min("doc_id").alias("first_id"), F.count("*").alias("holders")
-    )
+def _shared_places(excerpts: DataFrame) -> AbstractContextManager[Blocks]:
+    """The places of the shingles that several documents hold.
 
+    A word that is said over and over gives one place from `low` to `high`, or two such runs would
+    meet at every shift.
+    """
 
-def _sources(places: DataFrame, index: DataFrame) -> DataFrame:
-    """The places of the indexed shingles, each with the `lot` that says when it is tried."""
+    def placed(batches: Batches) -> Iterator[Columns]:
+        for chunk, shingles in _shingle_chunks(batches, "shingles"):
+            hashes = shingles.values.view(np.int64)
+            firsts = np.flatnonzero(arrays.changes(hashes) | arrays.changes(shingles.owners))
+            rows, lengths = shingles.owners[firsts], np.diff(firsts, append=len(hashes))
+            low = firsts - shingles.bounds[rows]
+            place = {"hash": hashes[firsts], "place": low, "high": low + lengths - 1, "asks": True}
+            yield _per_row(chunk, rows, "doc_id", "excerpt") | place
+
+    def indexed(places: Columns) -> Columns:
+        # The last holder is nobody's source, but counts in the search for ends close together.
+        is_source = (places["doc_id"] < places["last_id"]) | (places["holders"] > FEW_HOLDERS)
+        return places | {"shingle": places["hash"], "low": places["place"], "is_source": is_source}
+
+    rows, count = excerpts.select("doc_id", "excerpt", "shingles"), _total(excerpts, "size")
+    places = occurrences(rows, placed, occurrence(excerpt="i8", high="i4"), count)
+    index = {"shingle": "i8", "first_id": "i8", "holders": "i8"}
+    place = layout(**index, doc_id="i8", excerpt="i8", low="i4", high="i4", is_source="?")
+    return matched(places, indexed, place)
+
+
+def _sources(places: DataFrame) -> DataFrame:
+    """The places of indexed shingles, each with the `lot` that says when it is tried."""
     # Lots put a common shingle's holders in order without sorting them in one task.
     lot = F.pmod(F.xxhash64("doc_id"), F.col("holders"))
-    return join_lookup(places, index, ["shingle"]).select(
+    return places.select(
         "shingle",
         F.col("doc_id").alias("source_id"),
         F.col("excerpt").alias("source"),
@@ -389,7 +418,7 @@ def _sources(places: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def _with_shorter_sources(
-    probes: DataFrame, sources: DataFrame, excerpts: DataFrame, settings: PassageSettings
+    probes: DataFrame, sources: DataFrame, excerpts: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """Give each probe for two ends `closer_than` some distance a shingle of its own.
 
@@ -405,34 +434,36 @@ def _with_shorter_sources(
         join_lookup(sources, wishes.select("shingle", "first_id").distinct(), ["shingle"])
         .select("first_id", F.col("source").alias("excerpt"))
         .distinct()
-        .join(unbounded(excerpts.select("doc_id", "excerpt", "text")), "excerpt")
+        .join(unbounded(excerpts.select("doc_id", "excerpt", "size", "shingles")), "excerpt")
     )
     with stored(holders, "holders") as holders:
-        close = store(_close_ends(holders, wishes, settings.shingle_words), "shorter-sources")
-    index = _index(close)
+        close = store(_close_ends(holders, wishes), "shorter-sources")
+    index = close.groupBy("shingle").agg(
+        F.min("doc_id").alias("first_id"), F.count("*").alias("holders")
+    )
     renamed = asking.withColumn("shingle", F.xxhash64(*_ENDS)).drop("other", "first_id", "holders")
     probes = probes.where(F.col("closer_than").isNull()).unionByName(
-        join_lookup(renamed, index, ["shingle"]), allowMissingColumns=True
+        store(join_lookup(renamed, index, ["shingle"]), "probes"), allowMissingColumns=True
     )
-    return store(probes, "probes"), sources.unionByName(store(_sources(close, index), "sources"))
+    shorter = store(_sources(join_lookup(close, index, ["shingle"])), "sources")
+    return probes, sources.unionByName(shorter)
 
 
-def _close_ends(holders: DataFrame, wishes: DataFrame, shingle_words: int) -> DataFrame:
-    """The places in the texts of `holders` that fulfil one of the `wishes` of their `first_id`."""
+def _close_ends(holders: DataFrame, wishes: DataFrame) -> DataFrame:
+    """The places in the excerpts of `holders` that fulfil one of their `first_id`'s `wishes`."""
 
-    def search(texts: pa.Table, wanted: pa.Table) -> pa.Table:
+    def search(excerpts: pa.Table, wanted: pa.Table) -> pa.Table:
         ends, found = [wanted[name].to_numpy() for name in _ENDS], []
-        for chunk in text_chunks(texts.combine_chunks().to_batches()):
-            hashes = arrays.shingles(chunk["text"].to_pylist(), shingle_words)
+        for chunk, hashes in _shingle_chunks(excerpts.combine_chunks().to_batches(), "shingles"):
             shingles = arrays.Ragged(hashes.values.view(np.int64), hashes.bounds)
             places, pairs = close_pairs(shingles, *ends)
             rows = shingles.owners[places]
             low = (places - shingles.bounds[rows]).astype(np.int32)
-            ids = {name: chunk[name].take(rows).cast("int64") for name in ("doc_id", "excerpt")}
+            ids = _per_row(chunk, rows, "doc_id", "excerpt")
             found.append(pa.table({"shingle": wanted["name"].take(pairs), **ids, "low": low}))
         return pa.concat_tables(found)
 
-    tile_count = F.ceil(F.sum(F.octet_length("text")) / _TILE_BYTES).alias("tiles")
+    tile_count = F.ceil(F.sum("size") / _TILE_SHINGLES).alias("tiles")
     tiled = join_lookup(holders, holders.groupBy("first_id").agg(tile_count), ["first_id"])
     tiled = tiled.withColumn("tile", F.pmod(F.xxhash64("excerpt"), F.col("tiles")))
     tiles = tiled.select("first_id", "tile").distinct().toDF("tile_id", "tile_no")
@@ -445,73 +476,59 @@ def _close_ends(holders: DataFrame, wishes: DataFrame, shingle_words: int) -> Da
     )
 
 
-def _probes(
-    places: DataFrame, index: DataFrame, excerpts: DataFrame, settings: PassageSettings
-) -> DataFrame:
+def _probes(places: Blocks, uncut: DataFrame, settings: PassageSettings) -> DataFrame:
     """Per uncut passage from `start` to `end`, shingles of which any source must hold one.
 
     A shingle `opens` its passage, or ends it; null stands for one in between.
     """
-    fields = ["low", "high", "holders", "shingle", "first_id"]
-    known = (
-        places.join(unbounded(index), "shingle")
-        .where(F.col("first_id") < F.col("doc_id"))
-        .repartition("excerpt")
-        .groupBy("excerpt")
-        .agg(
-            F.collect_list(F.struct(*fields)).alias("known"),
-            F.sum(F.col("high") - F.col("low") + 1).alias("size"),
+
+    def choose(runs: Columns, excerpts: pa.Table) -> pa.Table:
+        row = pd.Index(excerpts["excerpt"].to_numpy()).get_indexer(runs["excerpt"])
+        known = np.flatnonzero((row >= 0) & (runs["first_id"] < runs["doc_id"]))
+        known = known[np.argsort((row[known] << 32) + runs["low"][known])]
+        borders = np.searchsorted(row[known], row[known[_PROBED_SHINGLES::_PROBED_SHINGLES]])
+        runs |= {"row": row}
+        return pa.concat_tables(
+            _probe_table({name: values[part] for name, values in runs.items()}, excerpts, settings)
+            for part in np.split(known, np.unique(borders))
         )
-        .where(F.col("size") / settings.min_shingles >= settings.threshold)
-    )
-    kept = excerpts.drop("text", "cut").schema
-    added = StructType.fromDDL(
-        "shingle bigint, holders bigint, first_id bigint, opens boolean, place int, other bigint, "
-        "closer_than int, start int, end int"
+
+    schema = (
+        "doc_id bigint, excerpt bigint, shingle bigint, holders bigint, first_id bigint, "
+        "opens boolean, place int, other bigint, closer_than int, start int, end int"
     )
+    return places.apply_with(uncut.select("doc_id", "excerpt", "origin", "cut"), choose, schema)
 
-    def run(batches: Batches) -> Batches:
-        for batch in batches:
-            rows, columns = _probe_columns(batch, settings)
-            columns = [*(batch[name].take(rows) for name in kept.names), *columns]
-            yield pa.record_batch(columns, names=kept.names + added.names)
-
-    joined = known.join(unbounded(excerpts.drop("text")), "excerpt")
-    return joined.mapInArrow(run, StructType([*kept, *added]))
-
-
-def _probe_columns(batch: pa.RecordBatch, settings: PassageSettings) -> tuple[np.ndarray, Arrays]:
-    def flat(column: str) -> dict[str, np.ndarray]:
-        structs, lengths = batch[column].flatten(), batch[column].value_lengths().to_numpy()
-        fields = {field.name: structs.field(field.name).to_numpy() for field in structs.type}
-        return fields | {"row": np.repeat(np.arange(len(batch)), lengths)}
-
-    runs, cuts, origins = flat("known"), flat("cut"), batch["origin"].to_numpy()
-    order = np.argsort((runs["row"] << 32) + runs["low"])
-    extents = (runs["high"] - runs["low"] + 1)[order]
-    fields = {name: values[order].repeat(extents) for name, values in runs.items()}
-    first_id = fields.pop("first_id").astype(np.int64)
+
+def _probe_table(runs: Columns, excerpts: pa.Table, settings: PassageSettings) -> pa.Table:
+    """The probes among known places, which come in order of their `row` in `excerpts` and `low`."""
+    extents = runs["high"] - runs["low"] + 1
+    run = np.arange(len(extents)).repeat(extents)
+    fields = {name: runs[name][run] for name in ("row", "low", "high", "shingle", "holders")}
     place = (fields["low"] + arrays.ranks(extents)).astype(np.int32)
 
     # With the rows laid far apart on one line, one search finds the cut before every place.
-    origin = (fields["row"] << 32) + origins[fields["row"]]
-    starts, ends = (np.append(-1, (cuts["row"] << 32) + cuts[name]) for name in ("start", "end"))
+    cuts = excerpts["cut"].combine_chunks()
+    line, cuts = np.arange(len(cuts)).repeat(cuts.value_lengths().to_numpy()) << 32, cuts.flatten()
+    origin = (fields["row"] << 32) + excerpts["origin"].to_numpy()[fields["row"]]
+    starts, ends = (np.append(-1, line + cuts.field(name).to_numpy()) for name in ("start", "end"))
     cut_end = ends[np.searchsorted(starts, origin + place, side="right") - 1] - origin
     known = Known(**fields, place=place, cut_until=cut_end - settings.shingle_words + 1)
 
     own, other, first, last, is_end, is_shorter = choose_probes(
         known, settings.min_shingles, settings.max_shingles, settings.threshold
     )
-    return known.row[own], (
-        known.shingle[own],
-        known.holders[own],
-        first_id[own],
-        pa.array(own == first, mask=~is_end),
-        np.where(own == first, known.high[own], known.low[own]),
-        pa.array(known.shingle[other], mask=other < 0),
-        pa.array(place[last] - place[first], mask=~is_shorter),
-        place[first],
-        place[last] + settings.shingle_words,
+    kept = ("doc_id", "excerpt", "shingle", "holders", "first_id")
+    return pa.table(
+        {
+            **{name: runs[name][run[own]] for name in kept},
+            "opens": pa.array(own == first, mask=~is_end),
+            "place": np.where(own == first, known.high[own], known.low[own]),
+            "other": pa.array(known.shingle[other], mask=other < 0),
+            "closer_than": pa.array(place[last] - place[first], mask=~is_shorter),
+            "start": place[first],
+            "end": place[last] + settings.shingle_words,
+        }
     )
 
 
@@ -527,10 +544,10 @@ def _is_cut(start: Column, end: Column) -> Column:
 
 
 def _pairs(
-    probes: DataFrame, drawn: DataFrame, sources: DataFrame, settings: PassageSettings
+    probes: DataFrame, drawn: DataFrame, excerpts: DataFrame, settings: PassageSettings
 ) -> DataFrame:
     """Passages and their `shift` to each earlier `drawn` place that can hold both their ends."""
-    start, end, place, opens = map(F.col, ("start", "end", "place", "opens"))
+    start, end, place, opens, other = map(F.col, ("start", "end", "place", "opens", "other"))
     extent = F.col("high") - F.col("low")
     # Of a run of one word, a passage takes only as much as its source has.
     first = F.least(F.greatest(start, place - extent), end - settings.min_words)
@@ -540,94 +557,111 @@ def _pairs(
         F.when(opens, first).otherwise(start).alias("start"),
         F.when(~opens, F.greatest(last, start + settings.min_words)).otherwise(end).alias("end"),
     ]
-    probes = probes.groupBy("doc_id", "excerpt", "shingle", "place", "opens", "other").agg(
-        F.min("start").alias("start"), F.max("end").alias("end")
+    pairs = (
+        probes.groupBy("doc_id", "excerpt", "shingle", "place", "opens", "other")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .join(unbounded(drawn), "shingle")
+        .where("source_id < doc_id")
+        .select("excerpt", "source_id", "source", "other", *passage)
+        .withColumn("stretch", F.floor(start / (2 * settings.max_words)))
     )
-    loose, tied = (
-        probes.where(kind).join(unbounded(drawn), "shingle").where("source_id < doc_id")
-        for kind in (F.col("other").isNull(), F.col("other").isNotNull())
+    return (
+        _with_neighbours(pairs, "other")
+        .join(_shingles_as(excerpts, "source"), "source")
+        .where(other.isNull() | F.array_contains("source_shingles", other))
+        .drop("other", "source_shingles")
     )
-    held = sources.select("source", F.col("shingle").alias("other"))
-    pairs = loose.unionByName(tied.join(unbounded(held), held.columns, "semi"))
-    return pairs.select("excerpt", "source_id", "source", *passage)
 
 
-def _verified(pairs: DataFrame, excerpts: DataFrame, settings: PassageSettings) -> DataFrame:
-    """What is similar in passages and the places in which their probes were found."""
-    neighbours = F.floor(F.col("start") / (2 * settings.max_words)).alias("neighbours")
-    pairs = pairs.groupBy("excerpt", "source_id", "source", "shift", neighbours).agg(
+def _with_neighbours(pairs: DataFrame, *more_columns: str) -> DataFrame:
+    """Merge the passages that start close together and have the same shift to the same source."""
+    return pairs.groupBy("excerpt", "source_id", "source", "shift", "stretch", *more_columns).agg(
         F.min("start").alias("start"), F.max("end").alias("end")
     )
-    with stored(pairs.drop("neighbours"), "pairs") as pairs:
-        needed = pairs.select(F.explode(F.array("excerpt", "source")).alias("excerpt")).distinct()
-        with stored(excerpts.join(unbounded(needed), "excerpt", "semi"), "compared") as excerpts:
-            return store(_similar_parts(pairs, excerpts, settings), "further-repeats")
-
 
-def _similar_parts(pairs: DataFrame, excerpts: DataFrame, settings: PassageSettings) -> DataFrame:
-    def words(start: Column, end: Column) -> Column:
-        span = F.struct(F.greatest(start, F.lit(0)).alias("start"), end.alias("end"))
-        return F.concat_ws(" ", intervals.within(F.col("words"), span))
 
-    excerpts = excerpts.withColumn("words", F.split("text", " ")).drop("text")
-    start, end, shift = F.col("start"), F.col("end"), F.col("shift")
-    # A margin allows for inserted words, but misleads if it repeats a phrase of the passage.
-    margins = [words(start + shift - size, end + shift + _PAGE_WORDS) for size in (0, _PAGE_WORDS)]
+def _verified(pairs: DataFrame, excerpts: DataFrame, settings: PassageSettings) -> DataFrame:
+    """What is similar in passages and the places in which their probes were found."""
+    start, end, shift, origin = map(F.col, ("start", "end", "shift", "origin"))
+    place, earlier = (F.greatest(start + shift - size, F.lit(0)) for size in (0, _PAGE_WORDS))
+    around = _within("source_shingles", earlier, end + shift + _PAGE_WORDS, settings)
     compared = (
-        pairs.join(unbounded(excerpts.select(F.col("excerpt").alias("source"), "words")), "source")
-        .withColumn("source_text", F.explode(F.array_distinct(F.array(*margins))))
-        .drop("words")
-        .join(unbounded(excerpts), "excerpt")
-        .withColumns({"text": words(start, end), "start": F.col("origin") + start})
+        _with_neighbours(pairs)
+        .withColumnRenamed("excerpt", "own")
+        .join(_shingles_as(excerpts, "source"), "source")
+        .withColumns({"source_shingles": around, "margin": place - earlier})
+        .join(_shingles_as(excerpts, "own"), "own")
+        .withColumn("shingles", _within("own_shingles", start, end, settings))
     )
-    similar = flat_map_texts(
-        compared,
-        lambda *columns: _similar_spans(*columns, settings),
-        "start int, end int",
-        keep=["key", "source_id"],
-        arguments=["source_text", "start"],
+    origins = excerpts.select(F.col("excerpt").alias("own"), "key", "origin")
+    similar = (
+        _similar(compared, "own", settings)
+        .join(unbounded(origins), "own")
+        .groupBy("key", (origin + start).alias("start"), (origin + end).alias("end"))
+        .agg(F.min("source_id").alias("source_id"))
     )
-    return similar.groupBy("key", "start", "end").agg(F.min("source_id").alias("source_id"))
+    return store(similar, "further-repeats")
 
 
-def _similar_spans(
-    texts: list[str], sources: list[str], starts: list[int], settings: PassageSettings
-) -> tuple[np.ndarray, Arrays]:
-    """The parts of each text covered by passages that are similar to a passage of its source.
+def _similar(compared: DataFrame, name: str, settings: PassageSettings) -> DataFrame:
+    """The spans in which `shingles`, from `start` on, resemble their `source_shingles`.
 
-    From each shingle that the two share, the shortest long enough passage that ends in another is
-    held against the range of the source in which its shared shingles lie.
+    Each comes with its `source_id` and the column `name`. For the `margin`, see `similar_spans`.
     """
-    own, other = (
-        arrays.shingles(side, settings.shingle_words).occurrences() for side in (texts, sources)
-    )
-    places = _places_in(other, own)
-    shared = np.flatnonzero(places >= 0)
-    rows, places = np.append(own.owners[shared], -1), np.append(places[shared], 0)
-
-    last = np.searchsorted(shared, shared + settings.min_shingles - 1)
-    first = np.flatnonzero(rows[last] == rows[:-1])
-    last = last[first]
-    ranges = np.column_stack([first, last + 1]).ravel()
-    spread = (np.maximum.reduceat(places, ranges) - np.minimum.reduceat(places, ranges))[::2]
-    overlap = last - first + 1
-    union = (shared[last] - shared[first] + 1) + (spread + 1) - overlap
-    is_similar = overlap / union >= settings.threshold
-    first, last = first[is_similar], last[is_similar]
-
-    opens = first > np.concatenate([[-1], last])[:-1]
-    first, last = first[opens], last[np.roll(opens, -1)]
-    origins = (np.array(starts) - own.bounds[:-1])[rows[first]]
-    return rows[first], (origins + shared[first], origins + shared[last] + settings.shingle_words)
-
-
-def _places_in(sources: arrays.Ragged, wanted: arrays.Ragged) -> np.ndarray:
-    """For each wanted value, where the same row of `sources` has it; -1 if it does not."""
-    labelled = [side.values + arrays.mix(side.owners) for side in (sources, wanted)]
-    (codes, distinct), size = pd.factorize(np.concatenate(labelled)), len(sources.values)
-    places = np.full(len(distinct), -1)
-    places[codes[:size]] = np.arange(size)
-    return places[codes[size:]]
+    kept = compared.select(name, "source_id", "start", "end").schema
+
+    def run(batches: Batches) -> Batches:
+        for chunk, own, sources in _shingle_chunks(batches, "shingles", "source_shingles"):
+            rows, first, last = similar_spans(
+                own, sources, chunk["margin"].to_numpy(), settings.min_shingles, settings.threshold
+            )
+            span = chunk["start"].to_numpy()[rows] + [first, last + settings.shingle_words]
+            columns = [chunk[name].take(rows), chunk["source_id"].take(rows)]
+            yield pa.record_batch([*columns, *span.astype(np.int32)], names=kept.names)
+
+    given = compared.select(name, "source_id", "start", "margin", "shingles", "source_shingles")
+    return given.mapInArrow(run, kept)
+
+
+def _shingles_as(excerpts: DataFrame, role: str) -> DataFrame:
+    """A side of a join that differs between roles only by name, so that Spark shuffles it once."""
+    return unbounded(excerpts.select("excerpt", "shingles").toDF(role, f"{role}_shingles"))
+
+
+def _within(shingles: str, start: Column, end: Column, settings: PassageSettings) -> Column:
+    """The part of a column of `shingles` that lies in the words from `start` to `end`."""
+    count = F.greatest(end - start - (settings.shingle_words - 1), F.lit(0))
+    return F.slice(shingles, start + 1, count)
+
+
+def _shingle_chunks(batches: Batches, *names: str) -> Iterator[tuple]:
+    """Chunks of bounded size, each followed by its named columns of shingles as `Ragged`."""
+
+    def ragged(lists: pa.ListArray) -> arrays.Ragged:
+        bounds = arrays.bounds_of(lists.value_lengths().to_numpy())
+        return arrays.Ragged(lists.flatten().to_numpy().view(np.uint64), bounds)
+
+    for batch in batches:
+        counts = sum(batch[name].value_lengths().to_numpy() for name in names)
+        for chunk in chunks(batch, 8 * counts.astype(np.int64)):
+            yield chunk, *(ragged(chunk[name]) for name in names)
+
+
+def _per_row(chunk: pa.RecordBatch, rows: np.ndarray, *names: str) -> Columns:
+    return {name: chunk[name].to_numpy()[rows] for name in names}
+
+
+def _distinct(windows: Columns) -> Columns:
+    """Each window once, however many rows repeat its document."""
+    return arrays.take(windows, ~pd.Index(arrays.hash_rows(*windows.values())).duplicated())
+
+
+def _span(**more_fields: str) -> np.dtype:
+    return layout(**more_fields, doc_id="i8", start="i4", end="i4")
+
+
+def _total(rows: DataFrame, amount: Column | str) -> int:
+    return rows.agg(F.sum(amount)).first()[0] or 0
 
 
 def _without(text: Column, spans: Column) -> Column:

@@ -14,7 +14,7 @@ import pandas as pd
 from pulseloom.llm.arrays import Ragged, ranks
 
 # Up to this many holders, comparing with them all is cheaper than ruling them out.
-_FEW_HOLDERS = 128
+FEW_HOLDERS = 128
 
 
 class Known(NamedTuple):
@@ -58,7 +58,7 @@ def choose_probes(known: Known, width: int, longest: int, threshold: float) -> P
     # A run of one word has no one distance from the other end, nor one shift to its source.
     runs = np.concatenate([[0], np.cumsum(known.low < known.high)])
     is_plain = (runs[last + 1] == runs[first]) & (first < last)
-    crowded = np.flatnonzero(is_plain & (known.holders[own] > _FEW_HOLDERS))
+    crowded = np.flatnonzero(is_plain & (known.holders[own] > FEW_HOLDERS))
     rarest = _rarest(known.holders, position, first[crowded], last[crowded], width, threshold)
     cost = np.where(rarest >= 0, known.holders[rarest], 0).sum(axis=1)
     pays = 2 * cost < known.holders[own[crowded]]

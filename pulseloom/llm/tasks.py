@@ -61,10 +61,14 @@ def task_text() -> Column:
 def text_chunks(batches: Batches) -> Iterator[pa.RecordBatch]:
     """The same rows in chunks that hold about half a megabyte of `text`, or one longer text."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).to_numpy() + _BYTES_PER_TEXT
-        starts = np.flatnonzero(np.diff(np.cumsum(sizes) // _CHUNK_BYTES, prepend=-1))
-        for start, end in pairwise([*starts, len(batch)]):
-            yield batch.slice(start, end - start)
+        yield from chunks(batch, pc.binary_length(batch["text"]).to_numpy() + _BYTES_PER_TEXT)
+
+
+def chunks(batch: pa.RecordBatch, sizes: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Cut rows of these `sizes` in bytes into chunks of about half a megabyte."""
+    starts = np.flatnonzero(np.diff(np.cumsum(sizes) // _CHUNK_BYTES, prepend=-1))
+    for start, end in pairwise([*starts, len(batch)]):
+        yield batch.slice(start, end - start)
 
 
 def flat_map_texts(

@@ -1,8 +1,10 @@
 """Compact windows against their definition, and passage removal against plain comparisons."""
 
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
+from pyspark.sql import DataFrameWriter
 
 from pulseloom.llm import passage_dedup
 from pulseloom.llm.arrays import Ragged, bounds_of, mix
@@ -155,3 +157,15 @@ def test_edits_that_match_nothing_are_not_compared_with_a_whole_group_of_copies(
     cuts = cuts_in(spark, [" ".join(text) for text in texts])
     assert cuts == {300: ([(0, 51)], [7]), 302: ([(0, 51)], [301])}
     assert sum(compared) < 5 * len(middles)
+
+
+def test_windows_that_no_other_document_has_are_never_stored(spark, monkeypatch):
+    def counted(writer, path):
+        write(writer, path)
+        sizes.append(sum(file.stat().st_size for file in Path(path).glob("*.parquet")))
+
+    write, sizes = DataFrameWriter.parquet, []
+    texts = [unique_words(f"own{n}x", 2000) for n in range(200)]
+    monkeypatch.setattr(DataFrameWriter, "parquet", counted)
+    assert cuts_in(spark, [*texts, unique_words("own7x", 60)]) == {200: ([(0, 60)], [7])}
+    assert 0 < sum(sizes) < sum(map(len, texts)) / 20
