@@ -66,3 +66,17 @@ def test_a_backfill_gets_more_tasks_as_the_archive_grows(spark, archives, capsys
         QUERIES["replay_window_metrics"](spark, folder)
     few, many = tasks
     assert many >= 2.5 * few
+
+
+def tasks_for_panes(rows, capsys) -> int:
+    """How many tasks add up readings, none of which may be a task that reads a file."""
+    rows.explain()
+    first_stage = capsys.readouterr().out.rpartition("Exchange ")[2]
+    assert "Aggregate" not in first_stage
+    return int(re.match(r"hashpartitioning\(.*last_window#.*, (\d+)\)", first_stage)[1])
+
+
+def test_sliding_profiles_add_up_panes_in_tasks_of_bounded_size(spark, archives, capsys):
+    query = QUERIES["sliding_clinical_profile"]
+    few, many = (tasks_for_panes(query(spark, folder), capsys) for folder in archives)
+    assert many >= 2.5 * few
