@@ -11,7 +11,7 @@ from pulseloom.functions.metrics import merged_totals, reading_totals, with_metr
 from pulseloom.functions.times import shifted
 from pulseloom.operators.readings import timed_readings, valid_readings
 from pulseloom.operators.runs import value_runs
-from pulseloom.operators.sliding import pane, panes_to_windows, window_metrics
+from pulseloom.operators.sliding import readings_to_windows, window_metrics
 from pulseloom.schema import ALERTS, RESTING_ACTIVITIES
 from pulseloom.sources.tables import read_table
 
@@ -49,14 +49,10 @@ def profile_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def volatility_at_rest(readings: DataFrame, windowing: Windowing = PROFILE_WINDOWS) -> DataFrame:
     """Mean and peak `sdhr` over the windows of two or more readings, all at rest or asleep."""
     at_rest = F.bool_and(F.col("activity").isin(*RESTING_ACTIVITIES)).alias("at_rest")
-    panes = (
-        valid_readings(readings)
-        .groupBy("patient_id", *pane(windowing))
-        .agg(*reading_totals(), at_rest)
-    )
+    totals = [*reading_totals(), at_rest]
     merge = [*merged_totals(), F.bool_and("at_rest").alias("at_rest")]
     return (
-        with_metrics(panes_to_windows(panes, windowing, merge))
+        with_metrics(readings_to_windows(valid_readings(readings), windowing, totals, merge))
         .where(F.col("at_rest") & (F.col("rate_count") >= 2))
         .groupBy("patient_id")
         .agg(

@@ -80,3 +80,9 @@ def test_sliding_profiles_add_up_panes_in_tasks_of_bounded_size(spark, archives,
     query = QUERIES["sliding_clinical_profile"]
     few, many = (tasks_for_panes(query(spark, folder), capsys) for folder in archives)
     assert many >= 2.5 * few
+
+
+def test_resting_windows_add_up_panes_in_tasks_of_bounded_size(spark, archives, capsys):
+    query = QUERIES["resting_volatility"]
+    few, many = (tasks_for_panes(query(spark, folder), capsys) for folder in archives)
+    assert many >= 2.5 * few
