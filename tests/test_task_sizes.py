@@ -86,3 +86,16 @@ def test_resting_windows_add_up_panes_in_tasks_of_bounded_size(spark, archives,
     query = QUERIES["resting_volatility"]
     few, many = (tasks_for_panes(query(spark, folder), capsys) for folder in archives)
     assert many >= 2.5 * few
+
+
+def test_a_backfill_adds_up_panes_in_tasks_of_bounded_size(spark, archives, capsys, monkeypatch):
+    def counted(table, rows, *arguments, **options):
+        tasks.append(tasks_for_panes(rows, capsys))
+        return commit(table, rows, *arguments, **options)
+
+    commit, tasks = BatchTable.commit, []
+    monkeypatch.setattr(BatchTable, "commit", counted)
+    for folder in archives:
+        QUERIES["replay_window_metrics"](spark, folder)
+    few, many = tasks
+    assert many >= 2.5 * few
