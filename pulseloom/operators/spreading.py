@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame
 # A reading takes about ten bytes in Parquet, and some hundreds once it is sorted or fanned out.
 STORED_BYTES_PER_TASK = 2 * 2**20
 
+# A task that adds up this many such shares needs about the memory of one that sorts a file split.
+_MOST_SHARES = 16
+
 _UNKNOWN_SIZE = 2**63 - 1
 
 
@@ -20,6 +23,20 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(max(cores, _tasks_for_sources(rows)), *keys)
 
 
+def spread_from_scan(rows: DataFrame, *keys: str) -> DataFrame:
+    """`spread` for rows that come straight from files, so that each sender has a whole file split.
+
+    A sender streams its rows to disk only up to a certain number of receivers. With more, it first
+    sorts them in memory, which takes ten times the size of its split. So receivers take several
+    shares each, for as long as that needs less.
+    """
+    context, tasks = rows.sparkSession.sparkContext, _tasks_for_sources(rows)
+    streamed = int(context.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    if streamed < tasks <= streamed * _MOST_SHARES:
+        tasks = streamed
+    return rows.repartition(max(context.defaultParallelism, tasks), *keys)
+
+
 def _tasks_for_sources(rows: DataFrame) -> int:
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     sources = [leaves.apply(n) for n in range(leaves.size())]

@@ -1,10 +1,12 @@
 """More readings mean more tasks, not larger ones. All patients and readings are made up."""
 
 import re
+from pathlib import Path
 
 import pytest
 
 from pulseloom.catalog import QUERIES
+from pulseloom.operators import spreading
 from pulseloom.sinks.tables import BatchTable
 
 
@@ -99,3 +101,26 @@ def test_a_backfill_adds_up_panes_in_tasks_of_bounded_size(spark, archives, caps
         QUERIES["replay_window_metrics"](spark, folder)
     few, many = tasks
     assert many >= 2.5 * few
+
+
+@pytest.mark.parametrize(
+    "name", ["replay_window_metrics", "sliding_clinical_profile", "resting_volatility"]
+)
+def test_tasks_that_read_a_large_archive_do_not_sort_it(spark, archives, capsys, monkeypatch, name):
+    def planned(table, rows, *arguments, **options):
+        plans.append(rows)
+
+    # With more than 200 receivers, Spark sorts all that a task sends in memory.
+    size = sum(file.stat().st_size for file in Path(archives[0]).rglob("part-*.parquet"))
+    plans = []
+    monkeypatch.setattr(spreading, "STORED_BYTES_PER_TASK", size // 1000)
+    monkeypatch.setattr(BatchTable, "commit", planned)
+    plans.append(QUERIES[name](spark, archives[0]))
+    assert tasks_for_panes(plans[0], capsys) == 200
+    assert tasks_for_slices(plans[0], capsys) >= 1000
+
+
+def test_a_huge_archive_still_gets_more_tasks_for_its_panes(spark, archives, capsys, monkeypatch):
+    size = sum(file.stat().st_size for file in Path(archives[0]).rglob("part-*.parquet"))
+    monkeypatch.setattr(spreading, "STORED_BYTES_PER_TASK", size // 5000)
+    assert tasks_for_panes(QUERIES["sliding_clinical_profile"](spark, archives[0]), capsys) >= 5000
