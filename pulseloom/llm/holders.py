@@ -5,17 +5,19 @@ would go into handling rows, so they travel in blocks. Spark groups the blocks i
 where all holders meet, and what is left of them into buckets by document.
 
 A hash that would crowd its bucket is scattered over all of them instead. Its holders are found by
-an aggregate and a join, which Spark can split.
+an aggregate and a join on blocks of that one hash, which Spark can split.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -29,9 +31,13 @@ from pulseloom.operators.joins import join_lookup
 
 BLOCKS = "bucket int, records binary"
 
+# In columns of their own, the few crowded records can be read without all the others.
+_CROWDED = (
+    "hash bigint, first_id bigint, first_place int, holders bigint, last_id bigint, crowded binary"
+)
+
 _BUCKET_RECORDS = 2**19
 _BLOCK_RECORDS = 256
-_CROWDED = -1
 
 # Ids are scrambled modulo a prime, which Spark and numpy compute alike without overflow.
 _PRIME, _FACTOR = 2**31 - 1, 950_706_376
@@ -88,9 +94,11 @@ def occurrence(**more_fields: str) -> np.dtype:
 
 
 def bucket_count(spark: SparkSession, records: float) -> int:
-    """Enough buckets for each to fit in memory, and for all tasks to get some."""
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(math.ceil(records / _BUCKET_RECORDS), 2 * tasks)
+    """Enough buckets for each to fit in memory, and for all cores to get some.
+
+    Every bucket sends a block to every other, so needless buckets shred the blocks.
+    """
+    return max(math.ceil(records / _BUCKET_RECORDS), 4 * spark.sparkContext.defaultParallelism)
 
 
 def by_hash(parts: Iterable[Columns], layout: np.dtype, buckets: int) -> Iterator[pa.RecordBatch]:
@@ -135,22 +143,27 @@ def matched(
 
     def meet(blocks: pa.Table) -> pa.Table:
         found = _with_holders(_unpacked(blocks, given_layout))
-        crowded = _records(arrays.take(found, found["is_crowded"]), given_layout)
-        settled = by_document(arrays.take(found, ~found["is_crowded"]))
-        return pa.Table.from_batches([settled, _packed(crowded, np.full(len(crowded), _CROWDED))])
+        settled = pa.table(by_document(arrays.take(found, ~found["is_crowded"])))
+        crowded = _crowded_blocks(arrays.take(found, found["is_crowded"]), given_layout)
+        return pa.concat_tables([settled, crowded], promote_options="default")
 
     def repack(batches: Batches) -> Batches:
         for batch in batches:
-            yield by_document({name: np.asarray(batch[name]) for name in batch.schema.names})
-
-    with stored(given.rows.groupBy("bucket").applyInArrow(meet, BLOCKS), "matched") as met:
-        crowded = given._replace(rows=met.where(F.col("bucket") == _CROWDED))
-        if crowded.rows.isEmpty():
-            yield Blocks(met, layout, buckets)
+            counts = pc.binary_length(batch["records"]).to_numpy() // given_layout.itemsize
+            names = ("holders", "first_id", "first_place", "last_id")
+            holders = {name: batch[name].to_numpy().repeat(counts) for name in names}
+            yield by_document(_columns(_unpacked(batch, given_layout)) | holders)
+
+    both = given.rows.groupBy("bucket").applyInArrow(meet, f"{BLOCKS}, {_CROWDED}")
+    with stored(both, "matched") as met:
+        settled = met.where(F.col("bucket").isNotNull()).select("bucket", "records")
+        crowded = met.where(F.col("bucket").isNull())
+        if crowded.isEmpty():
+            yield Blocks(settled, layout, buckets)
             return
-        joined = _joined_with_holders(crowded.unpacked()).mapInArrow(repack, BLOCKS)
+        joined = _joined_with_holders(crowded).mapInArrow(repack, BLOCKS)
         with stored(joined, "crowded") as rest:
-            yield Blocks(met.where(F.col("bucket") != _CROWDED).union(rest), layout, buckets)
+            yield Blocks(settled.union(rest), layout, buckets)
 
 
 def _dealt(records: np.ndarray, buckets: int) -> pa.RecordBatch:
@@ -194,13 +207,28 @@ def _with_holders(records: np.ndarray) -> Columns:
     }
 
 
-def _joined_with_holders(rows: DataFrame) -> DataFrame:
-    holders = rows.groupBy("hash").agg(
-        F.count("*").alias("holders"),
-        F.min("doc_id").alias("first_id"),
-        F.min_by("place", "doc_id").alias("first_place"),
-        F.max(F.when(F.col("asks"), F.col("doc_id"))).alias("last_id"),
+def _crowded_blocks(found: Columns, layout: np.dtype) -> pa.Table:
+    """Occurrences in order of their hash as `_CROWDED` blocks, each of one hash."""
+    firsts = _block_starts(found["hash"])
+    askers = np.where(found["asks"], found["doc_id"], np.iinfo(np.int64).min)
+    return pa.table(
+        {
+            **{name: found[name][firsts] for name in ("hash", "first_id", "first_place")},
+            "holders": np.diff(firsts, append=len(askers)),
+            "last_id": np.maximum.reduceat(askers, firsts),
+            "crowded": _blocks(_records(found, layout), firsts),
+        }
     )
+
+
+def _joined_with_holders(crowded: DataFrame) -> DataFrame:
+    holders = crowded.groupBy("hash").agg(
+        F.sum("holders").alias("holders"),
+        F.min("first_id").alias("first_id"),
+        F.min_by("first_place", "first_id").alias("first_place"),
+        F.max("last_id").alias("last_id"),
+    )
+    rows = crowded.select("hash", F.col("crowded").alias("records"))
     return join_lookup(rows, holders.where(F.col("first_id") < F.col("last_id")), ["hash"])
 
 
@@ -211,15 +239,29 @@ def _home(ids: np.ndarray, buckets: int) -> np.ndarray:
 def _packed(records: np.ndarray, targets: np.ndarray) -> pa.RecordBatch:
     order = arrays.hash_order(targets.astype(np.uint64) << 32)
     targets = targets.astype(np.int32)[order]
-    is_first = arrays.changes(targets)
+    firsts = _block_starts(targets)
+    blocks = _blocks(records.take(order), firsts)
+    return pa.record_batch({"bucket": targets[firsts], "records": blocks})
+
+
+def _block_starts(keys: np.ndarray) -> np.ndarray:
+    is_first = arrays.changes(keys)
     is_first[::_BLOCK_RECORDS] = True
-    offsets = np.append(np.flatnonzero(is_first), len(order)) * records.itemsize
-    blocks = arrays.byte_slices(pa.py_buffer(records.take(order).view(np.uint8)), offsets)
-    return pa.record_batch({"bucket": targets[is_first], "records": blocks.cast(pa.binary())})
+    return np.flatnonzero(is_first)
+
+
+def _blocks(records: np.ndarray, firsts: np.ndarray) -> pa.Array:
+    """A block holds its records' first bytes, then their second ones, which compresses well."""
+    content = records.view(np.uint8).reshape(-1, records.itemsize)
+    borders = pairwise([*firsts.tolist(), len(records)])
+    return pa.array([content[start:end].T.tobytes() for start, end in borders], pa.binary())
 
 
 def _unpacked(blocks: pa.Table | pa.RecordBatch, layout: np.dtype) -> np.ndarray:
-    return np.frombuffer(b"".join(blocks["records"].to_pylist()), layout)
+    parts = [np.frombuffer(block, np.uint8) for block in [b"", *blocks["records"].to_pylist()]]
+    content = np.empty((sum(map(len, parts)) // layout.itemsize, layout.itemsize), np.uint8)
+    np.concatenate([part.reshape(layout.itemsize, -1).T for part in parts], out=content)
+    return content.ravel().view(layout)
 
 
 def _records(columns: Columns, layout: np.dtype) -> np.ndarray:

@@ -16,7 +16,7 @@ holders. Positions count words from 0, and ends are exclusive. Case and spacing
 """
 
 from collections.abc import Iterator
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, ExitStack
 from dataclasses import dataclass
 
 import numpy as np
@@ -144,9 +144,10 @@ def _repeats(docs: DataFrame, settings: PassageSettings) -> DataFrame:
     numbered = _excerpts(docs, wanted, settings).withColumns(
         {"excerpt": F.monotonically_increasing_id(), "size": F.size("shingles")}
     )
-    suspects = store(numbered, "suspects")
-    found = near.unionByName(_exact_repeats(suspects.where("exact"), settings))
-    return _with_further_repeats(found, suspects.where(~F.col("exact")), settings)
+    with ExitStack() as scratch:
+        suspects = scratch.enter_context(stored(numbered, "suspects"))
+        found = near.unionByName(_exact_repeats(suspects.where("exact"), settings))
+        return _with_further_repeats(found, suspects.where(~F.col("exact")), settings, scratch)
 
 
 def _matched_windows(docs: DataFrame, settings: PassageSettings) -> AbstractContextManager[Blocks]:
@@ -348,9 +349,12 @@ def _uncut_and_holders(matches: Blocks, uncut: DataFrame, settings: PassageSetti
 
 
 def _with_further_repeats(
-    found: DataFrame, excerpts: DataFrame, settings: PassageSettings
+    found: DataFrame, excerpts: DataFrame, settings: PassageSettings, scratch: ExitStack
 ) -> DataFrame:
-    """`found`, and the passages beyond it that are similar to one in an excerpt of a smaller id."""
+    """`found`, and the passages beyond it that are similar to one in an excerpt of a smaller id.
+
+    The tables in `scratch` are given back as soon as a pass has copied what it still needs of them.
+    """
     # From here on, positions count from the `origin` of their excerpt.
     excerpts = excerpts.withColumnRenamed("start", "origin").drop("end", "exact")
     with _shared_places(excerpts) as places:
@@ -359,14 +363,20 @@ def _with_further_repeats(
         probes = store(_probes(places, uncut, settings), "probes")
         if probes.isEmpty():
             return found
-        sources = store(_sources(places.unpacked().where("is_source")), "sources")
+        indexed = _sources(places.unpacked().where("is_source"))
+        sources = scratch.enter_context(stored(indexed, "sources"))
 
-    probes, sources = _with_shorter_sources(probes, sources, excerpts)
+    probes, sources = _with_shorter_sources(probes, sources, excerpts, settings)
     tried, reach = 0, _FIRST_REACH
     while not probes.isEmpty():
-        drawn = sources.where(F.col("lot").between(tried, reach - 1))
-        pairs = _pairs(probes, drawn, excerpts, settings)
-        found = found.unionByName(_verified(pairs, excerpts, settings))
+        if tried:
+            with scratch.pop_all():
+                untried = sources.where(F.col("lot") >= tried)
+                sources, excerpts = _in_reach(probes, untried, excerpts, scratch)
+        drawn = sources.where(F.col("lot") < reach)
+        with stored(_pairs(probes, drawn, settings), "pairs") as pairs:
+            similar = _verified(_with_both_ends(pairs, excerpts), excerpts, settings)
+        found = found.unionByName(similar)
         cuts = _with_cuts(excerpts, found).select("excerpt", "origin", "cut")
         left = probes.where(F.col("holders") > reach).join(unbounded(cuts), "excerpt")
         left = left.where(~_is_cut(F.col("start"), F.col("end")))
@@ -375,6 +385,17 @@ def _with_further_repeats(
     return found
 
 
+def _in_reach(
+    probes: DataFrame, sources: DataFrame, excerpts: DataFrame, scratch: ExitStack
+) -> tuple[DataFrame, DataFrame]:
+    """The sources and excerpts that `probes` can meet, so that later passes move no others."""
+    asked = join_lookup(sources, probes.select("shingle").distinct(), ["shingle"], "left_semi")
+    sources = scratch.enter_context(stored(asked, "sources"))
+    needed = store(probes.select("excerpt").union(sources.select("source")).distinct(), "needed")
+    excerpts = excerpts.join(needed, "excerpt", "left_semi")
+    return sources, scratch.enter_context(stored(excerpts, "suspects"))
+
+
 def _shared_places(excerpts: DataFrame) -> AbstractContextManager[Blocks]:
     """The places of the shingles that several documents hold.
 
@@ -418,12 +439,13 @@ def _sources(places: DataFrame) -> DataFrame:
 
 
 def _with_shorter_sources(
-    probes: DataFrame, sources: DataFrame, excerpts: DataFrame
+    probes: DataFrame, sources: DataFrame, excerpts: DataFrame, settings: PassageSettings
 ) -> tuple[DataFrame, DataFrame]:
     """Give each probe for two ends `closer_than` some distance a shingle of its own.
 
     Its holders are the places that have both ends that close. They are searched once, however many
-    copies of a passage ask for them.
+    copies of a passage ask for them. If most holders have them that close, the probe stays as it is
+    and draws from all of them.
     """
     asking = probes.where(F.col("closer_than").isNotNull())
     if asking.isEmpty():
@@ -432,44 +454,64 @@ def _with_shorter_sources(
     wishes = store(asking.select("first_id", *_ENDS).distinct(), "wishes")
     holders = (
         join_lookup(sources, wishes.select("shingle", "first_id").distinct(), ["shingle"])
-        .select("first_id", F.col("source").alias("excerpt"))
-        .distinct()
-        .join(unbounded(excerpts.select("doc_id", "excerpt", "size", "shingles")), "excerpt")
+        .groupBy("first_id", F.col("source_id").alias("doc_id"), F.col("source").alias("excerpt"))
+        .agg(
+            F.greatest(F.min("low") - settings.max_shingles, F.lit(0)).alias("start"),
+            (F.max("high") + settings.max_words).alias("end"),
+        )
     )
     with stored(holders, "holders") as holders:
-        close = store(_close_ends(holders, wishes), "shorter-sources")
+        close = store(_close_ends(holders, wishes, excerpts, settings), "shorter-sources")
     index = close.groupBy("shingle").agg(
-        F.min("doc_id").alias("first_id"), F.count("*").alias("holders")
+        F.min("doc_id").alias("first_id"),
+        F.count("*").alias("holders"),
+        F.bool_and(F.col("doc_id").isNotNull()).alias("is_listed"),
     )
-    renamed = asking.withColumn("shingle", F.xxhash64(*_ENDS)).drop("other", "first_id", "holders")
-    probes = probes.where(F.col("closer_than").isNull()).unionByName(
-        store(join_lookup(renamed, index, ["shingle"]), "probes"), allowMissingColumns=True
+    lists = index.select(F.col("shingle").alias("name"), F.struct("*").alias("list"))
+    renamed = {
+        name: F.when(F.col("list.is_listed"), F.col("list")[name]).otherwise(F.col(name))
+        for name in ("shingle", "first_id", "holders")
+    }
+    fulfilled = (
+        join_lookup(asking.withColumn("name", F.xxhash64(*_ENDS)), lists, ["name"])
+        .withColumns(renamed | {"other": F.when(~F.col("list.is_listed"), F.col("other"))})
+        .select(probes.columns)
     )
-    shorter = store(_sources(join_lookup(close, index, ["shingle"])), "sources")
+    probes = probes.where(F.col("closer_than").isNull()).union(store(fulfilled, "probes"))
+    shorter = store(_sources(join_lookup(close, index.where("is_listed"), ["shingle"])), "sources")
     return probes, sources.unionByName(shorter)
 
 
-def _close_ends(holders: DataFrame, wishes: DataFrame) -> DataFrame:
-    """The places in the excerpts of `holders` that fulfil one of their `first_id`'s `wishes`."""
+def _close_ends(
+    holders: DataFrame, wishes: DataFrame, excerpts: DataFrame, settings: PassageSettings
+) -> DataFrame:
+    """The places in the spans of `holders` that fulfil one of their `first_id`'s `wishes`.
+
+    A row without a place stands for a wish that most places fulfil.
+    """
 
-    def search(excerpts: pa.Table, wanted: pa.Table) -> pa.Table:
+    def search(spans: pa.Table, wanted: pa.Table) -> pa.Table:
         ends, found = [wanted[name].to_numpy() for name in _ENDS], []
-        for chunk, hashes in _shingle_chunks(excerpts.combine_chunks().to_batches(), "shingles"):
+        for chunk, hashes in _shingle_chunks(spans.combine_chunks().to_batches(), "shingles"):
             shingles = arrays.Ragged(hashes.values.view(np.int64), hashes.bounds)
-            places, pairs = close_pairs(shingles, *ends)
+            places, pairs, usual = close_pairs(shingles, *ends)
             rows = shingles.owners[places]
-            low = (places - shingles.bounds[rows]).astype(np.int32)
+            low = np.int32(places - shingles.bounds[rows] + chunk["start"].to_numpy()[rows])
             ids = _per_row(chunk, rows, "doc_id", "excerpt")
             found.append(pa.table({"shingle": wanted["name"].take(pairs), **ids, "low": low}))
-        return pa.concat_tables(found)
+            found.append(pa.table({"shingle": wanted["name"].take(usual)}))
+        return pa.concat_tables(found, promote_options="default")
 
-    tile_count = F.ceil(F.sum("size") / _TILE_SHINGLES).alias("tiles")
+    start, end = F.col("start"), F.col("end")
+    tile_count = F.ceil(F.sum(end - start) / _TILE_SHINGLES).alias("tiles")
     tiled = join_lookup(holders, holders.groupBy("first_id").agg(tile_count), ["first_id"])
     tiled = tiled.withColumn("tile", F.pmod(F.xxhash64("excerpt"), F.col("tiles")))
     tiles = tiled.select("first_id", "tile").distinct().toDF("tile_id", "tile_no")
     wishes = wishes.withColumnRenamed("first_id", "tile_id").join(unbounded(tiles), "tile_id")
     return (
-        tiled.groupBy("first_id", "tile")
+        tiled.join(unbounded(excerpts.select("excerpt", "shingles")), "excerpt")
+        .withColumn("shingles", _within("shingles", start, end, settings))
+        .groupBy("first_id", "tile")
         .cogroup(wishes.withColumn("name", F.xxhash64(*_ENDS)).groupBy(tiles.columns))
         .applyInArrow(search, "shingle bigint, doc_id bigint, excerpt bigint, low int")
         .withColumn("high", F.col("low"))
@@ -515,7 +557,7 @@ def _probe_table(runs: Columns, excerpts: pa.Table, settings: PassageSettings) -
     cut_end = ends[np.searchsorted(starts, origin + place, side="right") - 1] - origin
     known = Known(**fields, place=place, cut_until=cut_end - settings.shingle_words + 1)
 
-    own, other, first, last, is_end, is_shorter = choose_probes(
+    own, other, first, last, is_end, closer_than = choose_probes(
         known, settings.min_shingles, settings.max_shingles, settings.threshold
     )
     kept = ("doc_id", "excerpt", "shingle", "holders", "first_id")
@@ -525,7 +567,7 @@ def _probe_table(runs: Columns, excerpts: pa.Table, settings: PassageSettings) -
             "opens": pa.array(own == first, mask=~is_end),
             "place": np.where(own == first, known.high[own], known.low[own]),
             "other": pa.array(known.shingle[other], mask=other < 0),
-            "closer_than": pa.array(place[last] - place[first], mask=~is_shorter),
+            "closer_than": pa.array(closer_than.astype(np.int32), mask=closer_than == 0),
             "start": place[first],
             "end": place[last] + settings.shingle_words,
         }
@@ -543,11 +585,9 @@ def _is_cut(start: Column, end: Column) -> Column:
     return F.exists("cut", lambda span: (span.start <= start) & (end <= span.end))
 
 
-def _pairs(
-    probes: DataFrame, drawn: DataFrame, excerpts: DataFrame, settings: PassageSettings
-) -> DataFrame:
-    """Passages and their `shift` to each earlier `drawn` place that can hold both their ends."""
-    start, end, place, opens, other = map(F.col, ("start", "end", "place", "opens", "other"))
+def _pairs(probes: DataFrame, drawn: DataFrame, settings: PassageSettings) -> DataFrame:
+    """Passages and their `shift` to each earlier `drawn` place that holds one of their probes."""
+    start, end, place, opens = map(F.col, ("start", "end", "place", "opens"))
     extent = F.col("high") - F.col("low")
     # Of a run of one word, a passage takes only as much as its source has.
     first = F.least(F.greatest(start, place - extent), end - settings.min_words)
@@ -565,9 +605,14 @@ def _pairs(
         .select("excerpt", "source_id", "source", "other", *passage)
         .withColumn("stretch", F.floor(start / (2 * settings.max_words)))
     )
+    return _with_neighbours(pairs, "other")
+
+
+def _with_both_ends(pairs: DataFrame, excerpts: DataFrame) -> DataFrame:
+    """The pairs whose source also holds the `other` end of the passage, where one is named."""
+    other = F.col("other")
     return (
-        _with_neighbours(pairs, "other")
-        .join(_shingles_as(excerpts, "source"), "source")
+        pairs.join(_shingles_as(excerpts, "source"), "source")
         .where(other.isNull() | F.array_contains("source_shingles", other))
         .drop("other", "source_shingles")
     )

@@ -3,7 +3,8 @@
 A source shares both ends of a passage, so the rarer end finds them all. In a large group of close
 copies, though, both ends are common, and what keeps a passage uncut are its own edits. A source
 then either shares one of the passage's rarest shingles, or has so little in common with it that it
-can only be similar by being shorter. Either kind is rare, and is looked up on its own.
+can only be similar by being shorter, and the less it shares the shorter it must be. Either kind is
+rare, and is looked up on its own.
 """
 
 from typing import NamedTuple
@@ -16,6 +17,9 @@ from pulseloom.llm.arrays import Ragged, ranks
 # Up to this many holders, comparing with them all is cheaper than ruling them out.
 FEW_HOLDERS = 128
 
+# From how many places on their share says that two shingles usually stand close together.
+_TELLING_PLACES = 16
+
 
 class Known(NamedTuple):
     """Shingles that an earlier document holds, in order of `row` and `place`.
@@ -36,8 +40,8 @@ class Known(NamedTuple):
 class Probes(NamedTuple):
     """Indices of known shingles: look up `own` for the passages from `first` to `last`.
 
-    The source must hold `other` too, unless that is -1. If `is_shorter`, it must hold the two
-    closer together than the passage does.
+    The source must hold `other` too, unless that is -1. If `closer_than` is not 0, it must hold the
+    two less than that far apart.
     """
 
     own: np.ndarray
@@ -45,7 +49,7 @@ class Probes(NamedTuple):
     first: np.ndarray
     last: np.ndarray
     is_end: np.ndarray
-    is_shorter: np.ndarray
+    closer_than: np.ndarray
 
 
 def choose_probes(known: Known, width: int, longest: int, threshold: float) -> Probes:
@@ -59,15 +63,17 @@ def choose_probes(known: Known, width: int, longest: int, threshold: float) -> P
     runs = np.concatenate([[0], np.cumsum(known.low < known.high)])
     is_plain = (runs[last + 1] == runs[first]) & (first < last)
     crowded = np.flatnonzero(is_plain & (known.holders[own] > FEW_HOLDERS))
-    rarest = _rarest(known.holders, position, first[crowded], last[crowded], width, threshold)
+    rarest, limit = _rarest(
+        known.holders, position, first[crowded], last[crowded], width, threshold
+    )
     cost = np.where(rarest >= 0, known.holders[rarest], 0).sum(axis=1)
     pays = 2 * cost < known.holders[own[crowded]]
-    split, rarest = crowded[pays], rarest[pays]
+    split, rarest, limit = crowded[pays], rarest[pays], limit[pays]
     is_whole = np.ones(len(first), bool)
     is_whole[split] = False
 
-    def singly(chosen: np.ndarray, is_shorter: bool) -> tuple:
-        return own[chosen], other[chosen], first[chosen], last[chosen], True, is_shorter
+    def singly(chosen: np.ndarray, closer_than: np.ndarray | int) -> tuple:
+        return own[chosen], other[chosen], first[chosen], last[chosen], True, closer_than
 
     def jointly(keys: np.ndarray, chosen: np.ndarray, is_end: bool) -> tuple:
         order = np.argsort(keys, kind="stable")
@@ -76,13 +82,13 @@ def choose_probes(known: Known, width: int, longest: int, threshold: float) -> P
         one_end = np.minimum.reduceat(ends, starts) == np.maximum.reduceat(ends, starts)
         furthest = np.maximum.reduceat(last[chosen], starts)
         earliest = np.minimum.reduceat(first[chosen], starts)
-        return keys, np.where(one_end & is_end, furthest, -1), earliest, furthest, is_end, False
+        return keys, np.where(one_end & is_end, furthest, -1), earliest, furthest, is_end, 0
 
     by_first = np.flatnonzero(is_whole & ~is_rare)
     parts = [
-        singly(is_whole & is_rare, False),
+        singly(is_whole & is_rare, 0),
         jointly(first[by_first], by_first, True),
-        singly(split, True),
+        singly(split[limit > 0], limit[limit > 0]),
         jointly(rarest[rarest >= 0], split[np.nonzero(rarest >= 0)[0]], False),
     ]
     return Probes(*map(np.concatenate, zip(*(np.broadcast_arrays(*part) for part in parts))))
@@ -90,10 +96,12 @@ def choose_probes(known: Known, width: int, longest: int, threshold: float) -> P
 
 def close_pairs(
     shingles: Ragged, own: np.ndarray, other: np.ndarray, closer_than: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Where a row holds an `own` shingle, with its `other` one `closer_than` the given distance.
 
     Returns the index of each such place among all shingles, and that of the pair that it holds.
+    Pairs that are close at most places of `own`, as in repetitive text, come third instead: listing
+    their places would rule out little, and repeat them for every such pair.
     """
     codes, distinct = pd.factorize(np.concatenate([own, other]))
     own, other = np.split(codes, 2)
@@ -113,7 +121,10 @@ def close_pairs(
     pair, at = np.arange(len(own)).repeat(counts), bounds[own].repeat(counts) + ranks(counts)
     centre, reach = other[pair] * stride + position[at], closer_than[pair]
     is_close = line[np.searchsorted(line, centre - reach, side="right")] < centre + reach
-    return places[at[is_close]], pair[is_close]
+    close = np.bincount(pair[is_close], minlength=len(own))
+    is_usual = (close >= _TELLING_PLACES) & (2 * close > counts)
+    is_listed = is_close & ~is_usual[pair]
+    return places[at[is_listed]], pair[is_listed], np.flatnonzero(is_usual)
 
 
 def _open_passages(
@@ -140,10 +151,12 @@ def _rarest(
     last: np.ndarray,
     width: int,
     threshold: float,
-) -> np.ndarray:
+) -> tuple[np.ndarray, np.ndarray]:
     """Per passage, the rarest shingles that a source of its length or more cannot all lack.
 
     What counts as shared are its first `width - 1` shingles and its last. Rows are filled with -1.
+    Also returns the distance below which a source that lacks them all must hold the passage's ends
+    to be similar, or 0 if none can be.
     """
     firsts, which = np.unique(first, return_inverse=True)
     inner = np.searchsorted(position, position[firsts] + width - 1) - firsts
@@ -156,4 +169,9 @@ def _rarest(
     costs[steps >= inner[:, None]] = np.iinfo(costs.dtype).max
     order = np.argsort(costs, axis=1, kind="stable")[:, : count.max(initial=0)]
     taken = steps[: order.shape[1]] < count[:, None]
-    return np.where(taken, first[:, None] + order[which], -1)
+
+    # Similarity is shared / (length + distance + 1 - shared), here solved for the distance.
+    shared = inner[which] + 1 - np.maximum(count, 0)
+    limit = np.floor(shared / threshold + shared - length + 1e-9).astype(int)
+    limit[shared / length < threshold] = 0
+    return np.where(taken, first[:, None] + order[which], -1), limit

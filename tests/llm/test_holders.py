@@ -3,9 +3,12 @@
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 
-from pulseloom.llm.arrays import hash_order
+from pulseloom.llm.arrays import hash_order, mix
 from pulseloom.llm.holders import by_hash, layout, matched, occurrence, occurrences
+from pulseloom.operators.joins import join_lookup
+from pulseloom.session import overridden
 
 
 def test_values_that_differ_only_in_their_low_bits_are_still_ordered_stably():
@@ -45,3 +48,45 @@ def test_rare_and_crowded_hashes_learn_of_all_their_holders(spark):
     answer = layout(doc_id="i8", holders="i8", first_id="i8", first_place="i4", last_id="i8")
     with matched(occurrences(rows, columns, occurrence(), 4000), dict, answer) as found:
         assert sorted(map(tuple, found.unpacked().collect())) == sorted(expected)
+
+
+def test_many_shuffle_partitions_do_not_shred_the_blocks(spark):
+    def columns(batches):
+        for batch in batches:
+            ids = np.asarray(batch["id"])
+            yield {"hash": ids % 100_000, "doc_id": ids, "place": 0, "asks": True}
+
+    def blocks_with(partitions: int) -> int:
+        with overridden(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            given = occurrences(spark.range(200_000), columns, occurrence(), 200_000)
+            with matched(given, dict, layout(doc_id="i8")) as found:
+                assert found.unpacked().count() == 200_000
+                return found.rows.count()
+
+    assert blocks_with(500) == blocks_with(8)
+
+
+def test_ids_and_places_add_little_to_a_compressed_block():
+    number = np.arange(200_000)
+    place = {"doc_id": number // 200, "place": number % 200, "asks": True}
+    (blocks,) = by_hash([{"hash": mix(number).view(np.int64), **place}], occurrence(), 20)
+    assert len(pa.compress(b"".join(blocks["records"].to_pylist()), "lz4")) < 11 * len(number)
+
+
+def test_a_crowded_hash_is_joined_with_its_holders_in_blocks(spark, monkeypatch):
+    def columns(batches):
+        for batch in batches:
+            ids = np.asarray(batch["id"])
+            yield {"hash": 7, "doc_id": ids, "place": 0, "asks": ids == 3}
+
+    def counted(rows, *arguments):
+        joined.append(rows.count())
+        return join_lookup(rows, *arguments)
+
+    joined, answer = [], layout(doc_id="i8", holders="i8", first_id="i8", last_id="i8")
+    monkeypatch.setattr("pulseloom.llm.holders.join_lookup", counted)
+    given = occurrences(spark.range(100_000), columns, occurrence(), 100_000)
+    with matched(given, dict, answer) as found:
+        known = found.unpacked().groupBy("holders", "first_id", "last_id").count()
+        assert known.collect() == [(100_000, 0, 3, 100_000)]
+    assert 0 < sum(joined) < 2000

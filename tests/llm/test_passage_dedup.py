@@ -4,12 +4,15 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pytest
 from pyspark.sql import DataFrameWriter
 
 from pulseloom.llm import passage_dedup
 from pulseloom.llm.arrays import Ragged, bounds_of, mix
 from pulseloom.llm.compact_windows import compact_windows
 from pulseloom.llm.passage_dedup import remove_repeated_passages
+from pulseloom.llm.passage_probes import Known, choose_probes
+from pulseloom.llm.passage_similarity import similar_spans
 from pulseloom.llm.queries import repeated_passages
 from tests.llm.support import (
     document,
@@ -169,3 +172,59 @@ def test_windows_that_no_other_document_has_are_never_stored(spark, monkeypatch)
     monkeypatch.setattr(DataFrameWriter, "parquet", counted)
     assert cuts_in(spark, [*texts, unique_words("own7x", 60)]) == {200: ([(0, 60)], [7])}
     assert 0 < sum(sizes) < sum(map(len, texts)) / 20
+
+
+@pytest.fixture
+def close_ends(monkeypatch) -> list[int]:
+    """How many rows each search for shorter sources has made."""
+
+    def counted(*arguments):
+        rows = search(*arguments)
+        counts.append(rows.count())
+        return rows
+
+    search, counts = passage_dedup._close_ends, []
+    monkeypatch.setattr(passage_dedup, "_close_ends", counted)
+    return counts
+
+
+def test_copies_that_are_shorter_but_too_unlike_are_not_listed_for_every_edit(spark, close_ends):
+    words = unique_words("p", 50).split()
+    middles = [unique_words(f"own{n}x", 3 + n % 3).split() for n in range(300)]
+    texts = [" ".join([*words[:24], *own, *words[26:]]) for own in middles]
+    assert cuts_in(spark, [*texts, edited(texts[9], 25)]) == {300: ([(0, 51)], [9])}
+    assert close_ends and sum(close_ends) < len(texts)
+
+
+def test_the_places_of_a_refrain_are_not_listed_for_each_of_its_passages(spark, close_ends):
+    # Both ends of every long passage also stand close together in all the short texts.
+    refrain = unique_words("r", 20).split() * 3
+    texts = [" ".join([*refrain[:45], *unique_words(f"own{n}x", 9).split()]) for n in range(200)]
+    texts += [" ".join([*refrain[:26], *own, *refrain[29:]]) for own in ("abc", "def", "abg")]
+    spans = {doc_id: spans for doc_id, (spans, _) in cuts_in(spark, texts).items()}
+    assert spans == {200: [(2, 53)], 201: [(2, 53)], 202: [(0, 60)]}
+    assert close_ends and sum(close_ends) < 5 * len(texts)
+
+
+def test_probes_lead_to_every_similar_source_of_a_crowded_passage():
+    chance, similar = np.random.default_rng(3), 0
+    for _ in range(1500):
+        own, gap = np.arange(1, 61), chance.integers(5, 45)
+        place = np.delete(np.arange(60), np.arange(gap, gap + chance.integers(0, 10)))
+        is_rare = (place >= gap - chance.integers(0, 6)) & (place < gap)
+        holders, zeros = np.where(is_rare, 2, 1000), np.zeros(len(place), int)
+        known = Known(zeros, place, place, place, own[place], holders, zeros)
+        kept = own[place[~is_rare | (chance.random(len(place)) < 0.1)]]
+        source = np.insert(kept, np.searchsorted(kept, gap + 1), [0] * chance.integers(0, 8))
+
+        at = {shingle: position for position, shingle in enumerate(source)}
+        reached = set()
+        for probe, other, first, last, _, limit in zip(*choose_probes(known, 46, 58, 0.8)):
+            here, there = (at.get(known.shingle[end], np.nan) for end in (probe, other))
+            if here >= 0 and (limit == 0 or abs(there - here) < limit):
+                reached.update(range(place[first], place[last] + 1))
+        rows = (Ragged(mix(values), bounds_of([len(values)])) for values in (own, source))
+        for _, first, last in zip(*similar_spans(*rows, np.zeros(1, int), 46, 0.8)):
+            assert reached >= set(range(first, last + 1))
+            similar += 1
+    assert similar > 300
