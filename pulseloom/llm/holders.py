@@ -72,6 +72,26 @@ class Blocks(NamedTuple):
             .applyInArrow(lambda own, rows: compute(_columns(_unpacked(own, layout)), rows), schema)
         )
 
+    def apply_by_hash(
+        self, other: DataFrame, compute: Callable[[Columns, pa.Table | None], pa.Table], schema: str
+    ) -> DataFrame:
+        """Like `apply` where `matched` records met, with the `other` rows of their `hash`es.
+
+        Crowded hashes met in no one bucket. They stay spread by document, and come with None.
+        """
+        layout = self.layout
+
+        def run(key: tuple, own: pa.Table, rows: pa.Table) -> pa.Table:
+            return compute(_columns(_unpacked(own, layout)), rows if key[0].as_py() >= 0 else None)
+
+        blocks = self.rows.withColumn("met_in", F.coalesce("met_in", -1 - F.col("bucket")))
+        home = F.pmod("hash", F.lit(self.buckets)).cast("int")
+        return (
+            blocks.groupBy("met_in")
+            .cogroup(other.withColumn("home", home).groupBy("home"))
+            .applyInArrow(run, schema)
+        )
+
     def unpacked(self) -> DataFrame:
         """One row per record."""
         layout = self.layout
@@ -141,9 +161,10 @@ def matched(
         selected = select(arrays.take(found, found["first_id"] < found["last_id"]))
         return _packed(_records(selected, layout), _home(selected["doc_id"], buckets))
 
-    def meet(blocks: pa.Table) -> pa.Table:
+    def meet(key: tuple, blocks: pa.Table) -> pa.Table:
         found = _with_holders(_unpacked(blocks, given_layout))
         settled = pa.table(by_document(arrays.take(found, ~found["is_crowded"])))
+        settled = settled.append_column("met_in", pa.repeat(key[0], len(settled)))
         crowded = _crowded_blocks(arrays.take(found, found["is_crowded"]), given_layout)
         return pa.concat_tables([settled, crowded], promote_options="default")
 
@@ -154,16 +175,16 @@ def matched(
             holders = {name: batch[name].to_numpy().repeat(counts) for name in names}
             yield by_document(_columns(_unpacked(batch, given_layout)) | holders)
 
-    both = given.rows.groupBy("bucket").applyInArrow(meet, f"{BLOCKS}, {_CROWDED}")
+    both = given.rows.groupBy("bucket").applyInArrow(meet, f"{BLOCKS}, met_in int, {_CROWDED}")
     with stored(both, "matched") as met:
-        settled = met.where(F.col("bucket").isNotNull()).select("bucket", "records")
+        settled = met.where(F.col("bucket").isNotNull()).select("bucket", "records", "met_in")
         crowded = met.where(F.col("bucket").isNull())
         if crowded.isEmpty():
             yield Blocks(settled, layout, buckets)
             return
         joined = _joined_with_holders(crowded).mapInArrow(repack, BLOCKS)
         with stored(joined, "crowded") as rest:
-            yield Blocks(settled.union(rest), layout, buckets)
+            yield Blocks(settled.unionByName(rest, allowMissingColumns=True), layout, buckets)
 
 
 def _dealt(records: np.ndarray, buckets: int) -> pa.RecordBatch:
@@ -254,7 +275,8 @@ def _blocks(records: np.ndarray, firsts: np.ndarray) -> pa.Array:
     """A block holds its records' first bytes, then their second ones, which compresses well."""
     content = records.view(np.uint8).reshape(-1, records.itemsize)
     borders = pairwise([*firsts.tolist(), len(records)])
-    return pa.array([content[start:end].T.tobytes() for start, end in borders], pa.binary())
+    # Without the copy, `tobytes` would gather a transposed view byte by byte, several times slower.
+    return pa.array([content[start:end].T.copy().tobytes() for start, end in borders], pa.binary())
 
 
 def _unpacked(blocks: pa.Table | pa.RecordBatch, layout: np.dtype) -> np.ndarray:

@@ -22,6 +22,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,11 +54,15 @@ _PROBED_SHINGLES = 2**15
 _ENDS = ["shingle", "other", "closer_than"]
 
 _BYTES_PER_WORD = 5
+_BYTES_PER_SHINGLE = 8
 
 # Pairs are merged in the task that joined them with their source. Spark would rather save that
 # shuffle than split the pairs of a source that a large share of the corpus repeats.
 _SPLIT_HOT_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
+# Scratch tables hold mostly hashes, for which Parquet builds a dictionary only to give it up.
+_PLAIN_ENCODING = {"parquet.enable.dictionary": "false"}
+
 
 @dataclass(frozen=True)
 class PassageSettings:
@@ -103,7 +108,7 @@ def remove_repeated_passages(
         of the documents that they were found in, and the remaining `text` with its own spacing.
     """
     numbered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    with overridden(docs.sparkSession, _SPLIT_HOT_KEYS):
+    with overridden(docs.sparkSession, _SPLIT_HOT_KEYS | _PLAIN_ENCODING):
         found = _repeats(numbered.where(F.col("doc_id").isNotNull()), settings)
     cuts = found.groupBy("key").agg(
         intervals.merged().alias("spans"),
@@ -144,10 +149,9 @@ def _repeats(docs: DataFrame, settings: PassageSettings) -> DataFrame:
     numbered = _excerpts(docs, wanted, settings).withColumns(
         {"excerpt": F.monotonically_increasing_id(), "size": F.size("shingles")}
     )
-    with ExitStack() as scratch:
-        suspects = scratch.enter_context(stored(numbered, "suspects"))
+    with stored(numbered, "suspects") as suspects:
         found = near.unionByName(_exact_repeats(suspects.where("exact"), settings))
-        return _with_further_repeats(found, suspects.where(~F.col("exact")), settings, scratch)
+        return _with_further_repeats(found, suspects.where(~F.col("exact")), settings)
 
 
 def _matched_windows(docs: DataFrame, settings: PassageSettings) -> AbstractContextManager[Blocks]:
@@ -233,11 +237,11 @@ def _near_repeats(docs: DataFrame, aligned: DataFrame, settings: PassageSettings
     source_span = {"source_start": page_border("start", -1), "source_end": page_border("end", 2)}
     aligned, source = aligned.withColumns(source_span).drop("shift"), ["source_id", *source_span]
     wanted = aligned.unionByName(aligned.select(source).toDF(*_EXCERPT), allowMissingColumns=True)
-    with stored(_excerpts(docs, wanted, settings), "excerpts") as excerpts:
+    with stored(_excerpts(docs, wanted, settings, packed=True), "excerpts") as excerpts:
         sources = excerpts.where("source_id IS NULL").select(*_EXCERPT, "shingles")
         compared = excerpts.join(unbounded(sources.toDF(*source, "source_shingles")), source)
         similar = _similar(compared.withColumn("margin", F.lit(0)), "key", settings)
-        return store(similar, "near-repeats")
+        return store(similar.hint("rebalance"), "near-repeats")
 
 
 def _outside(starts: DataFrame, taken: DataFrame, words: int) -> DataFrame:
@@ -265,11 +269,19 @@ def _with_originals(spans: DataFrame, aligned: DataFrame, settings: PassageSetti
     return merged.select("doc_id", F.inline("spans"))
 
 
-def _excerpts(docs: DataFrame, wanted: DataFrame, settings: PassageSettings) -> DataFrame:
-    """The `shingles` in the words of each wanted span, with the `key` of their document."""
+def _excerpts(
+    docs: DataFrame, wanted: DataFrame, settings: PassageSettings, packed: bool = False
+) -> DataFrame:
+    """The `shingles` in the words of each wanted span, with the `key` of their document.
+
+    If `packed`, they come as bytes. Spark stores and moves those much faster than an array, but a
+    join copies them whole for every match, so they suit excerpts that are used whole.
+    """
 
     def hashed(texts: list[str]) -> Arrays:
         shingles = arrays.shingles(texts, settings.shingle_words)
+        if packed:
+            return [arrays.byte_slices(shingles.values, shingles.bounds * _BYTES_PER_SHINGLE)]
         return [arrays.Ragged(shingles.values.view(np.int64), shingles.bounds).to_arrow()]
 
     fields = F.struct(*wanted.drop("doc_id").columns)
@@ -279,10 +291,11 @@ def _excerpts(docs: DataFrame, wanted: DataFrame, settings: PassageSettings) ->
         .select("doc_id", document_key(), "text", "spans")
         .distinct()
     )
+    schema = "shingles binary" if packed else "shingles array<bigint>"
     return (
-        map_texts(texts, hashed, "shingles array<bigint>", ["doc_id", "key", "spans"])
+        map_texts(texts, hashed, schema, ["doc_id", "key", "spans"])
         .select("doc_id", "key", F.inline("spans"), "shingles")
-        .withColumn("shingles", _within("shingles", F.col("start"), F.col("end"), settings))
+        .withColumn("shingles", _within("shingles", F.col("start"), F.col("end"), settings, packed))
     )
 
 
@@ -349,53 +362,50 @@ def _uncut_and_holders(matches: Blocks, uncut: DataFrame, settings: PassageSetti
 
 
 def _with_further_repeats(
-    found: DataFrame, excerpts: DataFrame, settings: PassageSettings, scratch: ExitStack
+    found: DataFrame, excerpts: DataFrame, settings: PassageSettings
 ) -> DataFrame:
-    """`found`, and the passages beyond it that are similar to one in an excerpt of a smaller id.
-
-    The tables in `scratch` are given back as soon as a pass has copied what it still needs of them.
-    """
+    """`found`, and the passages beyond it that are similar to one in an excerpt of a smaller id."""
     # From here on, positions count from the `origin` of their excerpt.
     excerpts = excerpts.withColumnRenamed("start", "origin").drop("end", "exact")
-    with _shared_places(excerpts) as places:
-        words = F.col("size") + settings.shingle_words - 1
-        uncut = _with_cuts(excerpts, found).where(~_is_cut(F.lit(0), words))
-        probes = store(_probes(places, uncut, settings), "probes")
-        if probes.isEmpty():
-            return found
-        indexed = _sources(places.unpacked().where("is_source"))
-        sources = scratch.enter_context(stored(indexed, "sources"))
-
-    probes, sources = _with_shorter_sources(probes, sources, excerpts, settings)
+    with ExitStack() as scratch:
+        with _shared_places(excerpts) as places:
+            words = F.col("size") + settings.shingle_words - 1
+            uncut = _with_cuts(excerpts, found).where(~_is_cut(F.lit(0), words))
+            probes = store(_probes(places, uncut, settings), "probes")
+            if probes.isEmpty():
+                return found
+            indexed = _sources(_probed_places(places, probes), "is_close_end")
+            sources = scratch.enter_context(stored(indexed, "sources"))
+        probes, sources = _with_shorter_sources(probes, sources, excerpts, settings)
+        return _with_probed_repeats(found, probes, sources, excerpts, settings)
+
+
+def _with_probed_repeats(
+    found: DataFrame,
+    probes: DataFrame,
+    sources: DataFrame,
+    excerpts: DataFrame,
+    settings: PassageSettings,
+) -> DataFrame:
+    """`found`, and what the `probes` find in passes that each draw further lots of `sources`."""
     tried, reach = 0, _FIRST_REACH
     while not probes.isEmpty():
-        if tried:
-            with scratch.pop_all():
-                untried = sources.where(F.col("lot") >= tried)
-                sources, excerpts = _in_reach(probes, untried, excerpts, scratch)
-        drawn = sources.where(F.col("lot") < reach)
+        drawn = sources.where(F.col("lot").between(tried, reach - 1))
         with stored(_pairs(probes, drawn, settings), "pairs") as pairs:
             similar = _verified(_with_both_ends(pairs, excerpts), excerpts, settings)
         found = found.unionByName(similar)
-        cuts = _with_cuts(excerpts, found).select("excerpt", "origin", "cut")
-        left = probes.where(F.col("holders") > reach).join(unbounded(cuts), "excerpt")
-        left = left.where(~_is_cut(F.col("start"), F.col("end")))
+        left = probes.where(F.col("holders") > reach)
+        if left.isEmpty():
+            break
+        # No probe was cut before this pass, so only documents with new spans can lose any.
+        changed = found.join(unbounded(similar.select("key")), "key", "left_semi")
+        cuts = _with_cuts(excerpts, changed).select("excerpt", "origin", "cut")
+        left = left.join(unbounded(cuts), "excerpt").where(~_is_cut(F.col("start"), F.col("end")))
         probes = store(left.drop("origin", "cut"), "probes")
         tried, reach = reach, reach * _WIDENING
     return found
 
 
-def _in_reach(
-    probes: DataFrame, sources: DataFrame, excerpts: DataFrame, scratch: ExitStack
-) -> tuple[DataFrame, DataFrame]:
-    """The sources and excerpts that `probes` can meet, so that later passes move no others."""
-    asked = join_lookup(sources, probes.select("shingle").distinct(), ["shingle"], "left_semi")
-    sources = scratch.enter_context(stored(asked, "sources"))
-    needed = store(probes.select("excerpt").union(sources.select("source")).distinct(), "needed")
-    excerpts = excerpts.join(needed, "excerpt", "left_semi")
-    return sources, scratch.enter_context(stored(excerpts, "suspects"))
-
-
 def _shared_places(excerpts: DataFrame) -> AbstractContextManager[Blocks]:
     """The places of the shingles that several documents hold.
 
@@ -424,7 +434,34 @@ def _shared_places(excerpts: DataFrame) -> AbstractContextManager[Blocks]:
     return matched(places, indexed, place)
 
 
-def _sources(places: DataFrame) -> DataFrame:
+def _probed_places(places: Blocks, probes: DataFrame) -> DataFrame:
+    """A row for each of the `places` that a probe can lead to; the others never leave their block.
+
+    A place `is_close_end` if the search for shorter sources may need it. The places of a crowded
+    shingle are all kept, for the joins to choose from.
+    """
+
+    def probed(held: Columns, asked: pa.Table | None) -> pa.Table:
+        is_probed = is_close_end = np.ones(len(held["shingle"]), bool)
+        if asked is not None:
+            row = pd.Index(asked["hash"].to_numpy()).get_indexer(held["shingle"])
+            held, row = arrays.take(held, row >= 0), row[row >= 0]
+            is_close_end = asked["is_close_end"].to_numpy()[row]
+            is_probed = is_close_end | (held["doc_id"] < asked["last_id"].to_numpy()[row])
+        is_probed = is_probed & held.pop("is_source")
+        return pa.table(arrays.take(held | {"is_close_end": is_close_end}, is_probed))
+
+    asked = probes.groupBy(F.col("shingle").alias("hash")).agg(
+        F.max("doc_id").alias("last_id"), (F.count("closer_than") > 0).alias("is_close_end")
+    )
+    schema = (
+        "shingle bigint, first_id bigint, holders bigint, doc_id bigint, excerpt bigint, "
+        "low int, high int, is_close_end boolean"
+    )
+    return places.apply_by_hash(asked, probed, schema)
+
+
+def _sources(places: DataFrame, *more_columns: str) -> DataFrame:
     """The places of indexed shingles, each with the `lot` that says when it is tried."""
     # Lots put a common shingle's holders in order without sorting them in one task.
     lot = F.pmod(F.xxhash64("doc_id"), F.col("holders"))
@@ -435,6 +472,7 @@ def _sources(places: DataFrame) -> DataFrame:
         "low",
         "high",
         F.when(F.col("doc_id") == F.col("first_id"), 0).otherwise(lot).alias("lot"),
+        *more_columns,
     )
 
 
@@ -447,13 +485,14 @@ def _with_shorter_sources(
     copies of a passage ask for them. If most holders have them that close, the probe stays as it is
     and draws from all of them.
     """
+    ends, sources = sources.where("is_close_end"), sources.drop("is_close_end")
     asking = probes.where(F.col("closer_than").isNotNull())
     if asking.isEmpty():
         return probes, sources
 
     wishes = store(asking.select("first_id", *_ENDS).distinct(), "wishes")
     holders = (
-        join_lookup(sources, wishes.select("shingle", "first_id").distinct(), ["shingle"])
+        join_lookup(ends, wishes.select("shingle", "first_id").distinct(), ["shingle"])
         .groupBy("first_id", F.col("source_id").alias("doc_id"), F.col("source").alias("excerpt"))
         .agg(
             F.greatest(F.min("low") - settings.max_shingles, F.lit(0)).alias("start"),
@@ -673,22 +712,32 @@ def _shingles_as(excerpts: DataFrame, role: str) -> DataFrame:
     return unbounded(excerpts.select("excerpt", "shingles").toDF(role, f"{role}_shingles"))
 
 
-def _within(shingles: str, start: Column, end: Column, settings: PassageSettings) -> Column:
+def _within(
+    shingles: str, start: Column, end: Column, settings: PassageSettings, packed: bool = False
+) -> Column:
     """The part of a column of `shingles` that lies in the words from `start` to `end`."""
     count = F.greatest(end - start - (settings.shingle_words - 1), F.lit(0))
+    if packed:
+        return F.substring(shingles, start * _BYTES_PER_SHINGLE + 1, count * _BYTES_PER_SHINGLE)
     return F.slice(shingles, start + 1, count)
 
 
 def _shingle_chunks(batches: Batches, *names: str) -> Iterator[tuple]:
     """Chunks of bounded size, each followed by its named columns of shingles as `Ragged`."""
 
-    def ragged(lists: pa.ListArray) -> arrays.Ragged:
-        bounds = arrays.bounds_of(lists.value_lengths().to_numpy())
-        return arrays.Ragged(lists.flatten().to_numpy().view(np.uint64), bounds)
+    def lengths(rows: pa.ListArray | pa.BinaryArray) -> np.ndarray:
+        if pa.types.is_list(rows.type):
+            return rows.value_lengths().to_numpy()
+        return pc.binary_length(rows).to_numpy() // _BYTES_PER_SHINGLE
+
+    def ragged(rows: pa.ListArray | pa.BinaryArray) -> arrays.Ragged:
+        is_list = pa.types.is_list(rows.type)
+        content = rows.flatten().to_numpy() if is_list else b"".join(rows.to_pylist())
+        return arrays.Ragged(np.frombuffer(content, np.uint64), arrays.bounds_of(lengths(rows)))
 
     for batch in batches:
-        counts = sum(batch[name].value_lengths().to_numpy() for name in names)
-        for chunk in chunks(batch, 8 * counts.astype(np.int64)):
+        counts = sum(lengths(batch[name]) for name in names)
+        for chunk in chunks(batch, _BYTES_PER_SHINGLE * counts.astype(np.int64)):
             yield chunk, *(ragged(chunk[name]) for name in names)
 
 

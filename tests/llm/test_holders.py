@@ -50,6 +50,26 @@ def test_rare_and_crowded_hashes_learn_of_all_their_holders(spark):
         assert sorted(map(tuple, found.unpacked().collect())) == sorted(expected)
 
 
+def test_matched_records_meet_the_rows_of_their_hash_unless_it_is_crowded(spark):
+    def columns(batches):
+        for batch in batches:
+            ids = np.asarray(batch["id"])
+            hashes = np.where(ids < 2000, ids % 1000 - 500, 7777)
+            yield {"hash": hashes, "doc_id": ids, "place": 0, "asks": True}
+
+    def verdicts(records, rows):
+        hashes = records["hash"]
+        met = [None] * len(hashes) if rows is None else np.isin(hashes, rows["hash"].to_numpy())
+        return pa.table({"hash": hashes, "met": pa.array(met, pa.bool_())})
+
+    expected = {(value, value % 2 == 0): 2 for value in range(-500, 500)} | {(7777, None): 4000}
+    given = occurrences(spark.range(6000, numPartitions=2), columns, occurrence(), 6000)
+    even = spark.range(-600, 600, 2).toDF("hash")
+    with matched(given, dict, layout(hash="i8", doc_id="i8")) as found:
+        result = found.apply_by_hash(even, verdicts, "hash bigint, met boolean")
+        assert Counter(map(tuple, result.collect())) == expected
+
+
 def test_many_shuffle_partitions_do_not_shred_the_blocks(spark):
     def columns(batches):
         for batch in batches:

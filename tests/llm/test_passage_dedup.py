@@ -174,6 +174,35 @@ def test_windows_that_no_other_document_has_are_never_stored(spark, monkeypatch)
     assert 0 < sum(sizes) < sum(map(len, texts)) / 20
 
 
+def test_places_that_no_probe_leads_to_never_become_rows(spark, monkeypatch):
+    def counted(places, *columns):
+        listed.append(places.count())
+        return index(places, *columns)
+
+    index, listed = passage_dedup._sources, []
+    monkeypatch.setattr(passage_dedup, "_sources", counted)
+    passage, long_text = unique_words("p", 54), unique_words("q", 3000)
+    texts = [passage, edited(passage, 20), edited(passage, 20, 30)]
+    # These two share 2,000 shingles, but nowhere enough of them to be similar.
+    texts += [long_text, edited(long_text, *range(5, 3000, 15))]
+    assert cuts_in(spark, texts) == {1: ([(0, 54)], [0]), 2: ([(0, 54)], [1])}
+    assert 0 < sum(listed) < 100
+
+
+def test_packed_excerpts_hold_the_same_shingles_as_arrays(spark):
+    docs = documents(spark, numbered([unique_words("p", 70), "two words", "", None]))
+    spans = [(doc_id, *span) for doc_id in range(4) for span in [(0, 50), (9, 99), (80, 140)]]
+    wanted = spark.createDataFrame(spans, "doc_id bigint, start int, end int")
+
+    def excerpts(packed: bool) -> dict:
+        rows = passage_dedup._excerpts(docs, wanted, passage_dedup.PassageSettings(), packed)
+        return {(row.doc_id, row.start): row.shingles for row in rows.collect()}
+
+    unpacked = {span: np.frombuffer(own, np.int64).tolist() for span, own in excerpts(True).items()}
+    assert unpacked == excerpts(False)
+    assert [len(unpacked[0, start]) for start in (0, 9, 80)] == [46, 57, 0]
+
+
 @pytest.fixture
 def close_ends(monkeypatch) -> list[int]:
     """How many rows each search for shorter sources has made."""
